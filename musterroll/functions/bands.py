@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from musterroll.functions.columns import first_match
 
@@ -25,7 +24,11 @@ class Bands:
 
     def number_of(self, value: Column) -> Column:
         """The band's number, from 1; null for a value that is null or not above the first edge."""
-        return first_match(reversed([(value > edge, number) for number, edge in enumerate(self.edges, start=1)]))
+        return self._pick(value, range(1, len(self.edges) + 1))
 
     def label_of(self, value: Column) -> Column:
-        return F.element_at(F.lit(list(self.labels)), self.number_of(value))
+        return self._pick(value, self.labels)
+
+    def _pick(self, value: Column, results: Sequence[object]) -> Column:
+        rising = [(value > edge, result) for edge, result in zip(self.edges, results, strict=True)]
+        return first_match(reversed(rising))

@@ -58,7 +58,7 @@ def translated(value: Column, meanings: Mapping[str, str]) -> Column:
 
 
 def item_at(items: Sequence[str], index: Column) -> Column:
-    """The item at a position, from 0, in a short list of names."""
+    """The item at a position in a short list of names. The position counts from 0 and must not be null."""
     return F.lit(list(items)).cast("array<string>")[index]
 
 

@@ -76,7 +76,8 @@ def solve_phi_k(statistic: float | None, count: int, levels_a: int, levels_b: in
     noise, greatest = (levels_a - 1) * (levels_b - 1), count * (min(levels_a, levels_b) - 1)
     if statistic <= noise:
         return 0.0
-    if statistic >= greatest:
+    # With few cells the curve is flat near 1, so a rounding error in a perfect association must not count.
+    if statistic >= greatest * (1 - 1e-12):
         return 1.0
 
     x, y = (np.linspace(-_NORMAL_SPAN, _NORMAL_SPAN, levels + 1) for levels in (levels_a, levels_b))

@@ -4,7 +4,7 @@ It sees only what kind of record it is: the person types, when the record was be
 it. It never sees the values that the review judges.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from musterroll.functions.columns import is_set
 from musterroll.operators.review import has_issue
 from musterroll.scale.ordering import newest_per_key
-from musterroll.scale.staging import staged_and_measured
+from musterroll.scale.staging import scratch_folder, staged_and_measured
 from musterroll.scale.together import one_row
 
 # The start of a record is taken in short periods and in long ones, so that thin periods lean on their neighbours.
@@ -47,15 +47,18 @@ def score_risk(records: DataFrame, hold_out_every: int = 5) -> DataFrame:
     A missing or unseen category has no effect.
     """
     split = records.withColumn("is_holdout", F.col("person_id") % hold_out_every == 0)
-    split, training_size = staged_and_measured(split, "risk-records", F.count_if(~F.col("is_holdout")))
+    split, learned_from = staged_and_measured(split, "risk-records", F.count_if(~F.col("is_holdout")))
     counts = split.where(~F.col("is_holdout")).groupBy(*FEATURES, "has_issue").count()
     # Half a record of either outcome keeps the fit defined when one outcome, or both, never occurs.
     prior = one_row(records.sparkSession, F.explode(F.lit([False, True])).alias("has_issue"), F.lit(0.5).alias("count"))
     training = counts.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("has_issue").cast("int"))
 
-    encoder = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASH_BUCKETS, outputCol="features")
+    encoder = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASH_BUCKETS, outputCol="vector")
     regression = LogisticRegression(
-        weightCol="count", regParam=SHRINKAGE / (training_size + 1), standardization=False, tol=1e-5
+        featuresCol="vector", weightCol="count", regParam=SHRINKAGE / (learned_from + 1), standardization=False, tol=1e-5
     )
-    scored = regression.fit(encoder.transform(training)).transform(encoder.transform(split))
+    # A model fresh from fitting keeps its training data and session, and cannot be sent to tasks. A stored one can.
+    stored = scratch_folder(records.sparkSession, "risk-model")
+    regression.fit(encoder.transform(training)).save(stored)
+    scored = LogisticRegressionModel.load(stored).transform(encoder.transform(split))
     return scored.select("person_id", "has_issue", "is_holdout", vector_to_array("probability")[1].alias("risk_score"))

@@ -28,4 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """
     # With Spark's default null marker, which is empty text, a pair of quotes would be read as null as well.
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    # Left to detect CRLF line ends by itself, the parser would also turn those inside a field into line feeds.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else None
+    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path, lineSep=line_end)

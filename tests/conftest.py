@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from musterroll.scale import skew
 from musterroll.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import configured, write_extract
+from tests.support import large_table_paths, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +29,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, no merged partitions, and hot keys split."""
-    monkeypatch.setattr(skew, "MIN_PART_ROWS", 5)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, settings):
-        yield
+@pytest.fixture(scope="session")
+def small_dir(data_dir: Path) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def output_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
+        yield

@@ -8,9 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterroll.sources.schemas import COLUMNS
+from musterroll.scale import skew
+from musterroll.sources.schemas import COLUMNS, schema_of
+from musterroll.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -35,13 +39,45 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Write one Parquet file with the table's columns. Those that a row leaves out are null."""
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, no merged partitions, and hot keys split."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_PART_ROWS", 5)
+        yield
+
+
+@contextmanager
+def failing_writes(table: str, label: str = "") -> Iterator[None]:
+    """Expect the block to fail, because every write to the table, or to parts with such a label, fails midway."""
+    replace = Warehouse.replace
+
+    def sabotaged(self: Warehouse, name: str, rows: DataFrame, *labels: str, **named: str) -> DataFrame:
+        if name == table and label in "".join([*labels, *named.values()]):
+            rows = rows.withColumn("_fault", F.raise_error("The disk is full").cast("int"))
+        return replace(self, name, rows, *labels, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="The disk is full"):
+        patch.setattr(Warehouse, "replace", sabotaged)
+        yield
+
+
+def _as_arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
     rows = list(rows)
     assert all(row.keys() <= COLUMNS[table].keys() for row in rows)
-    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()})
+    return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()}))
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A frame with the table's columns. Those that a row leaves out are null."""
+    return spark.createDataFrame(_as_arrow(table, rows), schema_of(table))
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+    """Write one Parquet file with the table's columns."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(_as_arrow(table, rows), path)
 
 
 def write_extract(folder: Path, tables: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:

@@ -1,26 +1,34 @@
-"""Every job that has a definition in SQL returns exactly its columns, types and rows."""
+"""Every job that has a definition in SQL returns exactly its columns, types and rows.
+
+That is checked on the sample extract, on empty tables, and on awkward rows that are made to take the paths of large
+tables.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from musterroll.catalog import JOBS
 from musterroll.definitions import definition, has_definition
-from tests.support import assert_matches_sql
-
-each_defined_job = pytest.mark.parametrize("name", list(filter(has_definition, JOBS)))
+from tests.support import assert_matches_sql, large_table_paths
 
 
-@each_defined_job
-def test_on_the_sample_extract(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), definition(name), folder)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one extract. On so few rows most time goes into planning, so several run at once."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), definition(name), folder)
 
-@each_defined_job
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), definition(name), awkward_dir)
+    with large_table_paths(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {each["name"]: pool.submit(compare, each["name"]) for each in selected if request.param in each.values()}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_defined_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), definition(name), empty_dir)
+@pytest.mark.parametrize("name", list(filter(has_definition, JOBS)))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
