@@ -1,16 +1,17 @@
 """Expressions that judge a date of birth."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import first_match
-from musterroll.functions.dates import EARLIEST_DATE, iso_date, whole_years, years_before
+from musterroll.functions.columns import first_match, translated
+from musterroll.functions.dates import EARLIEST_DATE, iso_date, years_before
 
 # What each status tells the data steward. VALID has no message.
 MESSAGES = {
+    "NULL": "Missing date of birth",
     "INVALID": "Invalid date format or value",
     "FUTURE": "Date of birth is in the future",
     "WARNING": "Employee appears to be under minimum working age",
@@ -40,26 +41,29 @@ class AgeLimits:
 UK_AGE_LIMITS = AgeLimits()
 
 
-def birth_status(born: Column, hired: Column, as_of: date, limits: AgeLimits = UK_AGE_LIMITS) -> Column:
+def birth_status(born: Column, hired: Column, as_of: Column | date, limits: AgeLimits = UK_AGE_LIMITS) -> Column:
     """The first status that applies; null for a null birth date."""
-    yesterday = as_of - timedelta(days=1)
+    today = F.lit(as_of)
+    yesterday = F.date_sub(today, 1)
+    # Counting days is far cheaper than calendar arithmetic, and clears nearly everyone.
+    hired_young = (F.datediff(hired, born) < 366 * limits.working) & (born > years_before(hired, limits.working))
     return first_match(
         [
-            (~born.between(EARLIEST_DATE, date(as_of.year, 12, 31)), "INVALID"),
-            (born > as_of, "FUTURE"),
-            (born > years_before(as_of, limits.working), "WARNING"),
-            (born <= years_before(as_of, limits.wrong_century), "CENTURY_ERROR"),
+            ((born < EARLIEST_DATE) | (born >= F.add_months(F.trunc(today, "year"), 12)), "INVALID"),
+            (born > today, "FUTURE"),
+            (born > years_before(today, limits.working), "WARNING"),
+            (born <= years_before(today, limits.wrong_century), "CENTURY_ERROR"),
             (born <= years_before(yesterday, limits.plausible), "IMPLAUSIBLE"),
             (born <= years_before(yesterday, limits.retirement), "SENIOR"),
             (hired < born, "CROSS_ERROR"),
-            (whole_years(born, hired) < limits.working, "CROSS_WARNING"),
+            (hired_young, "CROSS_WARNING"),
             (born.isNotNull(), "VALID"),
         ]
     )
 
 
 def birth_message(status: Column, limits: AgeLimits = UK_AGE_LIMITS) -> Column:
-    return first_match((status == name, text.format(plausible=limits.plausible)) for name, text in MESSAGES.items())
+    return translated(status, {name: text.format(plausible=limits.plausible) for name, text in MESSAGES.items()})
 
 
 def is_birth_issue(status: Column) -> Column:

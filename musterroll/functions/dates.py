@@ -21,15 +21,12 @@ def iso_date(text: Column) -> Column:
     return F.when(fits(text, ISO_LAYOUT), text.try_cast("date"))
 
 
-def years_before(day: date, years: int) -> date:
+def years_before(day: Column, years: int) -> Column:
     """The latest birth date of someone who is ``years`` old on ``day``.
 
     People born on 29 February have their birthday on 1 March in other years.
     """
-    try:
-        return day.replace(year=day.year - years)
-    except ValueError:
-        return day.replace(year=day.year - years, day=28)
+    return F.add_months(day, -12 * years)
 
 
 def whole_years(start: Column, end: Column | date) -> Column:

@@ -5,39 +5,30 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import first_match
 from musterroll.functions.text import fits
 
-# Surname prefixes that are followed by a capital letter.
-CAPITALISING_PREFIXES = ("Mc", "Mac")
-
 _NOT_IN_A_WORD = r"[^\p{L}\p{N}]"
 
 
 def proper_case(name: Column) -> Column:
-    """Capitalise each run of letters and digits, so that ``d'arcy-lee`` becomes ``D'Arcy-Lee``.
+    """Trim, and capitalise each run of letters and digits: ``d'arcy-lee`` becomes ``D'Arcy-Lee``, and a blank null.
 
     ``initcap`` starts a word only after a space, so one is put behind every separator and taken out again.
     Most names are already in shape and skip that work.
     """
-    spaced = F.regexp_replace(name, _NOT_IN_A_WORD, "$0 ")
+    spaced = F.regexp_replace(F.trim(name), _NOT_IN_A_WORD, "$0 ")
     recased = F.regexp_replace(F.initcap(spaced), f"({_NOT_IN_A_WORD}) ", "$1")
-    return F.when(fits(name, "[A-Z][a-z]*"), name).otherwise(recased)
+    return F.when(fits(name, "[A-Z][a-z]*"), name).when(F.trim(name) != "", recased)
 
 
 def closed_up(name: Column) -> Column:
     """Remove the white space around hyphens and apostrophes."""
-    joined = name.contains("-") | name.contains("'")
-    return F.when(joined, F.regexp_replace(name, r"\s*([-'])\s*", "$1")).otherwise(name)
+    return F.regexp_replace(name, r"\s*([-'])\s*", "$1")
 
 
 def capital_after_prefix(name: Column, exceptions: Collection[str] = ()) -> Column:
     """Turn ``Mcdonald`` into ``McDonald``. Names such as ``Mack`` are spared only if listed as exceptions."""
-
-    def capital_at(position: int) -> Column:
-        letter = F.upper(F.substring(name, position, 1))
-        return F.overlay(name, letter, position)
-
-    spared = (name.isin(list(exceptions)), name)
-    prefixed = [(name.rlike(f"^{prefix}[a-z]"), capital_at(len(prefix) + 1)) for prefix in CAPITALISING_PREFIXES]
-    return first_match([spared, *prefixed]).otherwise(name)
+    prefixed = name.rlike("^(Mc|Mac)[a-z]")
+    position = F.instr(name, "c") + 1
+    capitalised = F.overlay(name, F.upper(F.substr(name, position, F.lit(1))), position)
+    return F.when(prefixed & ~name.isin(list(exceptions)), capitalised).otherwise(name)

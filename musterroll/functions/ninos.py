@@ -3,6 +3,9 @@
 All but ``compact_nino`` expect the compact form that it returns: upper case, without spaces.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +14,33 @@ from musterroll.functions.text import fits, without_spaces
 
 LAYOUT = "[A-Z]{2}[0-9]{6}[A-Z]"
 
-# The issuing rules in the order they apply: how a refused number begins, its status and its message.
+
+class Refusal(NamedTuple):
+    """A rule: how the numbers that it refuses begin, and the status and message that they get."""
+
+    start: str
+    status: str
+    message: str
+
+
+VALID_MESSAGE = "Valid UK NINO"
+ADMINISTRATIVE_MESSAGE = "Administrative number - not a valid NINO for benefits"
+# The issuing rules in the order they apply.
 REFUSALS = (
-    (rf"(?!{LAYOUT}\z)", "INVALID", "Invalid format - must be 2 letters, 6 numbers, 1 letter"),
-    ("[DFIQUV]", "INVALID", "Invalid prefix - first letter cannot be D, F, I, Q, U, or V"),
-    (".[DFIOQUV]", "INVALID", "Invalid prefix - second letter cannot be D, F, I, O, Q, U, or V"),
-    ("BG|GB|KN|NK|NT|TN|ZZ", "INVALID", "Invalid prefix combination - BG, GB, KN, NK, NT, TN, ZZ not allowed"),
-    ("NC|PZ|PY|PP999999", "ADMINISTRATIVE", "Administrative number - not a valid NINO for benefits"),
-    (".{8}[^ABCD]", "INVALID", "Invalid suffix - must be A, B, C, or D"),
+    Refusal(rf"(?!{LAYOUT}\z)", "INVALID", "Invalid format - must be 2 letters, 6 numbers, 1 letter"),
+    Refusal("[DFIQUV]", "INVALID", "Invalid prefix - first letter cannot be D, F, I, Q, U, or V"),
+    Refusal(".[DFIOQUV]", "INVALID", "Invalid prefix - second letter cannot be D, F, I, O, Q, U, or V"),
+    Refusal("BG|GB|KN|NK|NT|TN|ZZ", "INVALID", "Invalid prefix combination - BG, GB, KN, NK, NT, TN, ZZ not allowed"),
+    Refusal("NC|PZ|PY|PP999999", "ADMINISTRATIVE", ADMINISTRATIVE_MESSAGE),
+    Refusal(".{8}[^ABCD]", "INVALID", "Invalid suffix - must be A, B, C, or D"),
+)
+# The same numbers are refused by these rules, but prefixes that were once issued are named as such.
+REFUSALS_NAMING_OLD_PREFIXES = (
+    REFUSALS[0],
+    Refusal("OO|FY", "ADMINISTRATIVE", ADMINISTRATIVE_MESSAGE),
+    Refusal("TN", "TEMPORARY", "Temporary number (TN) - no longer permitted"),
+    *REFUSALS[1:],
 )
-VALID_MESSAGE = "Valid UK NINO"
 
 # Letters that get typed for digits: the letter, the digit meant, and the hint for the data steward.
 LOOKALIKES = (
@@ -43,17 +63,15 @@ def standard_nino(nino: Column) -> Column:
 
 def is_valid_nino(nino: Column) -> Column:
     """Whether no rule refuses the number. One pattern tries them all."""
-    return ~_begins(nino, "|".join(start for start, _, _ in REFUSALS))
-
-
-def nino_status(nino: Column) -> Column:
-    refused = [(_begins(nino, start), status) for start, status, _ in REFUSALS]
-    return first_match([(is_valid_nino(nino), "VALID"), *refused])
+    return ~_begins(nino, "|".join(refusal.start for refusal in REFUSALS))
 
 
-def nino_message(nino: Column) -> Column:
-    refused = [(_begins(nino, start), message) for start, _, message in REFUSALS]
-    return first_match([(is_valid_nino(nino), VALID_MESSAGE), *refused])
+def nino_verdict(nino: Column, refusals: Sequence[Refusal] = REFUSALS) -> tuple[Column, Column]:
+    """The status and the message of the first rule that applies; both are null for an empty number."""
+    cases = [(is_valid_nino(nino), "VALID", VALID_MESSAGE), (nino == "", None, None)]
+    cases += [(_begins(nino, start), status, message) for start, status, message in refusals]
+    statuses = first_match((applies, status) for applies, status, _ in cases)
+    return statuses, first_match((applies, message) for applies, _, message in cases)
 
 
 def has_typo(nino: Column) -> Column:

@@ -22,9 +22,16 @@ CHECKS = {
 }
 
 
-def classify_births(people: DataFrame, as_of: date, limits: AgeLimits = UK_AGE_LIMITS) -> DataFrame:
-    """Add ``dob_validation_status`` and its message. The start of the row's version stands for the hire date."""
+def classify_births(
+    people: DataFrame, as_of: date, limits: AgeLimits = UK_AGE_LIMITS, *, report_missing: bool = False
+) -> DataFrame:
+    """Add ``dob_validation_status`` and its message. The start of the row's version stands for the hire date.
+
+    A missing birth date has no status or, with ``report_missing``, the status NULL.
+    """
     status = births.birth_status(F.col("date_of_birth"), F.col("effective_start_date"), as_of, limits)
+    if report_missing:
+        status = status.otherwise("NULL")
     message = births.birth_message(F.col("dob_validation_status"), limits)
     return people.withColumn("dob_validation_status", status).withColumn("dob_validation_message", message)
 
@@ -42,9 +49,12 @@ def add_age_bands(classified: DataFrame, as_of: date) -> DataFrame:
     return classified.withColumn("age_years", age).withColumn("age_group", births.age_group(F.col("age_years")))
 
 
-def validate_births(people: DataFrame, as_of: date, limits: AgeLimits = UK_AGE_LIMITS) -> DataFrame:
-    """All birth date steps, on the rows that have a birth date."""
-    rows = classify_births(people.where(F.col("date_of_birth").isNotNull()), as_of, limits)
+def validate_births(
+    people: DataFrame, as_of: date, limits: AgeLimits = UK_AGE_LIMITS, *, report_missing: bool = False
+) -> DataFrame:
+    """All birth date steps, on the rows that have a birth date or, with ``report_missing``, on all."""
+    judged = people if report_missing else people.where(F.col("date_of_birth").isNotNull())
+    rows = classify_births(judged, as_of, limits, report_missing=report_missing)
     for check, statuses in CHECKS.items():
         rows = mark_step(rows, check, "DATE_OF_BIRTH", F.col("dob_validation_status").isin(*statuses))
     return rows.transform(suggest_century_fixes).transform(add_age_bands, as_of)

@@ -26,14 +26,10 @@ def flag_shared_emails(emails: DataFrame) -> DataFrame:
 
     An address is shared if its least and greatest holder differ, which takes two numbers however many hold it.
     """
-    shared = (
-        emails.dropna(subset=["email_address", "person_id"])
-        .groupBy("email_address")
-        .agg((F.min("person_id") < F.max("person_id")).alias("_shared"))
-        .where("_shared")
-    )
+    several = (F.min("person_id") < F.max("person_id")).alias("_shared")
+    shared = emails.groupBy("email_address").agg(several).where("_shared")
     flagged = (
-        lookup(emails, shared, "email_address")
+        lookup(emails, shared, "email_address", rare=True)
         .withColumn("is_duplicate", flag(F.col("_shared") & F.col("person_id").isNotNull()))
         .drop("_shared")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.functions.bands import Bands
-from musterroll.functions.columns import any_of, column, one_row_each, record
-from musterroll.scale.ordering import numbered
+from musterroll.functions.columns import column, one_row_each, record
+from musterroll.scale.ordering import rows_at
 from musterroll.scale.skew import join_on_key
 
 
@@ -32,13 +32,15 @@ def search(rows: DataFrame, name: str, term: str, order: str, limit: int = 50) -
 
 def pages(rows: DataFrame, order: Sequence[str], size: int, offset: int, number: str = "row_number") -> DataFrame:
     """Four numbered slices of the table in ascending order, nulls last: head, offset, middle and tail."""
-    in_order = numbered(rows, [F.asc_nulls_last(name) for name in order], number)
-    total = in_order.count()
+    total = rows.count()
     skipped = {"head": 0, "offset": offset, "middle": total // 2, "tail": total - size}
-    slices = {name: F.col(number).between(skip + 1, skip + size) for name, skip in skipped.items()}
-    names = F.explode(F.array(*(F.when(inside, name) for name, inside in slices.items())))
-    shown = in_order.where(any_of(slices.values())).select(names.alias("slice_name"), number, *rows.columns)
-    return shown.where(F.col("slice_name").isNotNull())
+    spans = {name: (skip + 1, skip + size) for name, skip in skipped.items()}
+    names = F.explode(F.array(*(F.when(F.col(number).between(*span), name) for name, span in spans.items())))
+    return (
+        rows_at(rows, order, list(spans.values()), total, number)
+        .select(names.alias("slice_name"), number, *map(column, rows.columns))
+        .where(F.col("slice_name").isNotNull())
+    )
 
 
 def draw_samples(rows: DataFrame, key: str, stratum: Column, size: int, seed: int) -> DataFrame:

@@ -43,8 +43,9 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 
 
 def broken_keys(rows: DataFrame) -> DataFrame:
-    """The values of ``unique_id`` that are null or repeated."""
-    return rows.groupBy("unique_id").count().where((F.col("count") > 1) | F.col("unique_id").isNull())
+    """The values of ``unique_id`` that are null or repeated, in order."""
+    counts = rows.groupBy("unique_id").count()
+    return counts.where((F.col("count") > 1) | F.col("unique_id").isNull()).orderBy("unique_id")
 
 
 def load_counts(table: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Finding people who were entered more than once: by nearly equal names, or by shared identifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import first_match, one_row_each, record
+from musterroll.functions.columns import one_row_each, record
 from musterroll.functions.dates import EARLIEST_DATE
 from musterroll.functions.text import trimmed
 from musterroll.operators.emails import usable_emails
@@ -13,36 +13,37 @@ from musterroll.operators.ninos import valid_ninos
 from musterroll.operators.point_in_time import belonging_to, newest_versions
 from musterroll.scale.graphs import components
 from musterroll.scale.skew import join_on_key, lookup
-from musterroll.scale.staging import staged
+from musterroll.scale.staging import staged, staged_and_measured
+from musterroll.scale.together import union_all
 
 MAX_EDITS = 2
-# Into how many segments names are cut, by the most people that may share the birth date. More segments give more
-# signatures for each name, but each holds more of the name and so meets fewer strangers.
-SEGMENTS_BY_CROWD = {300: 3, 3_000: 4, 30_000: 5, 300_000: 6, 3_000_000: 8}
-MOST_SEGMENTS = 12
-# How two edits can lengthen a name: by how much the first does, and by how much both do.
-_GROWTH = ((-1, 0), (0, 0), (1, 0), (0, 1), (1, 1), (1, 2))
+# The ways in which two edits can leave a third of a name as it was: by how many characters the name has grown,
+# which third it is, and how far that third has moved.
+_UNTOUCHED = (
+    *((0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 1, 1), (0, 2, 0)),
+    *((1, 0, 0), (1, 1, 0), (1, 1, 1), (1, 2, 1)),
+    *((2, 0, 0), (2, 1, 1), (2, 2, 2)),
+)
+# A bucket with about this many names is divided further. Its size is judged from one name in a few.
+CROWDED_BUCKET = 160
+_COUNTED_SHARE = 1 / 16
 
 # A NINO or address with more holders than this is a stand-in, and ties nobody together.
 MAX_HOLDERS = 10
 
 
 def similar_people(people: DataFrame) -> DataFrame:
-    """All pairs of persons whose newest versions have the same birth date and names at most two edits apart.
-
-    Two edits touch at most two segments of a name and leave the rest as it was. So every name is signed with what
-    remains of it without two of its segments, in each possible way, and only names with an equal signature are
-    compared. No pair is missed, and the people born on one day are never all paired with each other.
-    """
+    """All pairs of persons whose newest versions have the same birth date and names at most two edits apart."""
     name = F.lower(F.concat(trimmed(F.col("first_name")), F.lit(" "), trimmed(F.col("last_name")))).alias("name")
     persons = newest_versions(people, "date_of_birth", name).dropna().where(F.col("date_of_birth") > EARLIEST_DATE)
     persons = staged(persons, "named-persons")
-    spellings = staged(_spellings(persons), "spellings")
+    spellings = staged(persons.groupBy("name", "date_of_birth").count(), "spellings")
 
-    same = spellings.where(F.col("bearers") > 1).select(
+    same = spellings.where(F.col("count") > 1).select(
         "date_of_birth", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("name_distance")
     )
-    pairs = staged(_close_spellings(spellings).unionByName(same), "close-spellings")
+    close = union_all(map(_close_within_buckets, _small_buckets(spellings.drop("count")))).distinct()
+    pairs = staged(close.unionByName(same), "close-names")
     for side in "ab":
         bearers = persons.select(F.col("person_id").alias(side), _spelling("name"))
         pairs = join_on_key(pairs.select("*", _spelling(f"name_{side}")), [bearers], "spelling").drop("spelling")
@@ -58,54 +59,72 @@ def _spelling(name: str) -> Column:
     return F.concat_ws(" ", "date_of_birth", name).alias("spelling")
 
 
-def _spellings(persons: DataFrame) -> DataFrame:
-    """The distinct names on each birth date that several share, with their ``bearers`` and ``segments``."""
-    crowd = F.col("count")
-    segments = first_match((crowd <= most, number) for most, number in SEGMENTS_BY_CROWD.items())
-    days = persons.groupBy("date_of_birth").count().where(crowd > 1)
-    days = days.select("date_of_birth", segments.otherwise(MOST_SEGMENTS).alias("segments"))
-    # There are no more birth dates than the calendar has days.
-    crowded = persons.join(F.broadcast(days), "date_of_birth")
-    return crowded.groupBy("name", "date_of_birth", "segments").agg(F.count("*").alias("bearers"))
+def _small_buckets(spellings: DataFrame) -> Iterator[DataFrame]:
+    """Put the names into small buckets, so that any two close ones share at least one.
 
-
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    """The pairs of different names on one birth date that are close; ``name_a`` is the shorter or the earlier."""
-    originals = _signed(spellings, [(0, 0)]).toDF("name_a", "date_of_birth", "signature")
-    edited = _signed(spellings, _GROWTH).toDF("name_b", "born_b", "signature")
-    a, b = F.col("name_a"), F.col("name_b")
-    # Spark cannot see how many rows signing makes of each name, and must not take either side for a small one.
-    candidates = join_on_key(edited, [originals.hint("merge")], "signature")
+    Two edits leave at least one third of a name as it was. So each name is entered as an ``original`` under each of
+    its thirds, and once more wherever an original would be from which two edits could have led to it. The names of
+    a crowded bucket are entered again by the thirds of what is left of them, for as long as it takes. No pair is
+    missed, and a crowd born on one day is never paired up whole.
+    """
+    entries = spellings.withColumns(
+        {
+            "bucket": F.xxhash64("date_of_birth"),
+            "rest": F.col("name"),
+            "original": F.lit(True),
+            "grown": F.explode(F.lit(list(range(MAX_EDITS + 1)))),
+        }
+    )
+    while True:
+        crowded = (
+            _by_thirds(entries.sample(_COUNTED_SHARE, seed=0))
+            .where(F.length("rest") - F.col("grown") > MAX_EDITS)
+            .groupBy("bucket")
+            .count()
+            .where(F.col("count") >= CROWDED_BUCKET * _COUNTED_SHARE)
+        )
+        crowded, found = staged_and_measured(crowded.select("bucket"), "crowded-buckets", F.count("*"))
+        divided = _by_thirds(entries)
+        if not found:
+            yield divided
+            return
+        yield lookup(divided, crowded, "bucket", "left_anti")
+        entries = staged(lookup(divided, crowded, "bucket", "left_semi"), "crowded-names")
+
+
+def _by_thirds(entries: DataFrame) -> DataFrame:
+    """Move each entry into a narrower bucket for each third of its ``rest``, and take that third out of the rest."""
+    rest, grown, third, moved = (F.col(name) for name in ("rest", "grown", "third", "moved"))
+    length, start, size = (F.col(name) for name in ("original_length", "start", "size"))
+    ways = one_row_each(record(growth=growth, third=which, moved=by) for growth, which, by in _UNTOUCHED)
+    this_third, next_third = ((number * length / 3).cast("int") for number in (third, third + 1))
     return (
-        candidates.where((F.col("date_of_birth") == F.col("born_b")) & ((a < b) | (F.length(a) < F.length(b))))
-        .select("date_of_birth", a, b, F.levenshtein(a, b, MAX_EDITS).alias("name_distance"))
-        .where(F.col("name_distance") > 0)
-        .distinct()
+        entries.withColumn("original_length", F.length(rest) - grown)
+        .select("*", ways)
+        .where((F.col("growth") == grown) & (length > MAX_EDITS))
+        .withColumns({"start": this_third + moved + 1, "size": next_third - this_third})
+        .select(
+            "name",
+            "date_of_birth",
+            F.xxhash64("bucket", length, third, F.substr(rest, start, size)).alias("bucket"),
+            F.overlay(rest, F.lit(""), start, size).alias("rest"),
+            (F.col("original") & (grown == 0) & (moved == 0)).alias("original"),
+            "grown",
+        )
     )
 
 
-def _signed(spellings: DataFrame, growth: Sequence[tuple[int, int]]) -> DataFrame:
-    """Sign each name as every original would be signed from which two edits with the given growth lead to it."""
-    name, segments = F.col("name"), F.col("segments")
-    first, second, shift, grown = (F.col(part) for part in ("first", "second", "shift", "grown"))
-    original_length = F.col("length") - grown
-
-    def start_of(segment: Column) -> Column:
-        return F.floor(segment * original_length / segments).cast("int")
-
-    kept = [
-        F.substr(name, F.lit(1), start_of(first)),
-        F.substr(name, start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1)),
-        F.substr(name, start_of(second + 1) + grown + 1),
-    ]
+def _close_within_buckets(entries: DataFrame) -> DataFrame:
+    """The close pairs of different names that share a bucket; ``name_a`` is the shorter, or else the earlier."""
+    a, b = F.col("name_a"), F.col("name_b")
+    originals = entries.where("original").select("bucket", "date_of_birth", F.col("name").alias("name_a"))
+    edited = entries.select("bucket", "date_of_birth", F.col("name").alias("name_b"), "grown")
+    # Spark cannot see how many entries each name has become, and must not take either side for a small one.
     return (
-        spellings.withColumn("length", F.length(name))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
-        .withColumn("second", F.explode(F.sequence(first + 1, segments - 1)))
-        .select("*", one_row_each(record(shift=by_first, grown=by_both) for by_first, by_both in growth))
-        # With nothing between the two segments, it does not matter which edit the growth comes from.
-        .where((second > first + 1) | (shift == F.floor(grown / 2)))
-        .select(name, "date_of_birth", F.xxhash64("date_of_birth", original_length, first, second, *kept))
+        edited.join(originals.hint("merge"), ["bucket", "date_of_birth"])
+        .where((F.col("grown") > 0) | (a < b))
+        .select("date_of_birth", a, b, F.levenshtein(a, b, MAX_EDITS).alias("name_distance"))
+        .where(F.col("name_distance") > 0)
     )
 
 

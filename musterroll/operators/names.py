@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import flag, is_set
+from musterroll.functions.columns import flag, flag_unless, is_set
 from musterroll.functions.names import capital_after_prefix, closed_up, proper_case
 from musterroll.functions.text import fits, is_filled, masked, single_spaced, trimmed
 from musterroll.operators.audit import mark_step, rewrite
@@ -37,30 +37,9 @@ def cleanse_people(people: DataFrame) -> DataFrame:
     return people.transform(trim_names).transform(clear_bad_suffixes)
 
 
-def flag_missing_names(people: DataFrame) -> DataFrame:
-    """Add ``has_missing_required``: the first or last name is null or blank."""
-    missing = ~is_filled(F.col("first_name")) | ~is_filled(F.col("last_name"))
-    flagged = people.withColumn("has_missing_required", flag(missing))
-    return mark_step(flagged, "Validate required fields", "NAME_FIELDS", is_set("has_missing_required"))
-
-
-def flag_inconsistent_names(people: DataFrame) -> DataFrame:
-    """Add ``has_name_inconsistency``: ``known_as`` is neither the first name nor its initial plus the last name.
-
-    Stored names are compared as they will be once cleaned, ignoring case. So a query that wants only the flag
-    does not pay for changing the case of every name.
-    """
-    first = single_spaced(trimmed(F.col("first_name")))
-    last = closed_up(single_spaced(trimmed(F.col("last_name"))))
-    known_as = F.lower(F.trim("known_as"))
-    initial_and_last = F.concat(F.substring(first, 1, 1), last)
-    consistent = known_as.eqNullSafe(F.lower(first)) | known_as.eqNullSafe(F.lower(initial_and_last))
-    return people.withColumn("has_name_inconsistency", flag(is_filled(F.col("known_as")) & ~consistent))
-
-
 def standardize_case(people: DataFrame) -> DataFrame:
     """Trim all four names and put them in proper case."""
-    return rewrite(people, "Standardize case", {name: proper_case(trimmed(F.col(name))) for name in MASKED_NAMES})
+    return rewrite(people, "Standardize case", {name: proper_case(F.col(name)) for name in MASKED_NAMES})
 
 
 def clean_name_patterns(people: DataFrame, plain_surnames: Collection[str] = ()) -> DataFrame:
@@ -73,14 +52,37 @@ def clean_name_patterns(people: DataFrame, plain_surnames: Collection[str] = ())
     return rewrite(people, "Clean name patterns", cleaned, field="NAME_FIELDS")
 
 
-def flag_names(people: DataFrame) -> DataFrame:
-    """Add both name flags and leave the names as stored."""
-    return people.transform(flag_missing_names).transform(flag_inconsistent_names)
+def flag_missing_names(cleaned: DataFrame) -> DataFrame:
+    """Add ``has_missing_required``: the first or last name is null."""
+    missing = F.col("first_name").isNull() | F.col("last_name").isNull()
+    flagged = cleaned.withColumn("has_missing_required", flag(missing))
+    return mark_step(flagged, "Validate required fields", "NAME_FIELDS", is_set("has_missing_required"))
+
+
+def flag_inconsistent_names(cleaned: DataFrame) -> DataFrame:
+    """Add ``has_name_inconsistency``: in any case, ``known_as`` is neither the first name nor initial and last name."""
+    known_as = F.col("known_as")
+    initial_and_last = F.concat(F.substring("first_name", 1, 1), "last_name")
+    expected = F.lower(known_as).isin(F.lower("first_name"), F.lower(initial_and_last))
+    return cleaned.withColumn("has_name_inconsistency", flag_unless(known_as.isNull() | expected))
 
 
 def validate_names(people: DataFrame, plain_surnames: Collection[str] = ()) -> DataFrame:
-    """Flag missing and inconsistent names, then standardise their case and spelling."""
-    return people.transform(flag_names).transform(standardize_case).transform(clean_name_patterns, plain_surnames)
+    """Standardise the case and spelling of names, then flag those that are missing or inconsistent."""
+    return (
+        people.transform(standardize_case)
+        .transform(clean_name_patterns, plain_surnames)
+        .transform(flag_missing_names)
+        .transform(flag_inconsistent_names)
+    )
+
+
+def flag_names(people: DataFrame) -> DataFrame:
+    """The flags of ``validate_names`` at a fraction of the cost: they ignore case, so only spacing is cleaned."""
+    first, last, known_as = (trimmed(F.col(name)) for name in ("first_name", "last_name", "known_as"))
+    flagged = flag_missing_names(people.withColumns({"first_name": first, "last_name": last, "known_as": known_as}))
+    spaced = {name: single_spaced(F.col(name)) for name in ("first_name", "last_name")}
+    return flag_inconsistent_names(flagged.withColumns(spaced | {"last_name": closed_up(spaced["last_name"])}))
 
 
 def optional_name_coverage(people: DataFrame) -> DataFrame:

@@ -1,61 +1,63 @@
 """Validation of UK National Insurance numbers (NINOs)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions import ninos
+from musterroll.functions.ninos import REFUSALS, Refusal
 from musterroll.functions.text import is_filled
 from musterroll.operators.audit import mark_step, rewrite
 
 _FIELD = "NATIONAL_IDENTIFIER"
 
 
-def classify_ninos(people: DataFrame) -> DataFrame:
+def _nino() -> Column:
+    return ninos.compact_nino(F.col("national_identifier"))
+
+
+def classify_ninos(people: DataFrame, refusals: Sequence[Refusal] = REFUSALS) -> DataFrame:
     """Add ``nino_validation_status`` and ``nino_validation_message``; both are null where there is no number."""
-    nino = F.col("_nino")
-    verdict = {"nino_validation_status": ninos.nino_status(nino), "nino_validation_message": ninos.nino_message(nino)}
-    return _with_compact(people).withColumns(verdict).drop("_nino")
+    status, message = ninos.nino_verdict(_nino(), refusals)
+    classified = people.withColumns({"nino_validation_status": status, "nino_validation_message": message})
+    return mark_step(classified, "Validate NINO", _FIELD, F.col("nino_validation_status") != "VALID")
 
 
 def suggest_nino_fixes(classified: DataFrame) -> DataFrame:
     """Where letters were typed for digits, add ``suggested_nino`` and put hints after the message."""
-    nino = F.col("_nino")
-    message = F.col("nino_validation_message")
+    nino, message = _nino(), F.col("nino_validation_message")
     hinted = F.coalesce(F.concat(message, F.lit(" "), ninos.typo_hints(nino)), message)
-    fixes = {"suggested_nino": ninos.suggested_nino(nino), "nino_validation_message": hinted}
-    suggested = _with_compact(classified).withColumns(fixes).drop("_nino")
-    return mark_step(suggested, "Add NINO suggestions", _FIELD, F.col("suggested_nino").isNotNull())
+    fixed = classified.withColumns({"suggested_nino": ninos.suggested_nino(nino), "nino_validation_message": hinted})
+    return mark_step(fixed, "Add NINO suggestions", _FIELD, F.col("suggested_nino").isNotNull())
 
 
 def standardize_ninos(people: DataFrame) -> DataFrame:
     """Remove spaces and upper-case; a number with the right layout is then written like ``XA 123456C``."""
-    standard = {"national_identifier": ninos.standard_nino(F.col("_nino"))}
-    return rewrite(_with_compact(people), "Remove spaces", standard).drop("_nino")
+    return rewrite(people, "Remove spaces", {"national_identifier": ninos.standard_nino(_nino())})
 
 
-def validate_ninos(people: DataFrame) -> DataFrame:
+def validate_ninos(people: DataFrame, refusals: Sequence[Refusal] = REFUSALS) -> DataFrame:
     """All NINO steps, on the rows that have a number."""
-    classified = classify_ninos(people.where(is_filled(F.col("national_identifier"))))
-    marked = mark_step(classified, "Validate NINO", _FIELD, F.col("nino_validation_status") != "VALID")
-    return marked.transform(suggest_nino_fixes).transform(standardize_ninos)
+    return (
+        people.where(is_filled(F.col("national_identifier")))
+        .transform(classify_ninos, refusals)
+        .transform(suggest_nino_fixes)
+        .transform(standardize_ninos)
+    )
 
 
 def nino_typos(people: DataFrame) -> DataFrame:
     """The rows whose number has letters for digits, with ``original_nino``, ``suggested_nino`` and ``hints``."""
-    nino = F.col("_nino")
-    return (
-        _with_compact(people)
-        .where(ninos.has_typo(nino))
-        .withColumns({"suggested_nino": ninos.suggested_nino(nino), "hints": ninos.typo_hints(nino)})
-        .withColumnRenamed("_nino", "original_nino")
-    )
+    nino = _nino()
+    fixes = {"original_nino": nino, "suggested_nino": ninos.suggested_nino(nino), "hints": ninos.typo_hints(nino)}
+    return people.where(ninos.has_typo(nino)).withColumns(fixes)
 
 
 def valid_ninos(people: DataFrame) -> DataFrame:
     """The rows with a valid number, which is put in standard form."""
-    nino = F.col("_nino")
-    valid = _with_compact(people).where(ninos.is_valid_nino(nino))
-    return valid.withColumn("national_identifier", ninos.standard_nino(nino)).drop("_nino")
+    nino = _nino()
+    return people.where(ninos.is_valid_nino(nino)).withColumn("national_identifier", ninos.standard_nino(nino))
 
 
 def shared_ninos(people: DataFrame) -> DataFrame:
@@ -71,8 +73,3 @@ def shared_ninos(people: DataFrame) -> DataFrame:
         )
         .where(F.col("person_count") > 1)
     )
-
-
-def _with_compact(people: DataFrame) -> DataFrame:
-    stored = F.col("national_identifier")
-    return people.withColumn("_nino", F.when(is_filled(stored), ninos.compact_nino(stored)))

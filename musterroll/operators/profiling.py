@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import coefficient, column, item_at, percentage, share_of
+from musterroll.functions.columns import coefficient, column, first_match, item_at, percentage, share_of
 from musterroll.scale.ordering import ranked
+from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
 
 Tables = Mapping[str, DataFrame]
@@ -47,19 +48,23 @@ def _per_column(rows: DataFrame, measure: Callable[[Column], Column]) -> DataFra
 
 
 def table_inventory(tables: Tables) -> DataFrame:
-    """For each table: its rows, distinct rows, distinct values in the first column, and columns."""
-
-    def take_stock(rows: DataFrame) -> DataFrame:
-        plain = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
-        copies = plain.groupBy(*plain.columns).count()
-        return copies.agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.count_distinct("c0").alias("distinct_keys"),
-            F.lit(len(rows.columns)).alias("column_count"),
-        )
+    """For each table: its rows, distinct rows, distinct values in the first column, and columns.
+
+    Keys are counted first. Where none repeats no row can, and the table's other columns are never read.
+    """
 
-    return _each_table(tables, take_stock)
+    def count_keys(rows: DataFrame) -> DataFrame:
+        keys = F.count_distinct(column(rows.columns[0])).alias("distinct_keys")
+        return rows.agg(F.count("*").alias("row_count"), keys, F.lit(len(rows.columns)).alias("column_count"))
+
+    counts = staged(_each_table(tables, count_keys), "key-counts")
+    unique = F.col("row_count") == F.col("distinct_keys")
+    compared = [
+        (F.col("table_name") == table, tables[table].distinct().agg(F.count("*")).scalar())
+        for (table,) in counts.where(~unique).select("table_name").collect()
+    ]
+    distinct_rows = first_match([(unique, F.col("row_count")), *compared]).alias("distinct_rows")
+    return counts.select("table_name", "row_count", distinct_rows, "distinct_keys", "column_count")
 
 
 def key_coverage(tables: Tables, key: str, kinds: Mapping[str, str]) -> DataFrame:

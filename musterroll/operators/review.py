@@ -32,6 +32,9 @@ COUNTERS = ("total_records", "records_with_issues", *DOMAIN_COUNTERS)
 # The least quality scores that are rated green and yellow; anything lower is red.
 GREEN_SCORE, YELLOW_SCORE = 90, 70
 
+# Rows with a person_id, and for some of the flags what each row contributes to it.
+FaultSource = tuple[DataFrame, Mapping[str, Column]]
+
 
 class Findings(Protocol):
     """Row-level validation results, each with ``person_id``, whether just computed or read back from a run."""
@@ -104,17 +107,17 @@ def build_review(reviewed: DataFrame, findings: Findings, as_of: date) -> DataFr
     return review.withColumn("creation_date", F.lit(as_of))
 
 
-def faults_by_person(sources: Sequence[tuple[DataFrame, Mapping[str, Column]]]) -> DataFrame:
+def faults_by_person(sources: Sequence[FaultSource]) -> DataFrame:
     """For each person with a fault, one column per flag: the OR of what their rows give, be it a truth or bits.
 
     Only failing rows get as far as the shuffle, and they are combined within each task before it.
     """
 
     def failing(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-        bits = [faults.get(name, F.lit(0)).cast("bigint").alias(name) for name in FLAGS]
+        bits = [fault.cast("int").alias(name) for name, fault in faults.items()]
         return rows.where(any_of(fault.cast("boolean") for fault in faults.values())).select("person_id", *bits)
 
-    all_faults = union_all(failing(rows, faults) for rows, faults in sources)
+    all_faults = union_all((failing(rows, faults) for rows, faults in sources), fill_missing=True)
     return all_faults.groupBy("person_id").agg(*(F.bit_or(name).alias(name) for name in FLAGS))
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.addresses import is_bad_postcode, lacks_house_number
 from musterroll.functions.births import birth_status, is_birth_issue
-from musterroll.functions.columns import is_set, sum_of
+from musterroll.functions.columns import is_set, one_row_each, record, sum_of
 from musterroll.functions.contacts import is_email
 from musterroll.functions.dates import is_effective_on, is_held_on
 from musterroll.operators.addresses import is_live_after
 from musterroll.operators.names import flag_names
 from musterroll.operators.ninos import classify_ninos
-from musterroll.operators.review import FLAGS, faults_by_person, issue_total, type_names, with_verdict
+from musterroll.operators.review import FLAGS, FaultSource, faults_by_person, issue_total, type_names, with_verdict
 from musterroll.scale.skew import lookup
 from musterroll.scale.together import union_all
 
@@ -53,7 +53,13 @@ def _review_dates(
         .agg(F.bit_or(effective).alias("typed"), F.array(*(F.array_join(names, ", ") for names in held)).alias("types"))
     )
     faults = faults_by_person(
-        [_person_faults(people, dates), _email_faults(emails, dates), _address_faults(addresses, dates)]
+        [
+            _name_faults(people),
+            (classify_ninos(people), {"has_nino_issues": _while_in_force(F.col("nino_validation_status") != "VALID")}),
+            _birth_faults(people, dates),
+            _email_faults(emails, dates),
+            _address_faults(addresses, dates),
+        ]
     )
 
     def on_this_date(bits: Column) -> Column:
@@ -83,18 +89,25 @@ def _while_in_force(fails: Column) -> Column:
     return F.when(fails, F.col("in_force")).otherwise(0)
 
 
-def _person_faults(people: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, dict[str, Column]]:
-    born, hired = F.col("date_of_birth"), F.col("effective_start_date")
-    bad_birth = _bits(dates, lambda day: is_birth_issue(birth_status(born, hired, day)))
-    return classify_ninos(flag_names(people)), {
+def _name_faults(people: DataFrame) -> FaultSource:
+    return flag_names(people), {
         "has_name_issues": _while_in_force(is_set("has_name_inconsistency")),
         "has_missing_name": _while_in_force(is_set("has_missing_required")),
-        "has_nino_issues": _while_in_force(F.col("nino_validation_status") != "VALID"),
-        "has_dob_issues": bad_birth.bitwiseAND(F.col("in_force")),
     }
 
 
-def _email_faults(emails: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, dict[str, Column]]:
+def _birth_faults(people: DataFrame, dates: Sequence[date]) -> FaultSource:
+    """A birth date is acceptable for one unbroken stretch of time: if on the first and last date, then on all."""
+
+    def fails_on(day: Column | date) -> Column:
+        return is_birth_issue(birth_status(F.col("date_of_birth"), F.col("effective_start_date"), day))
+
+    suspects = people.where(fails_on(dates[0]) | fails_on(dates[-1]))
+    by_date = suspects.select("*", one_row_each(record(day=day, bit=1 << index) for index, day in enumerate(dates)))
+    return by_date.where(fails_on(F.col("day"))), {"has_dob_issues": F.col("in_force").bitwiseAND(F.col("bit"))}
+
+
+def _email_faults(emails: DataFrame, dates: Sequence[date]) -> FaultSource:
     def is_shared_on(day: date) -> Column:
         holder = F.when(F.bit_get("in_force", F.lit(dates.index(day))) == 1, F.col("person_id"))
         return F.min(holder) < F.max(holder)
@@ -108,10 +121,10 @@ def _email_faults(emails: DataFrame, dates: Sequence[date]) -> tuple[DataFrame,
     held = held.where(F.col("in_force") != 0)
     shared = held.groupBy("address").agg(_bits(dates, is_shared_on).alias("shared")).where(F.col("shared") != 0)
     failing = F.when(F.col("well_formed"), F.col("in_force").bitwiseAND(F.col("shared"))).otherwise(F.col("in_force"))
-    return lookup(held, shared, "address"), {"has_email_issues": failing}
+    return lookup(held, shared, "address", rare=True), {"has_email_issues": failing}
 
 
-def _address_faults(addresses: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, dict[str, Column]]:
+def _address_faults(addresses: DataFrame, dates: Sequence[date]) -> FaultSource:
     failing = addresses.where(is_bad_postcode(F.col("postal_code")) | lacks_house_number(F.col("address_line1")))
     assessed = _bits(dates, lambda day: is_held_on(day, start_required=False) & is_live_after(day))
     return failing, {"has_address_issues": assessed}

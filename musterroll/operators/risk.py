@@ -54,8 +54,9 @@ def score_risk(records: DataFrame, hold_out_every: int = 5) -> DataFrame:
     training = counts.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("has_issue").cast("int"))
 
     encoder = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASH_BUCKETS, outputCol="vector")
+    penalty = SHRINKAGE / (learned_from + 1)
     regression = LogisticRegression(
-        featuresCol="vector", weightCol="count", regParam=SHRINKAGE / (learned_from + 1), standardization=False, tol=1e-5
+        featuresCol="vector", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
     # A model fresh from fitting keeps its training data and session, and cannot be sent to tasks. A stored one can.
     stored = scratch_folder(records.sparkSession, "risk-model")

@@ -5,12 +5,13 @@ same kinds as the declared ones, so a learned contract can be checked, read and
 """
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial
-from itertools import groupby, pairwise
+from functools import partial, reduce
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ TOLERANCE = 0.05
 USUAL_SHARE, USUAL_ROWS = 0.005, 5
 MAX_VALUES, MAX_SHAPES = 30, 8
 
-# A shape writes A for a capital, a for any other letter and 9 for a digit. An exact shape has a symbol for each
-# character, a shape of runs has one for each run of a kind, and a shape of words has w for each run of all three.
+# A shape writes A for a capital, a for a small letter, x for a letter without case and 9 for a digit. An exact shape
+# has a symbol for each character, a shape of runs one for each run of a kind, and a shape of words w for each word.
 SHAPE_LEVELS = ("exact", "runs", "words")
-_SYMBOLS = {"A": r"\p{Lu}", "a": r"[\p{L}&&\P{Lu}]", "9": "[0-9]", "w": r"[\p{L}0-9]"}
+_SYMBOLS = {"a": r"\p{Ll}", "A": r"\p{Lu}", "x": r"\p{Lo}", "9": "[0-9]", "w": r"[\p{L}0-9]"}
 _EPOCH = date(1970, 1, 1)
 
 
@@ -81,7 +82,8 @@ def _kind(column: StructField) -> str:
 
 def _gather(tables: Mapping[str, DataFrame], tolerance: float) -> dict[str, list[Evidence]]:
     evidence = {table: [Evidence(each.name, _kind(each)) for each in rows.schema] for table, rows in tables.items()}
-    traits = staged(union_all(_traits(table, rows, evidence[table]) for table, rows in tables.items()), "traits")
+    columns = [facts for its_columns in evidence.values() for facts in its_columns]
+    traits = staged(_traits(tables, columns), "traits")
     level, trait, count = F.col("level"), F.col("trait"), F.col("count")
 
     def rows_at(name: str) -> Column:
@@ -92,56 +94,66 @@ def _gather(tables: Mapping[str, DataFrame], tolerance: float) -> dict[str, list
         magnitude = F.when((level == name) & closed, trait.try_cast("double"))
         return F.percentile(magnitude, [tolerance / 2, 1 - tolerance / 2], count).alias(name)
 
-    totals = traits.groupBy("table", "position").agg(
+    totals = traits.groupBy("position").agg(
         rows_at("null"), rows_at("length"), rows_at("day"), F.struct(*map(middle_of, ("length", "day", "number")))
     )
-    for table, position, nulls, filled, dated, middle in totals.collect():
-        facts = evidence[table][position]
+    for position, nulls, filled, dated, middle in totals.collect():
+        facts = columns[position]
         facts.rows, facts.filled, facts.dated, facts.middle = nulls + filled, filled, dated, middle.asDict()
 
-    rank = F.row_number().over(Window.partitionBy("table", "position", "level").orderBy(F.desc(count), trait))
+    rank = F.row_number().over(Window.partitionBy("position", "level").orderBy(F.desc(count), trait))
     common = traits.where(level.isin("value", *SHAPE_LEVELS) & (count >= USUAL_ROWS)).withColumn("rank", rank)
     for row in sorted(common.where(F.col("rank") <= MAX_VALUES).collect(), key=lambda row: row.rank):
-        facts = evidence[row.table][row.position]
+        facts = columns[row.position]
         if row["count"] >= USUAL_SHARE * facts.filled:
             facts.usual[row.level][row.trait] = row["count"]
     return evidence
 
 
-def _traits(table: str, rows: DataFrame, columns: Sequence[Evidence]) -> DataFrame:
-    """How many rows of each column have each value, shape, length, day and rough number.
+def _traits(tables: Mapping[str, DataFrame], columns: Sequence[Evidence]) -> DataFrame:
+    """How many rows of each column, by its position among all, have each value, shape, length, day and rough number.
 
     Values are counted first, so each distinct one is examined once.
     """
-    value, shape = F.col("value"), F.col("shape")
+    firsts = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    all_cells = union_all(
+        cells(rows, rows.columns).withColumn("position", F.col("position") + first)
+        for rows, first in zip(tables.values(), firsts, strict=False)
+    )
+    value, shape, count = F.col("value"), F.col("exact"), F.sum("count").alias("count")
     kind = item_at([facts.kind for facts in columns], F.col("position"))
     text = F.when(kind == "text", value)
-    exact = text
-    for symbol in "aA9":
-        exact = F.regexp_replace(exact, _SYMBOLS[symbol], symbol)
-    traits = {
-        "null": F.when(value.isNull(), ""),
+    of_values = {
         "value": F.when(F.col("count") >= USUAL_ROWS, text),
-        "exact": shape,
-        "runs": F.regexp_replace(shape, r"([Aa9])\1+", "$1"),
-        "words": F.regexp_replace(shape, "[Aa9]+", "w"),
+        "exact": _exact_shape(text),
         "length": F.length(value),
         "day": F.unix_date(iso_date(F.when(kind == "date", F.substring(value, 1, 10)).otherwise(text))),
         "number": F.when((kind == "number") & value.isNotNull(), F.format_string("%.2e", value.try_cast("double"))),
     }
+    traits = {name: F.col(name) for name in of_values} | {
+        "null": F.when(F.col("length").isNull(), ""),
+        "runs": F.regexp_replace(shape, r"([Aax9])\1+", "$1"),
+        "words": F.regexp_replace(shape, "[Aax9]+", "w"),
+    }
     listed = one_row_each(record(level=name, trait=trait.cast("string")) for name, trait in traits.items())
     return (
-        cells(rows, rows.columns)
-        .groupBy("position", "value")
+        all_cells.groupBy("position", "value")
         .count()
-        .withColumn("shape", exact)
-        .select(F.lit(table).alias("table"), "position", "count", listed)
+        .groupBy("position", *(trait.alias(name) for name, trait in of_values.items()))
+        .agg(count)
+        .select("position", "count", listed)
         .where(F.col("trait").isNotNull())
-        .groupBy("table", "position", "level", "trait")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("position", "level", "trait")
+        .agg(count)
     )
 
 
+def _exact_shape(text: Column) -> Column:
+    plain = F.translate(text, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
+    general = reduce(lambda shape, symbol: F.regexp_replace(shape, _SYMBOLS[symbol], symbol), "aAx9", text)
+    return F.when(F.octet_length(text) == F.length(text), plain).otherwise(general)
+
+
 def _nearly_all(some: int, whole: int, tolerance: float) -> bool:
     return whole >= USUAL_ROWS and some >= (1 - tolerance) * whole
 
@@ -167,14 +179,17 @@ def _rules_for(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
 
 def _text_rules(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
     values = facts.usual["value"]
-    if _nearly_all(sum(values.values()), facts.filled, tolerance):
-        # Of spellings that differ only in case or outer spaces, the most common is the intended one.
-        intended = {value.strip().casefold(): value for value in reversed(values)}
-        yield rules.AllowedValues(facts.name, sorted(intended.values()))
+    # Of spellings that differ only in case, the most common is the intended one.
+    intended = {value.casefold(): value for value in reversed(values) if _is_tidy(value)}.values()
+    if _nearly_all(sum(map(values.get, intended)), facts.filled, tolerance):
+        yield rules.AllowedValues(facts.name, sorted(intended))
         return
 
-    for level in SHAPE_LEVELS:
-        shapes = list(facts.usual[level])[:MAX_SHAPES]
+    # Stray spaces are never intended, however common. Exact shapes are worth having only if they are no more
+    # numerous than their shapes of runs, as with codes of a fixed width.
+    tidy = {level: [shape for shape in facts.usual[level] if _is_tidy(shape)] for level in SHAPE_LEVELS}
+    for level in SHAPE_LEVELS if len(tidy["exact"]) <= len(tidy["runs"]) else SHAPE_LEVELS[1:]:
+        shapes = tidy[level][:MAX_SHAPES]
         if _nearly_all(sum(map(facts.usual[level].get, shapes)), facts.filled, tolerance):
             yield rules.Pattern(facts.name, "|".join(_pattern_of(shape, level) for shape in shapes))
             if level == "exact":
@@ -184,6 +199,10 @@ def _text_rules(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
     yield rules.Length(facts.name, max(shortest, min(1, int(facts.middle["length"][0]))), longest)
 
 
+def _is_tidy(text: str) -> bool:
+    return text != "" and text == " ".join(text.split())
+
+
 def _pattern_of(shape: str, level: str) -> str:
     pieces = []
     for symbol, run in groupby(shape):

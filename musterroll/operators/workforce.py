@@ -81,7 +81,9 @@ def complete_profiles(
         child(assignments, "assignment_number", "position_id", "department_id"),
     ]
     profiles = join_on_key(workers.select("unique_id", *person), children, "unique_id")
-    return profiles.orderBy(*_name_order("unique_id", "address_line1", "contact_value", "assignment_number"))
+    # Combinations may look alike in every column; the partition that they come from still tells them apart.
+    in_order = [*_name_order("unique_id", "address_line1", "contact_value", "assignment_number"), "_origin"]
+    return profiles.withColumn("_origin", F.spark_partition_id()).orderBy(*in_order).drop("_origin")
 
 
 def demographics(workers: DataFrame, as_of: date) -> DataFrame:

@@ -35,7 +35,7 @@ class ExtractFindings:
 
     @cached_property
     def births(self) -> DataFrame:
-        return births.classify_births(self.extract[PEOPLE].dropna(subset="date_of_birth"), self.as_of)
+        return births.classify_births(self.extract[PEOPLE].where("date_of_birth IS NOT NULL"), self.as_of)
 
     @cached_property
     def ninos(self) -> DataFrame:

@@ -5,18 +5,21 @@ A row's position is the size of all earlier blocks plus its place in its own. On
 one number for each shuffle partition.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from musterroll.functions.columns import column
+from musterroll.functions.columns import any_of, column, first_match
 from musterroll.scale.staging import staged
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = (1 << 33) - 1
+_SKETCH_ERROR = 0.0001
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -31,6 +34,36 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return blocks.withColumn(name, _sum_before(sizes, F.col("_block")) + F.col(name) + 1).drop("_block")
 
 
+def rows_at(rows: DataFrame, order: Sequence[str], spans: Sequence[tuple[int, int]], total: int, name: str) -> DataFrame:
+    """Of ``total`` rows in ascending order, nulls last, those whose number lies in one of the inclusive spans.
+
+    If the first column of the order is a whole number, the table is not sorted. A quantile sketch gives values on
+    either side of each span, one scan counts the rows below them, and only the rows between are numbered.
+    """
+    in_order = [column(key).asc_nulls_last() for key in order]
+    wanted = any_of(F.col(name).between(first, last) for first, last in spans)
+    if not isinstance(rows.schema[order[0]].dataType, IntegralType):
+        return numbered(rows, in_order, name).where(wanted)
+
+    rows = rows.withColumn("_lead", F.coalesce(column(order[0]).cast("double"), F.lit(math.inf)))
+    ranges = _ranges_around(rows, spans, total)
+    inside = [F.col("_lead").between(low, high) for low, high in ranges]
+    passed_over = rows.where(~any_of(inside)).agg(*(F.count_if(F.col("_lead") < low) for low, _ in ranges)).first()
+    near = numbered(rows.where(any_of(inside)), in_order, name)
+    number = F.col(name) + first_match(zip(inside, passed_over, strict=True))
+    return near.withColumn(name, number).where(wanted).drop("_lead")
+
+
+def _ranges_around(rows: DataFrame, spans: Sequence[tuple[int, int]], total: int) -> list[tuple[float, float]]:
+    """For each span, values of ``_lead`` that enclose it by a margin well above the sketch's guaranteed error."""
+    margin = 3 * _SKETCH_ERROR * total + 2
+    ends = [end for first, last in spans for end in (first - margin, last + margin)]
+    shares = [min(max(end / max(total, 1), 0.0), 1.0) for end in ends]
+    values = rows.approxQuantile("_lead", shares, _SKETCH_ERROR) or shares
+    open_ends = {0.0: -math.inf, 1.0: math.inf}
+    return list(batched((open_ends.get(share, value) for share, value in zip(shares, values, strict=True)), 2))
+
+
 def ranked(counts: DataFrame, order: Sequence[Column | str], weight: str, series: str | None = None) -> DataFrame:
     """Place counted values in order: add ``rows_before``, the weight of all earlier values, and ``rows_total``.
 

@@ -91,17 +91,27 @@ def _hashed(key: Sequence[StructField]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    costly: bool = False,
+    rare: bool = False,
 ) -> DataFrame:
     """Join rows of any skew to a table that has one row, or a few, per key and is no larger than what it reads.
 
     The table is broadcast if its input is within the session's broadcast limit. Beyond that, hot keys are split.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Looking for hot keys reads ``rows`` once more;
-    mark them ``costly`` to have them staged for that instead of computed twice.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Two hints save work on large inputs:
+
+    - ``costly``: looking for hot keys reads the rows once more, so stage them instead of computing them twice;
+    - ``rare``: the table keeps little of what it reads, so stage it and go by its true size.
     """
     on = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
+    if rare:
+        return lookup(rows, staged(table, "lookup"), on, how, costly=costly)
     if costly:
         rows = staged(rows, "lookup")
     hot = HotKeys.find(rows, on)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from functools import reduce
+from functools import partial, reduce
 from threading import Event
 from typing import TypeVar
 
@@ -15,9 +15,9 @@ Result = TypeVar("Result")
 MAX_JOBS_AT_ONCE = 8
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name; optionally with nulls for those that a frame lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:

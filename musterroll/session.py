@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The larger jobs generate far more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method above this size; Spark is to split such code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs more than running the smaller reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.functions.columns import item_at
-from musterroll.functions.dates import years_before
 from musterroll.sources.schemas import ADDRESSES, ASSIGNMENTS, COLUMNS, COMMUNICATIONS, WORKERS
 
 SYLLABLES = tuple(consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou")
@@ -41,8 +40,10 @@ class _Dice:
     def word(self, purpose: str) -> Column:
         return F.initcap(F.concat(*(self.choice(f"{purpose}{part}", SYLLABLES) for part in range(3))))
 
-    def day(self, purpose: str, first: date, last: date) -> Column:
-        return F.date_add(F.lit(first), self.number(purpose, 0, (last - first).days)).cast("string")
+    def day(self, purpose: str, around: date, from_year: int, to_year: int) -> Column:
+        """A day as text, between two numbers of years from a given one."""
+        days = self.number(purpose, int(365.25 * from_year) + 1, int(365.25 * to_year) - 1)
+        return F.date_add(F.lit(around), days).cast("string")
 
     def uuid(self, *numbers: str) -> Column:
         digits = F.md5(F.concat_ws("/", F.lit(f"{self.seed}/{self.table}"), *numbers))
@@ -61,9 +62,9 @@ def generate_worker_tables(spark: SparkSession, workers: int, as_of: date, seed:
         shared = {
             "unique_id": worker_key if table == WORKERS else dice.uuid("worker", "place"),
             "worker_unique_id": worker_key,
-            "birth_date": dice.day("born", years_before(as_of, OLDEST), years_before(as_of, YOUNGEST)),
-            "effective_from": dice.day("from", years_before(as_of, 5), as_of),
-            "effective_to": dice.day("to", years_before(as_of, -1), years_before(as_of, -5)),
+            "birth_date": dice.day("born", as_of, -OLDEST, -YOUNGEST),
+            "effective_from": dice.day("from", as_of, -5, 0),
+            "effective_to": dice.day("to", as_of, 1, 5),
         }
         values = shared | makers[table](dice)
         return everyone.withColumn("place", places).select(*(values[name].alias(name) for name in COLUMNS[table]))

@@ -5,7 +5,8 @@ at a time, and returns its result table as it then stands. Given ``every``, such
 and looks for new files that often.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,22 @@ from musterroll.sources.warehouse import Warehouse
 from musterroll.streaming import monitors
 from musterroll.streaming.sinks import KeyedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep state that grows with the data in RocksDB and not on the heap, unless the session has chosen a store."""
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
 
 def _follow(writer: DataStreamWriter, output_dir: str, table: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -63,7 +80,8 @@ def stream_shared_emails(
 ) -> DataFrame:
     """Keep the list of email addresses that more than one person uses, however far apart their rows arrive."""
     shared = monitors.track_shared_emails(Extract(spark, input_dir).arrivals(EMAILS, files_per_batch))
-    return _keep_current(shared, output_dir, "shared_emails", "email_address", ["occurrence_count"], every)
+    with _state_on_disk(spark):
+        return _keep_current(shared, output_dir, "shared_emails", "email_address", ["occurrence_count"], every)
 
 
 def stream_address_alerts(

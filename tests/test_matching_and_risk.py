@@ -62,10 +62,10 @@ def crowd():
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("segments", [3, 5, 12])
-def test_no_close_pair_in_a_crowd_is_missed(spark, crowd, monkeypatch, segments):
+@pytest.mark.parametrize("crowded_bucket", [48, 10_000])
+def test_no_close_pair_in_a_crowd_is_missed(spark, crowd, monkeypatch, crowded_bucket):
     people, expected = crowd
-    monkeypatch.setattr(matching, "SEGMENTS_BY_CROWD", {len(people): segments})
+    monkeypatch.setattr(matching, "CROWDED_BUCKET", crowded_bucket)
     assert {distance for *_, distance in expected} == {0, 1, 2}
     assert rows_of(matching.similar_people(frame(spark, PEOPLE, people))) == expected
 
