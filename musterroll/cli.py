@@ -47,8 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--csv", metavar="DIR", help="a new folder to write the result to as CSV")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         for option in _options_of(job):
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_reading(option.annotation))
+            flag, reading = "--" + option.name.replace("_", "-"), _reading(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
 
     command = commands.add_parser(GENERATE, help="Write invented worker files for demonstrations and load tests.")
     command.add_argument("--output", required=True, metavar="DIR", help="the folder to write the CSV files in")

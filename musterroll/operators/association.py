@@ -5,9 +5,10 @@ from statistics import NormalDist
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from musterroll.functions.columns import column, one_row_each, record
-from musterroll.operators.correlation import name_pairs, paired_values
+from musterroll.operators.correlation import name_pairs, paired_values, pearson_and_spearman
 from musterroll.scale.together import one_row
 
 # The standard normal distribution is cut into cells between minus and plus this many standard deviations.
@@ -48,6 +49,31 @@ def cramers_v(rows: DataFrame) -> DataFrame:
     return chi_square(rows).select("column_a", "column_b", "pair_count", "chi_square", strength.alias("cramers_v"))
 
 
+def mixed_associations(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """One ``strength`` for each pair of columns of any types, by the ``method`` that suits the pair.
+
+    Two numeric columns get Spearman's correlation. Any other pair gets Cramér's V, for which a numeric column is cut
+    into bins of equal width.
+    """
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    extremes = rows.agg(F.count("*"), *(F.struct(F.min(column(name)), F.max(column(name))) for name in numeric)).first()
+    binned = {
+        name: F.width_bucket(column(name), F.lit(low), F.lit(high), bins) - (column(name) == high).cast("int")
+        for name, (low, high) in zip(numeric, extremes[1:], strict=True)
+        if low != high
+    }
+
+    def measured(results: DataFrame, method: str) -> DataFrame:
+        strength = [F.lit(method).alias("method"), F.col(method).alias("strength")]
+        return results.select("column_a", "column_b", "pair_count", *strength)
+
+    by_category = measured(cramers_v(rows.withColumns(binned)), "cramers_v")
+    if len(numeric) < 2:
+        return by_category
+    by_rank = measured(pearson_and_spearman(rows.select(*map(column, numeric))), "spearman")
+    return by_rank.unionByName(by_category.where(~F.col("column_a").isin(numeric) | ~F.col("column_b").isin(numeric)))
+
+
 def phi_k(rows: DataFrame) -> DataFrame:
     """The phi-k correlation (Baak, Koopman, Snoek and Klous, 2020).
 

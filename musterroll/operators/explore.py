@@ -47,7 +47,8 @@ def draw_samples(rows: DataFrame, key: str, stratum: Column, size: int, seed: in
     """An exact number of rows from each stratum, with ``stratum``, ``draw_number`` and ``stratum_size``.
 
     Rows are drawn in the order of a hash of seed, stratum and unique key, so neither row order nor partitioning
-    matters. Each task keeps only its own first few rows of a stratum before the shuffle.
+    matters. Each task keeps only its own first rows of a stratum before the shuffle, as long as ``size`` is within
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
     """
     labelled = rows.withColumn("stratum", stratum)
     sizes = labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
@@ -80,6 +81,11 @@ def group_means(rows: DataFrame, by: str, value: str, top: int | None = None) ->
     return ranking if top is None else ranking.limit(top)
 
 
+def pivot_means(rows: DataFrame, by: str, across: str, categories: Sequence[str], value: str) -> DataFrame:
+    """The mean of a value for each group, with a column for each of the given categories of another column."""
+    return rows.groupBy(column(by)).pivot(across, list(categories)).agg(F.avg(column(value).cast("double")))
+
+
 def join_related(tables: Mapping[str, DataFrame], relations: Sequence[Relation], how: str = "left") -> DataFrame:
     """Start at the first table and join the rest along foreign keys, naming each column ``<table>_<column>``.
 

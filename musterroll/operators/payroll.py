@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.functions.bands import Bands
+from musterroll.functions.columns import is_set, one_row_each, record
 from musterroll.functions.dates import is_effective_on, years_since
 from musterroll.functions.text import join_present
-from musterroll.operators.point_in_time import newest_versions
-from musterroll.scale.ordering import ranked
+from musterroll.operators.point_in_time import current_employees, newest_versions
+from musterroll.scale.ordering import numbered
 from musterroll.scale.skew import lookup
-from musterroll.scale.staging import staged, staged_and_measured
+from musterroll.scale.staging import staged_and_measured
 
 SALARY_RANGES = Bands(edges=(0, 30_000, 60_000, 90_000), labels=("0-30K", "30K-60K", "60K-90K", "90K+"))
 
@@ -75,12 +76,39 @@ def department_salaries_by_sex(
             *(value.alias(name) for name, value in by_sex.items()),
         )
     )
-    means = staged(means, "department-salaries")
-    levels = ranked(means.groupBy("level").count(), [F.desc("level")], "count")
-    ranks = levels.select("level", (F.col("rows_before") + 1).alias("salary_rank"))
-    return lookup(means, ranks, "level").select(
-        "department_name", "employee_count", "mean_salary", "salary_rank", *by_sex
+    rank = F.min("place").over(Window.partitionBy("level")).alias("salary_rank")
+    ranking = numbered(means, [F.desc("level")], "place")
+    return ranking.select("department_name", "employee_count", "mean_salary", rank, *by_sex)
+
+
+def reconcile(employees: DataFrame, people: DataFrame, assignments: DataFrame, as_of: date) -> DataFrame:
+    """One row for each way in which the payroll list and the HR records disagree about a person on the day.
+
+    Someone may be paid without being an employee, or the other way about. Someone who is both is compared with the
+    newest of their primary assignments in effect.
+    """
+    paid = employees.select(F.col("employee_id").alias("person_id"), F.struct("department_id", "job_id").alias("pay"))
+    employed = current_employees(people, as_of).select("person_id").distinct().withColumn("employed", F.lit(True))
+    primary = assignments.where(is_set("primary_flag") & is_effective_on(as_of) & F.col("person_id").isNotNull())
+    posting = F.struct("assignment_id", F.col("organization_id").alias("department_id"), "job_id").alias("hr")
+    sides = paid.join(employed, "person_id", "full").join(newest_versions(primary, posting), "person_id", "left")
+
+    pay, hr = F.col("pay"), F.col("hr")
+    absent = (
+        F.when(pay.isNull(), "NOT_ON_PAYROLL")
+        .when(F.col("employed").isNull(), "NOT_EMPLOYED")
+        .when(hr.isNull(), "NO_PRIMARY_ASSIGNMENT")
     )
+    differences = [
+        record(
+            finding=F.when(absent.isNull() & ~pay[key].eqNullSafe(hr[key]), finding),
+            payroll_value=pay[key],
+            hr_value=hr[key],
+        )
+        for key, finding in {"department_id": "OTHER_DEPARTMENT", "job_id": "OTHER_JOB"}.items()
+    ]
+    findings = one_row_each([record(finding=absent, payroll_value=None, hr_value=None), *differences])
+    return sides.select("person_id", findings).where(F.col("finding").isNotNull())
 
 
 def salary_anomalies(employees: DataFrame, as_of: date, factor: float = 3.0) -> DataFrame:

@@ -94,7 +94,7 @@ def month_end_headcount(people: DataFrame, assignments: DataFrame, first_month:
         "organization_id",
         "block",
         F.col("months").bitwiseAND(F.col("assigned")).alias("months"),
-        one_row_each([record(is_person=True, id=F.col("person_id")), record(is_person=False, id=F.col("assignment_id"))]),
+        one_row_each(record(is_person=key == "person_id", id=F.col(key)) for key in ("person_id", "assignment_id")),
     )
     patterns = (
         _or_months(active, "organization_id", "is_person", "id")
@@ -156,3 +156,29 @@ def field_changes(people: DataFrame, fields: Sequence[str]) -> DataFrame:
         .select("person_id", F.col("effective_start_date").alias("changed_on"), values)
         .where(F.when(~old.eqNullSafe(new), essence(old) != essence(new)))
     )
+
+
+def version_breaks(rows: DataFrame, key: str) -> DataFrame:
+    """Where the versions of a record do not follow on each other: one row for each GAP and each OVERLAP.
+
+    Of versions with the same start, the one keyed in last counts; those with missing or reversed dates do not.
+    A version is held against the furthest that any earlier one reaches.
+    """
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    dated = rows.select(F.col(key).alias("record_id"), *VERSION_ORDER, end).where(start.isNotNull())
+    versions = newest_per_key(dated, ["record_id", "effective_start_date"], ["last_update_date"]).where(start <= end)
+    earlier = Window.partitionBy("record_id").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.col("reached")
+    overlaps = start <= reached
+    first_day = F.when(overlaps, start).otherwise(F.date_add(reached, 1))
+    last_day = F.when(overlaps, F.least(end, reached)).otherwise(F.date_sub(start, 1))
+    return (
+        versions.withColumn("reached", F.max(end).over(earlier))
+        .where(F.datediff(start, reached) != 1)
+        .select(
+            "record_id",
+            F.when(overlaps, "OVERLAP").otherwise("GAP").alias("break_type"),
+            first_day.alias("first_day"),
+            last_day.alias("last_day"),
+        )
+    )

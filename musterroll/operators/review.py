@@ -145,7 +145,8 @@ def summarize_review(review: DataFrame, samples: int = 5) -> DataFrame:
     by_type = review.groupBy("person_types").agg(*issue_counters())
     by_type = by_type.select(*COUNTERS, F.when(flawed > 0, type_line).alias("issues_by_person_type"))
 
-    sample = F.format_string("Person ID: %d | Type: %s | Issues: %s", "person_id", "person_types", "validation_comments")
+    shown = ("person_id", "person_types", "validation_comments")
+    sample = F.format_string("Person ID: %d | Type: %s | Issues: %s", *shown)
     first_flawed = review.where(has_issue()).orderBy("person_id").limit(samples)
     first_flawed = first_flawed.select(record(order=F.col("person_id"), line=sample).alias("sample_records"))
 

@@ -1,5 +1,6 @@
 """Listings and analyses of the four worker tables, whose dates are text. Text that is no real date counts as null."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from musterroll.functions.dates import iso_date, whole_years
 from musterroll.scale.ordering import numbered
 from musterroll.scale.skew import join_on_key, lookup
 
+# How an age follows from a birth date and a day: ``whole_years``, or ``years_since`` for fractions.
+AgeRule = Callable[[Column, date], Column]
+
 _WORKER = "worker_unique_id"
 
 
@@ -24,10 +28,6 @@ def _date(name: str) -> Column:
     return iso_date(F.col(name)).alias(name)
 
 
-def _age(as_of: date) -> Column:
-    return whole_years(F.col("birth_date"), as_of)
-
-
 def _name_order(*then: str) -> list[Column]:
     """Alphabetical order. It ends with columns that tell rows apart, so that a common name can span several tasks."""
     return [F.asc_nulls_last(name) for name in ("last_name", "first_name", *then)]
@@ -86,12 +86,12 @@ def complete_profiles(
     return profiles.withColumn("_origin", F.spark_partition_id()).orderBy(*in_order).drop("_origin")
 
 
-def demographics(workers: DataFrame, as_of: date) -> DataFrame:
+def demographics(workers: DataFrame, as_of: date, age: AgeRule = whole_years) -> DataFrame:
     """The number of workers and their mean age by nationality, sex and marital status."""
     return (
         workers.withColumn("birth_date", _date("birth_date"))
         .groupBy("nationality", "sex", "marital_status")
-        .agg(F.count("*").alias("worker_count"), F.avg(_age(as_of)).alias("avg_age"))
+        .agg(F.count("*").alias("worker_count"), F.avg(age(F.col("birth_date"), as_of)).alias("avg_age"))
     )
 
 
@@ -138,9 +138,9 @@ def _count_unexpired(rows: DataFrame, by: str, as_of: date, name: str) -> DataFr
     return unexpired(rows, as_of).groupBy(F.col(_WORKER).alias("unique_id"), by).agg(F.count("*").alias(name))
 
 
-def department_ages(workers: DataFrame, assignments: DataFrame, as_of: date) -> DataFrame:
+def department_ages(workers: DataFrame, assignments: DataFrame, as_of: date, age: AgeRule = whole_years) -> DataFrame:
     """For each department with unexpired assignments: its workers and their ages, weighted by assignments."""
-    ages = workers.select("unique_id", _date("birth_date")).select("unique_id", _age(as_of).alias("age"))
+    ages = workers.select("unique_id", _date("birth_date")).withColumn("age", age(F.col("birth_date"), as_of))
     return (
         _count_unexpired(assignments, "department_id", as_of, "assignments")
         .join(ages, "unique_id")

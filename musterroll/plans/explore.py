@@ -114,3 +114,15 @@ def explore_page(spark: SparkSession, input_dir: str, size: int = 5, offset: int
     order = ["person_id", "effective_start_date", "last_update_date"]
     people = Extract(spark, input_dir)[PEOPLE].select(*order, "first_name", "middle_names", "last_name")
     return explore.pages(people, order, size, offset, number="emp_rn").drop("last_update_date")
+
+
+def explore_group_mean(
+    spark: SparkSession,
+    input_dir: str,
+    table: str = EMPLOYEES,
+    by: str = "job_id",
+    value: str = "salary",
+    top: int | None = None,
+) -> DataFrame:
+    """Rank the groups of a table by the mean of a value, by default the jobs by their salary."""
+    return explore.group_means(Extract(spark, input_dir)[table], by, value, top)

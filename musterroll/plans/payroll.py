@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterroll.functions.bands import Bands
 from musterroll.operators import explore, organisation, payroll
 from musterroll.sources.extract import EXTRACT_DATE, Extract
-from musterroll.sources.schemas import DEPARTMENTS, EMPLOYEES, JOBS, PEOPLE
+from musterroll.sources.schemas import DEPARTMENTS, EMPLOYEES, JOB_HISTORY, JOBS, PEOPLE
 
 
 def employee_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,6 +22,12 @@ def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     return organisation.reporting_lines(Extract(spark, input_dir)[EMPLOYEES])
 
 
+def payroll_reconciliation(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Find who is paid but not employed, employed but not paid, or paid under another department or job."""
+    extract = Extract(spark, input_dir)
+    return payroll.reconcile(extract[EMPLOYEES], extract[PEOPLE], extract[JOB_HISTORY], as_of)
+
+
 def salary_band_counts(
     spark: SparkSession,
     input_dir: str,

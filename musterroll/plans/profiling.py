@@ -116,9 +116,10 @@ def profile_missing_correlations(spark: SparkSession, input_dir: str, table: str
     return profiling.missing_correlations(Extract(spark, input_dir)[table])
 
 
-def _pay_figures(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
+def _pay_figures(spark: SparkSession, input_dir: str, as_of: date, *codes: str) -> DataFrame:
     service = days_since(F.col("hire_date"), as_of).alias("service_days")
-    return Extract(spark, input_dir)[EMPLOYEES].select("commission_pct", "salary", service)
+    categories = [F.col(code).cast("string") for code in codes]
+    return Extract(spark, input_dir)[EMPLOYEES].select("commission_pct", "salary", service, *categories)
 
 
 def profile_numeric(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -153,6 +154,11 @@ def profile_phi_k(
     return association.phi_k(Extract(spark, input_dir)[table].select(*sorted(columns)))
 
 
+def profile_mixed_associations(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Show in one table how pay, service, job and department go together, by the measure that suits each pair."""
+    return association.mixed_associations(_pay_figures(spark, input_dir, as_of, "job_id", "department_id"))
+
+
 def profile_distinct_approx(
     spark: SparkSession, input_dir: str, tables: Sequence[str] = (JOB_HISTORY, PEOPLE)
 ) -> DataFrame:

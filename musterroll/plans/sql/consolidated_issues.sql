@@ -15,7 +15,8 @@ WITH lacking AS (
                            WHEN is_valid_uk_postcode = 'N' THEN 'Address issue: Invalid UK postcode.' END
     FROM lacking
     UNION ALL
-    SELECT person_id, 'DOB issue: ' || dob_validation_message FROM dob_validation WHERE dob_validation_status <> 'SENIOR'
+    SELECT person_id, 'DOB issue: ' || dob_validation_message
+    FROM dob_validation WHERE dob_validation_status <> 'SENIOR'
     UNION ALL
     SELECT person_id, concat('NINO issue: ', nino_validation_message, ' Suggested: ' || suggested_nino)
     FROM nino_validation WHERE nino_validation_status <> 'VALID'

@@ -8,7 +8,8 @@ WITH reviewed AS (
     WHERE current_employee_flag = 'Y' AND user_person_type IS NOT NULL
     GROUP BY ALL
 ), held AS (
-    SELECT * FROM email_validation JOIN review_dates ON today BETWEEN coalesce(date_from, today) AND coalesce(date_to, today)
+    SELECT *
+    FROM email_validation JOIN review_dates ON today BETWEEN coalesce(date_from, today) AND coalesce(date_to, today)
 ), faults (today, person_id, fault) AS (
     SELECT today, person_id, unnest([
         if(spaced_first_name || clean_last_name IS NULL, 'missing', NULL),

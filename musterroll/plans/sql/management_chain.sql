@@ -2,7 +2,8 @@ WITH RECURSIVE above (employee_id, superior) AS (
     SELECT employee_id, employee_id FROM employees
     UNION
     SELECT above.employee_id, next.employee_id
-    FROM above JOIN employees here ON here.employee_id = superior JOIN employees next ON next.employee_id = here.manager_id
+    FROM above JOIN employees here ON here.employee_id = superior
+    JOIN employees next ON next.employee_id = here.manager_id
 ), tops AS (
     SELECT employee_id AS superior, if(manager_id IS NULL, 'OK', 'BROKEN') AS status
     FROM employees

@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT 'per_all_people_f' AS table_name, column_name, column_value
-    FROM per_all_people_f UNPIVOT (column_value FOR column_name IN (employee_number, first_name, middle_names, last_name,
-                                   known_as, suffix, sex, national_identifier, current_employee_flag))
+    FROM per_all_people_f UNPIVOT (column_value FOR column_name IN (employee_number, first_name, middle_names,
+                                   last_name, known_as, suffix, sex, national_identifier, current_employee_flag))
     UNION ALL
     SELECT 'per_addresses', column_name, column_value
     FROM per_addresses UNPIVOT (column_value FOR column_name IN (address_type, address_line1, address_line2,

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterroll.operators import addresses, births, emails, job_history, names, ninos, point_in_time
 from musterroll.plans.findings import ExtractFindings
+from musterroll.scale.together import union_all
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import EMAILS, JOB_HISTORY, JOBS, PEOPLE, PERSON_ADDRESSES, WORKERS
 
@@ -82,3 +84,12 @@ def person_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every change of a person's last name, National Insurance number or birth date."""
     tracked = ["last_name", "national_identifier", "date_of_birth"]
     return point_in_time.field_changes(Extract(spark, input_dir)[PEOPLE], tracked)
+
+
+def version_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the days on which a person or assignment has no version or several, which as-of reports miss or double."""
+    extract = Extract(spark, input_dir)
+    return union_all(
+        point_in_time.version_breaks(extract[table], key).select(F.lit(table).alias("table_name"), "*")
+        for table, key in {PEOPLE: "person_id", JOB_HISTORY: "assignment_id"}.items()
+    )

@@ -21,6 +21,9 @@ from musterroll.scale.staging import staged
 _PLACE_BITS = (1 << 33) - 1
 _SKETCH_ERROR = 0.0001
 
+# The first and last of some successive row numbers.
+Span = tuple[int, int]
+
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 in the given order.
@@ -34,8 +37,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return blocks.withColumn(name, _sum_before(sizes, F.col("_block")) + F.col(name) + 1).drop("_block")
 
 
-def rows_at(rows: DataFrame, order: Sequence[str], spans: Sequence[tuple[int, int]], total: int, name: str) -> DataFrame:
-    """Of ``total`` rows in ascending order, nulls last, those whose number lies in one of the inclusive spans.
+def rows_at(rows: DataFrame, order: Sequence[str], spans: Sequence[Span], total: int, name: str) -> DataFrame:
+    """Of ``total`` rows in ascending order, nulls last, those whose number lies in one of the spans.
 
     If the first column of the order is a whole number, the table is not sorted. A quantile sketch gives values on
     either side of each span, one scan counts the rows below them, and only the rows between are numbered.
@@ -54,7 +57,7 @@ def rows_at(rows: DataFrame, order: Sequence[str], spans: Sequence[tuple[int, in
     return near.withColumn(name, number).where(wanted).drop("_lead")
 
 
-def _ranges_around(rows: DataFrame, spans: Sequence[tuple[int, int]], total: int) -> list[tuple[float, float]]:
+def _ranges_around(rows: DataFrame, spans: Sequence[Span], total: int) -> list[tuple[float, float]]:
     """For each span, values of ``_lead`` that enclose it by a margin well above the sketch's guaranteed error."""
     margin = 3 * _SKETCH_ERROR * total + 2
     ends = [end for first, last in spans for end in (first - margin, last + margin)]

@@ -2,7 +2,8 @@
 WITH ninos AS (
     SELECT DISTINCT national_identifier, status FROM nino_stages JOIN nino_verdicts ON number = standard_nino
 ), births AS (
-    SELECT DISTINCT date_of_birth, effective_start_date AS hired, status FROM birth_verdicts WHERE today = DATE '2025-01-15'
+    SELECT DISTINCT date_of_birth, effective_start_date AS hired, status
+    FROM birth_verdicts WHERE today = DATE '2025-01-15'
 )
 SELECT person_id, effective_start_date, last_update_date,
        if(spaced_first_name || clean_last_name IS NULL, 'Y', 'N') AS has_missing_required,

@@ -10,6 +10,7 @@ from musterroll.functions.bands import Bands
 from musterroll.functions.births import AgeLimits
 from musterroll.functions.columns import percentage
 from musterroll.functions.dates import iso_date, whole_years
+from musterroll.functions.ninos import REFUSALS_NAMING_OLD_PREFIXES
 from musterroll.operators import addresses, births, emails, job_history, names, ninos
 from musterroll.operators.audit import count_steps
 from musterroll.operators.payroll import SALARY_RANGES
@@ -111,6 +112,14 @@ def test_ninos(check):
     check(PEOPLE, ninos.validate_ninos, "national_identifier", outputs, cases)
 
 
+def test_prefixes_that_were_once_issued_can_be_named(check):
+    def validate(rows):
+        return ninos.validate_ninos(rows, REFUSALS_NAMING_OLD_PREFIXES)
+
+    cases = {"TN123456A": "TEMPORARY", "OO123456A": "ADMINISTRATIVE", "TN1": "INVALID", "AB123456C": "VALID"}
+    check(PEOPLE, validate, "national_identifier", "nino_validation_status", cases)
+
+
 def test_nino_suggestions_change_only_the_digits(check):
     cases = {"xa12O4S6c": "XA 120456C", "OSIIIIIIO": "OS 111111O", "OS123456I": None, "XA12Z456C": None}
     check(PEOPLE, ninos.validate_ninos, "national_identifier", "suggested_nino", cases)
@@ -133,19 +142,21 @@ def test_birth_dates(check):
         ("1990-05-05", "2006-05-05"): ("VALID", None, "30-39"),
     }
     dated = {tuple(map(date.fromisoformat, case)): expected for case, expected in cases.items()}
-    outputs = "dob_validation_status adjusted_date_of_birth age_group"
-    check(PEOPLE, lambda rows: births.validate_births(rows, TODAY), "date_of_birth effective_start_date", outputs, dated)
+    inputs, outputs = "date_of_birth effective_start_date", "dob_validation_status adjusted_date_of_birth age_group"
+    check(PEOPLE, lambda rows: births.validate_births(rows, TODAY), inputs, outputs, dated)
 
 
 def test_other_days_and_age_limits(check):
     def validate(rows):
-        return births.validate_births(rows, date(2024, 2, 29), AgeLimits(working=18, retirement=75))
+        limits = AgeLimits(working=18, retirement=75)
+        return births.validate_births(rows, date(2024, 2, 29), limits, report_missing=True)
 
     cases = {
         date(2006, 3, 1): ("WARNING", None),
         date(2006, 2, 28): ("VALID", "Under 20"),
         date(1949, 3, 1): ("VALID", "70+"),
         date(1949, 2, 28): ("SENIOR", None),
+        None: ("NULL", None),
     }
     check(PEOPLE, validate, "date_of_birth", "dob_validation_status age_group", cases)
 
@@ -243,8 +254,8 @@ def test_salary_ranges(check):
     def label(rows):
         return rows.withColumn("label", SALARY_RANGES.label_of(F.col("salary")))
 
-    cases = {Decimal(30000): "0-30K", Decimal("30000.01"): "30K-60K", Decimal(90001): "90K+", Decimal(0): None, None: None}
-    check(EMPLOYEES, label, "salary", "label", cases)
+    cases = {Decimal(30000): "0-30K", Decimal("30000.01"): "30K-60K", Decimal(90001): "90K+"}
+    check(EMPLOYEES, label, "salary", "label", cases | {Decimal(0): None, None: None})
 
 
 @pytest.mark.parametrize(("edges", "labels"), [((0, 5), ("a",)), ((5, 5), ("a", "b")), ((), ())])

@@ -40,9 +40,8 @@ def test_samples_have_exact_sizes_and_true_members(spark, request, extract):
     strata = {employee: ("all", str(row["department_id"]).lower()) for employee, row in employees.items()}
     sizes = Counter(stratum for pair in strata.values() for stratum in pair)
     drawn = rows_of(explore.explore_sample(spark, folder))
-    assert [row[:3] for row in drawn] == sorted(
-        (stratum, draw + 1, size) for stratum, size in sizes.items() for draw in range(min(size, 5 if stratum == "all" else 3))
-    )
+    draws = {stratum: range(1, min(size, 5 if stratum == "all" else 3) + 1) for stratum, size in sizes.items()}
+    assert [row[:3] for row in drawn] == sorted((name, draw, sizes[name]) for name in draws for draw in draws[name])
     assert len({(stratum, employee) for stratum, _, _, employee, _ in drawn}) == len(drawn)
     for stratum, _, _, employee, salary in drawn:
         assert stratum in strata[employee]
@@ -70,7 +69,7 @@ def test_pages_of_a_table_shorter_than_a_page(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("key", ["id * 7 % 5003", "if(id % 3 = 0, 2500, nullif(id * 7 % 5003, 14))", "string(id % 900)"])
+@pytest.mark.parametrize("key", ["id * 7 % 5003", "if(id % 3 = 0, 2500, nullif(id % 4000, 14))", "string(id % 900)"])
 def test_pages_against_sorting_everything(spark, key):
     rows = spark.range(5000).selectExpr(f"{key} AS key", "id")
     everything = sorted(rows.collect(), key=lambda row: (row.key is None, row.key, row.id))
@@ -88,7 +87,8 @@ def test_foreign_keys_are_followed_in_both_directions(spark, awkward_dir):
         FROM communications c
         LEFT JOIN workers w ON w.unique_id = c.worker_unique_id
         LEFT JOIN addresses a ON a.worker_unique_id = w.unique_id"""
-    assert_matches_sql(joined.select("communications_unique_id", "workers_sex", "addresses_city"), expected, awkward_dir)
+    shown = joined.select("communications_unique_id", "workers_sex", "addresses_city")
+    assert_matches_sql(shown, expected, awkward_dir)
 
 
 def test_an_unrelated_table_is_refused(spark, small_dir):
@@ -106,6 +106,11 @@ def test_group_means(spark):
     ]
 
 
+def test_pivoted_means(spark):
+    rows = spark.sql("VALUES ('a', 'F', 1), ('a', 'F', 2), ('a', 'M', 9), ('b', 'Q', 4) AS t (unit, sex, amount)")
+    assert rows_of(tools.pivot_means(rows, "unit", "sex", "FM", "amount")) == [("a", 1.5, 9.0), ("b", None, None)]
+
+
 def test_bands_of_your_own(spark, awkward_dir):
     paid = sum(row["salary"] is not None for row in read_rows(awkward_dir, EMPLOYEES))
     counts = payroll.salary_band_counts(spark, awkward_dir, edges=[-10, 10**12], labels=["any", "none"])

@@ -65,7 +65,10 @@ def test_overlaps_against_all_pairs(spark, days):
 def test_gaps(spark):
     spells = [spell(1, 0, 20), spell(2, 5, 6), spell(3, 21, 25), spell(4, 27, 29), spell(5, 40, 30), spell(6, 50, 50)]
     gaps = job_history.find_gaps(frame(spark, JOB_HISTORY, [*spells, *spells, spell(7, 0, 99, primary="N")]))
-    assert rows_of(gaps) == [(1, date(2020, 1, 27), date(2020, 1, 27), 1), (1, date(2020, 1, 31), date(2020, 2, 19), 20)]
+    assert rows_of(gaps) == [
+        (1, date(2020, 1, 27), date(2020, 1, 27), 1),
+        (1, date(2020, 1, 31), date(2020, 2, 19), 20),
+    ]
 
 
 def test_headcount_over_more_months_than_one_block_holds(spark):

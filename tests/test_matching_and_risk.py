@@ -52,7 +52,8 @@ def crowd():
             word = word[:place] + dice.choice(["", *letters]) + word[place + dice.randrange(2) :]
         return word
 
-    originals = [["".join(dice.choices(letters, k=size)) for size in sizes] for sizes in [(1, 1), (2, 3), (5, 8), (9, 20)]]
+    lengths = [(1, 1), (2, 3), (5, 8), (9, 20)]
+    originals = [["".join(dice.choices(letters, k=length)) for length in pair] for pair in lengths]
     people = []
     for person in range(300):
         first, last = map(edited, dice.choice(originals))

@@ -135,7 +135,8 @@ def test_corrections_are_merged_once_and_logged_once(spark, awkward_dir, warehou
 
     log = rows_of(warehouse.read(validation.CORRECTION_LOG), "field_name", "old_value", "new_value")
     assert len(log) == sum(map(sum, rows_of(target, "nino_corrected", "dob_corrected")))
-    assert {("national_identifier", "AB12O4S6C", "AB 120456C"), ("date_of_birth", "1904-02-29", "2004-02-29")} < set(log)
+    assert ("national_identifier", "AB12O4S6C", "AB 120456C") in log
+    assert ("date_of_birth", "1904-02-29", "2004-02-29") in log
 
 
 def test_a_backfill_resumes_and_a_date_replaces_only_itself(spark, small_dir, warehouse):

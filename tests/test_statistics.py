@@ -11,11 +11,11 @@ import pytest
 from musterroll.functions.dates import OPEN_END
 from musterroll.operators import correlation
 from musterroll.operators import profiling as profiles
-from musterroll.operators.association import solve_phi_k
+from musterroll.operators.association import mixed_associations, solve_phi_k
 from musterroll.plans import profiling
 from musterroll.sources.extract import EXTRACT_DATE
 from musterroll.sources.schemas import EMPLOYEES, JOB_HISTORY
-from tests.support import read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of
 
 
 @pytest.fixture(params=["sf0.1", "awkward_dir", "empty_dir"])
@@ -153,3 +153,21 @@ def test_any_flat_table_can_be_profiled(spark):
     assert rows_of(profiles.table_inventory(tables)) == [("no text", 3, 3, 1, 2), ("odd", 3, 3, 1, 3)]
     assert rows_of(profiles.top_values(tables, limit=1)) == [("odd", "value", 1, "", 1, 33.33)]
     assert rows_of(profiles.missing_correlations(rows)) == [("a.b", "count", 0, pytest.approx(-0.5))]
+
+
+def test_each_pair_gets_the_measure_that_suits_it(spark):
+    rows = spark.range(100).selectExpr("id AS rising", "-id * id AS falling", "string(id < 50) AS half", "7 AS fixed")
+    results = {(a, b): tuple(rest) for a, b, *rest in rows_of(mixed_associations(rows))}
+    assert len(results) == 6
+    assert results["rising", "falling"] == (100, "spearman", pytest.approx(-1))
+    assert results["rising", "half"] == (100, "cramers_v", pytest.approx(1))
+    # One bin of the squares holds five rows of either half, and the other ninety rows are in bins of one half.
+    assert results["falling", "half"] == (100, "cramers_v", pytest.approx(math.sqrt(0.9)))
+    assert results["half", "fixed"] == (100, "cramers_v", None)
+
+
+def test_mixed_associations_agree_with_the_rank_correlations(spark, folder):
+    mixed = profiling.profile_mixed_associations(spark, folder).collect()
+    assert len(mixed) == 10
+    by_rank = [(*row[:3], row.strength) for row in mixed if row.method == "spearman"]
+    assert_same_rows(by_rank, rows_of(profiling.profile_correlations(spark, folder).drop("pearson")))

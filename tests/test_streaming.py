@@ -41,7 +41,8 @@ def test_small_batches_and_restarts(spark, awkward_dir, output_dir, deliver, job
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(jobs.stream_shared_emails, "shared_emails"), (jobs.stream_assignment_upsert, "newest_assignments")]
+    ("job", "table"),
+    [(jobs.stream_shared_emails, "shared_emails"), (jobs.stream_assignment_upsert, "newest_assignments")],
 )
 def test_a_failed_batch_changes_nothing_and_is_taken_again(spark, awkward_dir, output_dir, deliver, job, table):
     before = rows_of(job(spark, deliver(STREAMS[job], [0, 1]), output_dir))

@@ -1,7 +1,6 @@
 """Declared and learned table contracts. All rows are made up for the tests, and some are broken on purpose."""
 
 import logging
-from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -34,7 +33,8 @@ def test_a_missing_column_fails_the_table_and_the_other_rules_still_run(spark):
 def test_a_condition_of_your_own(spark):
     rows = [{"employee_id": 1, "manager_id": 1}, {"employee_id": 2, "manager_id": 1}, {"employee_id": 3}]
     rule = rules.Check("manager_id", "manager_id <> employee_id", label="not_own_manager")
-    found = row_violations({EMPLOYEES: frame(spark, EMPLOYEES, rows)}, [TableContract(EMPLOYEES, "employee_id", [rule])])
+    contract = TableContract(EMPLOYEES, "employee_id", [rule])
+    found = row_violations({EMPLOYEES: frame(spark, EMPLOYEES, rows)}, [contract])
     assert rows_of(found) == [(EMPLOYEES, 1, "manager_id", "not_own_manager", "1")]
 
 

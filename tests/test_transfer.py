@@ -77,7 +77,8 @@ def test_loading_types_rows_and_keeps_rejects_aside(spark, tmp_path, output_dir,
 
     warehouse = Warehouse(spark, output_dir)
     loaded = warehouse.read(WORKERS).where("created_date = last_updated_date")
-    assert rows_of(loaded, "unique_id", "first_name", "birth_date") == [("None", None, None), ("w1", None, date(1990, 5, 5))]
+    typed = rows_of(loaded, "unique_id", "first_name", "birth_date")
+    assert typed == [("None", None, None), ("w1", None, date(1990, 5, 5))]
     assert rows_of(warehouse.read(ADDRESSES), "address_line1", "postal_code") == [(line, "00123")]
     rejected = rows_of(warehouse.read("addresses_rejected"), "unique_id", "effective_to", "reject_reason")
     assert rejected == [("a2", None, "no_worker"), ("a3", None, "no_worker"), ("a4", "soon", "bad_date")]
@@ -109,6 +110,18 @@ def test_transfer_to_the_database_that_the_environment_names(spark, awkward_dir,
             database.read(spark, "absent")
 
 
+def test_rows_that_a_database_took_twice_are_noticed_and_put_right(spark, small_dir, monkeypatch):
+    write, repeats = Database.write, ["append"]
+
+    def write_with_a_repeat(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if repeats:
+            write(self, rows.limit(3), table, repeats.pop())
+
+    monkeypatch.setattr(Database, "write", write_with_a_repeat)
+    assert rows_of(transfer.database_table_transfer(spark, small_dir)) == rows_of(Extract(spark, small_dir)[EMPLOYEES])
+
+
 def test_credentials_come_from_the_environment_and_are_not_shown(monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.delenv(ENVIRONMENT["url"], raising=False)
