@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from musterroll.catalog import JOBS, Job, purpose
+from musterroll.scale.staging import temporary_staging
 from musterroll.session import build_session
 from musterroll.sources.csv_files import write_csv
 from musterroll.sources.extract import EXTRACT_DATE
@@ -68,7 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for table, rows in generate_worker_tables(spark, chosen.workers, chosen.as_of, chosen.seed).items():
             write_csv(rows, f"{chosen.output}/{table}.csv", upper_case_header=True)
     else:
-        _run_job(spark, chosen)
+        with temporary_staging(spark):
+            _run_job(spark, chosen)
 
 
 def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> None:

@@ -18,6 +18,8 @@ TITLE_PHRASES = {
 
 _START, _END = "effective_start_date", "effective_end_date"
 REQUIRED_COLUMNS = ("job_id", "organization_id", "assignment_status_type_id", _START, _END)
+# The outline of a long history has thousands of rows, so a part with fewer than this is not worth its copy.
+MIN_SWEEP_ROWS = 10_000
 
 
 def flag_reversed_dates(assignments: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def flag_overlaps(assignments: DataFrame) -> DataFrame:
     are dealt into parts, and each part is swept against an outline of that person's whole history.
     """
     spells = assignments.where(_is_primary_spell())
-    hot = HotKeys.find(spells, ["person_id"])
+    hot = HotKeys.find(spells, ["person_id"], MIN_SWEEP_ROWS)
     own = spells.withColumn("_own", F.lit(True))
     if hot:
         outline = hot.copy(_outline(spells.where(hot.is_hot())), "_part")

@@ -22,6 +22,8 @@ FEATURES = ("person_types", "organization_id", *PERIOD_YEARS)
 # The ridge penalty. It draws the effect of a small department toward none, and fades as the data grows.
 SHRINKAGE = 4.0
 HASH_BUCKETS = 1 << 14
+# The ranking of records has settled by then, and each further step is a Spark job.
+STEPS = 20
 
 
 def describe_records(review: DataFrame, people: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def score_risk(records: DataFrame, hold_out_every: int = 5) -> DataFrame:
     encoder = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASH_BUCKETS, outputCol="vector")
     penalty = SHRINKAGE / (learned_from + 1)
     regression = LogisticRegression(
-        featuresCol="vector", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
+        featuresCol="vector", weightCol="count", regParam=penalty, standardization=False, maxIter=STEPS
     )
     # A model fresh from fitting keeps its training data and session, and cannot be sent to tasks. A stored one can.
     stored = scratch_folder(records.sparkSession, "risk-model")

@@ -49,8 +49,11 @@ class HotKeys:
     parts: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        """Count keys in a sample. A key is hot if it would fill more than a quarter of an average partition."""
+    def find(cls, rows: DataFrame, on: Sequence[str], min_part_rows: int = 0) -> "HotKeys":
+        """Count keys in a sample. A key is hot if it would fill more than a quarter of an average partition.
+
+        Ask for larger parts where each is to get a copy of many rows.
+        """
         key = [rows.schema[name] for name in on]
         size = input_bytes(rows)
         fraction = PROBE_BYTES / size if PROBE_BYTES < size < _UNKNOWN_SIZE else 1.0
@@ -59,7 +62,7 @@ class HotKeys:
         counts = {row["hash"]: row["count"] for row in heaviest.collect()}
         total = counts.pop(None, 0)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part_rows = max(MIN_PART_ROWS * fraction, total / (4 * partitions), 1)
+        part_rows = max(max(MIN_PART_ROWS, min_part_rows) * fraction, total / (4 * partitions), 1)
         return cls(key, {hashed: math.ceil(count / part_rows) for hashed, count in counts.items() if count > part_rows})
 
     def __bool__(self) -> bool:

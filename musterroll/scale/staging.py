@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from musterroll.session import runs_in_one_process
+from musterroll.sources.files import locate
+
+# The folders that this process has staged tables in, each under a new random name.
+_written: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,7 +29,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and read them back. The result has no lineage, and Spark knows its true size."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,3 +39,18 @@ def staged_and_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple
     observation = Observation()
     result = staged(rows.observe(observation, measure.alias("measure")), purpose)
     return result, observation.get["measure"]
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that this process staged during it; they may hold personal data.
+
+    Results that are not published must be used up inside the block.
+    """
+    earlier = len(_written)
+    try:
+        yield
+    finally:
+        while len(_written) > earlier:
+            file_system, folder = locate(spark, _written.pop())
+            file_system.delete(folder, True)

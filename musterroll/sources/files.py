@@ -1,26 +1,28 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Questions about paths, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
 def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Bytes, number of files and time of last change: enough to notice that a file or folder was replaced."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     content = file_system.getContentSummary(located)
     return content.getLength(), content.getFileCount(), file_system.getFileStatus(located).getModificationTime()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterroll.operators import job_history
 from musterroll.scale import skew
 from musterroll.sources.schemas import COLUMNS, schema_of
 from musterroll.sources.warehouse import Warehouse
@@ -45,6 +46,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MIN_PART_ROWS", 5)
+        patch.setattr(job_history, "MIN_SWEEP_ROWS", 5)
         yield
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterroll.scale import graphs, skew, staging
 from musterroll.scale.ordering import numbered, ranked
 from musterroll.scale.together import run_together
+from musterroll.sources import files
 from tests.support import in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -137,6 +138,14 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
     assert path != staging.scratch_folder(spark, "test")
 
 
+def test_only_tables_staged_in_the_block_are_removed_after_it(spark):
+    kept = staging.staged(spark.range(3), "kept")
+    with staging.temporary_staging(spark):
+        temporary = staging.staged(kept, "temporary").inputFiles()
+    assert temporary and not any(files.exists(spark, path) for path in temporary)
+    assert kept.count() == 3
+
+
 def test_staging_refuses_to_guess_a_folder_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
