@@ -29,6 +29,6 @@ def closed_up(name: Column) -> Column:
 def capital_after_prefix(name: Column, exceptions: Collection[str] = ()) -> Column:
     """Turn ``Mcdonald`` into ``McDonald``. Names such as ``Mack`` are spared only if listed as exceptions."""
     prefixed = name.rlike("^(Mc|Mac)[a-z]")
-    position = F.instr(name, "c") + 1
-    capitalised = F.overlay(name, F.upper(F.substr(name, position, F.lit(1))), position)
+    after_prefix = F.instr(name, "c") + 1
+    capitalised = F.overlay(name, F.upper(F.substr(name, after_prefix, F.lit(1))), after_prefix)
     return F.when(prefixed & ~name.isin(list(exceptions)), capitalised).otherwise(name)

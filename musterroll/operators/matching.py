@@ -1,32 +1,17 @@
 """Finding people who were entered more than once: by nearly equal names, or by shared identifiers."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import one_row_each, record
 from musterroll.functions.dates import EARLIEST_DATE
 from musterroll.functions.text import trimmed
 from musterroll.operators.emails import usable_emails
 from musterroll.operators.ninos import valid_ninos
 from musterroll.operators.point_in_time import belonging_to, newest_versions
+from musterroll.scale.edit_distance import close_pairs
 from musterroll.scale.graphs import components
 from musterroll.scale.skew import join_on_key, lookup
-from musterroll.scale.staging import staged, staged_and_measured
-from musterroll.scale.together import union_all
-
-MAX_EDITS = 2
-# The ways in which two edits can leave a third of a name as it was: by how many characters the name has grown,
-# which third it is, and how far that third has moved.
-_UNTOUCHED = (
-    *((0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 1, 1), (0, 2, 0)),
-    *((1, 0, 0), (1, 1, 0), (1, 1, 1), (1, 2, 1)),
-    *((2, 0, 0), (2, 1, 1), (2, 2, 2)),
-)
-# A bucket with about this many names is divided further. Its size is judged from one name in a few.
-CROWDED_BUCKET = 160
-_COUNTED_SHARE = 1 / 16
+from musterroll.scale.staging import staged
 
 # A NINO or address with more holders than this is a stand-in, and ties nobody together.
 MAX_HOLDERS = 10
@@ -37,13 +22,13 @@ def similar_people(people: DataFrame) -> DataFrame:
     name = F.lower(F.concat(trimmed(F.col("first_name")), F.lit(" "), trimmed(F.col("last_name")))).alias("name")
     persons = newest_versions(people, "date_of_birth", name).dropna().where(F.col("date_of_birth") > EARLIEST_DATE)
     persons = staged(persons, "named-persons")
-    spellings = staged(persons.groupBy("name", "date_of_birth").count(), "spellings")
+    spellings = persons.groupBy(F.col("date_of_birth").alias("block"), F.col("name").alias("text")).count()
+    spellings = staged(spellings, "spellings")
 
-    same = spellings.where(F.col("count") > 1).select(
-        "date_of_birth", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("name_distance")
-    )
-    close = union_all(map(_close_within_buckets, _small_buckets(spellings.drop("count")))).distinct()
-    pairs = staged(close.unionByName(same), "close-names")
+    # Spellings are matched, not persons; the persons who bear each come in only once the pairs are known.
+    namesakes = spellings.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
+    pairs = close_pairs(spellings).union(namesakes).toDF("date_of_birth", "name_a", "name_b", "name_distance")
+    pairs = staged(pairs, "close-names")
     for side in "ab":
         bearers = persons.select(F.col("person_id").alias(side), _spelling("name"))
         pairs = join_on_key(pairs.select("*", _spelling(f"name_{side}")), [bearers], "spelling").drop("spelling")
@@ -59,75 +44,6 @@ def _spelling(name: str) -> Column:
     return F.concat_ws(" ", "date_of_birth", name).alias("spelling")
 
 
-def _small_buckets(spellings: DataFrame) -> Iterator[DataFrame]:
-    """Put the names into small buckets, so that any two close ones share at least one.
-
-    Two edits leave at least one third of a name as it was. So each name is entered as an ``original`` under each of
-    its thirds, and once more wherever an original would be from which two edits could have led to it. The names of
-    a crowded bucket are entered again by the thirds of what is left of them, for as long as it takes. No pair is
-    missed, and a crowd born on one day is never paired up whole.
-    """
-    entries = spellings.withColumns(
-        {
-            "bucket": F.xxhash64("date_of_birth"),
-            "rest": F.col("name"),
-            "original": F.lit(True),
-            "grown": F.explode(F.lit(list(range(MAX_EDITS + 1)))),
-        }
-    )
-    while True:
-        crowded = (
-            _by_thirds(entries.sample(_COUNTED_SHARE, seed=0))
-            .where(F.length("rest") - F.col("grown") > MAX_EDITS)
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") >= CROWDED_BUCKET * _COUNTED_SHARE)
-        )
-        crowded, found = staged_and_measured(crowded.select("bucket"), "crowded-buckets", F.count("*"))
-        divided = _by_thirds(entries)
-        if not found:
-            yield divided
-            return
-        yield lookup(divided, crowded, "bucket", "left_anti")
-        entries = staged(lookup(divided, crowded, "bucket", "left_semi"), "crowded-names")
-
-
-def _by_thirds(entries: DataFrame) -> DataFrame:
-    """Move each entry into a narrower bucket for each third of its ``rest``, and take that third out of the rest."""
-    rest, grown, third, moved = (F.col(name) for name in ("rest", "grown", "third", "moved"))
-    length, start, size = (F.col(name) for name in ("original_length", "start", "size"))
-    ways = one_row_each(record(growth=growth, third=which, moved=by) for growth, which, by in _UNTOUCHED)
-    this_third, next_third = ((number * length / 3).cast("int") for number in (third, third + 1))
-    return (
-        entries.withColumn("original_length", F.length(rest) - grown)
-        .select("*", ways)
-        .where((F.col("growth") == grown) & (length > MAX_EDITS))
-        .withColumns({"start": this_third + moved + 1, "size": next_third - this_third})
-        .select(
-            "name",
-            "date_of_birth",
-            F.xxhash64("bucket", length, third, F.substr(rest, start, size)).alias("bucket"),
-            F.overlay(rest, F.lit(""), start, size).alias("rest"),
-            (F.col("original") & (grown == 0) & (moved == 0)).alias("original"),
-            "grown",
-        )
-    )
-
-
-def _close_within_buckets(entries: DataFrame) -> DataFrame:
-    """The close pairs of different names that share a bucket; ``name_a`` is the shorter, or else the earlier."""
-    a, b = F.col("name_a"), F.col("name_b")
-    originals = entries.where("original").select("bucket", "date_of_birth", F.col("name").alias("name_a"))
-    edited = entries.select("bucket", "date_of_birth", F.col("name").alias("name_b"), "grown")
-    # Spark cannot see how many entries each name has become, and must not take either side for a small one.
-    return (
-        edited.join(originals.hint("merge"), ["bucket", "date_of_birth"])
-        .where((F.col("grown") > 0) | (a < b))
-        .select("date_of_birth", a, b, F.levenshtein(a, b, MAX_EDITS).alias("name_distance"))
-        .where(F.col("name_distance") > 0)
-    )
-
-
 def identity_links(people: DataFrame, emails: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Links ``a`` to ``b`` between persons who hold the same valid NINO or well-formed email address.
 

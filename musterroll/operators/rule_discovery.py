@@ -1,157 +1,42 @@
 """Learning table contracts from the data: what nearly all values of a column have in common becomes a rule.
 
-Spark reduces all rows to a few dozen facts about each column. Only those are collected and turned into rules, of the
-same kinds as the declared ones, so a learned contract can be checked, read and edited like any other.
+The rules are of the same kinds as the declared ones, so a learned contract can be checked, read and edited like any
+other.
 """
 
 import re
-import string
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial, reduce
-from itertools import accumulate, groupby, pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
 
-from musterroll.functions.columns import item_at, one_row_each, record
-from musterroll.functions.dates import OPEN_END, iso_date
+from musterroll.functions.dates import OPEN_END
 from musterroll.operators import rules
-from musterroll.operators.profiling import cells
+from musterroll.operators.column_evidence import SHAPE_LEVELS, SYMBOLS, USUAL_ROWS, Evidence, gather_evidence
 from musterroll.operators.table_contracts import TableContract
-from musterroll.scale.staging import staged
-from musterroll.scale.together import run_together, union_all
+from musterroll.scale.together import run_together
 
 # A rule is learned if no more than this share of a column's values break it.
 TOLERANCE = 0.05
-# A value or shape is taken to be intended if it has this share of its column, and this many rows.
-USUAL_SHARE, USUAL_ROWS = 0.005, 5
-MAX_VALUES, MAX_SHAPES = 30, 8
-
-# A shape writes A for a capital, a for a small letter, x for a letter without case and 9 for a digit. An exact shape
-# has a symbol for each character, a shape of runs one for each run of a kind, and a shape of words w for each word.
-SHAPE_LEVELS = ("exact", "runs", "words")
-_SYMBOLS = {"a": r"\p{Ll}", "A": r"\p{Lu}", "x": r"\p{Lo}", "9": "[0-9]", "w": r"[\p{L}0-9]"}
-_EPOCH = date(1970, 1, 1)
-
-
-@dataclass
-class Evidence:
-    """What is known of one column.
-
-    ``usual`` holds its most common values and shapes with their counts, by level. ``middle`` holds the bounds of the
-    bulk of its lengths, days or numbers.
-    """
+MAX_SHAPES = 8
 
-    name: str
-    kind: str
-    rows: int = 0
-    filled: int = 0
-    dated: int = 0
-    middle: dict[str, Sequence[float] | None] = field(default_factory=dict)
-    usual: dict[str, dict[str, int]] = field(default_factory=lambda: defaultdict(dict))
+_EPOCH = date(1970, 1, 1)
 
 
 def learn_contracts(tables: Mapping[str, DataFrame], tolerance: float = TOLERANCE) -> list[TableContract]:
     """A contract for each table, whose rows are named by its first column."""
-    evidence = _gather(tables, tolerance)
+    evidence = gather_evidence(tables, tolerance)
+
+    def learn(table: str) -> TableContract:
+        rows, columns = tables[table], evidence[table]
+        own_rules = [rule for facts in columns for rule in _rules_for(facts, tolerance)]
+        return TableContract(table, rows.columns[0], own_rules + _date_orders(rows, columns, tolerance))
+
     spark = next(iter(tables.values())).sparkSession
-    orders = run_together(
-        spark, {table: partial(_date_orders, rows, evidence[table], tolerance) for table, rows in tables.items()}
-    )
-    return [
-        TableContract(
-            table,
-            row_key=rows.columns[0],
-            rules=[*(rule for facts in evidence[table] for rule in _rules_for(facts, tolerance)), *orders[table]],
-        )
-        for table, rows in tables.items()
-    ]
-
-
-def _kind(column: StructField) -> str:
-    if isinstance(column.dataType, StringType):
-        return "text"
-    if isinstance(column.dataType, DateType | TimestampType | TimestampNTZType):
-        return "date"
-    return "number" if isinstance(column.dataType, NumericType) and not column.name.endswith("_id") else "other"
-
-
-def _gather(tables: Mapping[str, DataFrame], tolerance: float) -> dict[str, list[Evidence]]:
-    evidence = {table: [Evidence(each.name, _kind(each)) for each in rows.schema] for table, rows in tables.items()}
-    columns = [facts for its_columns in evidence.values() for facts in its_columns]
-    traits = staged(_traits(tables, columns), "traits")
-    level, trait, count = F.col("level"), F.col("trait"), F.col("count")
-
-    def rows_at(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(level == name, count)), F.lit(0))
-
-    def middle_of(name: str) -> Column:
-        closed = (level != "day") | (trait != str((OPEN_END - _EPOCH).days))
-        magnitude = F.when((level == name) & closed, trait.try_cast("double"))
-        return F.percentile(magnitude, [tolerance / 2, 1 - tolerance / 2], count).alias(name)
-
-    totals = traits.groupBy("position").agg(
-        rows_at("null"), rows_at("length"), rows_at("day"), F.struct(*map(middle_of, ("length", "day", "number")))
-    )
-    for position, nulls, filled, dated, middle in totals.collect():
-        facts = columns[position]
-        facts.rows, facts.filled, facts.dated, facts.middle = nulls + filled, filled, dated, middle.asDict()
-
-    rank = F.row_number().over(Window.partitionBy("position", "level").orderBy(F.desc(count), trait))
-    common = traits.where(level.isin("value", *SHAPE_LEVELS) & (count >= USUAL_ROWS)).withColumn("rank", rank)
-    for row in sorted(common.where(F.col("rank") <= MAX_VALUES).collect(), key=lambda row: row.rank):
-        facts = columns[row.position]
-        if row["count"] >= USUAL_SHARE * facts.filled:
-            facts.usual[row.level][row.trait] = row["count"]
-    return evidence
-
-
-def _traits(tables: Mapping[str, DataFrame], columns: Sequence[Evidence]) -> DataFrame:
-    """How many rows of each column, by its position among all, have each value, shape, length, day and rough number.
-
-    Values are counted first, so each distinct one is examined once.
-    """
-    firsts = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
-    all_cells = union_all(
-        cells(rows, rows.columns).withColumn("position", F.col("position") + first)
-        for rows, first in zip(tables.values(), firsts, strict=False)
-    )
-    value, shape, count = F.col("value"), F.col("exact"), F.sum("count").alias("count")
-    kind = item_at([facts.kind for facts in columns], F.col("position"))
-    text = F.when(kind == "text", value)
-    of_values = {
-        "value": F.when(F.col("count") >= USUAL_ROWS, text),
-        "exact": _exact_shape(text),
-        "length": F.length(value),
-        "day": F.unix_date(iso_date(F.when(kind == "date", F.substring(value, 1, 10)).otherwise(text))),
-        "number": F.when((kind == "number") & value.isNotNull(), F.format_string("%.2e", value.try_cast("double"))),
-    }
-    traits = {name: F.col(name) for name in of_values} | {
-        "null": F.when(F.col("length").isNull(), ""),
-        "runs": F.regexp_replace(shape, r"([Aax9])\1+", "$1"),
-        "words": F.regexp_replace(shape, "[Aax9]+", "w"),
-    }
-    listed = one_row_each(record(level=name, trait=trait.cast("string")) for name, trait in traits.items())
-    return (
-        all_cells.groupBy("position", "value")
-        .count()
-        .groupBy("position", *(trait.alias(name) for name, trait in of_values.items()))
-        .agg(count)
-        .select("position", "count", listed)
-        .where(F.col("trait").isNotNull())
-        .groupBy("position", "level", "trait")
-        .agg(count)
-    )
-
-
-def _exact_shape(text: Column) -> Column:
-    plain = F.translate(text, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
-    general = reduce(lambda shape, symbol: F.regexp_replace(shape, _SYMBOLS[symbol], symbol), "aAx9", text)
-    return F.when(F.octet_length(text) == F.length(text), plain).otherwise(general)
+    return list(run_together(spark, {table: partial(learn, table) for table in tables}).values())
 
 
 def _nearly_all(some: int, whole: int, tolerance: float) -> bool:
@@ -195,8 +80,10 @@ def _text_rules(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
             if level == "exact":
                 return
             break
-    shortest, longest = map(round, _widened(facts.middle["length"], 1))
-    yield rules.Length(facts.name, max(shortest, min(1, int(facts.middle["length"][0]))), longest)
+    lengths = facts.middle["length"]
+    shortest, longest = map(round, _widened(lengths, 1))
+    often_empty = lengths[0] < 1
+    yield rules.Length(facts.name, 0 if often_empty else max(shortest, 1), longest)
 
 
 def _is_tidy(text: str) -> bool:
@@ -204,12 +91,13 @@ def _is_tidy(text: str) -> bool:
 
 
 def _pattern_of(shape: str, level: str) -> str:
-    pieces = []
-    for symbol, run in groupby(shape):
-        length = len(list(run))
-        repeat = "+" if symbol in _SYMBOLS and level != "exact" else f"{{{length}}}" if length > 1 else ""
-        pieces.append(_SYMBOLS.get(symbol, re.escape(symbol)) + repeat)
-    return "".join(pieces)
+    def piece(symbol: str, length: int) -> str:
+        if symbol in SYMBOLS and level != "exact":
+            return f"{SYMBOLS[symbol]}+"
+        single = SYMBOLS.get(symbol, re.escape(symbol))
+        return single if length == 1 else f"{single}{{{length}}}"
+
+    return "".join(piece(symbol, len(list(run))) for symbol, run in groupby(shape))
 
 
 def _widened(middle: Sequence[float], margin: float) -> tuple[float, float]:

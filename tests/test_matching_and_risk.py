@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from musterroll.operators import matching, risk
 from musterroll.plans import discovery
 from musterroll.plans.findings import ExtractFindings
+from musterroll.scale import edit_distance
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import PEOPLE
 from tests.support import frame, read_rows, rows_of
 
 
-def edit_distance(one, other):
+def fewest_edits(one, other):
     row = range(len(other) + 1)
     for index, letter in enumerate(one, start=1):
         above, row = row, [index]
@@ -37,7 +38,7 @@ def pairs_by_comparing_everyone(people):
         (a, b, day, distance)
         for day, persons in born_on.items()
         for (a, name), (b, other) in combinations(persons, 2)
-        if abs(len(name) - len(other)) <= 2 and (distance := edit_distance(name, other)) <= 2
+        if abs(len(name) - len(other)) <= 2 and (distance := fewest_edits(name, other)) <= 2
     )
 
 
@@ -66,11 +67,26 @@ def crowd():
 @pytest.mark.parametrize("crowded_bucket", [48, 10_000])
 def test_no_close_pair_in_a_crowd_is_missed(spark, crowd, monkeypatch, crowded_bucket):
     people, expected = crowd
-    monkeypatch.setattr(matching, "CROWDED_BUCKET", crowded_bucket)
+    monkeypatch.setattr(edit_distance, "CROWDED_BUCKET", crowded_bucket)
     assert {distance for *_, distance in expected} == {0, 1, 2}
     assert rows_of(matching.similar_people(frame(spark, PEOPLE, people))) == expected
 
 
+def test_a_crowd_of_long_texts_that_differ_only_at_the_end_is_not_compared_pairwise(spark, monkeypatch):
+    comparisons, compare = [], edit_distance._compare_within_buckets
+
+    def counting(entries):
+        sizes = entries.groupBy("bucket").agg((F.count("*") * F.count_if("original")).alias("pairs"))
+        comparisons.append(sizes.agg(F.sum("pairs")).first()[0] or 0)
+        return compare(entries)
+
+    monkeypatch.setattr(edit_distance, "_compare_within_buckets", counting)
+    text = "concat(repeat(sha2('shared', 256), 5), substr(md5(string(id div 2)), 1, 12), id % 2)"
+    assert edit_distance.close_pairs(spark.range(4000).selectExpr("1 AS block", f"{text} AS text")).count() == 2000
+    assert len(comparisons) == 2
+    assert sum(comparisons) < 50 * 4000
+
+
 @pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_similar_people_of_an_extract(spark, request, extract):
     folder = request.getfixturevalue(extract)
