@@ -45,8 +45,9 @@ class Findings(Protocol):
     ninos: DataFrame
     uk_addresses: DataFrame
     assignments: DataFrame
-    # The assessed live addresses of current employees, and the same with those of anyone else allowed among them.
+    # The assessed live addresses of current employees.
     employee_addresses: DataFrame
+    # The same, but other people's may be among them. That saves a join where only reviewed persons are kept anyway.
     live_addresses: DataFrame
 
 

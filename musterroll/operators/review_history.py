@@ -21,6 +21,7 @@ from musterroll.operators.names import flag_names
 from musterroll.operators.ninos import classify_ninos
 from musterroll.operators.review import FLAGS, FaultSource, faults_by_person, issue_total, type_names, with_verdict
 from musterroll.scale.skew import lookup
+from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
 
 # Longer series are reviewed in several passes, which keeps the code that Spark generates for each small.
@@ -28,18 +29,30 @@ DATES_PER_PASS = 12
 
 
 def review_history(
-    people: DataFrame, person_types: DataFrame, emails: DataFrame, addresses: DataFrame, dates: Sequence[date]
+    people: DataFrame,
+    person_types: DataFrame,
+    emails: DataFrame,
+    addresses: DataFrame,
+    dates: Sequence[date],
+    *,
+    reused: bool = False,
 ) -> DataFrame:
-    """One row for each date and person reviewed on it. A fault that a newer version has mended stops counting."""
-    return union_all(
-        _review_dates(people, person_types, emails, addresses, some)
-        for some in batched(sorted(set(dates)), DATES_PER_PASS)
-    )
+    """One row for each date and person reviewed on it. A fault that a newer version has mended stops counting.
+
+    If the result is to be ``reused``, the persons' bits are staged, and each use only has to spread them.
+    """
+
+    def review(some: Sequence[date]) -> DataFrame:
+        bits = _bits_by_person(people, person_types, emails, addresses, some)
+        return _spread(staged(bits, "reviews") if reused else bits, some)
 
+    return union_all(map(review, batched(sorted(set(dates)), DATES_PER_PASS)))
 
-def _review_dates(
+
+def _bits_by_person(
     people: DataFrame, person_types: DataFrame, emails: DataFrame, addresses: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
+    """For each person, the dates on which they are ``employed``, ``typed`` and at fault, and their ``types`` then."""
     in_period = (F.col("effective_start_date") <= dates[-1]) & (F.col("effective_end_date") >= dates[0])
     effective = _bits(dates, is_effective_on)
     people = people.where(in_period).withColumn("in_force", effective)
@@ -61,16 +74,15 @@ def _review_dates(
             _address_faults(addresses, dates),
         ]
     )
+    return employed.join(typed, "person_id").join(faults, "person_id", "left")
+
 
+def _spread(persons: DataFrame, dates: Sequence[date]) -> DataFrame:
     def on_this_date(bits: Column) -> Column:
         return F.bit_get(bits, F.col("bit")) == 1
 
-    by_date = (
-        employed.join(typed, "person_id")
-        .join(faults, "person_id", "left")
-        .select("*", F.posexplode(F.lit(list(dates))).alias("bit", "creation_date"))
-        .where(on_this_date(F.col("employed").bitwiseAND(F.col("typed"))))
-    )
+    reviewed = on_this_date(F.col("employed").bitwiseAND(F.col("typed")))
+    by_date = persons.select("*", F.posexplode(F.lit(list(dates))).alias("bit", "creation_date")).where(reviewed)
     return with_verdict(by_date, on_this_date).select(
         "creation_date",
         "person_id",

@@ -1,5 +1,6 @@
 """The row-level validation results of an extract, and the review that is built on them."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
@@ -19,9 +20,12 @@ REVIEW_INPUTS = (PEOPLE, PERSON_TYPES, EMAILS, PERSON_ADDRESSES)
 class ExtractFindings:
     """Each result is planned when it is first asked for, unless a table that holds it is given under its name."""
 
-    def __init__(self, extract: Extract, as_of: date, **published: DataFrame):
+    def __init__(
+        self, extract: Extract, as_of: date, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES, **published: DataFrame
+    ):
         self.extract = extract
         self.as_of = as_of
+        self.domain_aliases = domain_aliases
         for name, rows in published.items():
             setattr(self, name, rows)
 
@@ -31,7 +35,7 @@ class ExtractFindings:
 
     @cached_property
     def emails(self) -> DataFrame:
-        return emails.validate_emails(self.extract[EMAILS], DOMAIN_ALIASES)
+        return emails.validate_emails(self.extract[EMAILS], self.domain_aliases)
 
     @cached_property
     def births(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """The master run: every validation, then the review, its summary and the issue list, as one restartable job."""
 
+import hashlib
 import logging
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from itertools import count
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from musterroll.operators import issues
 from musterroll.operators.review import summarize_review
 from musterroll.plans import publishing
-from musterroll.plans.findings import ExtractFindings
+from musterroll.plans.findings import DOMAIN_ALIASES, ExtractFindings
 from musterroll.plans.run import CELL_LOG, CREATION_LOG, STEP_LOG, Run
 from musterroll.scale.together import run_together
+from musterroll.sources import files
 from musterroll.sources.extract import EXTRACT_DATE
 from musterroll.sources.schemas import PERSON_TABLES
 from musterroll.sources.warehouse import Warehouse
@@ -34,6 +36,18 @@ FINDING_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Step:
+    """The making of one table. Its last act is an entry in ``log``, so that entry shows that it is done."""
+
+    table: str
+    publish: Callable[[Run], DataFrame]
+    log: str
+
+    def is_done(self, run: Run) -> bool:
+        return run.label(self.table) in run.warehouse.parts(self.log)
+
+
 def _findings(run: Run) -> ExtractFindings:
     """The findings as the run has published them, so that no validation is computed twice."""
     published = {name: run.warehouse.read(table) for name, table in FINDING_TABLES.items()}
@@ -53,47 +67,61 @@ def _publish_issues(run: Run) -> DataFrame:
     return run.publish_logged("consolidated_issues", listed)
 
 
-# The stages in order. The jobs of a stage run side by side; each is given with the log that it writes to last.
-STAGES: tuple[dict[str, tuple[Callable[[Run], DataFrame], str]], ...] = (
-    {
-        "job_history_validation": (publishing.publish_job_history, STEP_LOG),
-        "address_assessment": (publishing.publish_assessment, CELL_LOG),
-        "email_validation": (publishing.publish_emails, STEP_LOG),
-        "name_validation": (publishing.publish_names, STEP_LOG),
-        "nino_validation": (publishing.publish_ninos, STEP_LOG),
-        "dob_validation": (publishing.publish_births, STEP_LOG),
-        "uk_address_cleanse": (publishing.publish_uk_addresses, STEP_LOG),
-        "work_address_build": (publishing.publish_work_addresses, CELL_LOG),
-        "people_cleanse": (publishing.publish_people, STEP_LOG),
-    },
-    {"dq_review": (_publish_review, CREATION_LOG)},
-    {"dq_summary": (_publish_summary, CREATION_LOG), "consolidated_issues": (_publish_issues, CREATION_LOG)},
-)
-RESULT_TABLES = (*(job for stage in STAGES for job in stage), STEP_LOG, CELL_LOG)
+def _stages(domain_aliases: Mapping[str, str]) -> list[list[Step]]:
+    """The stages in order. The steps of a stage run side by side."""
+    return [
+        [
+            Step("job_history_validation", publishing.publish_job_history, STEP_LOG),
+            Step("address_assessment", publishing.publish_assessment, CELL_LOG),
+            Step("email_validation", partial(publishing.publish_emails, domain_aliases=domain_aliases), STEP_LOG),
+            Step("name_validation", publishing.publish_names, STEP_LOG),
+            Step("nino_validation", publishing.publish_ninos, STEP_LOG),
+            Step("dob_validation", publishing.publish_births, STEP_LOG),
+            Step("uk_address_cleanse", publishing.publish_uk_addresses, STEP_LOG),
+            Step("work_address_build", publishing.publish_work_addresses, CELL_LOG),
+            Step("people_cleanse", publishing.publish_people, STEP_LOG),
+        ],
+        [Step("dq_review", _publish_review, CREATION_LOG)],
+        [
+            Step("dq_summary", _publish_summary, CREATION_LOG),
+            Step("consolidated_issues", _publish_issues, CREATION_LOG),
+        ],
+    ]
 
 
 def dq_master_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
 ) -> DataFrame:
     """Publish all fourteen data quality tables, and return the number of rows read back from each.
 
-    Every run has a folder of its own under ``output_dir``. If the last run for the same day and the same input
-    files did not finish, it is resumed and its finished jobs are skipped. The run stops at the first failing job.
+    Every run has a folder of its own under ``output_dir``. If the last run with the same input files and arguments
+    did not finish, it is resumed and its finished steps are skipped. The run stops at the first failing step.
     """
-    run = _resume_or_begin(Run.start(spark, input_dir, output_dir, PERSON_TABLES, as_of))
+    run = _resume_or_begin(Run.start(spark, input_dir, output_dir, PERSON_TABLES, as_of), domain_aliases)
     logger.info("Publishing to %s", run.warehouse.folder)
-    for stage in STAGES:
-        unfinished = {
-            job: partial(publish, run)
-            for job, (publish, log) in stage.items()
-            if run.label(job) not in run.warehouse.parts(log)
-        }
-        run_together(spark, unfinished)
-    return run.warehouse.replace(RUN_REPORT, run.row_counts(RESULT_TABLES))
-
-
-def _resume_or_begin(start: Run) -> Run:
-    series = f"{start.as_of}_{start.extract.fingerprint(PERSON_TABLES)}"
+    stages = _stages(domain_aliases)
+    for stage in stages:
+        run_together(spark, {step.table: partial(step.publish, run) for step in stage if not step.is_done(run)})
+    tables = [*(step.table for stage in stages for step in stage), STEP_LOG, CELL_LOG]
+    return run.warehouse.replace(RUN_REPORT, run.row_counts(tables))
+
+
+def latest_run(spark: SparkSession, output_dir: str) -> Warehouse:
+    """The tables of the master run that finished last."""
+    finished = files.matching(spark, f"{output_dir}/*/{RUN_REPORT}/*/_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"No finished run in {output_dir}")
+    newest = max(finished, key=lambda marker: files.state_of(spark, marker).changed)
+    return Warehouse(spark, newest.rsplit("/", 3)[0])
+
+
+def _resume_or_begin(start: Run, domain_aliases: Mapping[str, str]) -> Run:
+    given = (start.extract.state(PERSON_TABLES), sorted(domain_aliases.items()))
+    series = f"{start.as_of}_{hashlib.sha256(repr(given).encode()).hexdigest()[:10]}"
 
     def attempt(number: int) -> Run:
         run_id = f"{series}_{number}"

@@ -1,7 +1,7 @@
 """The masked review, its summary and history, and the issue lists that follow from it."""
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from musterroll.operators import issues
 from musterroll.operators.review import summarize_review
 from musterroll.operators.review_history import review_history
-from musterroll.plans.findings import REVIEW_INPUTS, ExtractFindings
+from musterroll.plans.findings import DOMAIN_ALIASES, REVIEW_INPUTS, ExtractFindings
 from musterroll.plans.publishing import publish_review
 from musterroll.plans.run import Run
-from musterroll.scale.staging import staged
 from musterroll.scale.together import run_together
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 
@@ -29,8 +28,8 @@ def monthly_dates(as_of: date, months: int = HISTORY_MONTHS) -> list[date]:
     return [date(year, month, min(as_of.day, calendar.monthrange(year, month)[1])) for year, month in periods]
 
 
-def history_of(extract: Extract, dates: Sequence[date]) -> DataFrame:
-    return review_history(*extract.tables(REVIEW_INPUTS).values(), dates)
+def history_of(extract: Extract, dates: Sequence[date], *, reused: bool = False) -> DataFrame:
+    return review_history(*extract.tables(REVIEW_INPUTS).values(), dates, reused=reused)
 
 
 def dq_review(
@@ -65,7 +64,7 @@ def dq_review_history(
     run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
     kept = run.warehouse.parts(HISTORY) if missing_only else {}
     if dates := [day for day in monthly_dates(as_of, months) if str(day) not in kept]:
-        reviews = staged(history_of(run.extract, dates), "reviews")
+        reviews = history_of(run.extract, dates, reused=True)
 
         def publish(day: date) -> None:
             run.warehouse.replace(HISTORY, reviews.where(F.col("creation_date") == day), label=str(day))
@@ -75,31 +74,43 @@ def dq_review_history(
 
 
 def consolidated_issues(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, mask_suggestions: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    mask_suggestions: bool = False,
 ) -> DataFrame:
     """List every name, email, address, birth date and NINO issue of the reviewed employees, under masked names."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
     return issues.consolidate(issues.describe_issues(findings, mask_suggestions=mask_suggestions), findings.reviewed)
 
 
-def issues_per_employee(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def issues_per_employee(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+) -> DataFrame:
     """Count the issues of each reviewed employee, to find the records that need most work."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
     return issues.count_per_person(issues.describe_issues(findings), findings.reviewed)
 
 
-def issues_by_type(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def issues_by_type(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+) -> DataFrame:
     """Show how the issues of the reviewed employees divide among the five domains."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
     return issues.count_by_type(issues.describe_issues(findings), findings.reviewed)
 
 
-def status_distribution(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def status_distribution(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+) -> DataFrame:
     """Break down the outcome of the name, email, NINO, birth date and postcode validations by status."""
-    return issues.count_statuses(ExtractFindings(Extract(spark, input_dir), as_of))
+    return issues.count_statuses(ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases))
 
 
-def exception_worklists(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def exception_worklists(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+) -> DataFrame:
     """Produce the sixteen lists of failing records that data stewards work through."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
     return issues.worklists(findings, findings.review)

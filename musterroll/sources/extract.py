@@ -1,6 +1,5 @@
 """The input of every job: a folder of HR tables."""
 
-import hashlib
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -69,7 +68,6 @@ class Extract:
         if missing:
             raise MissingInputError(f"Missing input columns in {self.folder}: {', '.join(missing)}")
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A short text that changes when one of the tables is replaced or added to."""
-        states = [(self.path(name), files.state_of(self.spark, self.path(name))) for name in names]
-        return hashlib.sha256(repr(states).encode()).hexdigest()[:10]
+    def state(self, names: Iterable[str]) -> dict[str, files.State]:
+        """Facts about the tables' files that change when one of them is replaced or added to."""
+        return {path: files.state_of(self.spark, path) for path in map(self.path, names)}

@@ -1,9 +1,19 @@
 """Questions about paths, on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class State(NamedTuple):
+    """Enough to notice that a file or folder was replaced. ``changed`` is in milliseconds since 1970."""
+
+    size: int
+    files: int
+    changed: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,8 +31,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """Bytes, number of files and time of last change: enough to notice that a file or folder was replaced."""
+def state_of(spark: SparkSession, path: str) -> State:
     file_system, located = locate(spark, path)
     content = file_system.getContentSummary(located)
-    return content.getLength(), content.getFileCount(), file_system.getFileStatus(located).getModificationTime()
+    return State(content.getLength(), content.getFileCount(), file_system.getFileStatus(located).getModificationTime())

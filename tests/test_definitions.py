@@ -24,7 +24,7 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, folder), definition(name), folder)
 
-    with large_table_paths(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(4) as pool:
+    with large_table_paths(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
         yield {each["name"]: pool.submit(compare, each["name"]) for each in selected if request.param in each.values()}
         pool.shutdown(cancel_futures=True)
 

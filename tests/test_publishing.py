@@ -88,24 +88,28 @@ def test_a_stopped_master_run_resumes_and_publishes_every_table(spark, awkward_d
     with failing_writes("consolidated_issues"):
         master.dq_master_run(spark, awkward_dir, output_dir)
     assert "consolidated_issues" not in warehouse
+    with pytest.raises(FileNotFoundError, match="No finished run"):
+        master.latest_run(spark, output_dir)
     finished = warehouse.parts("dq_review")
 
     report = rows_of(master.dq_master_run(spark, awkward_dir, output_dir))
     assert warehouse.parts("dq_review") == finished
-    for table in (*master.RESULT_TABLES, "standard_job_titles"):
+    for table in (*dict(report), "standard_job_titles"):
         assert_holds(warehouse, table, awkward_dir)
     assert set(rows_of(warehouse.read(CREATION_LOG), "table_name", "row_count")) < set(report)
 
     assert rows_of(master.dq_master_run(spark, awkward_dir, output_dir)) == report
-    assert len(list(Path(output_dir).iterdir())) == 2
+    assert len(report) == 14
+    (second,) = set(Path(output_dir).iterdir()) - {folder}
+    assert master.latest_run(spark, output_dir).folder.endswith(second.name)
 
 
-def test_new_input_has_a_new_fingerprint(spark, tmp_path):
+def test_new_input_files_are_noticed(spark, tmp_path):
     extract = Extract(spark, write_extract(tmp_path, {}))
-    before = extract.fingerprint([JOBS])
-    assert extract.fingerprint([JOBS]) == before
+    before = extract.state([JOBS])
+    assert extract.state([JOBS]) == before
     write_rows(tmp_path / f"{JOBS}.parquet" / "more.parquet", JOBS, [{"job_id": 1}])
-    assert extract.fingerprint([JOBS]) != before
+    assert extract.state([JOBS]) != before
 
 
 def test_work_addresses_are_added_once_and_logged_once(spark, awkward_dir, tmp_path, warehouse):
