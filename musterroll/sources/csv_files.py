@@ -1,13 +1,19 @@
 """Headed UTF-8 CSV files (RFC 4180) that keep text exactly: spaces, commas, quotes, backslashes and line breaks."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from musterroll.functions.columns import column
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # By default this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,14 +27,22 @@ def write_csv(rows: DataFrame, path: str, *, upper_case_header: bool = False) ->
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with a declared schema, so that nothing is guessed from the values.
+    """Read a CSV file, or a folder of like ones, with a declared schema, so that nothing is guessed from the values.
 
-    The header must name the schema's columns in order, in any case. A malformed record fails the read.
+    The header must name the schema's columns, in any order and any case. A malformed record fails the read.
     Fields may span lines, so each file is read by one task: deliver a large table as many files.
     """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = {field.name.lower(): field for field in declared}
+    (first_line,) = spark.read.text(path, lineSep="\n").first() or [",".join(declared.names)]
+    header = next(csv.reader([first_line]))
+    if sorted(map(str.lower, header)) != sorted(fields):
+        raise ValueError(f"The header of {path} does not name the columns {', '.join(declared.names)}")
+
     # With Spark's default null marker, which is empty text, a pair of quotes would be read as null as well.
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
     # Left to detect CRLF line ends by itself, the parser would also turn those inside a field into line feeds.
-    header = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else None
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path, lineSep=line_end)
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    as_written = StructType([StructField(name, fields[name.lower()].dataType) for name in header])
+    rows = spark.read.schema(as_written).options(**_DIALECT, **strict).csv(path, lineSep=line_end)
+    return rows.toDF(*(fields[name.lower()].name for name in header)).select(*map(column, declared.names))

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from musterroll.sources.database import ENVIRONMENT, Database, private_database
 from musterroll.sources.extract import Extract, MissingInputError
 from musterroll.sources.schemas import ADDRESSES, COLUMNS, COMMUNICATIONS, EMPLOYEES, WORKER_TABLES, WORKERS
 from musterroll.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 
 def write_worker_files(folder: Path, line_end="\r\n", **tables) -> str:
@@ -33,8 +34,21 @@ def test_csv_keeps_every_value(spark, awkward_dir, output_dir, table):
 
 def test_csv_with_other_columns_is_refused(spark, output_dir):
     write_csv(spark.range(1).selectExpr("id AS a", "id AS b"), output_dir)
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, output_dir, "b long, a long").collect()
+    with pytest.raises(ValueError, match="does not name the columns a, c"):
+        read_csv(spark, output_dir, "a long, c long")
+
+
+def test_header_order_case_and_byte_order_mark_do_not_matter(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("Code,ID\n007,1\n", encoding="utf-8-sig")
+    with configured(spark, {"spark.sql.caseSensitive": "true"}):
+        assert rows_of(read_csv(spark, str(tmp_path / "file.csv"), "id long, code string")) == [(1, "007")]
+
+
+def test_csv_keeps_every_short_mix_of_special_characters(spark, output_dir):
+    texts = [None, *("".join(mix) for size in range(5) for mix in product('a ,"\\\r\n#\0', repeat=size))]
+    rows = spark.createDataFrame([(text, text, text) for text in texts], "first string, middle string, last string")
+    write_csv(rows, output_dir)
+    assert rows_of(read_csv(spark, output_dir, rows.schema)) == rows_of(rows)
 
 
 def test_both_exports_hold_the_same_rows_for_any_csv_reader(spark, awkward_dir, output_dir):
