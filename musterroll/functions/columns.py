@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,11 @@ def or_zero(count: str) -> Column:
     return F.coalesce(count, F.lit(0)).alias(count)
 
 
+def hash_of(value: Column) -> Column:
+    """A 64-bit number that stands for a value of any type; null for null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
@@ -70,28 +75,3 @@ def record(**fields: object) -> Column:
 def one_row_each(records: Iterable[Column]) -> Column:
     """Turn every input row into one row for each struct. A null struct gives a row of nulls."""
     return F.inline(F.array(*records))
-
-
-def percentage(part: Column, whole: Column, decimals: int = 2) -> Column:
-    """100 * part / whole, rounded half up; null for a whole of 0.
-
-    The division is decimal, because in binary floating point a tie such as 1.005 would be rounded down.
-    """
-    share = F.try_divide(part.cast("decimal(19,0)") * 100, whole.cast("decimal(19,0)"))
-    return F.round(share, decimals).cast("double")
-
-
-def share_of(count: str, *within: str) -> Column:
-    """A count as a percentage of its sum over all rows, or over a group. Meant for rows that are already totals."""
-    return percentage(F.col(count), F.sum(count).over(Window.partitionBy(*within)))
-
-
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """An aggregate: the mean of the non-null values, each counting ``weight`` times."""
-    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
-
-
-def coefficient(covariation: Column, spread: Column) -> Column:
-    """A correlation, kept from -1 to 1 despite rounding errors; null if there is no spread."""
-    ratio = F.try_divide(covariation, spread)
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions import addresses as parts
-from musterroll.functions.columns import any_of, flag_unless, is_set, percentage, translated
+from musterroll.functions.columns import any_of, flag_unless, is_set, translated
+from musterroll.functions.ratios import percentage
 from musterroll.functions.text import join_present
 from musterroll.operators.audit import mark_step, rewrite
 from musterroll.operators.point_in_time import belonging_to, current_employees

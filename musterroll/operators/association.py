@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from musterroll.functions.columns import column, one_row_each, record
+from musterroll.functions.columns import column, hash_of, one_row_each, record
 from musterroll.operators.correlation import name_pairs, paired_values, pearson_and_spearman
 from musterroll.scale.together import one_row
 
@@ -22,7 +22,7 @@ def chi_square(rows: DataFrame) -> DataFrame:
     One scan counts the cells of all pairs. An empty cell adds its expected count to the statistic, and those sum
     to whatever the filled cells leave over, so empty cells are never listed.
     """
-    codes = [F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name) for name in rows.columns]
+    codes = [hash_of(column(name)).alias(name) for name in rows.columns]
     cells = paired_values(rows.select(*codes)).groupBy("pair", "x", "y").count()
     for axis in "xy":
         category = Window.partitionBy("pair", axis)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from musterroll.functions import births
 from musterroll.functions.births import UK_AGE_LIMITS, AgeLimits
-from musterroll.functions.columns import share_of
 from musterroll.functions.dates import EARLIEST_DATE, iso_date, whole_years
+from musterroll.functions.ratios import share_of
 from musterroll.functions.text import EXPORTED_NULLS
 from musterroll.operators.audit import mark_step
 

@@ -5,7 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import coefficient, column, one_row_each, or_zero, record
+from musterroll.functions.columns import column, one_row_each, or_zero, record
+from musterroll.functions.ratios import coefficient
 from musterroll.scale.ordering import ranked
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.births import is_birth_issue
-from musterroll.functions.columns import any_of, is_set, share_of
+from musterroll.functions.columns import any_of, is_set
+from musterroll.functions.ratios import share_of
 from musterroll.functions.text import masked
 from musterroll.operators.addresses import REQUIRED_PARTS, failed_house_number, failed_postcode
 from musterroll.operators.review import Findings, has_issue

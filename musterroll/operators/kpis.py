@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import all_of, any_of, percentage, share_of, sum_of
+from musterroll.functions.columns import all_of, any_of, sum_of
+from musterroll.functions.ratios import percentage, share_of
 from musterroll.functions.text import is_filled
 from musterroll.operators.point_in_time import current_employees, newest_versions
 from musterroll.operators.review import (

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import coefficient, column, first_match, item_at, percentage, share_of
+from musterroll.functions.columns import column, first_match, hash_of, item_at, record
+from musterroll.functions.ratios import coefficient, percentage, share_of
 from musterroll.scale.ordering import ranked
 from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
@@ -20,6 +21,7 @@ Tables = Mapping[str, DataFrame]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A HyperLogLog sketch of 2**15 registers has a standard error of 0.6%.
 SKETCH_BITS = 15
+MERGE_LANES = 512
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -240,25 +242,45 @@ def missing_correlations(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Add ``lane``. Sketches are merged by lane first, so that no one task has to merge those of all partitions."""
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+
+
 def estimate_distinct(tables: Tables) -> DataFrame:
     """For each column, the exact number of non-null values and an estimate of the distinct ones, from one scan."""
 
-    def measure(value: Column) -> Column:
+    def sketch(hashed: str) -> Column:
+        return F.struct(F.count(hashed).alias("filled"), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"))
+
+    def merged(sketched: Column) -> Column:
+        filled = F.coalesce(F.sum(sketched["filled"]), F.lit(0))
+        return record(non_null_count=filled, approx_distinct=F.hll_sketch_estimate(F.hll_union_agg(sketched["sketch"])))
+
+    def estimate(rows: DataFrame) -> DataFrame:
         # Hashing first lets the sketch take any type, and empty text, which it would otherwise pass over.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        return F.struct(F.count(value).alias("non_null_count"), F.hll_sketch_estimate(sketch).alias("approx_distinct"))
+        hashes = rows.select(*(hash_of(column(name)).alias(f"hash{index}") for index, name in enumerate(rows.columns)))
+        by_lane = _in_lanes(hashes).groupBy("lane").agg(*map(sketch, hashes.columns))
+        return _per_column(by_lane.drop("lane").toDF(*rows.columns), merged)
 
-    return _each_table(tables, lambda rows: _per_column(rows, measure))
+    return _each_table(tables, estimate)
 
 
-def estimate_quartiles(rows: DataFrame, by: str, value: str, rank_error: float = 0.001) -> DataFrame:
-    """For each group: the exact count and extremes of a value, and quartiles from a sketch of bounded size."""
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
-    return rows.groupBy(by).agg(
-        F.count(value).alias("value_count"),
-        F.min(value).alias(f"min_{value}"),
-        *(quartiles[index].alias(f"{name}_{value}") for index, name in enumerate(QUARTILES)),
-        F.max(value).alias(f"max_{value}"),
+def group_quartiles(rows: DataFrame, by: str, value: str) -> DataFrame:
+    """For each group: the count and extremes of a value, and as each quartile the least value that reaches it.
+
+    Meant for values with a limited range, such as days. Their counts are as small as a sketch, but exact, and those
+    of one large group are summed by many tasks.
+    """
+    counts = rows.where(column(value).isNotNull()).groupBy(by, value).count()
+    group = Window.partitionBy(by)
+    reached = F.sum("count").over(group.orderBy(value)) / F.sum("count").over(group)
+    quartiles = {name: F.min(F.when(F.col("reached") >= share, column(value))) for name, share in QUARTILES.items()}
+    figures = {"min": F.min(value), **quartiles, "max": F.max(value)}
+    return (
+        counts.withColumn("reached", reached)
+        .groupBy(by)
+        .agg(F.sum("count").alias("value_count"), *(each.alias(f"{name}_{value}") for name, each in figures.items()))
     )
 
 
@@ -268,16 +290,19 @@ def frequent_values(tables: Tables, share: float = 0.002) -> DataFrame:
     None below half that share is reported. The counts come from a frequent-items sketch, and are off by less than
     a fifth of that share.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
 
     def find(rows: DataFrame) -> DataFrame:
         return (
-            cells(rows, rows.columns)
-            .dropna()
+            _in_lanes(cells(rows, rows.columns).dropna())
+            .groupBy("position", "lane")
+            .agg(F.count("*").alias("filled"), sketch.alias("sketch"))
             .groupBy("position")
-            .agg(F.count("*").alias("non_null_count"), top.alias("top"))
-            .select("position", "non_null_count", F.inline("top"))
+            .agg(F.sum("filled").alias("non_null_count"), merged.alias("sketch"))
+            .select("position", "non_null_count", F.inline(top))
             .where(F.col("count") >= F.col("non_null_count") * (0.75 * share))
             .select(
                 _column_name(rows.columns),

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.births import is_birth_issue
-from musterroll.functions.columns import any_of, first_match, flag, is_set, percentage, record, sum_of
+from musterroll.functions.columns import any_of, first_match, flag, is_set, record, sum_of
 from musterroll.functions.dates import is_effective_on
+from musterroll.functions.ratios import percentage
 from musterroll.functions.text import null_if_empty
 from musterroll.operators.addresses import failed_house_number, failed_postcode
 from musterroll.operators.names import MASKED_NAMES, mask_names

@@ -33,12 +33,14 @@ class TableContract:
         return replace(self, rules=self.rules_of(*kinds))
 
 
-def row_violations(tables: Tables, contracts: Iterable[TableContract]) -> DataFrame:
+def row_violations(tables: Tables, contracts: Sequence[TableContract]) -> DataFrame:
     """One row for each table row and row rule that it breaks, with the value as stored.
 
     ``row_key`` keeps its type if that is the same in all tables, and is text otherwise.
     """
-    found = [_row_violations(tables[contract.table], contract) for contract in contracts]
+    # A table without row rules is not read, unless it has to lend an empty result its columns.
+    checked = [contract for contract in contracts if contract.rules_of(RowRule)] or contracts[:1]
+    found = [_row_violations(tables[contract.table], contract) for contract in checked]
     if len({violations.schema["row_key"].dataType for violations in found}) > 1:
         found = [violations.withColumn("row_key", F.col("row_key").cast("string")) for violations in found]
     return union_all(found)
@@ -51,7 +53,7 @@ def _row_violations(rows: DataFrame, contract: TableContract) -> DataFrame:
     number = F.col("_rule")
     return (
         rows.select("*", F.posexplode(verdicts).alias("_rule", "_broken"))
-        .where(F.col("_broken") & bool(rules))
+        .where("_broken")
         .select(
             F.lit(contract.table).alias("table_name"),
             column(contract.row_key).alias("row_key"),

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import is_set, percentage, share_of, weighted_mean
+from musterroll.functions.columns import is_set
 from musterroll.functions.dates import iso_date, whole_years
+from musterroll.functions.ratios import percentage, share_of, weighted_mean
 from musterroll.scale.ordering import numbered
 from musterroll.scale.skew import join_on_key, lookup
 

@@ -167,10 +167,10 @@ def profile_distinct_approx(
 
 
 def profile_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the quartiles of the length of ended assignments in each department."""
+    """Give the quartiles of the length of ended assignments in each department, over the whole job history."""
     start, end = F.col("effective_start_date"), F.col("effective_end_date")
     ended = Extract(spark, input_dir)[JOB_HISTORY].where((start <= end) & (end < OPEN_END))
-    return profiling.estimate_quartiles(ended.withColumn("days", F.datediff(end, start)), "organization_id", "days")
+    return profiling.group_quartiles(ended.withColumn("days", F.datediff(end, start)), "organization_id", "days")
 
 
 def placeholder_values_approx(

@@ -5,6 +5,8 @@ Every write goes to a new Parquet folder, ``<table>/<number>-<label>``, and coun
 file system, and leave the table as it was.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,16 +27,21 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return bool(self.parts(table))
 
+    def _writes(self, table: str) -> list[str]:
+        """The names of all folders that were begun for the table, finished or not, newest first."""
+        paths = files.matching(self.spark, f"{self.folder}/{table}/[0-9]*-*")
+        return [path.rpartition("/")[2] for path in reversed(paths)]
+
     def parts(self, table: str) -> dict[str, str]:
-        """The folders that make up the table now, by label."""
+        """The folders that make up the table now, by label, oldest first."""
         parts = {}
-        for marker in files.matching(self.spark, f"{self.folder}/{table}/*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            label = name.partition("-")[2]
-            if label == WHOLE:
-                parts.clear()
-            parts[label] = f"{self.folder}/{table}/{name}"
-        return parts
+        for name in self._writes(table):
+            label, path = name.partition("-")[2], f"{self.folder}/{table}/{name}"
+            if label not in parts and files.exists(self.spark, f"{path}/_SUCCESS"):
+                parts[label] = path
+                if label == WHOLE:
+                    break
+        return dict(reversed(parts.items()))
 
     def read(self, table: str, *labels: str) -> DataFrame:
         """The whole table, or just the parts with the given labels."""
@@ -46,8 +53,10 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, label: str = WHOLE) -> DataFrame:
         """Replace the table, or just its part with the given label, and return the rows as written."""
-        earlier = files.matching(self.spark, f"{self.folder}/{table}/[0-9]*-*")
-        number = int(earlier[-1].split("/")[-1].partition("-")[0]) + 1 if earlier else 1
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A label or run id may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
+        earlier = self._writes(table)
+        number = int(earlier[0].partition("-")[0]) + 1 if earlier else 1
         path = f"{self.folder}/{table}/{number:08d}-{label}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schemas[table] = rows.schema

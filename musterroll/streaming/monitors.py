@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.births import is_birth_issue
-from musterroll.functions.columns import is_set, percentage
+from musterroll.functions.columns import is_set
+from musterroll.functions.ratios import percentage
 from musterroll.operators.addresses import assess_addresses, failed_house_number, failed_postcode
 from musterroll.operators.births import classify_births
 from musterroll.operators.emails import usable_emails

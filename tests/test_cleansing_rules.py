@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.bands import Bands
 from musterroll.functions.births import AgeLimits
-from musterroll.functions.columns import percentage
 from musterroll.functions.dates import iso_date, whole_years
 from musterroll.functions.ninos import REFUSALS_NAMING_OLD_PREFIXES
+from musterroll.functions.ratios import percentage
 from musterroll.operators import addresses, births, emails, job_history, names, ninos
 from musterroll.operators.audit import count_steps
 from musterroll.operators.payroll import SALARY_RANGES

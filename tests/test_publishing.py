@@ -41,6 +41,11 @@ def test_replacing_and_appending(spark, warehouse):
     assert rows_of(Warehouse(spark, warehouse.folder).read("table")) == [(9,)]
 
 
+def test_a_label_cannot_lead_out_of_its_table(spark, warehouse):
+    with pytest.raises(ValueError, match="may hold only"):
+        warehouse.append("table", spark.range(1), "../other")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("table", spark.range(1))
     last_task_fails = spark.range(0, 8, 1, 8).where(F.assert_true(F.col("id") < 7).isNull())

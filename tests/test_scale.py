@@ -52,6 +52,23 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert not skew.is_small(spark.createDataFrame([(1,)], "id int"))
 
 
+def test_hot_keys_are_found_in_a_sample_of_a_large_input(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_BYTES", 40_000)
+    hot = skew.HotKeys.find(keyed(spark, 500_000, "id", hot=5), ["key"])
+    assert rows_of(keyed(spark, 1000, "id").where(hot.is_hot()).select("key").distinct()) == [(None,), (5,)]
+    assert max(hot.parts.values()) == pytest.approx(32 / 3, abs=1.5)
+
+
+def test_a_small_remainder_of_a_large_input_is_broadcast_once_its_size_is_known(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    rows = keyed(spark, 30_000, "id", hot=5)
+    crowded = rows.groupBy("key").count().where("count > 5000")
+    joined = skew.lookup(rows, crowded, "key", rare=True)
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(joined) == rows_of(rows.join(crowded, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("hot_keys", [(None, 5, 6), (5, 5, None)])
 def test_join_on_key_equals_plain_joins(spark, how, hot_keys):

@@ -171,3 +171,12 @@ def test_mixed_associations_agree_with_the_rank_correlations(spark, folder):
     assert len(mixed) == 10
     by_rank = [(*row[:3], row.strength) for row in mixed if row.method == "spearman"]
     assert_same_rows(by_rank, rows_of(profiling.profile_correlations(spark, folder).drop("pearson")))
+
+
+def test_sketches_of_many_partitions_merge_within_their_error(spark):
+    value = "case when id % 400 = 0 then 'common' when id % 1200 = 1 then 'rare' else string(id) end AS value"
+    tables = {"table": spark.range(0, 600_000, 1, 20).selectExpr(value)}
+    assert rows_of(profiles.frequent_values(tables)) == [
+        ("table", "value", "common", pytest.approx(1500, abs=240), 600_000)
+    ]
+    assert rows_of(profiles.estimate_distinct(tables), "approx_distinct") == [(pytest.approx(598_002, rel=0.03),)]
