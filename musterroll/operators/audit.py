@@ -43,6 +43,10 @@ def step_marks(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(f"{_MARK}|")]
 
 
+def without_step_marks(rows: DataFrame) -> DataFrame:
+    return rows.drop(*step_marks(rows))
+
+
 def step_counters(rows: DataFrame) -> list[Column]:
     """One aggregate for each step, counting its rows."""
     return [F.count_if(mark).alias(mark) for mark in step_marks(rows)]

@@ -68,7 +68,7 @@ def _bits_by_person(
     faults = faults_by_person(
         [
             _name_faults(people),
-            (classify_ninos(people), {"has_nino_issues": _while_in_force(F.col("nino_validation_status") != "VALID")}),
+            _nino_faults(people),
             _birth_faults(people, dates),
             _email_faults(emails, dates),
             _address_faults(addresses, dates),
@@ -108,6 +108,10 @@ def _name_faults(people: DataFrame) -> FaultSource:
     }
 
 
+def _nino_faults(people: DataFrame) -> FaultSource:
+    return classify_ninos(people), {"has_nino_issues": _while_in_force(F.col("nino_validation_status") != "VALID")}
+
+
 def _birth_faults(people: DataFrame, dates: Sequence[date]) -> FaultSource:
     """A birth date is acceptable for one unbroken stretch of time: if on the first and last date, then on all."""
 

@@ -91,7 +91,7 @@ class Run:
         """Replace a table, counting its rows and its step marks in the pass that writes it."""
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *audit.step_counters(rows))
-        written = self.warehouse.replace(table, observed.drop(*audit.step_marks(rows)))
+        written = self.warehouse.replace(table, audit.without_step_marks(observed))
         counts = observation.get
         logger.info("Wrote %d rows to %s/%s", counts["rows"], self.warehouse.folder, table)
         return written, counts

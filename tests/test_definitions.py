@@ -7,11 +7,13 @@ tables.
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
+from datetime import date
 
 import pytest
 
 from musterroll.catalog import JOBS
 from musterroll.definitions import definition, has_definition
+from musterroll.sources.extract import EXTRACT_DATE
 from tests.support import assert_matches_sql, large_table_paths
 
 
@@ -19,7 +21,7 @@ from tests.support import assert_matches_sql, large_table_paths
 def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     """The selected comparisons on one extract. On so few rows most time goes into planning, so several run at once."""
     folder = request.getfixturevalue(f"{request.param}_dir")
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, folder), definition(name), folder)
@@ -32,3 +34,20 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", list(filter(has_definition, JOBS)))
 def test_job_matches_its_definition(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "consolidated_issues",
+        "kpi_department_quality",
+        "contract_date_rules",
+        "department_age_distribution",
+        "contacts_as_of",
+        "employee_export",
+    ],
+)
+def test_another_day_can_be_taken_as_today(spark, awkward_dir, name):
+    day = date(2021, 6, 10)
+    statement = definition(name).replace(str(EXTRACT_DATE), str(day))
+    assert_matches_sql(JOBS[name](spark, awkward_dir, as_of=day), statement, awkward_dir)

@@ -12,7 +12,7 @@ from musterroll.definitions import definition
 from musterroll.operators import names
 from musterroll.plans import audit, checks, master, profiling, review, validation, workforce
 from musterroll.plans.run import CELL_LOG, CREATION_LOG, RUN_STAMP, STEP_LOG
-from musterroll.sources.extract import Extract, MissingInputError
+from musterroll.sources.extract import EXTRACT_DATE, Extract, MissingInputError
 from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOBS, PEOPLE, WORKERS
 from musterroll.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, failing_writes, read_rows, rows_of, write_extract, write_rows
@@ -159,6 +159,11 @@ def test_a_backfill_resumes_and_a_date_replaces_only_itself(spark, small_dir, wa
     assert_holds(warehouse, review.HISTORY, small_dir)
 
 
+def test_a_date_does_not_depend_on_the_dates_reviewed_with_it(spark, awkward_dir):
+    in_two_passes = review.history_of(Extract(spark, awkward_dir), review.monthly_dates(EXTRACT_DATE, 15))
+    assert_matches_sql(in_two_passes.where("creation_date >= '2024-08-15'"), definition(review.HISTORY), awkward_dir)
+
+
 def test_monthly_dates_keep_to_short_months():
     assert review.monthly_dates(date(2024, 3, 31), 4) == [
         date(2023, 12, 31),
