@@ -37,7 +37,7 @@ _ASSIGNMENT_COLUMNS = (
     "position_id",
     "grade_id",
 )
-# Months are handled in blocks that fit the bits of one long integer.
+# Months are handled in blocks that fit the bits of one long integer. A block is named by its first month.
 _BLOCK_MONTHS = 60
 
 
@@ -101,7 +101,7 @@ def month_end_headcount(people: DataFrame, assignments: DataFrame, first_month:
         .groupBy("organization_id", "block", "months")
         .agg(F.count_if("is_person").alias("persons"), F.count_if(~F.col("is_person")).alias("assignments"))
     )
-    month_end = F.last_day(F.add_months(F.lit(origin), F.col("block") * _BLOCK_MONTHS + F.col("bit")))
+    month_end = F.last_day(F.add_months(F.lit(origin), F.col("block") + F.col("bit")))
     return (
         patterns.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_MONTHS - 1))))
         .where(F.bit_get("months", "bit") == 1)
@@ -112,19 +112,26 @@ def month_end_headcount(people: DataFrame, assignments: DataFrame, first_month:
 
 def _months_covered(rows: DataFrame, origin: date, months: int) -> DataFrame:
     """Add ``block`` and ``months``: a bit for each month end of that block between the row's effective dates."""
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+
+    def touches(first: int, beyond: int) -> Column:
+        return (start < F.add_months(F.lit(origin), beyond)) & (end >= F.last_day(F.add_months(F.lit(origin), first)))
 
-    def month_number(day: Column) -> Column:
-        return (F.year(day) - origin.year) * 12 + F.month(day) - origin.month
+    def month_in_block(day: Column) -> Column:
+        return (F.year(day) - origin.year) * 12 + F.month(day) - origin.month - F.col("block")
 
-    block_start = F.col("block") * _BLOCK_MONTHS
-    first = F.greatest(month_number(F.col("effective_start_date")), block_start) - block_start
-    after_end = month_number(F.date_add("effective_end_date", 1))
-    beyond = F.least(after_end, F.lit(months), block_start + _BLOCK_MONTHS) - block_start
+    firsts = range(0, months, _BLOCK_MONTHS)
+    blocks = F.array(*(F.when(touches(first, first + _BLOCK_MONTHS), first) for first in firsts))
+    block_length = F.least(months - F.col("block"), F.lit(_BLOCK_MONTHS))
+    covered = {
+        "first": F.greatest(month_in_block(start), F.lit(0)),
+        "beyond": F.least(month_in_block(F.date_add(end, 1)), block_length),
+    }
     return (
-        rows.where(F.col("effective_start_date").isNotNull() & (F.col("effective_end_date") >= origin))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(months - 1, 0) // _BLOCK_MONTHS))))
-        .withColumns({"first": first, "beyond": beyond})
-        .where(F.col("first") < F.col("beyond"))
+        rows.where(touches(0, months) & (start <= end))
+        .withColumn("block", F.explode(blocks))
+        .where(F.col("block").isNotNull())
+        .withColumns(covered)
         .withColumn("months", F.expr("shiftleft(1L, beyond) - shiftleft(1L, first)"))
     )
 
