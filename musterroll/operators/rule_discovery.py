@@ -70,11 +70,7 @@ def _text_rules(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
         yield rules.AllowedValues(facts.name, sorted(intended))
         return
 
-    # Stray spaces are never intended, however common. Exact shapes are worth having only if they are no more
-    # numerous than their shapes of runs, as with codes of a fixed width.
-    tidy = {level: [shape for shape in facts.usual[level] if _is_tidy(shape)] for level in SHAPE_LEVELS}
-    for level in SHAPE_LEVELS if len(tidy["exact"]) <= len(tidy["runs"]) else SHAPE_LEVELS[1:]:
-        shapes = tidy[level][:MAX_SHAPES]
+    for level, shapes in _shape_sets(facts):
         if _nearly_all(sum(map(facts.usual[level].get, shapes)), facts.filled, tolerance):
             yield rules.Pattern(facts.name, "|".join(_pattern_of(shape, level) for shape in shapes))
             if level == "exact":
@@ -86,7 +82,28 @@ def _text_rules(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
     yield rules.Length(facts.name, 0 if often_empty else max(shortest, 1), longest)
 
 
+def _shape_sets(facts: Evidence) -> Iterator[tuple[str, list[str]]]:
+    """The sets of shapes that might describe a column, with their level, strictest first."""
+    tidy = {level: list(filter(_is_tidy, facts.usual[level])) for level in SHAPE_LEVELS}
+    # Exact shapes are worth having only for codes of a fixed width, which have no more of them than shapes of runs.
+    if len(tidy["exact"]) > len(tidy["runs"]):
+        del tidy["exact"]
+    for level, shapes in tidy.items():
+        yield level, list(_without_case_slips(shapes, level))[:MAX_SHAPES]
+        yield level, shapes[:MAX_SHAPES]
+
+
+def _without_case_slips(shapes: Sequence[str], level: str) -> Iterator[str]:
+    """Leave out each shape that is only a more common one typed all in capitals, or all in small letters."""
+    slips = set()
+    for shape in shapes:
+        if shape not in slips:
+            yield shape
+        slips.update(re.sub("[Aa]" if level == "exact" else "[Aa]+", case, shape) for case in "Aa")
+
+
 def _is_tidy(text: str) -> bool:
+    """Blanks and stray white space are never intended, however common."""
     return text != "" and text == " ".join(text.split())
 
 

@@ -80,6 +80,14 @@ def test_learned_rules_catch_planted_faults_and_nothing_else(spark):
     assert {(key, name, rule): value for _, key, name, rule, value in rows_of(found)} == faults
 
 
+def test_common_slips_of_case_and_spacing_are_not_taken_for_the_norm(spark):
+    name, slip = F.col("last_name"), F.substring("person_id", -2, 2)
+    typed = F.when(slip == "00", F.upper(name)).when(slip == "01", F.concat(name, F.lit(" "))).otherwise(name)
+    workers = generate_worker_tables(spark, 2000, EXTRACT_DATE)[WORKERS].select("person_id", typed.alias("last_name"))
+    found = row_violations({WORKERS: workers}, learn_contracts({WORKERS: workers}))
+    assert rows_of(found, "row_key") == rows_of(workers.where(slip < "02"), "person_id")
+
+
 def test_ranges_are_learned_for_amounts_but_not_for_ids(spark):
     rows = [{"employee_id": number**3, "salary": Decimal(30_000 + 50 * number)} for number in range(400)]
     tables = {EMPLOYEES: frame(spark, EMPLOYEES, [*rows, {"employee_id": -(10**12), "salary": Decimal(400_000)}])}
