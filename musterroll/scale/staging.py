@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,13 @@ from musterroll.sources.files import locate
 
 # The folders that this process has staged tables in, each under a new random name.
 _written: list[str] = []
+_making_own_folder = Lock()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a single process, and is removed with all in it when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="musterroll-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -21,8 +30,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="musterroll-")
-        spark.sparkContext.setCheckpointDir(shared)
+        with _making_own_folder:
+            shared = _own_folder().name
     return f"{shared.rstrip('/')}/musterroll/{purpose}-{uuid.uuid4().hex}"
 
 
