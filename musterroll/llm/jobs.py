@@ -7,10 +7,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterroll.llm import exact_dedup, mixing, quality, secret_scan, token_counts
+from musterroll.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+    toxicity,
+    url_filters,
+)
+from musterroll.llm.documents import text_of
 from musterroll.sources.extract import Extract
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
 
 
 def vocabulary_path(name: str) -> Path:
@@ -38,6 +52,12 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > context_length)
 
 
+def document_pieces(spark: SparkSession, input_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and decode it again to see that nothing is lost."""
+    pieces = sentence_pieces.PieceModel.load(model or vocabulary_path(PIECE_VOCABULARY))
+    return sentence_pieces.encode_documents(Extract(spark, input_dir)["documents"], pieces)
+
+
 def source_mixture(
     spark: SparkSession, input_dir: str, weights: Sequence[float] = (1, 2, 3), budget: float = 1.0, max_repeats: int = 3
 ) -> DataFrame:
@@ -65,6 +85,30 @@ def document_secrets(spark: SparkSession, input_dir: str, false_discovery_rate:
     )
 
 
+def near_copies(spark: SparkSession, input_dir: str, percent: int = 75, width: int = 5) -> DataFrame:
+    """Group the documents that share most of their word shingles, directly or through others."""
+    similarity = jaccard_join.Similarity(percent, width)
+    return jaccard_join.find_near_copies(Extract(spark, input_dir)["documents"], similarity)
+
+
+def document_toxicity(
+    spark: SparkSession, input_dir: str, threshold: float = 0.7, max_examples: int = 20_000
+) -> DataFrame:
+    """Score every document for toxicity. A third of the labels is held out, so that the scores can be assessed."""
+    extract = Extract(spark, input_dir)
+    held_out = F.crc32(text_of("doc_id").cast("binary")) % 3 == 1
+    model = toxicity.fit_toxicity(extract["documents"], extract["labels"].where(~held_out), max_examples)
+    predicted = (F.col("score") >= threshold).cast("int")
+    scores = toxicity.score_toxicity(extract["documents"], model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Identify the language of every web page, with a model of the languages of the labelled documents."""
+    extract = Extract(spark, input_dir)
+    return language_id.identify_languages(extract["pages"], language_id.fit_language_model(extract["documents"]))
+
+
 def exact_copies(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Group the documents that are equal but for white space, and name the one of each group that stays.
 
@@ -73,6 +117,11 @@ def exact_copies(spark: SparkSession, input_dir: str, index_dir: str | None = No
     return exact_dedup.find_copies(Extract(spark, input_dir)["documents"], exact_dedup.DigestIndex(spark, index_dir))
 
 
+def url_verdicts(spark: SparkSession, input_dir: str, rules: Sequence[str] = URL_RULES) -> DataFrame:
+    """Allow or block the address of every web page: by the rules, or by what can be learned from their verdicts."""
+    return url_filters.filter_urls(Extract(spark, input_dir)["pages"], url_filters.rule_list(spark, rules))
+
+
 def document_quality(
     spark: SparkSession, input_dir: str, min_words: int = 20, max_repeat_percent: int = 30
 ) -> DataFrame:
