@@ -12,6 +12,9 @@ from musterroll.operators.correlation import name_pairs, paired_values, pearson_
 from musterroll.scale.together import one_row
 
 # The standard normal distribution is cut into cells between minus and plus this many standard deviations.
+# Phi-k is solved in one process, on a grid with a cell for each pair of categories.
+MAX_PHI_K_CELLS = 4_000_000
+
 _NORMAL_SPAN = 5.0
 _ANGLE_STEPS = 1000
 
@@ -106,6 +109,8 @@ def solve_phi_k(statistic: float | None, count: int, levels_a: int, levels_b: in
     if statistic >= greatest * (1 - 1e-12):
         return 1.0
 
+    if levels_a * levels_b > MAX_PHI_K_CELLS:
+        raise ValueError(f"Phi-k is for categories, not for columns with {levels_a} and {levels_b} distinct values")
     x, y = (np.linspace(-_NORMAL_SPAN, _NORMAL_SPAN, levels + 1) for levels in (levels_a, levels_b))
     independent = np.outer(*(np.diff([NormalDist().cdf(edge) for edge in edges]) for edges in (x, y)))
     squares, products = np.add.outer(x * x, y * y), np.outer(x, y)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.columns import column, first_match, hash_of, item_at, record
 from musterroll.functions.ratios import coefficient, percentage, share_of
-from musterroll.scale.ordering import ranked
+from musterroll.scale.ordering import first_per_key, ranked
 from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
 
@@ -131,9 +131,7 @@ def top_values(tables: Tables, limit: int = 10) -> DataFrame:
         names = text_columns(rows)
         counts = cells(rows, names).dropna().groupBy("position", "value").count()
         totals = counts.groupBy("position").agg(F.sum("count").alias("total"))
-        # With a limit on the rank, every task keeps only its own best values before the window's shuffle.
-        rank = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("count"), "value"))
-        best = counts.withColumn("value_rank", rank).where(F.col("value_rank") <= limit)
+        best = first_per_key(counts, "position", [F.desc("count"), "value"], limit, "value_rank")
         return best.join(totals, "position").select(
             _column_name(names),
             "value_rank",

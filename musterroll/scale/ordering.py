@@ -94,6 +94,21 @@ def _sum_before(sizes: Counter, index: Column) -> Column:
     return F.expr(f"array({', '.join(f'{total}L' for total in sums)})")[index]
 
 
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+    """The first rows of each key, numbered in the column ``name``. No task receives all rows of a key.
+
+    Each task keeps only its own first rows. Spark sees to that for small limits; larger ones need a ranking for it.
+    """
+
+    def first(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, number).where(F.col(name) <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("_origin", F.spark_partition_id()), key, "_origin").drop("_origin")
+    return first(rows, key)
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Iterable[str]) -> DataFrame:
     """For each key, the row that is greatest in ``newest_by``, null being lowest.
 

@@ -18,12 +18,12 @@ from pyspark.sql.types import StructField
 from musterroll.functions.columns import column
 from musterroll.scale.staging import staged
 
-# Keys are counted in a share of the rows that corresponds to this much input.
-PROBE_BYTES = 4 << 20
+# Keys are counted in a share of the rows that corresponds to this much input for each shuffle partition.
+PROBE_BYTES = 64 << 10
+# A key is hot if it would fill more than one such part of an average partition.
+PARTS_PER_PARTITION = 4
 # A part smaller than this is not worth a copy of the other side.
 MIN_PART_ROWS = 500
-# Any key beyond these holds under a thousandth of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 1000
 
 _UNKNOWN_SIZE = 1 << 62
 
@@ -50,19 +50,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str], min_part_rows: int = 0) -> "HotKeys":
-        """Count keys in a sample. A key is hot if it would fill more than a quarter of an average partition.
+        """Count keys in a sample that grows with the number of partitions, as does the number that can be hot.
 
         Ask for larger parts where each is to get a copy of many rows.
         """
         key = [rows.schema[name] for name in on]
         size = input_bytes(rows)
-        fraction = PROBE_BYTES / size if PROBE_BYTES < size < _UNKNOWN_SIZE else 1.0
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_parts, probed = PARTS_PER_PARTITION * partitions, PROBE_BYTES * partitions
+        fraction = probed / size if probed < size < _UNKNOWN_SIZE else 1.0
         probe = rows.select(*map(column, on)).sample(fraction, seed=0).select(_hashed(key).alias("hash"))
-        heaviest = probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1)
+        heaviest = probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(all_parts + 1)
         counts = {row["hash"]: row["count"] for row in heaviest.collect()}
         total = counts.pop(None, 0)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part_rows = max(max(MIN_PART_ROWS, min_part_rows) * fraction, total / (4 * partitions), 1)
+        part_rows = max(max(MIN_PART_ROWS, min_part_rows) * fraction, total / all_parts, 1)
         return cls(key, {hashed: math.ceil(count / part_rows) for hashed, count in counts.items() if count > part_rows})
 
     def __bool__(self) -> bool:

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterroll.scale import graphs, skew, staging
-from musterroll.scale.ordering import numbered, ranked
+from musterroll.scale.ordering import first_per_key, numbered, ranked
 from musterroll.scale.together import run_together
 from musterroll.sources import files
-from tests.support import in_order, rows_of
+from tests.support import configured, in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,6 +59,21 @@ def test_hot_keys_are_found_in_a_sample_of_a_large_input(spark, monkeypatch):
     assert max(hot.parts.values()) == pytest.approx(32 / 3, abs=1.5)
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(0, 1200 * 50, 1, 4).select("id", (F.col("id") % 1200).alias("key"))
+    wide = {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with configured(spark, wide):
+        hot = skew.HotKeys.find(rows, ["key"])
+    assert len(hot.parts) == 1200 and set(hot.parts.values()) == {4}
+
+
+@pytest.mark.parametrize("limit", [3, 1500])
+def test_the_first_rows_of_each_key(spark, limit):
+    rows = spark.range(0, 20_000, 1, 4).withColumn("key", F.col("id") % 2)
+    first = first_per_key(rows, "key", ["id"], limit, "place")
+    assert rows_of(first) == [(number, number % 2, number // 2 + 1) for number in range(2 * limit)]
+
+
 def test_a_small_remainder_of_a_large_input_is_broadcast_once_its_size_is_known(spark, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
     rows = keyed(spark, 30_000, "id", hot=5)
