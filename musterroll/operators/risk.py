@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from musterroll.functions.columns import is_set
 from musterroll.operators.review import has_issue
 from musterroll.scale.ordering import newest_per_key
-from musterroll.scale.staging import scratch_folder, staged_and_measured
+from musterroll.scale.staging import staged_and_measured, temporary_folder
 from musterroll.scale.together import one_row
 
 # The start of a record is taken in short periods and in long ones, so that thin periods lean on their neighbours.
@@ -22,8 +22,8 @@ FEATURES = ("person_types", "organization_id", *PERIOD_YEARS)
 # The ridge penalty. It draws the effect of a small department toward none, and fades as the data grows.
 SHRINKAGE = 4.0
 HASH_BUCKETS = 1 << 14
-# The ranking of records has settled by then, and each further step is a Spark job.
-STEPS = 20
+# The fit ends when the loss changes by less than this. One that has not after so many steps is an error.
+TOLERANCE, DIVERGENCE_STEPS = 1e-6, 10_000
 
 
 def describe_records(review: DataFrame, people: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def score_risk(records: DataFrame, hold_out_every: int = 5) -> DataFrame:
 
     encoder = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASH_BUCKETS, outputCol="vector")
     penalty = SHRINKAGE / (learned_from + 1)
-    regression = LogisticRegression(
-        featuresCol="vector", weightCol="count", regParam=penalty, standardization=False, maxIter=STEPS
-    )
+    regression = LogisticRegression(featuresCol="vector", weightCol="count", regParam=penalty, standardization=False)
+    model = regression.setTol(TOLERANCE).setMaxIter(DIVERGENCE_STEPS).fit(encoder.transform(training))
+    if model.summary.totalIterations >= DIVERGENCE_STEPS:
+        raise RuntimeError(f"The risk model did not converge in {DIVERGENCE_STEPS} steps")
     # A model fresh from fitting keeps its training data and session, and cannot be sent to tasks. A stored one can.
-    stored = scratch_folder(records.sparkSession, "risk-model")
-    regression.fit(encoder.transform(training)).save(stored)
+    stored = temporary_folder(records.sparkSession, "risk-model")
+    model.save(stored)
     scored = LogisticRegressionModel.load(stored).transform(encoder.transform(split))
     return scored.select("person_id", "has_issue", "is_holdout", vector_to_array("probability")[1].alias("risk_score"))

@@ -35,11 +35,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/musterroll/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that ``temporary_staging`` removes."""
+    path = scratch_folder(spark, purpose)
+    _written.append(path)
+    return path
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and read them back. The result has no lineage, and Spark knows its true size."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    path = temporary_folder(rows.sparkSession, purpose)
     rows.write.mode("errorifexists").parquet(path)
-    _written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -131,3 +131,9 @@ def test_risk_scores_when_only_one_outcome_or_none_is_seen(spark, size):
     scores = rows_of(risk.score_risk(made_up_records(spark, size, "false")), "risk_score")
     assert len(scores) == size
     assert all(0 <= score <= 0.5 for (score,) in scores)
+
+
+def test_a_fit_that_does_not_end_by_tolerance_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(risk, "DIVERGENCE_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        risk.score_risk(made_up_records(spark, 300, "id % 3 = 1 OR id % 7 = 0"))
