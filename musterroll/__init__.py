@@ -6,6 +6,7 @@
 - ``sources``: the input tables, result tables, CSV files and databases.
 - ``plans``: jobs and reports that start from a folder of HR tables.
 - ``streaming``: jobs that follow files as they arrive.
+- ``llm``: an optional package that prepares text for language models.
 """
 
 __version__ = "0.1.0"

@@ -26,7 +26,7 @@ from musterroll.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     """The module's own public functions that start from a session and an input folder."""
     return {
         name: member
@@ -39,20 +39,20 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
 
 
 GROUPS: dict[str, dict[str, Job]] = {
-    "Master run": _jobs_in(master),
-    "Cleansing and validation": _jobs_in(validation),
-    "Validation reports": _jobs_in(validation_reports),
-    "Review and issues": _jobs_in(review),
-    "Audit logs": _jobs_in(audit),
-    "Quality indicators": _jobs_in(kpis),
-    "Integrity checks and table contracts": _jobs_in(checks),
-    "Discovery": _jobs_in(discovery),
-    "Workforce": _jobs_in(workforce),
-    "Payroll": _jobs_in(payroll),
-    "Profiling": _jobs_in(profiling),
-    "Exploration": _jobs_in(explore),
-    "Loading and export": _jobs_in(transfer),
-    "Streaming": _jobs_in(streaming),
+    "Master run": jobs_in(master),
+    "Cleansing and validation": jobs_in(validation),
+    "Validation reports": jobs_in(validation_reports),
+    "Review and issues": jobs_in(review),
+    "Audit logs": jobs_in(audit),
+    "Quality indicators": jobs_in(kpis),
+    "Integrity checks and table contracts": jobs_in(checks),
+    "Discovery": jobs_in(discovery),
+    "Workforce": jobs_in(workforce),
+    "Payroll": jobs_in(payroll),
+    "Profiling": jobs_in(profiling),
+    "Exploration": jobs_in(explore),
+    "Loading and export": jobs_in(transfer),
+    "Streaming": jobs_in(streaming),
 }
 JOBS: dict[str, Job] = {name: job for group in GROUPS.values() for name, job in group.items()}
 

@@ -4,13 +4,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from musterroll.catalog import JOBS, Job, purpose
+from musterroll.operators.settings import RuleSettings
 from musterroll.scale.staging import temporary_staging
 from musterroll.session import build_session
 from musterroll.sources.csv_files import write_csv
@@ -19,6 +21,7 @@ from musterroll.sources.synthetic import generate_worker_tables
 from musterroll.sources.warehouse import Warehouse
 
 GENERATE = "generate_worker_files"
+SUPERSEDED = "list_superseded"
 
 # How an option of each type is read. Lists and mappings are given as JSON.
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -29,27 +32,42 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name not in _NOT_OPTIONS]
 
 
+def _settings(text: str) -> RuleSettings:
+    return RuleSettings(**json.loads(text))
+
+
 def _reading(annotation: Any) -> dict[str, Any]:
     if annotation is bool:
         return {"action": "store_true"}
+    if annotation is RuleSettings:
+        return {"type": _settings, "metavar": "JSON"}
     for kind, reader in _READERS.items():
         if annotation in (kind, kind | None):
             return {"type": reader, "metavar": kind.__name__.upper()}
     return {"type": json.loads, "metavar": "JSON"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="musterroll", description="HR data quality and workforce analytics.")
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]):
+    """Give the parser a subcommand for each job, and return the subcommands."""
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
-        command.add_argument("--input", required=True, metavar="DIR", help="the folder of HR tables")
+        command.add_argument("--input", required=True, metavar="DIR", help="the folder of input tables")
         command.add_argument("--output", metavar="DIR", help="the folder to publish tables in")
         command.add_argument("--csv", metavar="DIR", help="a new folder to write the result to as CSV")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         for option in _options_of(job):
             flag, reading = "--" + option.name.replace("_", "-"), _reading(option.annotation)
             command.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
+    return commands
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="musterroll", description="HR data quality and workforce analytics.")
+    commands = add_job_commands(parser, JOBS)
+
+    command = commands.add_parser(SUPERSEDED, help="Print the folders of published tables that may be deleted.")
+    command.add_argument("--output", required=True, metavar="DIR", help="the folder that tables were published in")
 
     command = commands.add_parser(GENERATE, help="Write invented worker files for demonstrations and load tests.")
     command.add_argument("--output", required=True, metavar="DIR", help="the folder to write the CSV files in")
@@ -68,13 +86,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if chosen.command == GENERATE:
         for table, rows in generate_worker_tables(spark, chosen.workers, chosen.as_of, chosen.seed).items():
             write_csv(rows, f"{chosen.output}/{table}.csv", upper_case_header=True)
+    elif chosen.command == SUPERSEDED:
+        warehouse = Warehouse(spark, chosen.output)
+        for folder in chain.from_iterable(map(warehouse.superseded, warehouse.tables())):
+            print(folder)
     else:
         with temporary_staging(spark):
-            _run_job(spark, chosen)
+            run_job(spark, JOBS[chosen.command], chosen)
 
 
-def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> None:
-    job = JOBS[chosen.command]
+def run_job(spark: SparkSession, job: Job, chosen: argparse.Namespace) -> None:
     options = {option.name: getattr(chosen, option.name) for option in _options_of(job)}
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, chosen.input, output_dir=chosen.output, **options)

@@ -36,6 +36,8 @@ class AgeLimits:
     plausible: int = 110
     # Someone this old would be an adult if the birth date were a century later.
     wrong_century: int = 118
+    # Whether those born on 29 February have their birthday on the 28th in other years, and not on 1 March.
+    early_leap_birthdays: bool = False
 
 
 UK_AGE_LIMITS = AgeLimits()
@@ -43,18 +45,22 @@ UK_AGE_LIMITS = AgeLimits()
 
 def birth_status(born: Column, hired: Column, as_of: Column | date, limits: AgeLimits = UK_AGE_LIMITS) -> Column:
     """The first status that applies; null for a null birth date."""
+
+    def has_turned(age: int, day: Column) -> Column:
+        return F.add_months(born, 12 * age) <= day if limits.early_leap_birthdays else born <= years_before(day, age)
+
     today = F.lit(as_of)
     yesterday = F.date_sub(today, 1)
     # Counting days is far cheaper than calendar arithmetic, and clears nearly everyone.
-    hired_young = (F.datediff(hired, born) < 366 * limits.working) & (born > years_before(hired, limits.working))
+    hired_young = (F.datediff(hired, born) < 366 * limits.working) & ~has_turned(limits.working, hired)
     return first_match(
         [
             ((born < EARLIEST_DATE) | (born >= F.add_months(F.trunc(today, "year"), 12)), "INVALID"),
             (born > today, "FUTURE"),
-            (born > years_before(today, limits.working), "WARNING"),
-            (born <= years_before(today, limits.wrong_century), "CENTURY_ERROR"),
-            (born <= years_before(yesterday, limits.plausible), "IMPLAUSIBLE"),
-            (born <= years_before(yesterday, limits.retirement), "SENIOR"),
+            (~has_turned(limits.working, today), "WARNING"),
+            (has_turned(limits.wrong_century, today), "CENTURY_ERROR"),
+            (has_turned(limits.plausible, yesterday), "IMPLAUSIBLE"),
+            (has_turned(limits.retirement, yesterday), "SENIOR"),
             (hired < born, "CROSS_ERROR"),
             (hired_young, "CROSS_WARNING"),
             (born.isNotNull(), "VALID"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from musterroll.functions.text import fits
 
 _NOT_IN_A_WORD = r"[^\p{L}\p{N}]"
+# The digraphs in title case, which is what ``initcap`` gives, and in upper case.
+_TITLE_DIGRAPHS, _UPPER_DIGRAPHS = "ǅǈǋǲ", "ǄǇǊǱ"
 
 
 def proper_case(name: Column) -> Column:
@@ -18,6 +20,7 @@ def proper_case(name: Column) -> Column:
     """
     spaced = F.regexp_replace(F.trim(name), _NOT_IN_A_WORD, "$0 ")
     recased = F.regexp_replace(F.initcap(spaced), f"({_NOT_IN_A_WORD}) ", "$1")
+    recased = F.translate(recased, _TITLE_DIGRAPHS, _UPPER_DIGRAPHS)
     return F.when(fits(name, "[A-Z][a-z]*"), name).when(F.trim(name) != "", recased)
 
 

@@ -56,11 +56,11 @@ def flag_incomplete_addresses(addresses: DataFrame) -> DataFrame:
     return mark_step(flagged, "Identify incomplete UK addresses", "ADDRESS", ~is_set("is_complete"))
 
 
-def cleanse_uk_addresses(addresses: DataFrame) -> DataFrame:
+def cleanse_uk_addresses(addresses: DataFrame, spellings: Mapping[str, Sequence[str]] = COUNTY_SPELLINGS) -> DataFrame:
     """All cleansing steps, on the rows whose country is exactly GB."""
     return (
         addresses.where(F.col("country") == "GB")
-        .transform(standardize_counties)
+        .transform(standardize_counties, spellings)
         .transform(repair_postcodes)
         .transform(tidy_address_spacing)
         .transform(flag_incomplete_addresses)

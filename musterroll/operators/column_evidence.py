@@ -1,5 +1,6 @@
-"""What the values of each column have in common. All rows are reduced to a few dozen facts for each column."""
+"""What the values of each column have in common. All rows are reduced to a bounded number of facts for each."""
 
+import math
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -7,18 +8,21 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
 
-from musterroll.functions.columns import item_at, one_row_each, record
+from musterroll.functions.columns import column, item_at, one_row_each, record
 from musterroll.functions.dates import OPEN_END, iso_date
 from musterroll.operators.profiling import cells
 from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
 
-# A value or shape is usual if it has this share of its column and this many rows, and is among the most common.
-USUAL_SHARE, USUAL_ROWS, MOST_COMMON = 0.005, 5, 30
+# Nothing is learned from fewer rows than this.
+USUAL_ROWS = 5
+# A value or shape is usual if it has this part of the tolerated share of its column or, in a column of many, this part
+# of the rows of the most common one.
+PART_OF_TOLERANCE, PART_OF_MOST_COMMON = 0.1, 0.2
 
 # A shape writes A for a capital, a for a small letter, x for a letter without case and 9 for a digit. An exact shape
 # has a symbol for each character, a shape of runs one for each run of a kind, and a shape of words w for each word.
@@ -30,7 +34,7 @@ SYMBOLS = {"a": r"\p{Ll}", "A": r"\p{Lu}", "x": r"\p{Lo}", "9": "[0-9]", "w": r"
 class Evidence:
     """What is known of one column.
 
-    ``usual`` holds its most common values and shapes with their counts, by level. ``middle`` holds the bounds of the
+    ``usual`` holds its usual values and shapes with their counts, by level. ``middle`` holds the bounds of the
     bulk of its lengths, its days since 1970, and its numbers.
     """
 
@@ -43,8 +47,11 @@ class Evidence:
     usual: dict[str, dict[str, int]] = field(default_factory=lambda: defaultdict(dict))
 
 
-def gather_evidence(tables: Mapping[str, DataFrame], outer_share: float) -> dict[str, list[Evidence]]:
-    """The evidence on every column of every table. ``outer_share`` of a column's values lie outside its bulk."""
+def gather_evidence(tables: Mapping[str, DataFrame], outer_share: float, min_share: float) -> dict[str, list[Evidence]]:
+    """The evidence on every column of every table. ``outer_share`` of a column's values lie outside its bulk.
+
+    No value or shape below ``min_share`` of its column is usual, so at most 1 / ``min_share`` of them are collected.
+    """
     evidence = {table: [Evidence(each.name, _kind(each)) for each in rows.schema] for table, rows in tables.items()}
     columns = [facts for its_columns in evidence.values() for facts in its_columns]
     traits = staged(_traits(tables, columns), "traits")
@@ -52,22 +59,36 @@ def gather_evidence(tables: Mapping[str, DataFrame], outer_share: float) -> dict
     for position, nulls, filled, dated, middle in _totals(traits, outer_share).collect():
         facts = columns[position]
         facts.rows, facts.filled, facts.dated, facts.middle = nulls + filled, filled, dated, middle.asDict()
-    for _, position, level, trait, count in sorted(_most_common(traits).collect()):
-        if count >= USUAL_SHARE * columns[position].filled:
-            columns[position].usual[level][trait] = count
+    frequent = _frequent(traits, [max(USUAL_ROWS, min_share * facts.filled) for facts in columns]).collect()
+    for position, level, trait, count in sorted(frequent, key=lambda row: (-row["count"], row["trait"])):
+        usual = columns[position].usual[level]
+        most_common = next(iter(usual.values()), count)
+        if count >= min(PART_OF_TOLERANCE * outer_share * columns[position].filled, PART_OF_MOST_COMMON * most_common):
+            usual[trait] = count
+    for table, rows in tables.items():
+        if numbers := [facts for facts in evidence[table] if facts.kind == "number"]:
+            middles = rows.agg(*(_middle_of_numbers(facts.name, outer_share) for facts in numbers)).first()
+            for facts, middle in zip(numbers, middles, strict=True):
+                facts.middle["number"] = middle
     return evidence
 
 
-def _kind(column: StructField) -> str:
-    if isinstance(column.dataType, StringType):
+def _middle_of_numbers(name: str, outer_share: float) -> Column:
+    """Two of the column's own values, whose ranks are right to a ten-thousandth of the rows."""
+    number = column(name).cast("double")
+    return F.percentile_approx(F.when(F.abs(number) < math.inf, number), [outer_share / 2, 1 - outer_share / 2])
+
+
+def _kind(declared: StructField) -> str:
+    if isinstance(declared.dataType, StringType):
         return "text"
-    if isinstance(column.dataType, DateType | TimestampType | TimestampNTZType):
+    if isinstance(declared.dataType, DateType | TimestampType | TimestampNTZType):
         return "date"
-    return "number" if isinstance(column.dataType, NumericType) and not column.name.endswith("_id") else "other"
+    return "number" if isinstance(declared.dataType, NumericType) and not declared.name.endswith("_id") else "other"
 
 
 def _traits(tables: Mapping[str, DataFrame], columns: Sequence[Evidence]) -> DataFrame:
-    """How many rows of each column, by its position among all, have each value, shape, length, day and rough number.
+    """How many rows of each column, by its position among all, have each value, shape, length and day.
 
     Values are counted first, so each distinct one is examined once.
     """
@@ -84,7 +105,6 @@ def _traits(tables: Mapping[str, DataFrame], columns: Sequence[Evidence]) -> Dat
         "exact": _exact_shape(text),
         "length": F.length(value),
         "day": F.unix_date(iso_date(F.when(kind == "date", F.substring(value, 1, 10)).otherwise(text))),
-        "number": F.when((kind == "number") & value.isNotNull(), F.format_string("%.2e", value.try_cast("double"))),
     }
     traits = {name: F.col(name) for name in of_values} | {
         "null": F.when(F.col("length").isNull(), ""),
@@ -121,14 +141,12 @@ def _totals(traits: DataFrame, outer_share: float) -> DataFrame:
         bounds = [outer_share / 2, 1 - outer_share / 2]
         return F.percentile(F.when((level == name) & ~open_ended, magnitude), bounds, count).alias(name)
 
-    middles = F.struct(*map(middle_of, ("length", "day", "number")))
+    middles = F.struct(*map(middle_of, ("length", "day")))
     return traits.groupBy("position").agg(rows_at("null"), rows_at("length"), rows_at("day"), middles)
 
 
-def _most_common(traits: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("position", "level").orderBy(F.desc("count"), "trait"))
-    return (
-        traits.where(F.col("level").isin("value", *SHAPE_LEVELS) & (F.col("count") >= USUAL_ROWS))
-        .select(rank.alias("rank"), "position", "level", "trait", "count")
-        .where(F.col("rank") <= MOST_COMMON)
-    )
+def _frequent(traits: DataFrame, least_rows: Sequence[float]) -> DataFrame:
+    """The values and shapes that have at least the number of rows given for their column."""
+    least = F.lit([float(rows) for rows in least_rows])[F.col("position")]
+    frequent = traits.where(F.col("level").isin("value", *SHAPE_LEVELS) & (F.col("count") >= least))
+    return frequent.select("position", "level", "trait", "count")

@@ -1,5 +1,7 @@
 """Everyday looks at any table: search, pages, samples, extracts, bands, group means and related tables."""
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from musterroll.functions.bands import Bands
 from musterroll.functions.columns import column, one_row_each, record
 from musterroll.scale.ordering import rows_at
-from musterroll.scale.skew import join_on_key
+from musterroll.scale.skew import join_on_key, lookup
+from musterroll.scale.staging import staged_and_measured
 
 
 class Relation(NamedTuple):
@@ -43,18 +46,29 @@ def pages(rows: DataFrame, order: Sequence[str], size: int, offset: int, number:
     )
 
 
-def draw_samples(rows: DataFrame, key: str, stratum: Column, size: int, seed: int) -> DataFrame:
+def draw_samples(rows: DataFrame, key: Column | str, stratum: Column, size: int, seed: int) -> DataFrame:
     """An exact number of rows from each stratum, with ``stratum``, ``draw_number`` and ``stratum_size``.
 
-    Rows are drawn in the order of a hash of seed, stratum and unique key, so neither row order nor partitioning
-    matters. Each task keeps only its own first rows of a stratum before the shuffle, as long as ``size`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
+    Rows are drawn in the order of a hash of seed, stratum and key, so neither row order nor partitioning matters.
+    Only the rows whose hash is low enough to stand a chance are ranked; should a stratum fall short, more are let in.
     """
     labelled = rows.withColumn("stratum", stratum)
-    sizes = labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    lottery = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "stratum", key), key)
-    drawn = labelled.withColumn("draw_number", F.row_number().over(lottery)).where(F.col("draw_number") <= size)
-    return drawn.join(sizes, "stratum").select("stratum", "draw_number", "stratum_size", *rows.columns)
+    sizes = labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size")).dropna()
+    sizes, wanted = staged_and_measured(sizes, "strata", F.sum(F.least("stratum_size", F.lit(max(size, 0)))))
+    ticket = F.xxhash64(F.lit(seed), "stratum", key)
+    number = F.row_number().over(Window.partitionBy("stratum").orderBy(ticket, key))
+    sized, entrants = lookup(labelled, sizes, "stratum", "inner"), _entrants(size)
+    while True:
+        drawn = sized.where(ticket / 2.0**64 + 0.5 <= entrants / F.col("stratum_size")).withColumn("draw_number", number)
+        drawn, found = staged_and_measured(drawn.where(F.col("draw_number") <= size), "sample", F.count("*"))
+        if found == (wanted or 0):
+            return drawn.select("stratum", "draw_number", "stratum_size", *map(column, rows.columns))
+        entrants *= 2
+
+
+def _entrants(size: int) -> float:
+    """How many rows to expect of a stratum so that fewer than ``size`` hardly ever come."""
+    return max(size, 0) + 6 * math.sqrt(max(size, 0)) + 20
 
 
 def tidy(rows: DataFrame, condition: Column | str, names: Mapping[str, str]) -> DataFrame:
@@ -81,9 +95,30 @@ def group_means(rows: DataFrame, by: str, value: str, top: int | None = None) ->
     return ranking if top is None else ranking.limit(top)
 
 
-def pivot_means(rows: DataFrame, by: str, across: str, categories: Sequence[str], value: str) -> DataFrame:
-    """The mean of a value for each group, with a column for each of the given categories of another column."""
-    return rows.groupBy(column(by)).pivot(across, list(categories)).agg(F.avg(column(value).cast("double")))
+def cell_means(rows: DataFrame, by: str, across: str, value: str) -> DataFrame:
+    """The mean of a value, as ``figure``, for each ``row_label`` and ``column_label`` that occur together."""
+    cells = rows.select(column(by).cast("string"), column(across).cast("string"), column(value).cast("double"))
+    cells = cells.toDF("row_label", "column_label", "figure").dropna()
+    return cells.groupBy("row_label", "column_label").agg(F.avg("figure").alias("figure"))
+
+
+def pivot_means(rows: DataFrame, by: str, across: str, categories: Sequence[str] | None, value: str) -> DataFrame:
+    """The mean of a value for each group, with a column for each given category of another column, or for all.
+
+    Categories that differ only in case cannot name two columns of a stored table, so the later ones are numbered.
+    """
+    pivot = rows.groupBy(column(by)).pivot(across, categories and list(categories))
+    wide, seen, names = pivot.agg(F.avg(column(value).cast("double"))), Counter(), []
+    for name in wide.columns:
+        seen[name.lower()] += 1
+        names.append(name if name and seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    return wide.toDF(*names)
+
+
+def finite_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with these columns as doubles, in which NaN and the infinities are null."""
+    numbers = {name: column(name).cast("double") for name in names}
+    return rows.withColumns({name: F.when(F.abs(number) < math.inf, number) for name, number in numbers.items()})
 
 
 def join_related(tables: Mapping[str, DataFrame], relations: Sequence[Relation], how: str = "left") -> DataFrame:

@@ -122,7 +122,7 @@ def worklists(findings: Findings, review: DataFrame) -> DataFrame:
         "duplicate_email": email == "DUPLICATE",
         "non_standard_domain": email == "NON_STANDARD_DOMAIN",
     }
-    ninos = {"invalid_nino": nino == "INVALID", "administrative_nino": nino == "ADMINISTRATIVE"}
+    ninos = {"invalid_nino": nino == "INVALID", "administrative_nino": nino.isin("ADMINISTRATIVE", "TEMPORARY")}
     births = {"hire_date_conflict": birth.isin("CROSS_ERROR", "CROSS_WARNING")}
     uk = {"incomplete_uk_address": ~is_set("is_complete"), "invalid_uk_postcode": ~is_set("is_valid_uk_postcode")}
     assessed = {"missing_house_number": failed_house_number(), "invalid_postcode": failed_postcode()}

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import all_of, any_of, sum_of
+from musterroll.functions.columns import all_of, any_of, one_row_each, record, sum_of
 from musterroll.functions.ratios import percentage, share_of
 from musterroll.functions.text import is_filled
 from musterroll.operators.point_in_time import current_employees, newest_versions
 from musterroll.operators.review import (
     DOMAIN_COUNTERS,
+    DOMAINS,
     has_issue,
     issue_counters,
     issue_total,
@@ -126,9 +127,43 @@ def resolution_rate(history: DataFrame) -> DataFrame:
     """For each review date, how many of its flawed records were clean at the person's next review."""
     next_total = F.lead("total_issues").over(Window.partitionBy("person_id").orderBy("creation_date"))
     return (
-        history.withColumn("resolved", next_total == 0)
+        history.withColumn("total_issues", issue_total())
+        .withColumn("resolved", next_total == 0)
         .where(F.col("total_issues") > 0)
         .groupBy(F.col("creation_date").alias("issue_date"))
         .agg(F.count("*").alias("total_issues"), F.count_if("resolved").alias("resolved_issues"))
         .withColumn("resolution_rate", percentage(F.col("resolved_issues"), F.col("total_issues")))
     )
+
+
+def issue_lifetimes(history: DataFrame, last_review: date) -> DataFrame:
+    """One row for each unbroken run of a person's reviews, up to ``last_review``, with an issue in one domain.
+
+    The issue is RESOLVED by the person's next review, still OPEN at the last, or LAPSED if they are no longer reviewed.
+    """
+    day, in_order = F.col("creation_date"), Window.partitionBy("person_id").orderBy("creation_date")
+    beginnings = {domain: has_issue(domain) & ~F.lag(has_issue(domain), 1, False).over(in_order) for domain in DOMAINS}
+
+    def opened_if_ending(domain: str) -> Column:
+        ends = has_issue(domain) & ~F.lead(has_issue(domain), 1, False).over(in_order)
+        return F.when(ends, F.max(F.when(F.col(domain), day)).over(in_order))
+
+    resolved = F.col("resolved_on")
+    status = F.when(resolved.isNotNull(), "RESOLVED").when(day == last_review, "OPEN").otherwise("LAPSED")
+    return (
+        history.where(day <= last_review)
+        .withColumns(beginnings)
+        .withColumns({domain: opened_if_ending(domain) for domain in DOMAINS})
+        .withColumn("resolved_on", F.lead(day).over(in_order))
+        .select("*", one_row_each(record(domain_name=domain, opened_on=F.col(domain)) for domain in DOMAINS))
+        .where(F.col("opened_on").isNotNull())
+        .select(
+            "person_id",
+            "domain_name",
+            "opened_on",
+            day.alias("last_seen_on"),
+            resolved,
+            status.alias("status"),
+            F.datediff(F.coalesce(resolved, day), "opened_on").alias("days_open"),
+        )
+    )

@@ -59,32 +59,24 @@ def flag_missing_names(cleaned: DataFrame) -> DataFrame:
     return mark_step(flagged, "Validate required fields", "NAME_FIELDS", is_set("has_missing_required"))
 
 
-def flag_inconsistent_names(cleaned: DataFrame) -> DataFrame:
+def flag_inconsistent_names(cleaned: DataFrame, check_known_as: bool = True) -> DataFrame:
     """Add ``has_name_inconsistency``: in any case, ``known_as`` is neither the first name nor initial and last name."""
     known_as = F.col("known_as")
     initial_and_last = F.concat(F.substring("first_name", 1, 1), "last_name")
-    expected = F.lower(known_as).isin(F.lower("first_name"), F.lower(initial_and_last))
+    expected = F.lower(known_as).isin(F.lower("first_name"), F.lower(initial_and_last)) if check_known_as else True
     return cleaned.withColumn("has_name_inconsistency", flag_unless(known_as.isNull() | expected))
 
 
-def validate_names(people: DataFrame, plain_surnames: Collection[str] = ()) -> DataFrame:
+def validate_names(people: DataFrame, plain_surnames: Collection[str] = (), check_known_as: bool = True) -> DataFrame:
     """Standardise the case and spelling of names, then flag those that are missing or inconsistent."""
     return (
         people.transform(standardize_case)
         .transform(clean_name_patterns, plain_surnames)
         .transform(flag_missing_names)
-        .transform(flag_inconsistent_names)
+        .transform(flag_inconsistent_names, check_known_as)
     )
 
 
-def flag_names(people: DataFrame) -> DataFrame:
-    """The flags of ``validate_names`` at a fraction of the cost: they ignore case, so only spacing is cleaned."""
-    first, last, known_as = (trimmed(F.col(name)) for name in ("first_name", "last_name", "known_as"))
-    flagged = flag_missing_names(people.withColumns({"first_name": first, "last_name": last, "known_as": known_as}))
-    spaced = {name: single_spaced(F.col(name)) for name in ("first_name", "last_name")}
-    return flag_inconsistent_names(flagged.withColumns(spaced | {"last_name": closed_up(spaced["last_name"])}))
-
-
 def optional_name_coverage(people: DataFrame) -> DataFrame:
     """One row: the number of records, and how many carry each optional name that the table has a column for."""
     filled = [

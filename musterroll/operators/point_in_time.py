@@ -41,9 +41,20 @@ _ASSIGNMENT_COLUMNS = (
 _BLOCK_MONTHS = 60
 
 
+def is_current_employee(as_of: date) -> Column:
+    """Whether a version is in effect on the day and says that the person is an employee."""
+    return is_set("current_employee_flag") & is_effective_on(as_of)
+
+
 def current_employees(people: DataFrame, as_of: date) -> DataFrame:
-    """The versions that are in effect on the day and say that the person is an employee."""
-    return people.where(is_set("current_employee_flag") & is_effective_on(as_of))
+    return people.where(is_current_employee(as_of))
+
+
+def known_by(rows: DataFrame, day: date) -> DataFrame:
+    """The rows that were keyed in by the end of the day, and those of which that time is not recorded."""
+    if "last_update_date" not in rows.columns:
+        return rows
+    return rows.where(F.col("last_update_date").isNull() | (F.to_date("last_update_date") <= day))
 
 
 def newest_versions(people: DataFrame, *columns: Column | str) -> DataFrame:

@@ -11,10 +11,13 @@ from musterroll.functions.births import is_birth_issue
 from musterroll.functions.columns import any_of, first_match, flag, is_set, record, sum_of
 from musterroll.functions.dates import is_effective_on
 from musterroll.functions.ratios import percentage
-from musterroll.functions.text import null_if_empty
+from musterroll.functions.text import masked, null_if_empty
 from musterroll.operators.addresses import failed_house_number, failed_postcode
-from musterroll.operators.names import MASKED_NAMES, mask_names
-from musterroll.operators.point_in_time import current_employees, newest_versions
+from musterroll.operators.births import classify_births
+from musterroll.operators.names import MASKED_NAMES, mask_names, validate_names
+from musterroll.operators.ninos import classify_ninos
+from musterroll.operators.point_in_time import VERSION_ORDER, current_employees, is_current_employee, newest_versions
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.scale.together import union_all
 
 # The review's flags in order of precedence, each with the domain that its comment names.
@@ -30,6 +33,8 @@ FLAGS = {
 DOMAINS = ("name", "email", "dob", "nino", "address")
 DOMAIN_COUNTERS = tuple(f"{domain}_issues" for domain in DOMAINS)
 COUNTERS = ("total_records", "records_with_issues", *DOMAIN_COUNTERS)
+# The columns of a review that say what was found, as opposed to who the person is.
+VERDICT_COLUMNS = ("person_id", "person_types", *(f"has_{domain}_issues" for domain in DOMAINS), "validation_comments")
 # The least quality scores that are rated green and yellow; anything lower is red.
 GREEN_SCORE, YELLOW_SCORE = 90, 70
 
@@ -40,6 +45,8 @@ FaultSource = tuple[DataFrame, Mapping[str, Column]]
 class Findings(Protocol):
     """Row-level validation results, each with ``person_id``, whether just computed or read back from a run."""
 
+    # Every version of a person, as ``judge_people`` returns it.
+    people: DataFrame
     names: DataFrame
     emails: DataFrame
     births: DataFrame
@@ -78,37 +85,70 @@ def type_names(held: Column) -> Column:
     return F.sort_array(F.collect_set(held))
 
 
-def reviewed_people(people: DataFrame, person_types: DataFrame, as_of: date) -> DataFrame:
-    """The current employees who have a current person type, with their masked names and types."""
-    identities = newest_versions(current_employees(people, as_of), "employee_number", *MASKED_NAMES)
+def _types_by_person(person_types: DataFrame, as_of: date) -> DataFrame:
     held = type_names(F.col("user_person_type"))
-    types = (
+    return (
         person_types.where(is_effective_on(as_of) & F.col("user_person_type").isNotNull())
         .groupBy("person_id")
         .agg(F.size(held).cast("bigint").alias("person_type_count"), F.array_join(held, ", ").alias("person_types"))
     )
-    return mask_names(identities).join(types, "person_id")
 
 
-def build_review(reviewed: DataFrame, findings: Findings, as_of: date) -> DataFrame:
-    """Flag each reviewed person in every domain in which any of their rows, of any version, fails."""
-    name_faults = {
+def reviewed_people(people: DataFrame, person_types: DataFrame, as_of: date) -> DataFrame:
+    """The current employees who have a current person type, with their masked names and types."""
+    identities = newest_versions(current_employees(people, as_of), "employee_number", *MASKED_NAMES)
+    return mask_names(identities).join(_types_by_person(person_types, as_of), "person_id")
+
+
+def judge_people(people: DataFrame, as_of: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Judge the names, the NINO and the birth date of every version in one projection. Works on streams too.
+
+    A current employee's version also gets an ``identity``: its place among the versions, its number and masked names.
+    """
+    masks = [masked(F.col(name)).alias(mask) for name, mask in MASKED_NAMES.items()]
+    identity = F.when(is_current_employee(as_of), F.struct(*VERSION_ORDER, "employee_number", *masks))
+    return (
+        people.withColumn("identity", identity)
+        .transform(validate_names, settings.plain_surnames, settings.check_known_as)
+        .transform(classify_ninos, settings.nino_refusals)
+        .transform(classify_births, as_of, settings.age_limits, report_missing=settings.report_missing_births)
+    )
+
+
+def person_faults() -> dict[str, Column]:
+    """For the flags that follow from the people table, whether a row of ``judge_people`` raises them."""
+    return {
         "has_name_issues": is_set("has_name_inconsistency"),
         "has_missing_name": is_set("has_missing_required"),
+        "has_dob_issues": is_birth_issue(F.col("dob_validation_status")),
+        "has_nino_issues": F.col("nino_validation_status") != "VALID",
     }
-    faults = faults_by_person(
-        [
-            (findings.names, name_faults),
-            (findings.emails, {"has_email_issues": F.col("email_validation_status").isin("INVALID", "DUPLICATE")}),
-            (findings.births, {"has_dob_issues": is_birth_issue(F.col("dob_validation_status"))}),
-            (findings.ninos, {"has_nino_issues": F.col("nino_validation_status") != "VALID"}),
-            (findings.live_addresses, {"has_address_issues": failed_postcode() | failed_house_number()}),
-        ]
+
+
+def build_review(findings: Findings, person_types: DataFrame, as_of: date) -> DataFrame:
+    """Flag each reviewed person in every domain in which any of their rows, of any version, fails."""
+    email_faults = {"has_email_issues": F.col("email_validation_status").isin("INVALID", "DUPLICATE")}
+    address_faults = {"has_address_issues": failed_postcode() | failed_house_number()}
+    own_faults = [F.bit_or(fault.cast("int")).alias(name) for name, fault in person_faults().items()]
+    review = (
+        keep_once_computed(findings.people, F.col("identity").isNotNull() | any_of(person_faults().values()))
+        .groupBy("person_id")
+        .agg(F.max("identity").alias("identity"), *own_faults)
+        .where(F.col("identity").isNotNull())
+        .select("person_id", "identity.*", *person_faults())
+        .drop(*VERSION_ORDER)
+        .join(_types_by_person(person_types, as_of), "person_id")
     )
-    review = with_verdict(reviewed.join(faults, "person_id", "left"), lambda bits: bits != 0)
+    faults = faults_by_person([(findings.emails, email_faults), (findings.live_addresses, address_faults)])
+    review = with_verdict(review.join(faults, "person_id", "left"), lambda bits: bits != 0)
     return review.withColumn("creation_date", F.lit(as_of))
 
 
+def keep_once_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly columns. Spark would move a plain filter below them, and compute each anew for every mention."""
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def faults_by_person(sources: Sequence[FaultSource]) -> DataFrame:
     """For each person with a fault, one column per flag: the OR of what their rows give, be it a truth or bits.
 
@@ -116,11 +156,11 @@ def faults_by_person(sources: Sequence[FaultSource]) -> DataFrame:
     """
 
     def failing(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-        bits = [fault.cast("int").alias(name) for name, fault in faults.items()]
-        return rows.where(any_of(fault.cast("boolean") for fault in faults.values())).select("person_id", *bits)
+        bits = rows.select("person_id", *(fault.cast("int").alias(name) for name, fault in faults.items()))
+        return keep_once_computed(bits, any_of(F.col(name) != 0 for name in faults))
 
     all_faults = union_all((failing(rows, faults) for rows, faults in sources), fill_missing=True)
-    return all_faults.groupBy("person_id").agg(*(F.bit_or(name).alias(name) for name in FLAGS))
+    return all_faults.groupBy("person_id").agg(*(F.bit_or(name).alias(name) for name in all_faults.columns[1:]))
 
 
 def with_verdict(rows: DataFrame, is_fault: Callable[[Column], Column]) -> DataFrame:
@@ -137,7 +177,10 @@ def quality_band() -> Column:
 
 
 def summarize_review(review: DataFrame, samples: int = 5) -> DataFrame:
-    """One row: issue counts, quality score and band, issues by person type, and the first few flawed records."""
+    """One row: issue counts, quality score and band, issues by person type, and the first few flawed records.
+
+    The review is read twice, so pass one that is stored.
+    """
 
     def lines(name: str) -> Column:
         return null_if_empty(F.array_join(F.sort_array(F.collect_list(name))["line"], "\n")).alias(name)
@@ -167,3 +210,26 @@ def summarize_review(review: DataFrame, samples: int = 5) -> DataFrame:
         "issues_by_person_type",
         "sample_records",
     )
+
+
+def review_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row for each person whose review was ADDED, REMOVED or CHANGED in anything but its date."""
+    compared = [name for name in after.columns if name not in ("person_id", "creation_date")]
+
+    def side(review: DataFrame, name: str) -> DataFrame:
+        return review.select("person_id", F.struct(*compared).alias(name), issue_total().alias(f"issues_{name}"))
+
+    old, new = F.col("before"), F.col("after")
+    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared))
+    return (
+        side(before, "before")
+        .join(side(after, "after"), "person_id", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "person_id",
+            F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").otherwise("CHANGED").alias("change_type"),
+            F.when(old.isNotNull() & new.isNotNull(), differing).alias("changed_columns"),
+            "issues_before",
+            "issues_after",
+        )
+    )

@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.addresses import is_bad_postcode, lacks_house_number
 from musterroll.functions.births import birth_status, is_birth_issue
-from musterroll.functions.columns import is_set, one_row_each, record, sum_of
+from musterroll.functions.columns import is_set, record, sum_of
 from musterroll.functions.contacts import is_email
 from musterroll.functions.dates import is_effective_on, is_held_on
 from musterroll.operators.addresses import is_live_after
-from musterroll.operators.names import flag_names
-from musterroll.operators.ninos import classify_ninos
-from musterroll.operators.review import FLAGS, FaultSource, faults_by_person, issue_total, type_names, with_verdict
+from musterroll.operators.review import (
+    FLAGS,
+    FaultSource,
+    faults_by_person,
+    issue_total,
+    judge_people,
+    person_faults,
+    type_names,
+    with_verdict,
+)
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged
 from musterroll.scale.together import union_all
@@ -34,6 +42,7 @@ def review_history(
     emails: DataFrame,
     addresses: DataFrame,
     dates: Sequence[date],
+    settings: RuleSettings = DEFAULT_SETTINGS,
     *,
     reused: bool = False,
 ) -> DataFrame:
@@ -43,38 +52,33 @@ def review_history(
     """
 
     def review(some: Sequence[date]) -> DataFrame:
-        bits = _bits_by_person(people, person_types, emails, addresses, some)
+        bits = _bits_by_person(people, person_types, emails, addresses, some, settings)
         return _spread(staged(bits, "reviews") if reused else bits, some)
 
     return union_all(map(review, batched(sorted(set(dates)), DATES_PER_PASS)))
 
 
 def _bits_by_person(
-    people: DataFrame, person_types: DataFrame, emails: DataFrame, addresses: DataFrame, dates: Sequence[date]
+    people: DataFrame,
+    person_types: DataFrame,
+    emails: DataFrame,
+    addresses: DataFrame,
+    dates: Sequence[date],
+    settings: RuleSettings,
 ) -> DataFrame:
     """For each person, the dates on which they are ``employed``, ``typed`` and at fault, and their ``types`` then."""
     in_period = (F.col("effective_start_date") <= dates[-1]) & (F.col("effective_end_date") >= dates[0])
     effective = _bits(dates, is_effective_on)
     people = people.where(in_period).withColumn("in_force", effective)
 
-    employed = people.where(is_set("current_employee_flag")).groupBy("person_id")
-    employed = employed.agg(F.bit_or("in_force").alias("employed"))
     held = [type_names(F.when(is_effective_on(day), F.col("user_person_type"))) for day in dates]
     typed = (
         person_types.where(in_period & F.col("user_person_type").isNotNull())
         .groupBy("person_id")
         .agg(F.bit_or(effective).alias("typed"), F.array(*(F.array_join(names, ", ") for names in held)).alias("types"))
     )
-    faults = faults_by_person(
-        [
-            _name_faults(people),
-            _nino_faults(people),
-            _birth_faults(people, dates),
-            _email_faults(emails, dates),
-            _address_faults(addresses, dates),
-        ]
-    )
-    return employed.join(typed, "person_id").join(faults, "person_id", "left")
+    sources = [_person_faults(people, dates, settings), _email_faults(emails, dates), _address_faults(addresses, dates)]
+    return faults_by_person(sources).where(F.col("employed") != 0).join(typed, "person_id")
 
 
 def _spread(persons: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -101,26 +105,27 @@ def _while_in_force(fails: Column) -> Column:
     return F.when(fails, F.col("in_force")).otherwise(0)
 
 
-def _name_faults(people: DataFrame) -> FaultSource:
-    return flag_names(people), {
-        "has_name_issues": _while_in_force(is_set("has_name_inconsistency")),
-        "has_missing_name": _while_in_force(is_set("has_missing_required")),
-    }
+def _person_faults(people: DataFrame, dates: Sequence[date], settings: RuleSettings) -> FaultSource:
+    """The faults of the people table and, from the same scan, the dates on which each person is ``employed``.
 
-
-def _nino_faults(people: DataFrame) -> FaultSource:
-    return classify_ninos(people), {"has_nino_issues": _while_in_force(F.col("nino_validation_status") != "VALID")}
-
-
-def _birth_faults(people: DataFrame, dates: Sequence[date]) -> FaultSource:
-    """A birth date is acceptable for one unbroken stretch of time: if on the first and last date, then on all."""
+    A birth date is acceptable for one unbroken stretch of time: if on the first and last date, then on all.
+    So only the other rows are judged date by date.
+    """
 
     def fails_on(day: Column | date) -> Column:
-        return is_birth_issue(birth_status(F.col("date_of_birth"), F.col("effective_start_date"), day))
-
-    suspects = people.where(fails_on(dates[0]) | fails_on(dates[-1]))
-    by_date = suspects.select("*", one_row_each(record(day=day, bit=1 << index) for index, day in enumerate(dates)))
-    return by_date.where(fails_on(F.col("day"))), {"has_dob_issues": F.col("in_force").bitwiseAND(F.col("bit"))}
+        status = birth_status(F.col("date_of_birth"), F.col("effective_start_date"), day, settings.age_limits)
+        return F.coalesce(is_birth_issue(status), F.lit(settings.report_missing_births))
+
+    timeless = person_faults() | {"employed": is_set("current_employee_flag")}
+    fails_at_last = timeless.pop("has_dob_issues")
+    days = F.array(*(record(day=day, bit=1 << index) for index, day in enumerate(dates)))
+    judged = (
+        judge_people(people, dates[-1], settings)
+        .withColumns({name: _while_in_force(holds) for name, holds in timeless.items()})
+        .select("*", F.inline_outer(F.when(fails_at_last | fails_on(dates[0]), days)))
+    )
+    birth = F.when(F.col("day").isNotNull() & fails_on(F.col("day")), F.col("in_force").bitwiseAND(F.col("bit")))
+    return judged, {name: F.col(name) for name in timeless} | {"has_dob_issues": birth}
 
 
 def _email_faults(emails: DataFrame, dates: Sequence[date]) -> FaultSource:

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +21,23 @@ from musterroll.scale.together import run_together
 
 # A rule is learned if no more than this share of a column's values break it.
 TOLERANCE = 0.05
-MAX_SHAPES = 8
+# A value or shape below this share of its column is never taken for intended.
+MIN_SHARE = 0.0001
 
 _EPOCH = date(1970, 1, 1)
 
 
-def learn_contracts(tables: Mapping[str, DataFrame], tolerance: float = TOLERANCE) -> list[TableContract]:
+def learn_contracts(
+    tables: Mapping[str, DataFrame], tolerance: float = TOLERANCE, min_share: float = MIN_SHARE
+) -> list[TableContract]:
     """A contract for each table, whose rows are named by its first column."""
-    evidence = gather_evidence(tables, tolerance)
+    evidence = gather_evidence(tables, tolerance, min_share)
 
     def learn(table: str) -> TableContract:
         rows, columns = tables[table], evidence[table]
-        own_rules = [rule for facts in columns for rule in _rules_for(facts, tolerance)]
-        return TableContract(table, rows.columns[0], own_rules + _date_orders(rows, columns, tolerance))
+        proposed = [rule for facts in columns for rule in _rules_for(facts, tolerance)]
+        proposed += _date_orders(rows, columns, tolerance)
+        return TableContract(table, rows.columns[0], _confirmed(rows, proposed, tolerance))
 
     spark = next(iter(tables.values())).sparkSession
     return list(run_together(spark, {table: partial(learn, table) for table in tables}).values())
@@ -56,7 +60,7 @@ def _rules_for(facts: Evidence, tolerance: float) -> Iterator[rules.Rule]:
             yield rules.DateFormat(name)
         if facts.middle["day"]:
             yield rules.DateRange(name, *map(_day, _widened(facts.middle["day"], 0.5)), open_end=OPEN_END)
-    elif facts.kind == "number":
+    elif facts.kind == "number" and facts.middle["number"]:
         yield rules.NumberRange(name, *_widened(facts.middle["number"], 1))
     elif facts.kind == "text":
         yield from _text_rules(facts, tolerance)
@@ -89,8 +93,8 @@ def _shape_sets(facts: Evidence) -> Iterator[tuple[str, list[str]]]:
     if len(tidy["exact"]) > len(tidy["runs"]):
         del tidy["exact"]
     for level, shapes in tidy.items():
-        yield level, list(_without_case_slips(shapes, level))[:MAX_SHAPES]
-        yield level, shapes[:MAX_SHAPES]
+        yield level, list(_without_case_slips(shapes, level))
+        yield level, shapes
 
 
 def _without_case_slips(shapes: Sequence[str], level: str) -> Iterator[str]:
@@ -128,10 +132,27 @@ def _day(number: float) -> date:
 
 
 def _date_orders(rows: DataFrame, columns: Sequence[Evidence], tolerance: float) -> list[rules.Rule]:
-    """The neighbouring date columns of which the second is hardly ever before the first."""
+    """For each date column, those that it is hardly ever before, but for any that follow from the others."""
     dates = [facts.name for facts in columns if _nearly_all(facts.dated, facts.filled, tolerance)]
-    candidates = [rules.DateOrder(later, start=earlier) for earlier, later in pairwise(dates)]
-    if not candidates:
+    pairs = list(permutations(dates, 2))
+    if not pairs:
         return []
-    outcomes = rows.agg(*(F.array(F.count_if(~rule.broken(rows)), F.count(rule.broken(rows))) for rule in candidates))
-    return [rule for rule, counts in zip(candidates, outcomes.first(), strict=True) if _nearly_all(*counts, tolerance)]
+    broken = [rules.DateOrder(later, start=earlier).broken(rows) for earlier, later in pairs]
+    outcomes = rows.agg(*(F.array(F.count_if(~fails), F.count(fails)) for fails in broken)).first()
+    ordered = set()
+    for pair, counts in zip(pairs, outcomes, strict=True):
+        if _nearly_all(*counts, tolerance) and pair[::-1] not in ordered:
+            ordered.add(pair)
+    direct = {(start, end) for start, end in ordered if not any({(start, via), (via, end)} <= ordered for via in dates)}
+    starts = {end: [start for start in dates if (start, end) in direct] for end in dates}
+    return [rules.DateOrder(end, names[0], names[1:]) for end, names in starts.items() if names]
+
+
+def _confirmed(rows: DataFrame, proposed: Sequence[rules.Rule], tolerance: float) -> list[rules.Rule]:
+    """Without the ranges and orders that too many rows break. The other rules were made from exact counts."""
+    estimated = [rule for rule in proposed if isinstance(rule, rules.NumberRange | rules.DateRange | rules.DateOrder)]
+    if not estimated:
+        return list(proposed)
+    total, *failures = rows.agg(F.count("*"), *(F.count_if(rule.broken(rows)) for rule in estimated)).first()
+    refuted = [rule for rule, count in zip(estimated, failures, strict=True) if count > tolerance * total]
+    return [rule for rule in proposed if rule not in refuted]

@@ -5,7 +5,7 @@ A row rule judges each row alone, and a null breaks none but ``NotNull``. A key
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import ClassVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from musterroll.functions.columns import column, first_match
+from musterroll.functions.columns import all_of, any_of, column, first_match
 from musterroll.functions.dates import iso_date
 from musterroll.functions.text import fits
 
@@ -68,14 +68,20 @@ class NotNull(RowRule):
 
 @dataclass(frozen=True)
 class Pattern(RowRule):
-    """The whole value matches a regular expression."""
+    """The whole value matches a regular expression; optionally ``only_where`` other columns have certain values."""
 
     pattern: str
+    only_where: Mapping[str, Collection[str]] = field(default_factory=dict)
     name = "pattern"
     wording = "matches {pattern}"
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        return (self.column, *self.only_where)
+
     def broken(self, rows: DataFrame) -> Column:
-        return ~fits(self.value, self.pattern)
+        applies = all_of(column(name).isin(*values) for name, values in self.only_where.items())
+        return applies & ~fits(self.value, self.pattern)
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ class NumberRange(RowRule):
     least: float
     greatest: float
     name = "number_range"
-    wording = "lies from {least:g} to {greatest:g}"
+    wording = "lies from {least:.12g} to {greatest:.12g}"
 
     def broken(self, rows: DataFrame) -> Column:
         return ~self.value.between(self.least, self.greatest)
@@ -142,18 +148,22 @@ class DateRange(RowRule):
 
 @dataclass(frozen=True)
 class DateOrder(RowRule):
-    """The date is not before the one in the column ``start``."""
+    """The date is not before the one in the column ``start``, nor before any in ``other_starts``."""
 
     start: str
+    other_starts: Sequence[str] = ()
     name = "date_order"
-    wording = "is not before {start}"
+
+    @property
+    def description(self) -> str:
+        return f"is not before {' or '.join(self.needs[1:])}"
 
     @property
     def needs(self) -> tuple[str, ...]:
-        return (self.column, self.start)
+        return (self.column, self.start, *self.other_starts)
 
     def broken(self, rows: DataFrame) -> Column:
-        return _as_date(rows, self.column) < _as_date(rows, self.start)
+        return any_of(_as_date(rows, self.column) < _as_date(rows, start) for start in self.needs[1:])
 
 
 @dataclass(frozen=True)
@@ -232,16 +242,21 @@ class OneOwner(KeyRule):
 
 @dataclass(frozen=True)
 class ForeignKey(KeyRule):
-    """Every non-null value occurs in the column of the same name in the table ``parent``."""
+    """Every non-null value occurs in the table ``parent``: in ``parent_column``, or in the one of the same name."""
 
     parent: str
+    parent_column: str | None = None
     name = "foreign_key"
     wording = "occurs in {parent}"
 
+    @property
+    def parent_key(self) -> str:
+        return self.parent_column or self.column
+
     def offenders(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         # One grouping of both tables takes the place of an anti join, which would shuffle a hot key's rows whole.
         uses = rows.select(self.column, F.lit(False).alias("known"))
-        known = tables[self.parent].select(self.column, F.lit(True).alias("known"))
+        known = tables[self.parent].select(column(self.parent_key).alias(self.column), F.lit(True).alias("known"))
         keys = uses.unionByName(known).dropna().groupBy(self.column)
         unknown = keys.agg(F.count("*").alias("count"), F.bool_or("known").alias("known")).where(~F.col("known"))
         return _offenders(unknown, self.value)

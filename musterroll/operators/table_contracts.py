@@ -92,8 +92,8 @@ def _count_failures(tables: Tables, contract: TableContract) -> Iterable[DataFra
     rows = tables[contract.table]
 
     def can_run(rule: Rule) -> bool:
-        holders = [rows, tables[rule.parent]] if isinstance(rule, ForeignKey) else [rows]
-        return all(set(rule.needs) <= set(holder.columns) for holder in holders)
+        has_parent = not isinstance(rule, ForeignKey) or rule.parent_key in tables[rule.parent].columns
+        return has_parent and set(rule.needs) <= set(rows.columns)
 
     required = dict.fromkeys([*contract.required_columns, *(name for rule in contract.rules for name in rule.needs)])
     row_rules = list(filter(can_run, contract.rules_of(RowRule)))

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.operators import addresses, audit, births, job_history, names
+from musterroll.operators import addresses, audit, names
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import ExtractFindings
 from musterroll.plans.run import CELL_LOG, STEP_LOG, Run
 from musterroll.scale.together import union_all
@@ -12,17 +13,17 @@ from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOB_HISTORY, JOBS, PEOPLE, PERSON_ADDRESSES
 
 
-def _all_steps(extract: Extract, as_of: date) -> DataFrame:
-    findings, people = ExtractFindings(extract, as_of), extract[PEOPLE]
+def all_steps(findings: ExtractFindings) -> DataFrame:
+    """The step log of all cleansing jobs."""
     results = [
-        ("people_cleanse", names.cleanse_people(people)),
-        ("name_validation", names.validate_names(people)),
+        ("people_cleanse", names.cleanse_people(findings.extract[PEOPLE])),
+        ("name_validation", findings.names),
         ("email_validation", findings.emails),
         ("nino_validation", findings.ninos),
-        ("dob_validation", births.validate_births(people, as_of)),
+        ("dob_validation", findings.births),
         ("uk_address_cleanse", findings.uk_addresses),
         ("job_history_validation", findings.assignments),
-        ("job_history_validation", job_history.standardize_titles(extract[JOBS])),
+        ("job_history_validation", findings.titles),
     ]
     return union_all(audit.count_steps(rows, job) for job, rows in results)
 
@@ -33,18 +34,21 @@ def audit_step_log(
     output_dir: str | None = None,
     as_of: date = EXTRACT_DATE,
     run_id: str | None = None,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Log how many rows each cleansing step changes or flags, with totals per field, and return those entries."""
     needs = [PEOPLE, EMAILS, PERSON_ADDRESSES, JOB_HISTORY, JOBS]
     run = Run.start(spark, input_dir, output_dir, needs, as_of, run_id)
-    entries = _all_steps(run.extract, as_of)
+    entries = all_steps(ExtractFindings(run.extract, as_of, settings=settings))
     run.log_steps(entries, run.label("all"))
     return run.warehouse.read(STEP_LOG, run.label("all")).select(*entries.columns)
 
 
-def audit_field_totals(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def audit_field_totals(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add up the changes and flags of all cleansing steps by field, to show which fields need most care."""
-    return audit.field_totals(_all_steps(Extract(spark, input_dir), as_of))
+    return audit.field_totals(all_steps(ExtractFindings(Extract(spark, input_dir), as_of, settings=settings)))
 
 
 def audit_cell_log(

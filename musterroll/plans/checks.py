@@ -1,16 +1,21 @@
 """Integrity checks on the worker tables, and the declared table contracts of both systems."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterroll.operators import integrity, rules, table_contracts
+from musterroll.functions.columns import column, record
+from musterroll.operators import gate, integrity, rules, table_contracts
 from musterroll.operators.rule_packs import PERSON_CONTRACTS, worker_contracts
 from musterroll.plans.run import Run
-from musterroll.scale.together import run_together
-from musterroll.sources.extract import EXTRACT_DATE, Extract
+from musterroll.scale.staging import staged_and_measured
+from musterroll.scale.together import one_row
+from musterroll.sources.extract import EXTRACT_DATE, Extract, require_columns
 from musterroll.sources.schemas import COMMUNICATIONS, WORKER_TABLES, WORKERS
 
 logger = logging.getLogger(__name__)
@@ -24,14 +29,17 @@ def worker_integrity_audit(
     The lists behind three of the counts are published with it.
     """
     run = Run.start(spark, input_dir, output_dir, WORKER_TABLES, as_of)
-    tables = run.extract.tables(WORKER_TABLES)
+    return publish_integrity_audit(run, run.extract.tables(WORKER_TABLES))
+
+
+def publish_integrity_audit(run: Run, tables: Mapping[str, DataFrame]) -> DataFrame:
     lists = {
-        "check_duplicate_keys": integrity.duplicate_keys(tables),
-        "check_missing_children": integrity.missing_children(tables),
-        "check_primary_contacts": integrity.multiple_primaries(tables[COMMUNICATIONS]),
+        "check_duplicate_keys": partial(integrity.duplicate_keys, tables),
+        "check_missing_children": partial(integrity.missing_children, tables),
+        "check_primary_contacts": partial(integrity.multiple_primaries, tables[COMMUNICATIONS]),
     }
-    written = run_together(spark, {name: partial(run.warehouse.replace, name, rows) for name, rows in lists.items()})
-    return run.warehouse.replace("worker_integrity_audit", integrity.audit_counts(tables, as_of, *written.values()))
+    counts = integrity.audit_counts(tables, run.as_of, *run.publish_together(lists).values())
+    return run.warehouse.replace("worker_integrity_audit", counts)
 
 
 def check_missing_fields(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,3 +122,45 @@ def contract_report(
     passed = verdicts.where("success").count()
     logger.info("%d tables checked: %d passed, %d failed", len(contracts), passed, len(contracts) - passed)
     return verdicts
+
+
+def rule_pack_gate(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = COMMUNICATIONS,
+    rules_file: str | None = None,
+    shown: Sequence[str] | None = None,
+) -> DataFrame:
+    """Check any table against a JSON file of rules; publish the rows that pass and quarantine the rest.
+
+    The tables are ``<table>_passed`` and ``<table>_quarantine``, and every rule's failure count goes to ``rule_log``.
+    Without a file, the rules are those for email addresses and phone numbers in ``rule_packs/contacts.json``.
+    Returns the columns to be ``shown`` of every row, with its ``route`` and its ``broken_rules``.
+    """
+    if rules_file:
+        pack = gate.rules_from_json(spark.read.text(rules_file, wholetext=True).first().value)
+    else:
+        pack = gate.rules_from_json((resources.files(__package__) / "rule_packs/contacts.json").read_text())
+        shown = shown or ("unique_id", "contact_type", "contact_value")
+    run, needed = Run.start(spark, input_dir, output_dir), gate.needed_columns(table, pack)
+    tables = run.extract.as_found(needed)
+    require_columns(input_dir, tables, needed)
+
+    labels, broken = gate.rule_labels(pack), F.col(gate.BROKEN_RULES)
+    counters = F.array(*(F.count_if(F.array_contains(F.split(broken, ","), label)) for label in labels))
+    judged, failures = staged_and_measured(gate.with_broken_rules(tables[table], pack, tables), "gate", counters)
+    routes = {
+        f"{table}_passed": lambda: judged.where(broken.isNull()).drop(broken),
+        f"{table}_quarantine": lambda: judged.where(broken.isNotNull()),
+    }
+    passed, quarantined = run.publish_together(routes).values()
+
+    counts = F.array(*(record(rule=label, failures=count) for label, count in zip(labels, failures, strict=True)))
+    counts = F.inline(counts.cast("array<struct<rule string, failure_count bigint>>"))
+    entries = one_row(spark, F.lit(table).alias("table_name"), counts, run.time.alias("created_date"))
+    run.warehouse.append("rule_log", entries, run.run_id)
+
+    route = F.when(broken.isNull(), "PASS").otherwise("QUARANTINE").alias("route")
+    routed = passed.unionByName(quarantined, allowMissingColumns=True)
+    return routed.select(*map(column, shown or passed.columns), route, broken)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from musterroll.operators import matching, risk, table_contracts
-from musterroll.operators.rule_discovery import TOLERANCE, learn_contracts
+from musterroll.operators.rule_discovery import MIN_SHARE, TOLERANCE, learn_contracts
 from musterroll.plans.findings import ExtractFindings
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE, PERSON_ADDRESSES, WORKER_TABLES
@@ -35,20 +35,28 @@ def issue_risk_model(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_
 
 
 def validation_rule_discovery(
-    spark: SparkSession, input_dir: str, tables: Sequence[str] = LEARNED_TABLES, tolerance: float = TOLERANCE
+    spark: SparkSession,
+    input_dir: str,
+    tables: Sequence[str] = LEARNED_TABLES,
+    tolerance: float = TOLERANCE,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Learn patterns, ranges and allowed values from each table, and list the rows that break them."""
     found = Extract(spark, input_dir).as_found(tables)
-    contracts = learn_contracts(found, tolerance)
+    contracts = learn_contracts(found, tolerance, min_share)
     return table_contracts.with_descriptions(table_contracts.row_violations(found, contracts), contracts)
 
 
 def discovered_rules(
-    spark: SparkSession, input_dir: str, tables: Sequence[str] = LEARNED_TABLES, tolerance: float = TOLERANCE
+    spark: SparkSession,
+    input_dir: str,
+    tables: Sequence[str] = LEARNED_TABLES,
+    tolerance: float = TOLERANCE,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """List the learned rules with how many rows break each, for a data steward to accept or reject."""
     found = Extract(spark, input_dir).as_found(tables)
-    contracts = learn_contracts(found, tolerance)
+    contracts = learn_contracts(found, tolerance, min_share)
     results = table_contracts.with_descriptions(table_contracts.rule_results(found, contracts), contracts)
     return results.dropna(subset="expectation").select(
         "table_name", "column_name", "rule_name", "expectation", "failure_count", "total_records"

@@ -1,13 +1,21 @@
 """Ad-hoc looks at the HR tables. Every choice is an argument; the defaults are typical uses."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from musterroll.operators import explore
+from musterroll.functions.columns import column
+from musterroll.operators import correlation, explore, profiling
 from musterroll.operators.explore import Relation
+from musterroll.plans.run import Run
+from musterroll.scale.ordering import rows_at
+from musterroll.scale.together import union_all
+from musterroll.session import sibling_session
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import (
     ADDRESSES,
@@ -50,16 +58,18 @@ def parameterized_query(
 ) -> DataFrame:
     """Run your own SQL over the HR tables, with ``:name`` standing for each value; a value is only ever data.
 
-    The tables that the statement mentions become temporary views under their own names. A bad statement or a
-    missing value raises an error. Without a statement, this lists a department's workers above a given age.
+    The statement sees the tables under their own names, in a session of its own, so it neither meets nor disturbs the
+    caller's views. A bad statement, a missing value or a missing table raises an error. Without a statement, this
+    lists a department's workers above a given age.
     """
     if statement is None:
         statement, values = OLDER_WORKERS_OF_DEPARTMENT, {**OLDER_WORKERS_VALUES, **(values or {})}
-    extract = Extract(spark, input_dir)
-    for table in COLUMNS:
-        if table in statement.lower() and table in extract:
-            extract[table].createOrReplaceTempView(table)
-    return spark.sql(statement, args=dict(values or {}))
+    extract = Extract(sibling_session(spark), input_dir)
+    selected = re.findall(r"\b(?:from|join)\s+`?(\w+)", statement.lower())
+    needed = [table for table in COLUMNS if table in selected or (table in statement.lower() and table in extract)]
+    for table, rows in extract.tables(needed).items():
+        rows.createTempView(table)
+    return extract.spark.sql(statement, args=dict(values or {}))
 
 
 def explore_search(
@@ -126,3 +136,54 @@ def explore_group_mean(
 ) -> DataFrame:
     """Rank the groups of a table by the mean of a value, by default the jobs by their salary."""
     return explore.group_means(Extract(spark, input_dir)[table], by, value, top)
+
+
+def table_exploration_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "lineitem",
+    identifiers: Sequence[str] = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"),
+    pivot: Sequence[str] = ("l_returnflag", "l_linestatus", "l_extendedprice"),
+    order: Sequence[str] = ("l_orderkey",),
+    offset: int = 0,
+    page_size: int = 5,
+    sample_size: int = 5,
+    seed: int = 42,
+) -> DataFrame:
+    """Explore any flat table: publish its statistics, its correlations, a pivot of means, a page and a sample.
+
+    All numeric columns but the ``identifiers`` are described. ``pivot`` names the column for the rows, the one for the
+    columns, and the value. Returns every figure as ``section``, ``row_label``, ``column_label`` and ``figure``.
+    """
+    run = Run.start(spark, input_dir, output_dir, [table])
+    rows = run.extract[table]
+    numeric = [each.name for each in rows.schema if isinstance(each.dataType, NumericType)]
+    measured = [name for name in numeric if name not in identifiers]
+    numbers = explore.finite_numbers(rows, measured).select(*map(column, measured))
+    whole_order, page = list(dict.fromkeys([*order, *rows.columns])), [(offset + 1, offset + page_size)]
+    whole_row = F.struct(*map(column, rows.columns))
+
+    reports = {
+        "cell_means": partial(explore.cell_means, explore.finite_numbers(rows, pivot[2:]), *pivot),
+        "page": lambda: rows_at(rows, whole_order, page, rows.count(), "row_number"),
+        "sample": lambda: explore.draw_samples(rows, whole_row, F.lit("all"), sample_size, seed).drop("stratum"),
+    }
+    if measured:
+        reports["statistics"] = partial(profiling.numeric_summary, numbers)
+    if len(measured) > 1:
+        reports["correlations"] = partial(correlation.pearson_and_spearman, numbers)
+    published = run.publish_together({f"{table}_{name}": make for name, make in reports.items()})
+    written = dict(zip(reports, published.values(), strict=True))
+    cells = written["cell_means"]
+    run.warehouse.replace(f"{table}_pivot", explore.pivot_means(cells, "row_label", "column_label", None, "figure"))
+
+    figures = [cells.select(F.lit("pivot").alias("section"), "*")]
+    if measured:
+        described = written["statistics"].withColumnRenamed("column_name", "row_label")
+        described = described.withColumn("section", F.lit("numeric"))
+        figures.append(described.unpivot(["section", "row_label"], None, "column_label", "figure"))
+    if len(measured) > 1:
+        pairs = written["correlations"].withColumnsRenamed({"column_a": "row_label", "column_b": "column_label"})
+        figures.append(pairs.unpivot(["row_label", "column_label"], ["pearson", "spearman"], "section", "figure"))
+    return union_all(figures)

@@ -2,14 +2,27 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from musterroll.functions.columns import any_of
 from musterroll.operators import addresses, births, emails, job_history, names, ninos
-from musterroll.operators.review import build_review, reviewed_people
+from musterroll.operators.point_in_time import belonging_to
+from musterroll.operators.review import (
+    VERDICT_COLUMNS,
+    build_review,
+    judge_people,
+    keep_once_computed,
+    person_faults,
+    reviewed_people,
+)
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
+from musterroll.scale.staging import staged
+from musterroll.scale.together import run_together
 from musterroll.sources.extract import Extract
-from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE, PERSON_ADDRESSES, PERSON_TYPES
+from musterroll.sources.schemas import EMAILS, JOB_HISTORY, JOBS, PEOPLE, PERSON_ADDRESSES, PERSON_TYPES
 
 # Former company email domains, and the one that has replaced each.
 DOMAIN_ALIASES = {"legacy.example": "staff.example"}
@@ -21,17 +34,27 @@ class ExtractFindings:
     """Each result is planned when it is first asked for, unless a table that holds it is given under its name."""
 
     def __init__(
-        self, extract: Extract, as_of: date, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES, **published: DataFrame
+        self,
+        extract: Extract | Mapping[str, DataFrame],
+        as_of: date,
+        domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+        settings: RuleSettings = DEFAULT_SETTINGS,
+        **published: DataFrame,
     ):
         self.extract = extract
         self.as_of = as_of
         self.domain_aliases = domain_aliases
+        self.settings = settings
         for name, rows in published.items():
             setattr(self, name, rows)
 
+    @cached_property
+    def people(self) -> DataFrame:
+        return judge_people(self.extract[PEOPLE], self.as_of, self.settings)
+
     @cached_property
     def names(self) -> DataFrame:
-        return names.flag_names(self.extract[PEOPLE])
+        return names.validate_names(self.extract[PEOPLE], self.settings.plain_surnames, self.settings.check_known_as)
 
     @cached_property
     def emails(self) -> DataFrame:
@@ -39,20 +62,25 @@ class ExtractFindings:
 
     @cached_property
     def births(self) -> DataFrame:
-        return births.classify_births(self.extract[PEOPLE].where("date_of_birth IS NOT NULL"), self.as_of)
+        limits, report_missing = self.settings.age_limits, self.settings.report_missing_births
+        return births.validate_births(self.extract[PEOPLE], self.as_of, limits, report_missing=report_missing)
 
     @cached_property
     def ninos(self) -> DataFrame:
-        return ninos.validate_ninos(self.extract[PEOPLE])
+        return ninos.validate_ninos(self.extract[PEOPLE], self.settings.nino_refusals)
 
     @cached_property
     def uk_addresses(self) -> DataFrame:
-        return addresses.cleanse_uk_addresses(self.extract[PERSON_ADDRESSES])
+        return addresses.cleanse_uk_addresses(self.extract[PERSON_ADDRESSES], self.settings.county_spellings)
 
     @cached_property
     def assignments(self) -> DataFrame:
         return job_history.validate_assignments(self.extract[JOB_HISTORY])
 
+    @cached_property
+    def titles(self) -> DataFrame:
+        return job_history.standardize_titles(self.extract[JOBS], self.settings.title_phrases)
+
     @cached_property
     def employee_addresses(self) -> DataFrame:
         of_employees = addresses.employee_addresses(self.extract[PERSON_ADDRESSES], self.extract[PEOPLE], self.as_of)
@@ -68,4 +96,29 @@ class ExtractFindings:
 
     @cached_property
     def review(self) -> DataFrame:
-        return build_review(self.reviewed, self, self.as_of)
+        return build_review(self, self.extract[PERSON_TYPES], self.as_of)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """The review without names, computed once, for reports that read it several times."""
+        return staged(self.review.select(*VERDICT_COLUMNS), "verdicts")
+
+    def failures(self) -> "ExtractFindings":
+        """The failing rows alone, and the current employees, validated once and staged: enough for lists and review."""
+        listed = ("person_id", "identity", "employee_number", "has_name_inconsistency", "has_missing_required")
+        judged = ("national_identifier", "nino_validation_status", "dob_validation_status", "dob_validation_message")
+        is_employee = F.col("identity").isNotNull()
+        people = keep_once_computed(self.people, is_employee | any_of(person_faults().values()))
+        failing = {
+            "people": ninos.standardize_ninos(people).select(*listed, *judged),
+            "emails": self.emails.where(F.col("email_validation_status") != "VALID").select(
+                "email_address_id", "person_id", "email_address", "email_validation_status"
+            ),
+            "live_addresses": self.live_addresses.select(
+                "address_id", "person_id", "full_address", "missing_house_number", "postal_code_status"
+            ).where(addresses.failed_postcode() | addresses.failed_house_number()),
+        }
+        found = run_together(people.sparkSession, {name: partial(staged, rows, name) for name, rows in failing.items()})
+        found |= dict.fromkeys(("names", "ninos", "births"), found["people"])
+        found["employee_addresses"] = belonging_to(found["live_addresses"], found["people"].where(is_employee))
+        return ExtractFindings(self.extract, self.as_of, self.domain_aliases, self.settings, **found)

@@ -1,96 +1,241 @@
-"""Quality indicators, computed from the extract. A record is flawed if any of its five issue flags is set.
+"""Quality indicators. A record is flawed if any of its five issue flags is set.
 
-To report on a published review or history instead, pass that table to the functions in ``operators.kpis``.
+Each job takes the path of a stored ``review`` or ``history``. Without one, the extract is reviewed for it.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from musterroll.operators import kpis, organisation
-from musterroll.plans.findings import ExtractFindings
-from musterroll.plans.review import HISTORY_MONTHS, history_of, monthly_dates
+from pyspark.sql import functions as F
+
+from musterroll.operators import causes, kpis, organisation
+from musterroll.operators.issues import count_statuses
+from musterroll.operators.review import VERDICT_COLUMNS, summarize_review
+from musterroll.plans.audit import all_steps
+from musterroll.plans.findings import REVIEW_INPUTS, ExtractFindings
+from musterroll.plans.review import HISTORY_MONTHS, dq_review, dq_review_history, history_of, monthly_dates
+from musterroll.plans.run import Run
+from musterroll.scale.staging import staged
+from musterroll.scale.together import run_together, union_all
 from musterroll.sources.extract import EXTRACT_DATE, Extract
-from musterroll.sources.schemas import DEPARTMENTS, EMAILS, JOB_HISTORY, PEOPLE
+from musterroll.sources.schemas import DEPARTMENTS, EMAILS, JOB_HISTORY, JOBS, PEOPLE
+from musterroll.sources.warehouse import read_stored
+
+HISTORY_COLUMNS = ("creation_date", *VERDICT_COLUMNS)
+
 
+def _review(extract: Extract, as_of: date, stored: str | None) -> DataFrame:
+    if stored:
+        return read_stored(extract.spark, stored, VERDICT_COLUMNS).select(*VERDICT_COLUMNS)
+    return ExtractFindings(extract.tables(REVIEW_INPUTS), as_of).review
 
-def _review(extract: Extract, as_of: date) -> DataFrame:
-    return ExtractFindings(extract, as_of).review
+
+def _history(extract: Extract, as_of: date, months: int, stored: str | None) -> DataFrame:
+    if stored:
+        return read_stored(extract.spark, stored, HISTORY_COLUMNS).select(*HISTORY_COLUMNS)
+    return history_of(extract, monthly_dates(as_of, months))
 
 
 def _members(extract: Extract, as_of: date) -> DataFrame:
     return organisation.department_members(extract[JOB_HISTORY], extract[DEPARTMENTS], as_of)
 
 
-def kpi_quality_score(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_quality_score(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Give the headline figure: the percentage of records without an issue, and its traffic light."""
-    return kpis.overall_score(_review(Extract(spark, input_dir), as_of))
+    return kpis.overall_score(_review(Extract(spark, input_dir), as_of, review))
 
 
 def kpi_dimension_scores(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, words: Sequence[str] = kpis.INCONSISTENCY_WORDS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    words: Sequence[str] = kpis.INCONSISTENCY_WORDS,
+    review: str | None = None,
 ) -> DataFrame:
     """Score the reviewed records for completeness, accuracy and consistency."""
     extract = Extract(spark, input_dir)
-    return kpis.dimension_scores(_review(extract, as_of), extract[PEOPLE], extract[EMAILS], as_of, words)
+    return kpis.dimension_scores(_review(extract, as_of, review), extract[PEOPLE], extract[EMAILS], as_of, words)
 
 
-def kpi_issues_by_person_type(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_issues_by_person_type(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Compare person types by their issue counts, issue rates and share of all flawed records."""
-    return kpis.issues_by_person_type(_review(Extract(spark, input_dir), as_of))
+    return kpis.issues_by_person_type(_review(Extract(spark, input_dir), as_of, review))
 
 
-def kpi_priority_records(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_priority_records(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Rank all flawed records by how many domains fail, so that the worst are fixed first."""
-    return kpis.priority_records(_review(Extract(spark, input_dir), as_of))
+    return kpis.priority_records(_review(Extract(spark, input_dir), as_of, review))
 
 
-def kpi_issue_heatmap(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_issue_heatmap(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Count flawed records by person type and leading issue."""
-    return kpis.issue_heatmap(_review(Extract(spark, input_dir), as_of))
+    return kpis.issue_heatmap(_review(Extract(spark, input_dir), as_of, review))
 
 
-def kpi_business_impact(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_business_impact(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Show how common each leading issue is, and how many employees and contractors it affects."""
-    return kpis.business_impact(_review(Extract(spark, input_dir), as_of))
+    return kpis.business_impact(_review(Extract(spark, input_dir), as_of, review))
 
 
-def kpi_issue_cooccurrence(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_issue_cooccurrence(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Count which name, email, birth date and NINO issues occur together, as a lead to their causes."""
-    return kpis.issue_cooccurrence(_review(Extract(spark, input_dir), as_of))
+    return kpis.issue_cooccurrence(_review(Extract(spark, input_dir), as_of, review))
 
 
 def kpi_quality_trend(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, months: int = HISTORY_MONTHS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    months: int = HISTORY_MONTHS,
+    history: str | None = None,
 ) -> DataFrame:
     """Track the quality score and the issue counts from one monthly review to the next."""
-    return kpis.quality_trend(history_of(Extract(spark, input_dir), monthly_dates(as_of, months)))
+    return kpis.quality_trend(_history(Extract(spark, input_dir), as_of, months, history))
 
 
 def kpi_resolution_rate(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, months: int = HISTORY_MONTHS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    months: int = HISTORY_MONTHS,
+    history: str | None = None,
 ) -> DataFrame:
     """Measure how many of each monthly review's flawed records were put right by the next."""
-    return kpis.resolution_rate(history_of(Extract(spark, input_dir), monthly_dates(as_of, months)))
+    return kpis.resolution_rate(_history(Extract(spark, input_dir), as_of, months, history))
 
 
-def kpi_department_quality(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def kpi_department_quality(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Score the data quality of each department's own staff, shown with the department's parent."""
     extract = Extract(spark, input_dir)
-    return organisation.department_quality(_review(extract, as_of), _members(extract, as_of), extract[DEPARTMENTS])
+    reviewed = _review(extract, as_of, review)
+    return organisation.department_quality(reviewed, _members(extract, as_of), extract[DEPARTMENTS])
 
 
 def kpi_department_trend(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, months: int = HISTORY_MONTHS
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    months: int = HISTORY_MONTHS,
+    history: str | None = None,
 ) -> DataFrame:
     """Track the quality score of each department's present staff over the monthly reviews."""
     extract = Extract(spark, input_dir)
-    history = history_of(extract, monthly_dates(as_of, months))
-    return organisation.department_trend(history, _members(extract, as_of), extract[DEPARTMENTS])
+    reviews = _history(extract, as_of, months, history)
+    return organisation.department_trend(reviews, _members(extract, as_of), extract[DEPARTMENTS])
 
 
-def department_quality_rollup(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def department_quality_rollup(
+    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, review: str | None = None
+) -> DataFrame:
     """Score each department together with everything beneath it in the organisation tree."""
     extract = Extract(spark, input_dir)
-    return organisation.quality_rollup(_review(extract, as_of), _members(extract, as_of), extract[DEPARTMENTS])
+    return organisation.quality_rollup(_review(extract, as_of, review), _members(extract, as_of), extract[DEPARTMENTS])
+
+
+def kpi_time_to_resolution(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    months: int = HISTORY_MONTHS,
+    history: str | None = None,
+) -> DataFrame:
+    """Follow each issue through the monthly reviews: when it appeared, whether it was put right, and how soon."""
+    return kpis.issue_lifetimes(_history(Extract(spark, input_dir), as_of, months, history), as_of)
+
+
+def kpi_dashboard_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    review: str | None = None,
+    history: str | None = None,
+) -> DataFrame:
+    """Publish all twelve indicator tables from a stored review and history, and return a control total for each.
+
+    Either of the two that is not given is published first. The extract adds only departments and completeness.
+    """
+    run = Run.start(spark, input_dir, output_dir, [PEOPLE, EMAILS, JOB_HISTORY, DEPARTMENTS], as_of)
+    extract, departments = run.extract, run.extract[DEPARTMENTS]
+    sources = {
+        "review": partial(dq_review, spark, input_dir, run.warehouse.folder, as_of),
+        "history": partial(dq_review_history, spark, input_dir, run.warehouse.folder, as_of),
+        "members": lambda: staged(_members(extract, as_of), "members"),
+    }
+    if review:
+        sources["review"] = partial(_review, extract, as_of, review)
+    if history:
+        sources["history"] = partial(_history, extract, as_of, HISTORY_MONTHS, history)
+    today, past, members = run_together(spark, sources).values()
+
+    # Each report, with the column that its control total adds up.
+    reports = {
+        "dq_summary": ("records_with_issues", partial(summarize_review, today)),
+        "kpi_dimension_scores": (
+            "total_records",
+            partial(kpis.dimension_scores, today, extract[PEOPLE], extract[EMAILS], as_of),
+        ),
+        "kpi_issues_by_person_type": ("total_issues", partial(kpis.issues_by_person_type, today)),
+        "kpi_priority_records": ("total_issues", partial(kpis.priority_records, today)),
+        "kpi_issue_heatmap": ("issue_count", partial(kpis.issue_heatmap, today)),
+        "kpi_business_impact": ("issue_count", partial(kpis.business_impact, today)),
+        "kpi_issue_cooccurrence": ("record_count", partial(kpis.issue_cooccurrence, today)),
+        "kpi_quality_trend": ("records_with_issues", partial(kpis.quality_trend, past)),
+        "kpi_resolution_rate": ("resolved_issues", partial(kpis.resolution_rate, past)),
+        "kpi_department_quality": (
+            "total_records",
+            partial(organisation.department_quality, today, members, departments),
+        ),
+        "kpi_department_trend": ("total_records", partial(organisation.department_trend, past, members, departments)),
+        "department_quality_rollup": (
+            "records_with_issues",
+            partial(organisation.quality_rollup, today, members, departments),
+        ),
+    }
+    written = run.publish_together({name: make for name, (_, make) in reports.items()})
+    return union_all(
+        written[name].agg(
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(control), F.lit(0)).alias("control_total"),
+        )
+        for name, (control, _) in reports.items()
+    )
+
+
+def findings_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Compile an assessment's report, and return its count of the causes behind address, email, name and NINO issues.
+
+    The summary, the statuses, the cleansing steps and the departments' scores are published with it, all from one
+    state of the input, in the folder ``findings_report``.
+    """
+    folder = output_dir and f"{output_dir}/findings_report"
+    run = Run.start(spark, input_dir, folder, [*REVIEW_INPUTS, JOB_HISTORY, JOBS, DEPARTMENTS], as_of)
+    findings, departments = ExtractFindings(run.extract, as_of), run.extract[DEPARTMENTS]
+    review, members = findings.verdicts, staged(_members(run.extract, as_of), "members")
+    parts = {
+        "findings": partial(causes.count_causes, findings, review, members),
+        "dq_summary": partial(summarize_review, review),
+        "status_distribution": partial(count_statuses, findings),
+        "audit_step_log": partial(all_steps, findings),
+        "kpi_department_quality": partial(organisation.department_quality, review, members, departments),
+    }
+    return run.publish_together(parts)["findings"]

@@ -10,15 +10,16 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.operators import issues
+from musterroll.operators import impact, issues
 from musterroll.operators.review import summarize_review
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans import publishing
 from musterroll.plans.findings import DOMAIN_ALIASES, ExtractFindings
 from musterroll.plans.run import CELL_LOG, CREATION_LOG, STEP_LOG, Run
-from musterroll.scale.together import run_together
+from musterroll.scale.together import run_together, union_all
 from musterroll.sources import files
 from musterroll.sources.extract import EXTRACT_DATE
-from musterroll.sources.schemas import PERSON_TABLES
+from musterroll.sources.schemas import JOB_HISTORY, JOBS, PEOPLE, PERSON_ADDRESSES, PERSON_TABLES
 from musterroll.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,19 @@ FINDING_TABLES = {
     "uk_addresses": "uk_address_cleanse",
     "live_addresses": "address_assessment",
 }
+# An organisation's own rules, with every kind of setting changed.
+EXAMPLE_SETTINGS = RuleSettings(
+    check_known_as=False,
+    plain_surnames=("Mackford", "Macknova"),
+    working_age=18,
+    retirement_age=66,
+    plausible_age=100,
+    early_leap_birthdays=True,
+    report_missing_births=True,
+    name_old_nino_prefixes=True,
+    more_county_spellings={"West Yorkshire": ("W Yorks",)},
+    more_title_phrases={"Data Analyst": ("Data Analyst",)},
+)
 
 
 @dataclass(frozen=True)
@@ -49,9 +63,9 @@ class Step:
 
 
 def _findings(run: Run) -> ExtractFindings:
-    """The findings as the run has published them, so that no validation is computed twice."""
+    """The findings as the run has published them. The review judges people itself, in the scan for their names."""
     published = {name: run.warehouse.read(table) for name, table in FINDING_TABLES.items()}
-    return ExtractFindings(run.extract, run.as_of, **published)
+    return ExtractFindings(run.extract, run.as_of, settings=run.settings, **published)
 
 
 def _publish_review(run: Run) -> DataFrame:
@@ -95,19 +109,45 @@ def dq_master_run(
     output_dir: str | None = None,
     as_of: date = EXTRACT_DATE,
     domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish all fourteen data quality tables, and return the number of rows read back from each.
 
     Every run has a folder of its own under ``output_dir``. If the last run with the same input files and arguments
     did not finish, it is resumed and its finished steps are skipped. The run stops at the first failing step.
     """
-    run = _resume_or_begin(Run.start(spark, input_dir, output_dir, PERSON_TABLES, as_of), domain_aliases)
+    start = Run.start(spark, input_dir, output_dir, PERSON_TABLES, as_of, settings=settings)
+    return _complete(start, domain_aliases).warehouse.read(RUN_REPORT)
+
+
+def rule_settings_impact(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    settings: RuleSettings = EXAMPLE_SETTINGS,
+) -> DataFrame:
+    """Make the master run under your own rule settings, and count the results that differ from the default rules'."""
+    run = _complete(Run.start(spark, input_dir, output_dir, PERSON_TABLES, as_of, settings=settings), DOMAIN_ALIASES)
+    tables, by_default = run.extract, _findings(replace(run, settings=DEFAULT_SETTINGS))
+    changes = [
+        impact.of_people(tables[PEOPLE], as_of, settings),
+        impact.of_counties(tables[PERSON_ADDRESSES], settings),
+        impact.of_titles(tables[JOB_HISTORY], tables[JOBS], settings),
+        impact.of_review(by_default.review, run.warehouse.read("dq_review")),
+    ]
+    return run.warehouse.replace("rule_settings_impact", union_all(changes))
+
+
+def _complete(start: Run, domain_aliases: Mapping[str, str]) -> Run:
+    run = _resume_or_begin(start, domain_aliases)
     logger.info("Publishing to %s", run.warehouse.folder)
     stages = _stages(domain_aliases)
     for stage in stages:
-        run_together(spark, {step.table: partial(step.publish, run) for step in stage if not step.is_done(run)})
+        run_together(run.spark, {step.table: partial(step.publish, run) for step in stage if not step.is_done(run)})
     tables = [*(step.table for stage in stages for step in stage), STEP_LOG, CELL_LOG]
-    return run.warehouse.replace(RUN_REPORT, run.row_counts(tables))
+    run.warehouse.replace(RUN_REPORT, run.row_counts(tables))
+    return run
 
 
 def latest_run(spark: SparkSession, output_dir: str) -> Warehouse:
@@ -120,7 +160,7 @@ def latest_run(spark: SparkSession, output_dir: str) -> Warehouse:
 
 
 def _resume_or_begin(start: Run, domain_aliases: Mapping[str, str]) -> Run:
-    given = (start.extract.state(PERSON_TABLES), sorted(domain_aliases.items()))
+    given = (start.extract.state(PERSON_TABLES), sorted(domain_aliases.items()), start.settings)
     series = f"{start.as_of}_{hashlib.sha256(repr(given).encode()).hexdigest()[:10]}"
 
     def attempt(number: int) -> Run:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.columns import is_set
-from musterroll.operators import addresses, audit, births, emails, job_history, names, ninos
-from musterroll.plans.findings import DOMAIN_ALIASES
+from musterroll.operators import addresses, audit, emails, job_history, names
+from musterroll.plans.findings import DOMAIN_ALIASES, ExtractFindings
 from musterroll.plans.run import CELL_LOG, Run
-from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOB_HISTORY, JOBS, PEOPLE, PERSON_ADDRESSES
+from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, PEOPLE, PERSON_ADDRESSES
 
 WORK_ADDRESSES = "work_address_build"
 
@@ -54,6 +54,10 @@ def _publish(run: Run, job: str, rows: DataFrame, **side_tables: DataFrame) -> D
     return run.publish_cleaned(job, _shaped(job, rows), **side_tables)
 
 
+def _findings(run: Run) -> ExtractFindings:
+    return ExtractFindings(run.extract, run.as_of, settings=run.settings)
+
+
 def publish_people(run: Run) -> DataFrame:
     suffix = F.col("suffix")
     checked = F.when(suffix.rlike("[0-9]"), F.raise_error("A cleaned suffix still holds a digit")).otherwise(suffix)
@@ -61,7 +65,7 @@ def publish_people(run: Run) -> DataFrame:
 
 
 def publish_names(run: Run) -> DataFrame:
-    return _publish(run, "name_validation", names.validate_names(run.extract[PEOPLE]))
+    return _publish(run, "name_validation", _findings(run).names)
 
 
 def publish_emails(run: Run, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES) -> DataFrame:
@@ -69,21 +73,21 @@ def publish_emails(run: Run, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES)
 
 
 def publish_ninos(run: Run) -> DataFrame:
-    return _publish(run, "nino_validation", ninos.validate_ninos(run.extract[PEOPLE]))
+    return _publish(run, "nino_validation", _findings(run).ninos)
 
 
 def publish_births(run: Run) -> DataFrame:
-    return _publish(run, "dob_validation", births.validate_births(run.extract[PEOPLE], run.as_of))
+    return _publish(run, "dob_validation", _findings(run).births)
 
 
 def publish_uk_addresses(run: Run) -> DataFrame:
-    return _publish(run, "uk_address_cleanse", addresses.cleanse_uk_addresses(run.extract[PERSON_ADDRESSES]))
+    return _publish(run, "uk_address_cleanse", _findings(run).uk_addresses)
 
 
 def publish_job_history(run: Run) -> DataFrame:
-    titles = job_history.standardize_titles(run.extract[JOBS])
-    validated = job_history.with_titles(job_history.validate_assignments(run.extract[JOB_HISTORY]), titles)
-    return _publish(run, "job_history_validation", validated, standard_job_titles=titles)
+    findings = _findings(run)
+    validated = job_history.with_titles(findings.assignments, findings.titles)
+    return _publish(run, "job_history_validation", validated, standard_job_titles=findings.titles)
 
 
 def publish_assessment(run: Run) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import calendar
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -9,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.operators import issues
-from musterroll.operators.review import summarize_review
+from musterroll.operators.point_in_time import known_by
+from musterroll.operators.review import review_changes, summarize_review
 from musterroll.operators.review_history import review_history
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import DOMAIN_ALIASES, REVIEW_INPUTS, ExtractFindings
-from musterroll.plans.publishing import publish_review
+from musterroll.plans.publishing import PUBLISHED_COLUMNS, publish_review
 from musterroll.plans.run import Run
+from musterroll.scale.staging import staged, staged_and_measured
 from musterroll.scale.together import run_together
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 
 HISTORY = "dq_review_history"
 HISTORY_MONTHS = 6
+CHANGE_LOG = "dq_review_changes"
 
 
 def monthly_dates(as_of: date, months: int = HISTORY_MONTHS) -> list[date]:
@@ -28,24 +33,68 @@ def monthly_dates(as_of: date, months: int = HISTORY_MONTHS) -> list[date]:
     return [date(year, month, min(as_of.day, calendar.monthrange(year, month)[1])) for year, month in periods]
 
 
-def history_of(extract: Extract, dates: Sequence[date], *, reused: bool = False) -> DataFrame:
-    return review_history(*extract.tables(REVIEW_INPUTS).values(), dates, reused=reused)
+def history_of(
+    extract: Extract, dates: Sequence[date], settings: RuleSettings = DEFAULT_SETTINGS, *, reused: bool = False
+) -> DataFrame:
+    return review_history(*extract.tables(REVIEW_INPUTS).values(), dates, settings, reused=reused)
 
 
 def dq_review(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish one row for each current employee, with masked names, person types and a flag for each domain."""
     run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
-    return publish_review(run, ExtractFindings(run.extract, as_of).review)
+    return publish_review(run, ExtractFindings(run.extract, as_of, settings=settings).review)
 
 
 def dq_summary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish the review in one row: issue counts, quality score, issues by person type and sample records."""
     run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
-    return run.publish_logged("dq_summary", summarize_review(ExtractFindings(run.extract, as_of).review))
+    verdicts = ExtractFindings(run.extract, as_of, settings=settings).verdicts
+    return run.publish_logged("dq_summary", summarize_review(verdicts))
+
+
+def dq_review_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    previous: date | None = None,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Bring the review stored in ``output_dir`` up to a new date, and list whose review was added, removed or changed.
+
+    Where none is stored, the review of the ``previous`` date, by default a month before, is made first from the rows
+    keyed in by then. Everyone is judged again, since a birthday or someone else's new address can change a verdict.
+    The changes are logged under the version of the review that they lead from, so a retry logs nothing twice.
+    """
+    run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
+    if "dq_review" not in run.warehouse:
+        previous = previous or monthly_dates(as_of, 2)[0]
+        known = {table: known_by(rows, previous) for table, rows in run.extract.tables(REVIEW_INPUTS).items()}
+        publish_review(run, ExtractFindings(known, previous, settings=settings).review)
+        run = replace(run, run_id=f"{run.run_id}_refresh")
+    stored, (version,) = run.warehouse.read("dq_review"), run.warehouse.parts("dq_review").values()
+
+    fresh = ExtractFindings(run.extract, as_of, settings=settings).review
+    fresh = staged(fresh.select(*PUBLISHED_COLUMNS["dq_review"].split()), "review")
+    changes, changed = staged_and_measured(review_changes(stored, fresh), "review-changes", F.count("*"))
+    if changed:
+        entries = changes.withColumns({"review_date": F.lit(as_of), "created_date": run.time})
+        run.warehouse.replace(CHANGE_LOG, entries, label=f"from-{version.rpartition('/')[2]}")
+    if changed or not stored.where(F.col("creation_date") != as_of).isEmpty():
+        publish_review(run, fresh)
+    return changes
 
 
 def dq_review_history(
@@ -55,6 +104,7 @@ def dq_review_history(
     as_of: date = EXTRACT_DATE,
     months: int = HISTORY_MONTHS,
     missing_only: bool = False,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Add a review for each of the last months to the history table, and return the whole table.
 
@@ -64,7 +114,7 @@ def dq_review_history(
     run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
     kept = run.warehouse.parts(HISTORY) if missing_only else {}
     if dates := [day for day in monthly_dates(as_of, months) if str(day) not in kept]:
-        reviews = history_of(run.extract, dates, reused=True)
+        reviews = history_of(run.extract, dates, settings, reused=True)
 
         def publish(day: date) -> None:
             run.warehouse.replace(HISTORY, reviews.where(F.col("creation_date") == day), label=str(day))
@@ -79,38 +129,55 @@ def consolidated_issues(
     as_of: date = EXTRACT_DATE,
     domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
     mask_suggestions: bool = False,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """List every name, email, address, birth date and NINO issue of the reviewed employees, under masked names."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases, settings)
     return issues.consolidate(issues.describe_issues(findings, mask_suggestions=mask_suggestions), findings.reviewed)
 
 
 def issues_per_employee(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Count the issues of each reviewed employee, to find the records that need most work."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases, settings)
     return issues.count_per_person(issues.describe_issues(findings), findings.reviewed)
 
 
 def issues_by_type(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Show how the issues of the reviewed employees divide among the five domains."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases, settings)
     return issues.count_by_type(issues.describe_issues(findings), findings.reviewed)
 
 
 def status_distribution(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Break down the outcome of the name, email, NINO, birth date and postcode validations by status."""
-    return issues.count_statuses(ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases))
+    return issues.count_statuses(ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases, settings))
 
 
 def exception_worklists(
-    spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE, domain_aliases: Mapping[str, str] = DOMAIN_ALIASES
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = EXTRACT_DATE,
+    domain_aliases: Mapping[str, str] = DOMAIN_ALIASES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Produce the sixteen lists of failing records that data stewards work through."""
-    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases)
+    findings = ExtractFindings(Extract(spark, input_dir), as_of, domain_aliases, settings).failures()
     return issues.worklists(findings, findings.review)

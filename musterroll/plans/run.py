@@ -2,16 +2,18 @@
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.operators import audit
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.scale.staging import scratch_folder
-from musterroll.scale.together import one_row, union_all
+from musterroll.scale.together import one_row, run_together, union_all
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.warehouse import Warehouse
 
@@ -33,6 +35,7 @@ class Run:
     as_of: date
     run_id: str
     started: datetime
+    settings: RuleSettings
 
     @classmethod
     def start(
@@ -43,13 +46,15 @@ class Run:
         needs: Iterable[str] = (),
         as_of: date = EXTRACT_DATE,
         run_id: str | None = None,
+        settings: RuleSettings = DEFAULT_SETTINGS,
     ) -> "Run":
         """Check the input tables, all together and before any work, and begin a run."""
         extract = Extract(spark, input_dir)
         extract.require(needs)
         started = datetime.now(UTC).replace(tzinfo=None)
         run_id = run_id or f"{started:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
-        return cls(extract, Warehouse(spark, output_dir or scratch_folder(spark, "output")), as_of, run_id, started)
+        warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "output"))
+        return cls(extract, warehouse, as_of, run_id, started, settings)
 
     @property
     def spark(self) -> SparkSession:
@@ -74,6 +79,14 @@ class Run:
         self.log_steps(audit.step_entries(counted, job), self.label(job))
         return written[job].drop(RUN_STAMP)
 
+    def publish_together(self, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Make and replace several tables side by side, and return their rows as written."""
+
+        def publish(table: str) -> DataFrame:
+            return self.warehouse.replace(table, reports[table]())
+
+        return run_together(self.spark, {table: partial(publish, table) for table in reports})
+
     def publish_logged(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and note its creation, with its row count, in the creation log."""
         written, counts = self._replace_counting(table, rows)

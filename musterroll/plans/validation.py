@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from musterroll.operators import corrections
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans import publishing
 from musterroll.plans.findings import DOMAIN_ALIASES
 from musterroll.plans.run import CELL_LOG, Run
@@ -29,9 +30,11 @@ def people_cleanse(spark: SparkSession, input_dir: str, output_dir: str | None =
     return publishing.publish_people(Run.start(spark, input_dir, output_dir, [PEOPLE]))
 
 
-def name_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def name_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Standardise the case and spelling of every name, and flag missing names and unexpected known-as names."""
-    return publishing.publish_names(Run.start(spark, input_dir, output_dir, [PEOPLE]))
+    return publishing.publish_names(Run.start(spark, input_dir, output_dir, [PEOPLE], settings=settings))
 
 
 def email_validation(
@@ -44,21 +47,30 @@ def email_validation(
     return publishing.publish_emails(Run.start(spark, input_dir, output_dir, [EMAILS]), domain_aliases)
 
 
-def nino_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def nino_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Standardise every National Insurance number, judge it by the issuing rules, and suggest fixes for typos."""
-    return publishing.publish_ninos(Run.start(spark, input_dir, output_dir, [PEOPLE]))
+    return publishing.publish_ninos(Run.start(spark, input_dir, output_dir, [PEOPLE], settings=settings))
 
 
 def dob_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Judge every birth date by plausibility, age and hire date; suggest century fixes and add age bands."""
-    return publishing.publish_births(Run.start(spark, input_dir, output_dir, [PEOPLE], as_of))
+    return publishing.publish_births(Run.start(spark, input_dir, output_dir, [PEOPLE], as_of, settings=settings))
 
 
-def uk_address_cleanse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def uk_address_cleanse(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Give UK addresses standard counties, repaired postcodes and tidy spacing, and flag the incomplete ones."""
-    return publishing.publish_uk_addresses(Run.start(spark, input_dir, output_dir, [PERSON_ADDRESSES]))
+    run = Run.start(spark, input_dir, output_dir, [PERSON_ADDRESSES], settings=settings)
+    return publishing.publish_uk_addresses(run)
 
 
 def address_assessment(
@@ -71,12 +83,15 @@ def address_assessment(
     return publishing.publish_assessment(Run.start(spark, input_dir, output_dir, [PERSON_ADDRESSES, PEOPLE], as_of))
 
 
-def job_history_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def job_history_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Flag reversed, incomplete and overlapping assignments, and give each its standard job title.
 
     The standard titles are also published by themselves, one row for each job.
     """
-    return publishing.publish_job_history(Run.start(spark, input_dir, output_dir, [JOB_HISTORY, JOBS]))
+    run = Run.start(spark, input_dir, output_dir, [JOB_HISTORY, JOBS], settings=settings)
+    return publishing.publish_job_history(run)
 
 
 def work_address_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

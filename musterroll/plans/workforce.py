@@ -1,18 +1,23 @@
 """Listings and analyses of the workforce, from the worker files and from the dated person tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterroll.functions.columns import sum_of
 from musterroll.operators import point_in_time, workforce
+from musterroll.plans.checks import publish_integrity_audit
 from musterroll.plans.run import Run
-from musterroll.scale.together import run_together
+from musterroll.plans.transfer import worker_files_load
+from musterroll.scale.together import run_together, union_all
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import (
     ADDRESSES,
     ASSIGNMENTS,
+    COLUMNS,
     COMMUNICATIONS,
     EMAILS,
     JOB_HISTORY,
@@ -21,6 +26,7 @@ from musterroll.sources.schemas import (
     WORKER_TABLES,
     WORKERS,
 )
+from musterroll.sources.warehouse import read_stored
 
 
 def workforce_report_run(
@@ -28,7 +34,45 @@ def workforce_report_run(
 ) -> DataFrame:
     """Publish all twelve worker listings and analyses from one state of the input, and return their row counts."""
     run = Run.start(spark, input_dir, output_dir, WORKER_TABLES, as_of)
-    workers, homes, assignments, contacts = run.extract.tables(WORKER_TABLES).values()
+    return run.row_counts(_publish_reports(run, run.extract.tables(WORKER_TABLES)), "report_name")
+
+
+def worker_load_report_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    already_loaded: bool = False,
+) -> DataFrame:
+    """Load the four worker exports, then publish the integrity audit and all twelve reports from the loaded tables.
+
+    If they are ``already_loaded``, ``input_dir`` is the output of that load, and no CSV file is read. Returns the
+    number of rows and of null values in each report.
+    """
+    run = Run.start(spark, input_dir, output_dir, as_of=as_of)
+    if not already_loaded:
+        worker_files_load(spark, input_dir, run.warehouse.folder)
+    folder = input_dir if already_loaded else run.warehouse.folder
+
+    def as_text(table: str) -> DataFrame:
+        loaded = read_stored(spark, f"{folder}/{table}", COLUMNS[table])
+        return loaded.select(*(F.col(name).cast("string") for name in COLUMNS[table]))
+
+    tables = run_together(spark, {table: partial(as_text, table) for table in WORKER_TABLES})
+    steps = {"reports": partial(_publish_reports, run, tables), "audit": partial(publish_integrity_audit, run, tables)}
+    reports, audit = run_together(spark, steps).values()
+    return union_all(
+        rows.agg(
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            sum_of(F.count_if(F.col(column).isNull()) for column in rows.columns).alias("null_cells"),
+        )
+        for name, rows in (reports | {"worker_integrity_audit": audit}).items()
+    )
+
+
+def _publish_reports(run: Run, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    (workers, homes, assignments, contacts), as_of = map(tables.get, WORKER_TABLES), run.as_of
     reports: dict[str, Callable[[], DataFrame]] = {
         "worker_directory": lambda: workforce.directory(workers).orderBy("row_position"),
         "worker_complete_profile": lambda: workforce.complete_profiles(workers, homes, contacts, assignments, as_of),
@@ -43,12 +87,7 @@ def workforce_report_run(
         "department_nationality_mix": lambda: workforce.department_nationalities(workers, assignments, as_of),
         "country_contact_mix": lambda: workforce.country_contacts(homes, contacts, as_of),
     }
-
-    def publish(name: str) -> None:
-        run.warehouse.replace(name, reports[name]())
-
-    run_together(spark, {name: partial(publish, name) for name in reports})
-    return run.row_counts(reports, "report_name")
+    return run.publish_together(reports)
 
 
 def worker_directory(spark: SparkSession, input_dir: str) -> DataFrame:

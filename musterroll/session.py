@@ -26,6 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, but with temporary views of its own."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share one JVM, and so one disk and one memory."""
     master = spark.sparkContext.master

@@ -1,9 +1,10 @@
 """The input of every job: a folder of HR tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterroll.scale.together import run_together
@@ -18,10 +19,21 @@ class MissingInputError(Exception):
     """Tables or columns that a job needs are not there. The message names all of them."""
 
 
+def require_columns(folder: str, tables: Mapping[str, DataFrame], needed: Mapping[str, Iterable[str]]) -> None:
+    """Raise one error for all the columns that the tables need and lack."""
+    missing = []
+    for table, rows in tables.items():
+        present = {name.lower() for name in rows.columns}
+        missing += [f"{table}.{name}" for name in dict.fromkeys(needed.get(table, ())) if name.lower() not in present]
+    if missing:
+        raise MissingInputError(f"Missing input columns in {folder}: {', '.join(missing)}")
+
+
 class Extract:
     """A folder with one Parquet file or folder, named ``<table>.parquet``, for each table.
 
     A table's files are listed once, so everything computed from one ``Extract`` sees the same state of the input.
+    Its columns are checked on first use, because Spark would read a declared column that the files lack as null.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,22 +47,31 @@ class Extract:
     def __getitem__(self, table: str) -> DataFrame:
         """An HR table with its declared columns, or any other table with the columns its files have."""
         if table not in self._tables:
-            reader = self.spark.read.schema(schema_of(table)) if table in COLUMNS else self.spark.read
-            self._tables.setdefault(table, reader.parquet(self.path(table)))
+            self.require([table])
         return self._tables[table]
 
     def __contains__(self, table: str) -> bool:
         return files.exists(self.spark, self.path(table))
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        names = list(names)
+        self.require(names)
         return {name: self[name] for name in names}
 
     def as_found(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The tables with the columns that their files really have, for jobs that examine the schema itself."""
+        names = list(names)
+        if missing := [name for name in names if name not in self]:
+            raise MissingInputError(f"Missing input tables in {self.folder}: {', '.join(missing)}")
         return run_together(self.spark, {name: partial(self.spark.read.parquet, self.path(name)) for name in names})
 
     def arrivals(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
+        """The table as a stream of the files that arrive in it. Its columns are checked if it has files already."""
+        try:
+            self.require([table])
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.schema(schema_of(table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -59,14 +80,12 @@ class Extract:
 
     def require(self, names: Iterable[str]) -> None:
         """Raise one error for all tables that are missing or, if none is, for all their missing columns."""
-        names = list(names)
-        if missing := [name for name in names if name not in self]:
-            raise MissingInputError(f"Missing input tables in {self.folder}: {', '.join(missing)}")
-        for table, rows in self.as_found(names).items():
-            present = {name.lower() for name in rows.columns}
-            missing += [f"{table}.{name}" for name in COLUMNS[table] if name not in present]
-        if missing:
-            raise MissingInputError(f"Missing input columns in {self.folder}: {', '.join(missing)}")
+        found = self.as_found(name for name in names if name not in self._tables)
+        require_columns(self.folder, found, COLUMNS)
+        for name, rows in found.items():
+            if name in COLUMNS:
+                rows = self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+            self._tables.setdefault(name, rows)
 
     def state(self, names: Iterable[str]) -> dict[str, files.State]:
         """Facts about the tables' files that change when one of them is replaced or added to."""

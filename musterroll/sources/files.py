@@ -1,4 +1,4 @@
-"""Questions about paths, on any file system that Spark can reach."""
+"""Paths and small files, on any file system that Spark can reach."""
 
 from typing import NamedTuple
 
@@ -35,3 +35,12 @@ def state_of(spark: SparkSession, path: str) -> State:
     file_system, located = locate(spark, path)
     content = file_system.getContentSummary(located)
     return State(content.getLength(), content.getFileCount(), file_system.getFileStatus(located).getModificationTime())
+
+
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, located = locate(spark, path)
+    stream = file_system.create(located)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -1,19 +1,29 @@
 """Result tables that readers never see half written.
 
 Every write goes to a new Parquet folder, ``<table>/<number>-<label>``, and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is renamed, overwritten or deleted, so a job may stop at any point, on any
-file system, and leave the table as it was.
+``_SUCCESS`` marker there. No data is renamed or overwritten, so a job may stop at any point, on any file system, and
+leave the table as it was. For other tools, ``<table>/_current.txt`` names the folders that make up the table.
+
+A run removes the folders that it wrote itself once it has superseded them. It never removes those of another run;
+``superseded`` lists them for whoever manages retention.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from musterroll.sources import files
+from musterroll.sources.extract import MissingInputError, require_columns
 
 # The label of a folder that holds the whole table, and so supersedes all earlier ones.
 WHOLE = "whole"
+CURRENT = "_current.txt"
+# So many of a run's superseded folders stay for each table, for readers that began before the last writes.
+KEPT_FOR_READERS = 3
 
 
 class Warehouse:
@@ -23,15 +33,21 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._schemas: dict[str, StructType] = {}
+        self._written: dict[str, list[str]] = defaultdict(list)
+        self._committing = Lock()
 
     def __contains__(self, table: str) -> bool:
         return bool(self.parts(table))
 
     def _writes(self, table: str) -> list[str]:
         """The names of all folders that were begun for the table, finished or not, newest first."""
-        paths = files.matching(self.spark, f"{self.folder}/{table}/[0-9]*-*")
+        paths = files.matching(self.spark, f"{self.folder}/{table}/{'[0-9]' * 8}-*")
         return [path.rpartition("/")[2] for path in reversed(paths)]
 
+    def tables(self) -> list[str]:
+        names = (path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/*"))
+        return [name for name in names if name in self]
+
     def parts(self, table: str) -> dict[str, str]:
         """The folders that make up the table now, by label, oldest first."""
         parts = {}
@@ -43,6 +59,15 @@ class Warehouse:
                     break
         return dict(reversed(parts.items()))
 
+    def superseded(self, table: str) -> list[str]:
+        """The folders, finished or failed, whose place a later write has taken. No reader that starts now needs them."""
+        parts, folders = self.parts(table), []
+        for name in reversed(self._writes(table)):
+            path = f"{self.folder}/{table}/{name}"
+            if path < max(parts.get(name.partition("-")[2], ""), parts.get(WHOLE, "")):
+                folders.append(path)
+        return folders
+
     def read(self, table: str, *labels: str) -> DataFrame:
         """The whole table, or just the parts with the given labels."""
         parts = self.parts(table)
@@ -60,9 +85,32 @@ class Warehouse:
         path = f"{self.folder}/{table}/{number:08d}-{label}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schemas[table] = rows.schema
+        self._committed(table, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _committed(self, table: str, path: str) -> None:
+        with self._committing:
+            current, own = self.parts(table).values(), self._written[table]
+            listing = "".join(f"{part.rpartition('/')[2]}\n" for part in current)
+            files.write(self.spark, f"{self.folder}/{table}/{CURRENT}", listing.encode())
+            own.append(path)
+            for old in [part for part in own if part not in current][:-KEPT_FOR_READERS]:
+                file_system, folder = files.locate(self.spark, old)
+                file_system.delete(folder, True)
+                own.remove(old)
+
     def append(self, table: str, rows: DataFrame, label: str) -> None:
         """Add the rows as a part, unless one with that label is already there. So a retry adds nothing twice."""
         if label not in self.parts(table):
             self.replace(table, rows, label)
+
+
+def read_stored(spark: SparkSession, path: str, columns: Iterable[str] = ()) -> DataFrame:
+    """The published table, or the plain Parquet table, at a path. It must have the given columns."""
+    folder, _, table = str(path).rstrip("/").rpartition("/")
+    warehouse = Warehouse(spark, folder or ".")
+    if not files.exists(spark, str(path)):
+        raise MissingInputError(f"Missing table: {path}")
+    rows = warehouse.read(table) if table in warehouse else spark.read.parquet(str(path))
+    require_columns(folder, {table: rows}, {table: columns})
+    return rows

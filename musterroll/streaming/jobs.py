@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterroll.operators.point_in_time import VERSION_ORDER
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.scale.staging import scratch_folder
 from musterroll.sources.extract import EXTRACT_DATE, Extract
 from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE, PERSON_ADDRESSES
@@ -62,10 +63,11 @@ def stream_person_validation(
     as_of: date = EXTRACT_DATE,
     files_per_batch: int | None = None,
     every: str | None = None,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Validate people records as they arrive. The failing ones queue in ``routed_people/route=REVIEW``."""
     output_dir, table = output_dir or scratch_folder(spark, "stream"), "routed_people"
-    routed = monitors.route_people(Extract(spark, input_dir).arrivals(PEOPLE, files_per_batch), as_of)
+    routed = monitors.route_people(Extract(spark, input_dir).arrivals(PEOPLE, files_per_batch), as_of, settings)
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", f"{output_dir}/{table}")
     _follow(writer, output_dir, table, every)
     return spark.read.schema(routed.schema).parquet(f"{output_dir}/{table}")

@@ -8,39 +8,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.functions.births import is_birth_issue
-from musterroll.functions.columns import is_set
+from musterroll.functions.columns import any_of
 from musterroll.functions.ratios import percentage
 from musterroll.operators.addresses import assess_addresses, failed_house_number, failed_postcode
-from musterroll.operators.births import classify_births
 from musterroll.operators.emails import usable_emails
-from musterroll.operators.names import flag_names
-from musterroll.operators.ninos import classify_ninos
-from musterroll.operators.review import YELLOW_SCORE
+from musterroll.operators.review import YELLOW_SCORE, judge_people, person_faults
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 
 
-def route_people(people: DataFrame, as_of: date) -> DataFrame:
+def route_people(people: DataFrame, as_of: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Judge each row alone, and set its ``route`` to REVIEW if its name, NINO or birth date fails, else to PASS."""
-    fails = (
-        is_set("has_missing_required")
-        | is_set("has_name_inconsistency")
-        | (F.col("nino_validation_status") != "VALID")
-        | is_birth_issue(F.col("dob_validation_status"))
-    )
-    return (
-        people.transform(flag_names)
-        .transform(classify_ninos)
-        .transform(classify_births, as_of)
-        .select(
-            "person_id",
-            "effective_start_date",
-            "last_update_date",
-            "has_missing_required",
-            "has_name_inconsistency",
-            "nino_validation_status",
-            "dob_validation_status",
-            F.when(fails, "REVIEW").otherwise("PASS").alias("route"),
-        )
+    return judge_people(people, as_of, settings).select(
+        "person_id",
+        "effective_start_date",
+        "last_update_date",
+        "has_missing_required",
+        "has_name_inconsistency",
+        "nino_validation_status",
+        "dob_validation_status",
+        F.when(any_of(person_faults().values()), "REVIEW").otherwise("PASS").alias("route"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -9,14 +10,16 @@ from pyspark.sql.types import StructType
 from musterroll.scale.ordering import newest_per_key
 from musterroll.sources.warehouse import Warehouse
 
+_LEVEL = "level"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each key, the row that is greatest in ``newest_by`` among all that were ever merged in.
 
-    A batch writes only its own newest rows, as one part of the table, so its cost does not grow with the table.
-    Readers settle between the parts, which are folded into one whenever there are more than ``max_parts``.
-    Since an older or repeated row never wins, a batch that is delivered again changes nothing.
+    The table is kept in levels that hold 1, 2, 4... batches. A batch is written to the lowest free level, together with
+    the levels below, which that frees. So after n batches there are about log n parts, and each row has been written
+    about log n times. Since an older or repeated row never wins, a batch that is delivered again changes nothing.
     """
 
     warehouse: Warehouse
@@ -24,17 +27,29 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str]
-    max_parts: int = 20
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Insert or update the rows of one batch: all of them or, if this fails, none."""
-        self.warehouse.replace(self.name, newest_per_key(batch, self.keys, self.newest_by), label=f"batch{batch_id}")
-        if len(self.warehouse.parts(self.name)) > self.max_parts:
-            self.warehouse.replace(self.name, self.read())
+        in_use = self._parts_in_use()
+        level = next(level for level in count() if f"{_LEVEL}{level}" not in in_use)
+        if level:
+            batch = batch.unionByName(self.warehouse.read(self.name, *(f"{_LEVEL}{below}" for below in range(level))))
+        self.warehouse.replace(self.name, newest_per_key(batch, self.keys, self.newest_by), label=f"{_LEVEL}{level}")
 
     def read(self) -> DataFrame:
-        parts = self.warehouse.parts(self.name)
-        if not parts:
+        in_use = self._parts_in_use()
+        if not in_use:
             return self.warehouse.spark.createDataFrame([], self.schema)
-        rows = self.warehouse.read(self.name, *parts)
-        return rows if len(parts) == 1 else newest_per_key(rows, self.keys, self.newest_by)
+        rows = self.warehouse.read(self.name, *in_use)
+        return rows if len(in_use) == 1 else newest_per_key(rows, self.keys, self.newest_by)
+
+    def _parts_in_use(self) -> list[str]:
+        """The labels of all parts but the levels that a higher one has taken in since they were written."""
+        in_use, highest = [], -1
+        for label in reversed(self.warehouse.parts(self.name)):
+            if not label.startswith(_LEVEL):
+                in_use.append(label)
+            elif (level := int(label.removeprefix(_LEVEL))) > highest:
+                in_use.append(label)
+                highest = level
+        return in_use

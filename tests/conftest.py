@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from musterroll.session import build_session
+from tests import small_company
 from tests.awkward import awkward_tables
 from tests.support import large_table_paths, write_extract
 
@@ -28,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,6 +49,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3)
 
 
+@pytest.fixture(scope="session")
+def company_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extract(tmp_path_factory.mktemp("company"), small_company.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {})

@@ -7,6 +7,7 @@ import pytest
 
 from musterroll.catalog import JOBS
 from musterroll.cli import build_parser, main
+from musterroll.operators.settings import RuleSettings
 from musterroll.sources.csv_files import read_csv
 from musterroll.sources.extract import MissingInputError
 from musterroll.sources.warehouse import Warehouse
@@ -21,6 +22,15 @@ def test_options_take_the_types_of_the_arguments():
     assert (chosen.as_of, chosen.months, chosen.missing_only) == (date(2024, 2, 29), 3, True)
     chosen = parse(["email_validation", "--input", "in", "--domain-aliases", '{"old.example": "new.example"}'])
     assert chosen.domain_aliases == {"old.example": "new.example"}
+    chosen = parse(["dq_master_run", "--input", "in", "--settings", '{"working_age": 18}'])
+    assert chosen.settings == RuleSettings(working_age=18)
+
+
+def test_superseded_folders_are_listed(spark, output_dir, capsys):
+    for _ in range(2):
+        Warehouse(spark, output_dir).replace("table", spark.range(1))
+    main(["list_superseded", "--output", output_dir])
+    assert capsys.readouterr().out == f"{output_dir}/table/00000001-whole\n"
 
 
 def test_a_report_is_printed_published_and_exported(spark, small_dir, output_dir, tmp_path, capsys):

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from musterroll.operators import explore as tools
 from musterroll.operators.explore import Relation
 from musterroll.plans import explore, payroll, review, workforce
-from musterroll.sources.extract import Extract
+from musterroll.sources.extract import Extract, MissingInputError
 from musterroll.sources.schemas import ADDRESSES, COMMUNICATIONS, EMPLOYEES, JOBS, WORKERS
+from musterroll.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, read_rows, rows_of
 
 
@@ -27,6 +30,50 @@ def test_a_bad_statement_or_missing_value_raises(spark, small_dir, statement):
         explore.parameterized_query(spark, small_dir, statement)
 
 
+def test_a_statement_sees_only_the_folder_it_is_given(spark, small_dir, tmp_path):
+    spark.range(3).createOrReplaceTempView(WORKERS)
+    assert explore.parameterized_query(spark, small_dir, "SELECT * FROM workers").count() > 3
+    with pytest.raises(MissingInputError, match=WORKERS):
+        explore.parameterized_query(spark, str(tmp_path))
+    assert spark.table(WORKERS).count() == 3
+    assert spark.catalog.dropTempView(WORKERS)
+
+
+@pytest.mark.parametrize("too_few_at_first", [False, True])
+def test_a_large_sample_is_exact_and_ranks_only_rows_with_a_chance(spark, monkeypatch, too_few_at_first):
+    assert tools._entrants(5000) < 5500
+    if too_few_at_first:
+        monkeypatch.setattr(tools, "_entrants", lambda size: size / 3)
+    rows = spark.range(200_000)
+    by_ticket = rows.orderBy(F.xxhash64(F.lit(1), F.lit("all"), "id")).limit(5000)
+    expected = [(number, row.id) for number, row in enumerate(by_ticket.collect(), 1)]
+    assert rows_of(tools.draw_samples(rows, "id", F.lit("all"), 5000, 1), "draw_number", "id") == expected
+
+
+def test_exploring_a_table_known_only_by_its_schema(spark, tmp_path, output_dir):
+    nan, infinity = float("nan"), float("inf")
+    values = {"n": [5, 4, 3, 2, 1], "x": [1, 2, 4, nan, 1], "y": [3, 2, 1, 7, infinity]}
+    labels = {"g": ["a", "a", "b", "b", None], "h": ["f", "F", "f", "F", "f"]}
+    pq.write_table(pa.table(values | labels), tmp_path / "any.parquet")
+    choices = {"identifiers": ["n"], "pivot": ["g", "h", "x"], "order": ["n"], "offset": 1, "page_size": 2}
+    result = explore.table_exploration_run(spark, str(tmp_path), output_dir, "any", sample_size=3, **choices)
+    figures = {row[:3]: row[3] for row in rows_of(result)}
+    assert len(figures) == 2 * 8 + 2 + 3
+    expected = {
+        ("numeric", "x", "value_count"): 4,
+        ("numeric", "x", "p50"): 1.5,
+        ("numeric", "y", "max_value"): 7,
+        ("pearson", "x", "y"): -3 / (2 * 14 / 3) ** 0.5,
+        ("spearman", "x", "y"): -1,
+        ("pivot", "a", "F"): 2,
+    }
+    assert {key: figures[key] for key in expected} == pytest.approx(expected)
+    warehouse = Warehouse(spark, output_dir)
+    assert warehouse.read("any_pivot").columns == ["row_label", "F", "f (2)"]
+    assert rows_of(warehouse.read("any_page"), "row_number", "n") == [(2, 2), (3, 3)]
+    assert warehouse.read("any_sample").select("n").distinct().count() == 3
+
+
 def test_search_terms_are_literal(spark, awkward_dir):
     hits = explore.explore_search(spark, awkward_dir, term="% _ fl", limit=2).collect()
     assert [hit.address_line1 for hit in hits] == ["50% _ FLAT"] * 2

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from musterroll.definitions import definition
 from musterroll.operators import names
-from musterroll.plans import audit, checks, master, profiling, review, validation, workforce
+from musterroll.plans import audit, checks, kpis, master, profiling, review, validation, workforce
 from musterroll.plans.run import CELL_LOG, CREATION_LOG, RUN_STAMP, STEP_LOG
 from musterroll.sources.extract import EXTRACT_DATE, Extract, MissingInputError
 from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOBS, PEOPLE, WORKERS
-from musterroll.sources.warehouse import Warehouse
+from musterroll.sources.warehouse import CURRENT, KEPT_FOR_READERS, Warehouse
+from musterroll.streaming.jobs import stream_person_validation
 from tests.support import assert_matches_sql, failing_writes, read_rows, rows_of, write_extract, write_rows
 
 BOOKKEEPING = (RUN_STAMP, "log_id", "operation_date", "created_date", "created_by", "modified_date", "street_address")
@@ -68,6 +69,32 @@ def test_missing_columns_are_not_taken_for_nulls(spark, small_dir, tmp_path):
         validation.people_cleanse(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("job", [kpis.kpi_quality_score, stream_person_validation])
+def test_reports_and_streams_name_a_missing_column(spark, small_dir, tmp_path, job):
+    folder = write_extract(tmp_path, {})
+    damaged = Extract(spark, small_dir)[PEOPLE].drop("known_as")
+    damaged.write.mode("overwrite").parquet(f"{folder}/{PEOPLE}.parquet")
+    with pytest.raises(MissingInputError, match=f"{PEOPLE}.known_as"):
+        job(spark, folder)
+
+
+def test_any_reader_finds_the_current_rows_and_earlier_runs_are_listed(spark, output_dir):
+    for size in (5, 2):
+        Warehouse(spark, output_dir).replace("table", spark.range(size))
+    table = Path(output_dir, "table")
+    current = [str(table / name) for name in (table / CURRENT).read_text().split()]
+    assert rows_of(spark.read.parquet(*current)) == [(0,), (1,)]
+    assert Warehouse(spark, output_dir).superseded("table") == [str(table / "00000001-whole")]
+
+
+def test_a_run_retires_only_what_it_wrote_itself(spark, warehouse):
+    Warehouse(spark, warehouse.folder).replace("table", spark.range(1))
+    for size in range(6):
+        warehouse.replace("table", spark.range(size))
+    left = sorted(int(folder.name[:8]) for folder in Path(warehouse.folder, "table").glob("*-whole"))
+    assert left == [1, *range(7 - KEPT_FOR_READERS, 8)]
+
+
 def test_a_cleansing_job_replaces_its_table_and_adds_to_the_log(spark, small_dir, warehouse):
     first, second = (rows_of(validation.people_cleanse(spark, small_dir, warehouse.folder)) for _ in range(2))
     table, log = warehouse.read("people_cleanse"), warehouse.read(STEP_LOG)

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from musterroll.catalog import JOBS
+from musterroll.operators.review import summarize_review
+from musterroll.plans.findings import ExtractFindings
+from musterroll.plans.review import history_of, monthly_dates
+from musterroll.sources.extract import EXTRACT_DATE, Extract
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -57,3 +61,15 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["profile_top_values", "explore_sample"])
 def test_the_top_of_each_group_is_taken_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+def test_the_people_table_is_validated_in_one_scan(spark, awkward_dir, plan_of, capsys):
+    def scans_of_people(plan):
+        return len(re.findall("^ReadSchema: .*(first_name|date_of_birth|current_employee_flag)", plan, re.MULTILINE))
+
+    findings = ExtractFindings(Extract(spark, awkward_dir), EXTRACT_DATE)
+    history = history_of(findings.extract, monthly_dates(EXTRACT_DATE))
+    for rows, scans in [(findings.review, 1), (history, 1), (summarize_review(findings.verdicts), 0)]:
+        rows.explain("formatted")
+        assert scans_of_people(capsys.readouterr().out) == scans
+    assert not re.search("date_of_birth|current_employee_flag|_shared", plan_of("exception_worklists"))

@@ -1,9 +1,11 @@
 """Declared and learned table contracts. All rows are made up for the tests, and some are broken on purpose."""
 
+import json
 import logging
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from musterroll.operators import rules
@@ -11,7 +13,7 @@ from musterroll.operators.rule_discovery import TOLERANCE, learn_contracts
 from musterroll.operators.rule_packs import PERSON_CONTACTS_CONTRACT, worker_contracts
 from musterroll.operators.table_contracts import TableContract, row_violations, rule_results, table_verdicts
 from musterroll.plans import checks, discovery
-from musterroll.sources.extract import EXTRACT_DATE
+from musterroll.sources.extract import EXTRACT_DATE, Extract, MissingInputError
 from musterroll.sources.schemas import EMPLOYEES, JOBS, PEOPLE, WORKERS
 from musterroll.sources.synthetic import generate_worker_tables
 from musterroll.sources.warehouse import Warehouse
@@ -95,6 +97,47 @@ def test_ranges_are_learned_for_amounts_but_not_for_ids(spark):
     assert rows_of(found, "column_name", "rule_name", "failing_value") == [("salary", "number_range", "400000.00")]
 
 
+def test_any_number_of_codes_or_shapes_and_large_numbers_are_learned(spark):
+    def codes(count):
+        return F.when(F.col("id") == count, "C999").otherwise(F.format_string("C%03d", F.col("id") % count))
+
+    rows = spark.range(5000).select(
+        F.col("id").alias("row_id"),
+        *(codes(count).alias(f"of_{count}") for count in (31, 50, 250)),
+        F.expr("concat(repeat('a-', int(id % 12)), id)").alias("of_12_shapes"),
+        (100_001 + F.col("id") % 400).alias("amount"),
+    )
+    (contract,) = learn_contracts({"codes": rows})
+    assert {("of_12_shapes", "pattern"), ("amount", "number_range")} < {(r.column, r.name) for r in contract.rules}
+    found = rows_of(row_violations({"codes": rows}, [contract]), "row_key", "column_name", "rule_name")
+    assert found == [(count, f"of_{count}", "allowed_values") for count in (31, 50, 250)]
+
+
+def test_dates_are_ordered_wherever_their_columns_stand(spark):
+    offsets = {"ended": "if(id = 7, -5, 100)", "seen": "id * 7 % 200 - 50", "begun": "0", "signed": "id % 9 - 4"}
+    days = [f"date_add(DATE '2020-01-01', int(id + {offset})) AS {name}" for name, offset in offsets.items()]
+    (contract,) = learn_contracts({"spells": spark.range(400).selectExpr("id AS row_id", *days)})
+    orders = [(rule.column, rule.description) for rule in contract.rules_of(rules.DateOrder)]
+    assert orders == [("ended", "is not before begun or signed")]
+
+
+def test_a_gate_takes_its_rules_from_a_file(spark, company_dir, tmp_path, output_dir):
+    pack = [
+        {"rule": "number_range", "column": "salary", "least": 1, "greatest": 100_000},
+        {"rule": "date_range", "column": "hire_date", "earliest": "1990-01-01", "latest": "2025-01-15"},
+        {"rule": "foreign_key", "column": "job_id", "parent": JOBS},
+    ]
+    (tmp_path / "pay.json").write_text(json.dumps(pack))
+    checks.rule_pack_gate(spark, company_dir, output_dir, EMPLOYEES, str(tmp_path / "pay.json"))
+    warehouse, employees = Warehouse(spark, output_dir), Extract(spark, company_dir)[EMPLOYEES]
+    assert rows_of(warehouse.read("employees_passed")) == rows_of(employees.where("employee_id <> 8"))
+    assert rows_of(warehouse.read("employees_quarantine"), "employee_id", "broken_rules") == [(8, "salary:number_range")]
+    logged = dict(rows_of(warehouse.read("rule_log"), "rule", "failure_count"))
+    assert logged == {"hire_date:date_range": 0, "job_id:foreign_key": 0, "salary:number_range": 1}
+    with pytest.raises(MissingInputError, match="workers.salary, workers.hire_date"):
+        checks.rule_pack_gate(spark, company_dir, output_dir, WORKERS, str(tmp_path / "pay.json"))
+
+
 def test_learned_rules_hold_for_nearly_all_rows_and_the_rest_are_listed(spark, sample_dir):
     learned = discovery.discovered_rules(spark, sample_dir).collect()
     wordings = {(rule.table_name, rule.column_name, rule.rule_name): rule.expectation for rule in learned}

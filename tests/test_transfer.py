@@ -6,14 +6,17 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from musterroll.plans import transfer
+from musterroll.plans import transfer, workforce
+from musterroll.sources import csv_files
 from musterroll.sources.csv_files import read_csv, write_csv
 from musterroll.sources.database import ENVIRONMENT, Database, private_database
 from musterroll.sources.extract import Extract, MissingInputError
 from musterroll.sources.schemas import ADDRESSES, COLUMNS, COMMUNICATIONS, EMPLOYEES, WORKER_TABLES, WORKERS
 from musterroll.sources.warehouse import Warehouse
-from tests.support import configured, rows_of
+from tests.small_company import TABLES
+from tests.support import configured, in_order, rows_of
 
 
 def write_worker_files(folder: Path, line_end="\r\n", **tables) -> str:
@@ -51,6 +54,34 @@ def test_csv_keeps_every_short_mix_of_special_characters(spark, output_dir):
     assert rows_of(read_csv(spark, output_dir, rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
+    texts = [None, *("".join(mix) for size in range(5) for mix in product('a ,"\\\r\n#\0', repeat=size)), "x\n" * 30_000]
+    rows = [(text, text, text) for text in texts]
+    with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL).writerows([("A", "B", "C"), *rows])
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 0)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        read = read_csv(spark, str(tmp_path / "one.csv"), "a string, b string, c string")
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        assert rows_of(read) == in_order(rows)
+
+
+def test_a_split_file_with_a_malformed_record_fails(spark, tmp_path, monkeypatch):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4,5\n")
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 0)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path / "one.csv"), "a string, b string").collect()
+
+
+def test_the_reports_run_on_what_was_loaded(spark, tmp_path, output_dir):
+    counts = rows_of(workforce.worker_load_report_run(spark, write_worker_files(tmp_path, **TABLES), output_dir))
+    assert len(counts) == 13
+    assert {("worker_directory", 2, 1), ("worker_assignments", 3, 6), ("assignment_statistics", 1, 0)} < set(counts)
+    assert rows_of(Warehouse(spark, output_dir).read("assignment_statistics")) == [("D1", 2, 3, 30.0, 20, 40, 30.0)]
+    assert rows_of(workforce.worker_load_report_run(spark, output_dir, already_loaded=True)) == counts
+
+
 def test_both_exports_hold_the_same_rows_for_any_csv_reader(spark, awkward_dir, output_dir):
     exported = transfer.employee_export(spark, awkward_dir, output_dir)
     as_csv, as_parquet = sorted(Path(output_dir).iterdir())
