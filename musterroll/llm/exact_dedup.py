@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musterroll.llm.documents import ROW_KEY, SPACES, keep_documents, row_key, text_of
 from musterroll.scale.skew import lookup
-from musterroll.scale.staging import scratch_folder, staged
+from musterroll.scale.staging import staged, temporary_folder
 from musterroll.sources import files
 
 
@@ -26,7 +26,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
-        folder = str(folder or scratch_folder(spark, "digests")).rstrip("/")
+        folder = str(folder or temporary_folder(spark, "digests")).rstrip("/")
         if existing := files.matching(spark, f"{folder}/buckets-*"):
             buckets = int(existing[0].rpartition("-")[2])
         self.spark = spark

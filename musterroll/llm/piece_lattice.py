@@ -1,18 +1,23 @@
 """Segmenting text into the pieces of a SentencePiece vocabulary, by a suffix array and one pass over a lattice.
 
-The text is indexed once. A binary search for each piece gives the range of suffixes that begin with it, and so all
+The text is indexed. A binary search for each piece gives the range of suffixes that begin with it, and so all
 its occurrences. These are the edges of a lattice, which are sorted by position and relaxed from left to right.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 
+# So many symbols share one suffix array. A longer text is indexed in overlapping windows, which loses no edge.
+WINDOW_SYMBOLS = 1 << 19
 REMEMBERED_PAIRS = 1 << 18
 
+# The start, the end and the piece.
+Edge = tuple[int, int, int]
+
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -78,8 +83,7 @@ class Lattice:
 
     def path(self, symbols: np.ndarray, by_merges: bool) -> tuple[np.ndarray, np.ndarray]:
         """The start and the piece of each step of the segmentation."""
-        edges = zip(*map(memoryview, self.edges(symbols)), strict=True)
-        last = (self._relax_merges if by_merges else self._relax_scores)(edges, len(symbols))
+        last = (self._relax_merges if by_merges else self._relax_scores)(self._all_edges(symbols), len(symbols))
         position, pieces, lengths = len(symbols), [], self.lengths
         while position:
             pieces.append(last[position])
@@ -87,7 +91,16 @@ class Lattice:
         pieces = np.array(pieces[::-1])
         return np.cumulative_sum(np.array(lengths)[pieces], include_initial=True)[:-1], pieces
 
-    def _relax_scores(self, edges, size: int) -> list[int]:
+    def _all_edges(self, symbols: np.ndarray) -> Iterator[Edge]:
+        def ending_after(done: int) -> Iterator[Edge]:
+            first = max(done - self.depth, 0)
+            starts, ends, pieces = self.edges(symbols[first : done + WINDOW_SYMBOLS])
+            new = ends.searchsorted(done - first, side="right")
+            return zip(*map(memoryview, (starts[new:] + first, ends[new:] + first, pieces[new:])), strict=True)
+
+        return chain.from_iterable(map(ending_after, range(0, len(symbols), WINDOW_SYMBOLS)))
+
+    def _relax_scores(self, edges: Iterable[Edge], size: int) -> list[int]:
         """For a unigram model: the last piece of the highest-scoring path to each position."""
         last, best, scores = [-1] * (size + 1), [0.0] + [-math.inf] * size, self.scores
         for start, end, piece in edges:
@@ -95,7 +108,7 @@ class Lattice:
                 last[end], best[end] = piece, best[start] + scores[piece]
         return last
 
-    def _relax_merges(self, edges, size: int) -> list[int]:
+    def _relax_merges(self, edges: Iterable[Edge], size: int) -> list[int]:
         """For a BPE model, whose scores are merge priorities and do not add up: the last piece at each position.
 
         A path is what merging gives exactly if merging leaves each two neighbours on it as they are (Berglund and

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from musterroll.llm.documents import ROW_KEY, row_key, text_of
 from musterroll.llm.workers import run_sums, slices, text_function
 from musterroll.scale.skew import lookup
-from musterroll.scale.staging import scratch_folder, staged, staged_and_measured
+from musterroll.scale.staging import staged, staged_and_measured, temporary_folder
 from musterroll.sources import files
 
 # A worker remembers the counts of so many words, of up to so many characters. Others are encoded when they come.
@@ -114,7 +114,7 @@ class CountCache:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or scratch_folder(spark, "token-counts"))
+        self.folder = str(folder or temporary_folder(spark, "token-counts"))
         file_system, located = files.locate(spark, self.folder)
         file_system.mkdirs(located)
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.scale.staging import scratch_folder
-from musterroll.sources.files import locate
+from musterroll.sources import files
 
 # Working arrays are many times the size of their text, so a worker takes this much text at a time.
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "musterroll-workers.zip"
 _BLOCK_CELLS = 1 << 12
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once in an application, so that it need not be installed there."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    file_system, path = locate(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
+    with _shipping:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        file_system, located = files.locate(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
+        path = file_system.makeQualified(located).toString()
+        files.write(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:

@@ -34,7 +34,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c"),
     (4, "One"),
-    (5, "naïve Ünïcödé 日本語のテキスト 🙂🙂 İstanbul ΟΔΟΣ é a b c\x1fd\x85e f \x00 <|endoftext|> <s>"),
+    (5, "naïve Ünï 日本語のテキスト 🙂🙂 İzmir ΟΔΟΣ e\u0301 a\xa0b c\x1fd\x85e\u2028f \x00 <|endoftext|> <s>"),
     (6, prose(6, 60)),
     (7, prose(6, 60)),
     (8, prose(8, 40)),

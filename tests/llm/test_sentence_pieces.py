@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from musterroll.llm import piece_lattice
 from musterroll.llm.jobs import PIECE_VOCABULARY, document_pieces, vocabulary_path
 from musterroll.llm.piece_lattice import suffix_array
 from musterroll.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
@@ -50,6 +51,12 @@ def test_jumbled_pieces_and_runs_of_spaces_encode_as_in_the_library(model, libra
     assert model.decode(encoded).to_pylist() == texts
 
 
+def test_a_word_longer_than_the_index_window_is_encoded_whole(model, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "WINDOW_SYMBOLS", 50)
+    texts = ["internationalization" * 20 + " " * 130 + "=" * 170]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_path_of_highest_score():
     draw = random.Random(1)
     pieces = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "ca", "▁abca", "cab"]
