@@ -117,10 +117,9 @@ def corrections_merge(
     """
     run = Run.start(spark, input_dir, output_dir, [PEOPLE], as_of)
     people, warehouse = run.extract[PEOPLE], run.warehouse
-    if CORRECTED_PEOPLE not in warehouse:
-        warehouse.replace(CORRECTED_PEOPLE, corrections.uncorrected_copy(people))
+    copy = warehouse.read(CORRECTED_PEOPLE) if CORRECTED_PEOPLE in warehouse else corrections.uncorrected_copy(people)
     fixes = staged(corrections.find_fixes(people, as_of), "fixes")
-    target = warehouse.replace(CORRECTED_PEOPLE, corrections.merge_fixes(warehouse.read(CORRECTED_PEOPLE), fixes))
+    target = warehouse.replace(CORRECTED_PEOPLE, corrections.merge_fixes(copy, fixes))
 
     log = warehouse.read(CORRECTION_LOG) if CORRECTION_LOG in warehouse else None
     entries = corrections.unlogged_fixes(target, fixes, log).withColumn("created_date", run.time)

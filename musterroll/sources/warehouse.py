@@ -60,7 +60,7 @@ class Warehouse:
         return dict(reversed(parts.items()))
 
     def superseded(self, table: str) -> list[str]:
-        """The folders, finished or failed, whose place a later write has taken. No reader that starts now needs them."""
+        """The folders, finished or failed, whose place a later write has taken. No new reader needs them."""
         parts, folders = self.parts(table), []
         for name in reversed(self._writes(table)):
             path = f"{self.folder}/{table}/{name}"

@@ -36,7 +36,8 @@ def test_a_name_whose_capital_has_another_small_letter_is_nowhere_an_issue(spark
 
 
 def test_a_digraph_opens_a_name_in_upper_case(spark):
-    assert rows_of(names.validate_names(frame(spark, PEOPLE, [person(1, "ǆemal", "x")])), "first_name") == [("Ǆemal",)]
+    cleaned = names.validate_names(frame(spark, PEOPLE, [person(1, "ǆemal", "x")]))
+    assert rows_of(cleaned, "first_name") == [("Ǆemal",)]
 
 
 def test_the_review_alone_equals_that_of_the_master_run_under_the_same_settings(spark, company_dir, output_dir):

@@ -131,7 +131,8 @@ def test_a_gate_takes_its_rules_from_a_file(spark, company_dir, tmp_path, output
     checks.rule_pack_gate(spark, company_dir, output_dir, EMPLOYEES, str(tmp_path / "pay.json"))
     warehouse, employees = Warehouse(spark, output_dir), Extract(spark, company_dir)[EMPLOYEES]
     assert rows_of(warehouse.read("employees_passed")) == rows_of(employees.where("employee_id <> 8"))
-    assert rows_of(warehouse.read("employees_quarantine"), "employee_id", "broken_rules") == [(8, "salary:number_range")]
+    quarantined = warehouse.read("employees_quarantine")
+    assert rows_of(quarantined, "employee_id", "broken_rules") == [(8, "salary:number_range")]
     logged = dict(rows_of(warehouse.read("rule_log"), "rule", "failure_count"))
     assert logged == {"hire_date:date_range": 0, "job_id:foreign_key": 0, "salary:number_range": 1}
     with pytest.raises(MissingInputError, match="workers.salary, workers.hire_date"):

@@ -56,8 +56,8 @@ def test_csv_keeps_every_short_mix_of_special_characters(spark, output_dir):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
-    texts = [None, *("".join(mix) for size in range(5) for mix in product('a ,"\\\r\n#\0', repeat=size)), "x\n" * 30_000]
-    rows = [(text, text, text) for text in texts]
+    texts = [None, *("".join(mix) for size in range(5) for mix in product('a ,"\\\r\n#\0', repeat=size))]
+    rows = [(text, text, text) for text in [*texts, "x\n" * 30_000]]
     with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL).writerows([("A", "B", "C"), *rows])
     monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 0)
