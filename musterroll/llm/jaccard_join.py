@@ -15,21 +15,23 @@ a band is first cut into blocks, in a way that cannot part two linked documents:
 Shingles are told apart by 64-bit hashes. Nothing else is approximate: the sketch affects the speed alone.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched, groupby
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from musterroll.llm import jaccard_tiles
 from musterroll.llm.documents import keep_documents, row_key, text_of
-from musterroll.llm.jaccard_tiles import Similarity
+from musterroll.llm.jaccard_tiles import Similarity, Tile
 from musterroll.llm.word_hashes import shingle_sets
-from musterroll.llm.workers import count_cells, map_slices
+from musterroll.llm.workers import count_cells, map_slices, text_function
 from musterroll.scale.graphs import components
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged, staged_and_measured
@@ -38,8 +40,6 @@ from musterroll.scale.staging import staged, staged_and_measured
 CHUNK_DOCUMENTS = 1000
 CHUNK_SHINGLES = 1_000_000
 
-_COMPARED = pa.schema({"hub": pa.int64(), "doc_id": pa.int64(), "root": pa.int64(), "text": pa.string()})
-
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to, its own included.
@@ -49,10 +49,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     links of all of them. A row without an id links with nothing and has no component. Other columns are ignored, and
     no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    postings = _postings(texts, similarity)
-    sizes = postings.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles")
-    groups = components(_links(texts, staged(_blocks(postings), "blocks"), sizes, similarity))
+    texts = _texts(docs)
+    sizes, blocks = _sizes_and_blocks(texts, similarity)
+    groups = components(_connections(texts, blocks, sizes, similarity))
     smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
     component_id = F.coalesce("smallest", "doc_id").alias("component_id")
@@ -70,6 +69,47 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return keep_documents(docs, verdicts.withColumn("kept", F.col("component_id").isNull()))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, as ids ``a`` and ``b``, the smaller first, with their ``jaccard`` similarity.
+
+    Documents with the same shingles are paired only with the smallest id among them, which stands for them in all other
+    links. Even so, n different texts that are all alike have some n² links: where groups are enough, use
+    ``find_near_copies``. Rows without an id or without words are in no pair, and a pair is listed once.
+    """
+
+    def digests(some: pa.Array) -> pa.Array:
+        sets = shingle_sets(some, similarity.width)
+        return pa.array([sha256(shingles).digest() if len(shingles) else None for shingles in sets], pa.binary())
+
+    texts, doc_id = _texts(docs), F.col("doc_id")
+    digest = text_function(docs.sparkSession, digests, "binary")("text").alias("digest")
+    digested = staged(texts.select("doc_id", *row_key(), digest), "set-digests").dropna()
+    members = lookup(digested, digested.groupBy("digest").agg(F.min(doc_id).alias("a")), "digest", "inner")
+    copies = members.select("a", doc_id.alias("b"), F.lit(1.0).alias("jaccard"))
+    texts = staged(keep_documents(texts, members.withColumn("kept", doc_id == F.col("a"))), "distinct-sets")
+
+    def links(rows: list[dict], tile: Tile) -> Iterator[dict]:
+        for one, other, jaccard in tile.links():
+            a, b = sorted((rows[one]["doc_id"], rows[other]["doc_id"]))
+            yield {"a": a, "b": b, "jaccard": jaccard}
+
+    sizes, blocks = _sizes_and_blocks(texts, similarity)
+    chunks = F.coalesce("chunks", F.lit(2))
+    seats = _in_pairs_of_chunks(lookup(blocks, _crowded(blocks, sizes), "hub"), _chunk_among(chunks), chunks)
+    linked = _each_tile(texts.join(seats, "doc_id"), similarity, links, "a bigint, b bigint, jaccard double")
+    return copies.unionByName(linked).where("a < b").groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+
+
+def _sizes_and_blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    postings = _postings(texts, similarity)
+    sizes = postings.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles")
+    return sizes, staged(_blocks(postings), "blocks")
+
+
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return map(jaccard_tiles.sketch_cells, shingle_sets(batch["text"], similarity.width))
@@ -101,7 +141,7 @@ def _blocks(postings: DataFrame) -> DataFrame:
     return members.select("hub", F.explode(F.array("hub", "doc_id", "follower")).alias("doc_id")).dropna().distinct()
 
 
-def _links(texts: DataFrame, blocks: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+def _connections(texts: DataFrame, blocks: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs ``a`` and ``b`` that connect exactly what the links connect, at most one for each member of a tile."""
     crowded = _crowded(blocks, sizes)
     chunks, is_hub = F.coalesce("chunks", F.lit(1)), F.col("doc_id") == F.col("hub")
@@ -134,39 +174,48 @@ def _crowded(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _crossed(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal crowded blocks anew, loose members into the first chunks, and pair those chunks with all others."""
-    loose_chunks, own, other = F.col("loose_chunks"), F.col("own"), F.col("other")
-    counts = members.where("loose").groupBy("hub").count().join(crowded, "hub")
-    counts = counts.select("hub", "chunks", F.ceil(F.col("count") / F.col("capacity")).alias("loose_chunks"))
-    all_chunks = loose_chunks + F.col("chunks")
-    chunk = F.when(F.col("loose"), _chunk_among(loose_chunks)).otherwise(loose_chunks + _chunk_among(F.col("chunks")))
-    partners = F.when(F.col("loose"), all_chunks).otherwise(loose_chunks)
-    return (
-        lookup(members, counts, "hub", "inner", rare=True)
-        .withColumn("own", chunk)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where(own != other)
-        .withColumns({"tile": F.least(own, other) * all_chunks + F.greatest(own, other), "keep_text": F.lit(False)})
-    )
+    loose, loose_chunks, chunks = map(F.col, ("loose", "loose_chunks", "chunks"))
+    counts = members.where(loose).groupBy("hub").count().join(crowded, "hub")
+    counts = counts.select("hub", chunks, F.ceil(F.col("count") / F.col("capacity")).alias("loose_chunks"))
+    chunk = F.when(loose, _chunk_among(loose_chunks)).otherwise(loose_chunks + _chunk_among(chunks))
+    partners = F.when(loose, loose_chunks + chunks).otherwise(loose_chunks)
+    return _in_pairs_of_chunks(lookup(members, counts, "hub", "inner", rare=True), chunk, partners)
+
+
+def _in_pairs_of_chunks(members: DataFrame, chunk: Column, partners: Column) -> DataFrame:
+    """Seat each member in the tiles that its chunk forms with each other chunk numbered below ``partners``."""
+    other = F.col("other")
+    tile = F.shiftleft(F.least(chunk, other), 32) + F.greatest(chunk, other)
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).where(chunk != other)
+    return paired.withColumns({"tile": tile, "keep_text": F.lit(False)})
 
 
 def _compare(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """For each member of each tile, its ``root``; that is the hub for all that link to it."""
-    tiles = seated.select("hub", "tile", "doc_id", "keep_text", "text").repartition("hub", "tile")
-    tiles = tiles.sortWithinPartitions("hub", "tile", F.col("doc_id") != F.col("hub"), "doc_id")
-    return map_slices(tiles, partial(_compare_tiles, similarity), "hub bigint, doc_id bigint, root bigint, text string")
 
+    def rooted(rows: list[dict], tile: Tile) -> Iterator[dict]:
+        return (row | {"root": rows[root]["doc_id"]} for row, root in zip(rows, tile.roots(), strict=True))
+
+    return _each_tile(seated, similarity, rooted, "hub bigint, doc_id bigint, root bigint, text string")
+
+
+def _each_tile(
+    seated: DataFrame, similarity: Similarity, function: Callable[[list[dict], Tile], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Apply a function to the rows, hub first, and the sets of each tile. A task holds one tile at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-def _compare_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[dict]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for row, shingles in zip(batch.to_pylist(), shingle_sets(batch["text"], similarity.width), strict=True):
                 yield row | {"shingles": shingles, "text": row["text"] if row["keep_text"] else None}
 
-    def compared() -> Iterator[dict]:
-        for _, rows in groupby(members(), itemgetter("hub", "tile")):
-            tile = list(rows)
-            roots = jaccard_tiles.linked_roots([row["shingles"] for row in tile], similarity)
-            yield from (row | {"root": tile[root]["doc_id"]} for row, root in zip(tile, roots, strict=True))
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (list(rows) for _, rows in groupby(members(batches), itemgetter("hub", "tile")))
+        found = (function(rows, Tile([row["shingles"] for row in rows], similarity)) for rows in tiles)
+        for rows in batched(chain.from_iterable(found), 256):
+            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    for rows in batched(compared(), 256):
-        yield pa.RecordBatch.from_pylist(list(rows), _COMPARED)
+    dealt = seated.select("hub", "tile", "doc_id", "keep_text", "text").repartition("hub", "tile")
+    in_order = dealt.sortWithinPartitions("hub", "tile", F.col("doc_id") != F.col("hub"), "doc_id")
+    return map_slices(in_order, results, schema)

@@ -99,29 +99,45 @@ def signatures(sets: Sequence[np.ndarray]) -> np.ndarray:
     return bitmaps.view(np.uint64)
 
 
-def linked_roots(sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndarray:
-    """For each set of a tile, the place of the first set that it is linked to, directly or through others.
+class Tile:
+    """The sets that are compared with each other in one task, named by their places."""
 
-    Each bit in which two signatures differ stands for a shingle that only one set has, which bounds their overlap from
-    above. Only pairs that could still link are intersected, and sets already linked through others are not compared.
-    """
-    sizes, bitmaps = np.array([len(shingles) for shingles in sets]), signatures(sets)
-    roots = np.where(sizes > 0, -1, np.arange(len(sets)))
-    for root in range(len(sets)):
-        if roots[root] >= 0:
-            continue
-        roots[root] = root
-        reached = [root]
-        while reached and (roots < 0).any():
-            one = reached.pop()
-            needed = similarity.least_overlap(sizes[one], sizes)
-            others = np.flatnonzero((roots < 0) & (np.minimum(sizes, sizes[one]) >= needed))
-            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
-            for other in others[(sizes[one] + sizes[others] - differing) // 2 >= needed[others]]:
-                if _overlap(sets[one], sets[other]) >= needed[other]:
-                    roots[other] = root
-                    reached.append(other)
-    return roots
+    def __init__(self, sets: Sequence[np.ndarray], similarity: Similarity):
+        self.sets, self.similarity = sets, similarity
+        self.sizes, self.bitmaps = np.array([len(shingles) for shingles in sets]), signatures(sets)
+
+    def partners(self, one: int, among: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Those of the marked sets that link with this one, each with the number of shingles shared.
+
+        Each bit in which two signatures differ stands for a shingle that only one set has, which bounds their overlap
+        from above. Only pairs that could still link are intersected.
+        """
+        sizes, size = self.sizes, self.sizes[one]
+        needed = self.similarity.least_overlap(size, sizes).clip(min=1)
+        others = np.flatnonzero(among & (np.minimum(sizes, size) >= needed))
+        differing = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[one]).sum(axis=1, dtype=np.int64)
+        for other in others[(size + sizes[others] - differing) // 2 >= needed[others]]:
+            if (shared := _overlap(self.sets[one], self.sets[other])) >= needed[other]:
+                yield other, shared
+
+    def links(self) -> Iterator[tuple[int, int, float]]:
+        """Every linked pair, with its Jaccard similarity."""
+        places = np.arange(len(self.sets))
+        for one in places:
+            for other, shared in self.partners(one, places > one):
+                yield one, other, shared / (self.sizes[one] + self.sizes[other] - shared)
+
+    def roots(self) -> np.ndarray:
+        """For each set, the first that links lead to. Sets that are already linked through others are not compared."""
+        roots = np.full(len(self.sets), -1)
+        for root in range(len(self.sets)):
+            if roots[root] < 0:
+                roots[root], reached = root, [root]
+                while reached and (roots < 0).any():
+                    for other, _ in self.partners(reached.pop(), roots < 0):
+                        roots[other] = root
+                        reached.append(other)
+        return roots
 
 
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:

@@ -91,6 +91,11 @@ def near_copies(spark: SparkSession, input_dir: str, percent: int = 75, width: i
     return jaccard_join.find_near_copies(Extract(spark, input_dir)["documents"], similarity)
 
 
+def similar_documents(spark: SparkSession, input_dir: str, percent: int = 75, width: int = 5) -> DataFrame:
+    """List the pairs of documents that share most of their word shingles, with their Jaccard similarity."""
+    return jaccard_join.similar_pairs(Extract(spark, input_dir)["documents"], jaccard_join.Similarity(percent, width))
+
+
 def document_toxicity(
     spark: SparkSession, input_dir: str, threshold: float = 0.7, max_examples: int = 20_000
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from musterroll.llm import jaccard_join, jaccard_tiles
-from musterroll.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
+from musterroll.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, similar_pairs
 from musterroll.llm.word_hashes import shingle_sets
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows_of
@@ -68,12 +68,25 @@ def test_no_link_is_lost_however_blocks_are_cut(spark, monkeypatch, similarity,
     assert rows_of(find_near_copies(documents(spark, rows), similarity)) == joined_by_hand(rows, similarity)
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_DOCUMENTS", 8)
+    rows = [*ODD_ROWS, *families(200, seed=1)]
+    first_with, expected = {}, set()
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and words_of(row[1])):
+        if (first := first_with.setdefault(frozenset(shingles_of(text, 5)), doc_id)) != doc_id:
+            expected.add((first, doc_id, 1.0))
+    for (one, a), (other, b) in combinations(first_with.items(), 2):
+        if (jaccard := len(one & other) / (len(one) + len(other) - len(one & other))) >= 0.75:
+            expected.add((a, b, jaccard))
+    assert rows_of(similar_pairs(with_clashing_columns(documents(spark, rows)))) == sorted(expected)
+
+
 def test_signatures_spare_the_intersections_and_a_mass_of_copies_needs_one_each(monkeypatch):
     intersected, overlap = [], jaccard_tiles._overlap
     monkeypatch.setattr(jaccard_tiles, "_overlap", lambda *sets: intersected.append(sets) or overlap(*sets))
     texts = [f"{prose(0, 100)} {number}" for number in range(200)]
     texts += [f"{prose(0, 60)} {prose(number, 40)}" for number in range(1, 200)]
-    roots = jaccard_tiles.linked_roots(shingle_sets(pa.array(texts), 5), Similarity())
+    roots = jaccard_tiles.Tile(shingle_sets(pa.array(texts), 5), Similarity()).roots()
     assert roots.tolist() == [0] * 200 + list(range(200, 399))
     assert len(intersected) == 199
 
