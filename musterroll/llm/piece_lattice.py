@@ -7,16 +7,29 @@ its occurrences. These are the edges of a lattice, which are sorted by position
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 # So many symbols share one suffix array. A longer text is indexed in overlapping windows, which loses no edge.
 WINDOW_SYMBOLS = 1 << 19
-REMEMBERED_PAIRS = 1 << 18
+# Words are relaxed side by side, a position at a time, while there are so many edges to a position.
+MIN_EDGES_AT_ONCE = 32
+# The size, a prime, of the table that remembers which pieces may follow each other.
+REMEMBERED_PAIRS = 4_194_301
 
-# The start, the end and the piece.
-Edge = tuple[int, int, int]
+
+class Edges(NamedTuple):
+    """Occurrences of pieces, in the order of ``places``: how far into its word each one ends."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    places: np.ndarray
+
+    def one_by_one(self, first: int = 0) -> Iterator[tuple[int, int, int]]:
+        return zip(*(memoryview(values[first:]) for values in self[:3]), strict=True)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -44,81 +57,102 @@ class Lattice:
         self.unknown = unknown
         self.pieces = {**pieces, unknown: ""}
         self.scores = {**scores, unknown: min(scores.values()) - 10}
-        self.lengths = [len(self.pieces.get(piece_id) or " ") for piece_id in range(max(self.pieces) + 1)]
-        self.depth = max(self.lengths)
+        self.lengths = np.array([len(self.pieces.get(piece_id) or " ") for piece_id in range(max(self.pieces) + 1)])
+        self.depth = int(self.lengths.max())
         self._priorities = {piece: scores[piece_id] for piece_id, piece in pieces.items()}
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._may_follow = lru_cache(1 << 16)(self._stay_apart)
+        self._verdicts = np.full(REMEMBERED_PAIRS, -1)
 
         # Characters are numbered from 1 in two bytes, high byte first, so that rows of them compare as byte strings.
         alphabet = np.unique(code_points("".join(pieces.values())))
         self._symbol_of = np.zeros(0x110000, ">u2")
         self._symbol_of[alphabet] = np.arange(1, len(alphabet) + 1)
-        self._ids = np.array(list(pieces))
+        self._ids = np.array(sorted(pieces, key=lambda piece_id: (-len(pieces[piece_id]), pieces[piece_id])))
         spelled = np.zeros((len(pieces), self.depth), ">u2")
-        within = np.arange(self.depth) < np.array(self.lengths)[self._ids, None]
-        spelled[within] = self.symbols(code_points("".join(pieces.values())))
+        within = np.arange(self.depth) < self.lengths[self._ids, None]
+        spelled[within] = self.symbols(code_points("".join(map(pieces.get, self._ids))))
         self._first_match = spelled.view(f"S{2 * self.depth}").flatten()
         spelled[~within] = 0xFFFF
         self._last_match = spelled.view(f"S{2 * self.depth}").flatten()
 
     def symbols(self, points: np.ndarray) -> np.ndarray:
-        """The symbol for each code point. No piece holds the symbol 0, so none can span it."""
+        """The symbol for each code point. No piece holds the symbol 0, so it ends a word."""
         return self._symbol_of[points]
 
-    def edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and piece of every occurrence of every piece, by end and then longest first."""
+    def occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the id of every occurrence of every piece, longest pieces first."""
         suffixes = suffix_array(symbols, self.depth)
         padded = np.pad(symbols, (0, self.depth))
         openings = np.ndarray(len(symbols), self._first_match.dtype, padded, strides=(2,))[suffixes]
         firsts = openings.searchsorted(self._first_match)
         counts = openings.searchsorted(self._last_match, side="right") - firsts
         starts = suffixes[np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
-        pieces, lengths = np.repeat(self._ids, counts), np.array(self.lengths)
+        pieces = np.repeat(self._ids, counts)
 
-        uncovered = np.delete(np.arange(len(symbols)), starts[lengths[pieces] == 1])
-        starts, pieces = np.append(starts, uncovered), np.append(pieces, np.full(len(uncovered), self.unknown))
-        ends = starts + lengths[pieces]
-        order = np.argsort(ends * (self.depth + 1) - lengths[pieces])
-        return starts[order], ends[order], pieces[order]
+        uncovered = symbols != 0
+        uncovered[starts[self.lengths[pieces] == 1]] = False
+        return np.append(starts, np.flatnonzero(uncovered)), np.append(pieces, np.full(uncovered.sum(), self.unknown))
+
+    def edges(self, symbols: np.ndarray) -> Iterator[Edges]:
+        """The edges that end in each window in turn. An edge comes after all that end where it starts."""
+        for done in range(0, len(symbols), WINDOW_SYMBOLS):
+            first = max(done - self.depth, 0)
+            window = symbols[first : done + WINDOW_SYMBOLS]
+            positions = np.arange(len(window) + 1)
+            settled = (positions <= done - first) | np.append(True, window == 0)
+            places = positions - np.maximum.accumulate(positions * settled)
+
+            starts, pieces = self.occurrences(window)
+            places = places.astype(np.min_scalar_type(places.max()))[starts + self.lengths[pieces]]
+            order = np.argsort(places, kind="stable")[np.count_nonzero(places == 0) :]
+            starts, pieces = starts[order] + first, pieces[order]
+            yield Edges(starts, starts + self.lengths[pieces], pieces, places[order])
 
     def path(self, symbols: np.ndarray, by_merges: bool) -> tuple[np.ndarray, np.ndarray]:
         """The start and the piece of each step of the segmentation."""
-        last = (self._relax_merges if by_merges else self._relax_scores)(self._all_edges(symbols), len(symbols))
-        position, pieces, lengths = len(symbols), [], self.lengths
+        last = np.where(np.append(0, symbols) == 0, self.unknown, -1)
+        (self._relax_merges if by_merges else self._relax_scores)(self.edges(symbols), last)
+        previous, cuts = memoryview(np.arange(len(last)) - self.lengths[last]), [position := len(symbols)]
         while position:
-            pieces.append(last[position])
-            position -= lengths[last[position]]
-        pieces = np.array(pieces[::-1])
-        return np.cumulative_sum(np.array(lengths)[pieces], include_initial=True)[:-1], pieces
-
-    def _all_edges(self, symbols: np.ndarray) -> Iterator[Edge]:
-        def ending_after(done: int) -> Iterator[Edge]:
-            first = max(done - self.depth, 0)
-            starts, ends, pieces = self.edges(symbols[first : done + WINDOW_SYMBOLS])
-            new = ends.searchsorted(done - first, side="right")
-            return zip(*map(memoryview, (starts[new:] + first, ends[new:] + first, pieces[new:])), strict=True)
-
-        return chain.from_iterable(map(ending_after, range(0, len(symbols), WINDOW_SYMBOLS)))
+            cuts.append(position := previous[position])
+        cuts = np.array(cuts)[::-1]
+        return cuts[:-1], last[cuts[1:]]
 
-    def _relax_scores(self, edges: Iterable[Edge], size: int) -> list[int]:
-        """For a unigram model: the last piece of the highest-scoring path to each position."""
-        last, best, scores = [-1] * (size + 1), [0.0] + [-math.inf] * size, self.scores
-        for start, end, piece in edges:
-            if best[start] + scores[piece] > best[end]:
-                last[end], best[end] = piece, best[start] + scores[piece]
-        return last
+    def _relax_scores(self, windows: Iterable[Edges], last: np.ndarray) -> None:
+        """For a unigram model: set the ``last`` piece of the highest-scoring path to each position."""
+        best, scores = memoryview(np.where(last < 0, -math.inf, 0.0)), self.scores
+        for edges in windows:
+            for start, end, piece in edges.one_by_one():
+                if best[start] + scores[piece] > best[end]:
+                    last[end], best[end] = piece, best[start] + scores[piece]
 
-    def _relax_merges(self, edges: Iterable[Edge], size: int) -> list[int]:
-        """For a BPE model, whose scores are merge priorities and do not add up: the last piece at each position.
+    def _relax_merges(self, windows: Iterable[Edges], last: np.ndarray) -> None:
+        """For a BPE model, whose scores are merge priorities and do not add up: set the ``last`` piece everywhere.
 
         A path is what merging gives exactly if merging leaves each two neighbours on it as they are (Berglund and
         van der Merwe, 2023). So of the edges into a position, just one may follow the piece that ends at its start.
         """
-        last, may_follow = [self.unknown] + [-1] * size, self._may_follow
-        for start, end, piece in edges:
-            if last[end] < 0 and may_follow(last[start], piece):
-                last[end] = piece
-        return last
+        last_at = memoryview(last)
+        for edges in windows:
+            counts = np.append(np.bincount(edges.places)[1:], 0)
+            bounds = np.cumulative_sum(counts[: np.argmax(counts < MIN_EDGES_AT_ONCE)], include_initial=True)
+            for first, stop in pairwise(bounds):
+                starts, ends, pieces = (values[first:stop] for values in edges[:3])
+                following = self._all_may_follow(last[starts], pieces)
+                last[ends[following]] = pieces[following]
+            for start, end, piece in edges.one_by_one(bounds[-1]):
+                if last_at[end] < 0 and self._may_follow(last_at[start], piece):
+                    last_at[end] = piece
+
+    def _all_may_follow(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """A slot of the table holds the number of the pair that last used it, doubled, plus the verdict."""
+        pairs = firsts * len(self.lengths) + seconds
+        found = self._verdicts[pairs % REMEMBERED_PAIRS]
+        missed = found >> 1 != pairs
+        new, which = np.unique(pairs[missed], return_inverse=True)
+        judged = 2 * new + np.array([self._may_follow(*divmod(pair, len(self.lengths))) for pair in new.tolist()], int)
+        self._verdicts[new % REMEMBERED_PAIRS], found[missed] = judged, judged[which]
+        return (found & 1).astype(bool)
 
     def _stay_apart(self, first: int, second: int) -> bool:
         wanted = [piece for piece in (self.pieces[first], self.pieces[second]) if piece]

@@ -6,6 +6,7 @@ and segments that in one go, so a word costs the same however often it occurs. N
 
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from musterroll.llm.workers import ship_package, slices, text_function, utf8_byt
 SPACE_MARK = "▁"
 # So much text shares one list of distinct words, and so much of that list shares one suffix array.
 BATCH_BYTES = 8 << 20
-INDEX_BYTES = 1 << 18
+INDEX_BYTES = 1 << 19
 
 
 @dataclass
@@ -42,10 +43,13 @@ class PieceModel:
         normalise = self._processor.normalize
         words, offsets = self._words(pa.array((normalise(text.as_py()) for text in texts), pa.string()))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
+        distinct = coded.dictionary.cast(pa.string())
         segmented = pa.concat_arrays([self._segment(distinct[run]) for run in slices(distinct, INDEX_BYTES)])
         by_word = segmented.take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
+        ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets]
+        if self._byte_ids is None:
+            ids, offsets = _without_runs(ids, offsets, self._processor.unk_id())
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -56,14 +60,10 @@ class PieceModel:
         return pa.array((text.as_py().decode(errors="replace").removeprefix(added) for text in joined), pa.string())
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each run of spaces, unless a piece could span the cut. Also returns each text's first word."""
+        """Cut between all characters that are neighbours in no piece. Also returns each text's first word."""
         content, offsets = utf8_bytes(texts)
-        cuts = np.zeros(len(content) + 1, bool)
-        if self._pieces_stay_within_words:
-            first, second, third = SPACE_MARK.encode()
-            marks = np.flatnonzero((content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third))
-            cuts[marks] = True
-            cuts[marks + 3] = False
+        cuts = np.ones(len(content) + 1, bool)
+        cuts[1:-1] = self._may_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
@@ -72,24 +72,21 @@ class PieceModel:
     def _segment(self, words: pa.Array) -> pa.ListArray:
         if not len(words):
             return pa.array([], pa.list_(pa.int32()))
-        points = code_points(" ".join(words.to_pylist()) + " ")
+        points = code_points(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py() + " ")
         separators = np.cumsum(pc.utf8_length(words).to_numpy() + 1) - 1
         symbols = self._lattice.symbols(points)
         symbols[separators] = 0
         starts, pieces = self._lattice.path(symbols, self._by_merges)
 
-        word_ends = starts.searchsorted(separators)
-        unknown, counts = pieces == self._lattice.unknown, np.ones(len(pieces), np.int64)
-        unknown[word_ends], counts[word_ends] = False, 0
-        if self._byte_ids is None:
-            counts[1:][unknown[1:] & unknown[:-1]] = 0
-            ids = np.repeat(pieces, counts)
-        else:
-            spelled = [chr(point).encode() for point in points[starts[unknown]].tolist()]
-            counts[unknown] = [len(character) for character in spelled]
-            ids = np.repeat(pieces, counts)
-            ids[np.repeat(unknown, counts)] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)[word_ends]), ids.astype(np.int32))
+        word_ends, counts = starts.searchsorted(separators), np.ones(len(pieces), np.int64)
+        in_bytes = (pieces == self._lattice.unknown) & (self._byte_ids is not None)
+        in_bytes[word_ends], counts[word_ends] = False, 0
+        spelled = [chr(point).encode() for point in points[starts[in_bytes]].tolist()]
+        counts[in_bytes] = [len(character) for character in spelled]
+        ids = np.repeat(pieces, counts).astype(np.int32)
+        if spelled:
+            ids[np.repeat(in_bytes, counts)] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)[word_ends]), ids)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -103,9 +100,13 @@ class PieceModel:
         return {piece_id: model.id_to_piece(piece_id) for piece_id in ids}
 
     @cached_property
-    def _pieces_stay_within_words(self) -> bool:
-        within = all(SPACE_MARK not in piece.lstrip(SPACE_MARK) for piece in self._text_pieces.values())
-        return within and SPACE_MARK in self._text_pieces.values()
+    def _may_cut(self) -> np.ndarray:
+        """For each two bytes: whether the second begins a character, and no piece has it right after the first."""
+        may_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        for piece in self._text_pieces.values():
+            for first, second in pairwise(piece.encode()):
+                may_cut[first << 8 | second] = False
+        return may_cut
 
     @cached_property
     def _lattice(self) -> Lattice:
@@ -136,6 +137,14 @@ class PieceModel:
         return pa.array([surfaces.get(piece_id, b"") for piece_id in range(model.vocab_size())])
 
 
+def _without_runs(ids: np.ndarray, offsets: np.ndarray, repeated: int) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce each run of one id within a text to a single one."""
+    continues = np.zeros(len(ids) + 1, bool)
+    continues[1:-1] = (ids[1:] == repeated) & (ids[:-1] == repeated)
+    continues[offsets] = False
+    return ids[~continues[:-1]], offsets - np.cumsum(continues)[offsets]
+
+
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Return ``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the very text.
 
