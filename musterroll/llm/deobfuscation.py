@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import groupby
+from itertools import groupby, permutations
 from string import ascii_lowercase
 
 import numpy as np
@@ -43,10 +43,12 @@ SEPARATORS = " .-_*"
 
 # The costs of the channel, as negative logarithms of probabilities.
 SUBSTITUTION_COST = 1.0
-SYMBOL_IN_WORD_COST = 9.0
-SYMBOL_BESIDE_WORD_COST = 5.0
-DOUBLING_COST = 4.0
+SYMBOL_IN_WORD_COST = 11.0
+SYMBOL_BESIDE_WORD_COST = 7.0
+FURTHER_SYMBOL_COST = 1.0
+DOUBLING_COST = 8.0
 STRETCHING_COST = 1.0
+RESPELLED_REPEAT_COST = 7.0
 JOINING_COST = 2.0
 BREAK_IN_SPELLING_COST = 6.0
 
@@ -58,15 +60,15 @@ _SMOOTHING = 2.0
 _SYMBOL_OF = bytes(27 + byte % 5 if byte >= 0x80 else ascii_lowercase.find(chr(byte)) + 1 for byte in range(256))
 _LEADING_BYTES = bytes(range(0xC0, 0x100))
 
-_GLYPH = r"(?:[^\W_]|[@$+]|[!|](?=[^\W_]|[@$+]))"
+_GLYPH = r"(?:[^\W_]|[@$+]|[!|](?=[.\-_*]?(?:[^\W_]|[@$+])))"
 _SPELLED_OUT = re.compile(rf"{_GLYPH}(?:[ .\-_*]{_GLYPH}){{2,}}(?!{_GLYPH})")
 _SPAN = re.compile(rf"{_SPELLED_OUT.pattern}|{_GLYPH}++(?:[.\-_*]{_GLYPH}++)*+")
-_STRETCHED = re.compile(r"([a-z])\1\1")
-# Finds the lines worth a closer look. This pattern runs in Arrow, which has no back references.
+_STRETCHED = re.compile(r"(\w)\1\1")
+# Finds the lines worth a closer look. It runs in Arrow, whose patterns must list the stretched Latin letters.
 _SIGNS_OF_DISGUISE = "|".join(
     [
         r"[0-9@$+]|[!|]\pL|\pL[.\-_*]\pL|(^|\PL)\pL \pL \pL(\PL|$)",
-        *(3 * letter for letter in ascii_lowercase),
+        *(3 * letter for letter in map(chr, range(0x180)) if letter.islower()),
     ]
 )
 _REMEMBERED_SPANS = 1 << 16
@@ -132,17 +134,23 @@ class CharacterModel:
 def lattice(span: str) -> Iterator[dict[str, float]]:
     """For each run of one character in a lower-case span, what it may stand for and at what cost."""
     spelled_out = _SPELLED_OUT.fullmatch(span)
-    runs = ["".join(run) for _, run in groupby(span)]
+    runs, letters = ["".join(run) for _, run in groupby(span)], ""
     for place, run in enumerate(runs):
+        earlier, letters = letters, run[0] if run.isalpha() else LEETSPEAK.get(run[0], "")
         if run[0] in SEPARATORS:
-            yield {"": 0.0, run: BREAK_IN_SPELLING_COST} if spelled_out else {"": JOINING_COST, run: 0.0}
+            readings = {"": 0.0, run: BREAK_IN_SPELLING_COST} if spelled_out else {"": JOINING_COST, run: 0.0}
         elif run.isalpha():
-            yield _shortened(run[0], len(run), 0.0) | {run: 0.0}
+            readings = _shortened(run[0], len(run), 0.0) | {run: 0.0}
         else:
-            readings = {run: SYMBOL_IN_WORD_COST if 0 < place < len(runs) - 1 else SYMBOL_BESIDE_WORD_COST}
-            for letter in LEETSPEAK.get(run[0], ""):
+            as_written = SYMBOL_IN_WORD_COST if 0 < place < len(runs) - 1 else SYMBOL_BESIDE_WORD_COST
+            readings = {run: as_written + (len(run) - 1) * FURTHER_SYMBOL_COST}
+            for letter in letters:
                 readings |= _shortened(letter, len(run), SUBSTITUTION_COST)
-            yield readings
+            if len(run) == 2:
+                readings |= dict.fromkeys(map("".join, permutations(letters, 2)), 2 * SUBSTITUTION_COST)
+        if set(earlier) & set(letters):
+            readings[""] = RESPELLED_REPEAT_COST
+        yield readings
 
 
 def _shortened(letter: str, written: int, cost: float) -> dict[str, float]:

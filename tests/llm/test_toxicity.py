@@ -24,6 +24,8 @@ DISGUISES = {
     "s.t.u.p.1.d": "stupid",
     "Stuuuupiiid": "stupid",
     "fooooool": "fool",
+    "loseee3r": "loser",
+    "!.d.1.o.t": "idiot",
     "wort-hless": "worthless",
 }
 
