@@ -113,6 +113,7 @@ def components(links: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour that comes first in a new random order (randomised
     contraction; Bögeholz, Brand and Todor, 2020). A component leaves the work as soon as it is one node.
+    The first pass goes by the nodes' own order, which settles at once any group that is linked to its least node.
     """
     merges = []
     for number in count():
@@ -131,7 +132,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def turn(name: str):
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(seed), name) if seed else F.col(name)
 
     earlier_end = F.when(turn("a") < turn("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), earlier_end.alias("target"))
