@@ -8,9 +8,11 @@ a band is first cut into blocks, in a way that cannot part two linked documents:
    front of that order (Xiao, Wang, Lin and Yu, 2008), so these shingles, each with a size band, are their keys.
 2. The documents with one key elect a hub, first within each slice of the input and then across slices, so that even a
    key of most documents is shuffled only once for each slice. All that elected a hub, by any key, are its block.
-3. A block is one tile, unless it is crowded. Then it is dealt into chunks, each a tile together with the hub. Those
-   members that do not link to the hub there are loose, and their chunks also meet every other chunk. A mass of copies
-   leaves nothing loose, so its cost grows only with its size.
+3. A block is one tile, unless it is crowded. Then it is dealt into small tiles, each with the hub. Those members that
+   do not link to the hub there are loose, and go on to meet all others, chunk by chunk. A mass of copies leaves nothing
+   loose, so its cost grows only with its size.
+4. The blocks are tiled twice: first with signatures alone, which are a tenth the size of the texts, and then with the
+   texts of the members for which the signatures left a possible partner.
 
 Shingles are told apart by 64-bit hashes. Nothing else is approximate: the sketch affects the speed alone.
 """
@@ -19,6 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 from itertools import batched, chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +39,23 @@ from musterroll.scale.graphs import components
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged, staged_and_measured
 
-# A chunk has about so many documents or so many shingles, whichever is less. A tile is at most two chunks.
+# A chunk has about so many documents, or fewer if they would take more memory. A tile is at most two chunks.
 CHUNK_DOCUMENTS = 1000
-CHUNK_SHINGLES = 1_000_000
+CHUNK_BYTES = 16 << 20
+# The first tiles of a crowded block are small, since all but their comparisons with the hub may have to be repeated.
+FIRST_TILE_DOCUMENTS = 64
+
+
+class _Payload(NamedTuple):
+    """The form in which documents reach their tiles, and the memory that it takes there."""
+
+    column: str
+    read: Callable[[pa.Array, Similarity], list[jaccard_tiles.Member]]
+    bytes_per_shingle: int
+
+
+_SIGNATURES = _Payload("signature", jaccard_tiles.members_from_signatures, 1)
+_TEXTS = _Payload("text", jaccard_tiles.members_from_texts, 16)
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -51,7 +68,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = _texts(docs)
     sizes, blocks = _sizes_and_blocks(texts, similarity)
-    groups = components(_connections(texts, blocks, sizes, similarity))
+    groups = components(_connections(texts, _TEXTS, blocks, sizes, similarity).select("a", "b").distinct())
     smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
     component_id = F.coalesce("smallest", "doc_id").alias("component_id")
@@ -95,8 +112,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     sizes, blocks = _sizes_and_blocks(texts, similarity)
     chunks = F.coalesce("chunks", F.lit(2))
-    seats = _in_pairs_of_chunks(lookup(blocks, _crowded(blocks, sizes), "hub"), _chunk_among(chunks), chunks)
-    linked = _each_tile(texts.join(seats, "doc_id"), similarity, links, "a bigint, b bigint, jaccard double")
+    blocks = lookup(blocks.select("doc_id", "hub"), _crowded(blocks, sizes, _TEXTS), "hub")
+    seats = _in_pairs_of_chunks(blocks, _chunk_among(chunks), chunks)
+    linked = _each_tile(texts.join(seats, "doc_id"), _TEXTS, similarity, links, "a bigint, b bigint, jaccard double")
     return copies.unionByName(linked).where("a < b").groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
 
 
@@ -105,9 +123,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _sizes_and_blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``n_shingles`` for each row, and blocks of those documents that their signatures leave a possible partner."""
     postings = _postings(texts, similarity)
-    sizes = postings.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles")
-    return sizes, staged(_blocks(postings), "blocks")
+    signed = postings.where(F.col("n_shingles").isNotNull())
+    sizes = staged(signed.select("doc_id", "n_shingles"), "sizes")
+    possible = _connections(signed, _SIGNATURES, staged(_blocks(postings), "blocks"), sizes, similarity)
+    members = possible.select("hub", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return sizes, staged(_without_covered(staged(members, "blocks")), "blocks")
 
 
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,7 +145,8 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = shingle_sets(batch["text"], similarity.width)
             yield from jaccard_tiles.postings(batch["doc_id"], sets, commonness.value, similarity).to_batches()
 
-    return staged(map_slices(texts, post, jaccard_tiles.POSTING_SCHEMA), "postings")
+    schema = ", ".join(map(" ".join, jaccard_tiles.POSTING_COLUMNS.items()))
+    return staged(map_slices(texts, post, schema), "postings")
 
 
 def _blocks(postings: DataFrame) -> DataFrame:
@@ -141,39 +164,70 @@ def _blocks(postings: DataFrame) -> DataFrame:
     return members.select("hub", F.explode(F.array("hub", "doc_id", "follower")).alias("doc_id")).dropna().distinct()
 
 
-def _connections(texts: DataFrame, blocks: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``a`` and ``b`` that connect exactly what the links connect, at most one for each member of a tile."""
-    crowded = _crowded(blocks, sizes)
-    chunks, is_hub = F.coalesce("chunks", F.lit(1)), F.col("doc_id") == F.col("hub")
-    own_tiles = F.when(is_hub, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk_among(chunks)))
-    seats = lookup(blocks, crowded, "hub").select(
-        "hub", "doc_id", (chunks > 1).alias("keep_text"), F.explode(own_tiles).alias("tile")
+def _without_covered(blocks: DataFrame) -> DataFrame:
+    """Drop each block whose members all have the same earlier block first, and make a member the hub of the others."""
+    first = F.col("first")
+    covered = (F.min(first) == F.max(first)) & (F.min(first) != F.col("hub"))
+    needed = (
+        blocks.withColumn("first", F.min("hub").over(Window.partitionBy("doc_id")))
+        .groupBy("hub")
+        .agg(F.min("doc_id").alias("member"), covered.alias("covered"))
+        .where(~F.col("covered"))
     )
-    is_loose = F.col("text").isNotNull() & (F.col("root") != F.col("hub"))
-    compared, loose = staged_and_measured(
-        _compare(texts.join(seats, "doc_id"), similarity), "tiles", F.count_if(is_loose)
+    return lookup(blocks.select("doc_id", "hub"), needed, "hub", "inner").selectExpr("member hub", "doc_id").distinct()
+
+
+def _connections(
+    rows: DataFrame, payload: _Payload, blocks: DataFrame, sizes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """For each ``hub``, pairs ``a`` and ``b`` that connect just what links connect; one at most for a tile's member."""
+
+    def rooted(seats: list[dict], tile: Tile) -> Iterator[dict]:
+        return (seat | {"root": seats[root]["doc_id"]} for seat, root in zip(seats, tile.roots(), strict=True))
+
+    def compare(seated: DataFrame) -> DataFrame:
+        schema = f"doc_id bigint, hub bigint, root bigint, {payload.column} {dict(rows.dtypes)[payload.column]}"
+        return _each_tile(seated, payload, similarity, rooted, schema)
+
+    crowded = _crowded(blocks, sizes, payload)
+    tiles, is_hub = F.coalesce("first_tiles", F.lit(1)), F.col("doc_id") == F.col("hub")
+    own_tiles = F.when(is_hub, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(_chunk_among(tiles)))
+    seats = lookup(blocks.select("doc_id", "hub"), crowded, "hub").select(
+        "hub", "doc_id", F.col("chunks").isNotNull().alias("crowded"), F.explode(own_tiles).alias("tile")
     )
+    is_crowded = F.col(payload.column).isNotNull()
+    is_loose = is_crowded & (F.col("root") != F.col("hub"))
+    compared, loose = staged_and_measured(compare(rows.join(seats, "doc_id")), "tiles", F.count_if(is_loose))
     if loose:
-        members = compared.where(F.col("text").isNotNull()).withColumn("loose", is_loose)
-        compared = compared.unionByName(_compare(_crossed(members, crowded), similarity))
-    return compared.where(F.col("root") != F.col("doc_id")).select("root", "doc_id").toDF("a", "b").distinct()
+        members = compared.where(is_crowded).withColumn("loose", is_loose)
+        compared = compared.unionByName(compare(_crossed(members, crowded)))
+    return compared.where(F.col("root") != F.col("doc_id")).selectExpr("hub", "root a", "doc_id b")
 
 
 def _chunk_among(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), chunks)
 
 
-def _crowded(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
+def _crowded(blocks: DataFrame, sizes: DataFrame, payload: _Payload) -> DataFrame:
     """The blocks of more than one chunk. The members of a block are of like size, so the hub's stands for all."""
-    capacity = F.least(F.lit(CHUNK_DOCUMENTS), F.ceil(CHUNK_SHINGLES / F.max("n_shingles")) + 1)
-    counted = blocks.groupBy("hub").count().join(sizes.withColumnRenamed("doc_id", "hub"), "hub")
-    sized = counted.groupBy("hub", "count").agg(capacity.alias("capacity"))
-    chunked = sized.select("hub", "capacity", F.ceil(F.col("count") / F.col("capacity")).alias("chunks"))
-    return staged(chunked.where(F.col("chunks") > 1), "crowded")
+    members, capacity = F.col("count"), F.col("capacity")
+    fitting = F.ceil(CHUNK_BYTES / (payload.bytes_per_shingle * F.max("n_shingles"))) + 1
+    crowded = (
+        blocks.groupBy("hub")
+        .count()
+        .where(members > 2)
+        .join(sizes.withColumnRenamed("doc_id", "hub"), "hub")
+        .groupBy("hub", members)
+        .agg(F.least(F.lit(CHUNK_DOCUMENTS), fitting).alias("capacity"))
+        .where(members > capacity)
+        .withColumn("chunks", F.ceil(members / capacity))
+        .withColumn("first_tiles", F.ceil(members / F.least(capacity, F.lit(FIRST_TILE_DOCUMENTS))))
+    )
+    return staged(crowded.drop("count"), "crowded")
 
 
 def _crossed(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Deal crowded blocks anew, loose members into the first chunks, and pair those chunks with all others."""
+    """Deal crowded blocks into chunks, loose members into the first, and pair those chunks with all others."""
     loose, loose_chunks, chunks = map(F.col, ("loose", "loose_chunks", "chunks"))
     counts = members.where(loose).groupBy("hub").count().join(crowded, "hub")
     counts = counts.select("hub", chunks, F.ceil(F.col("count") / F.col("capacity")).alias("loose_chunks"))
@@ -187,35 +241,30 @@ def _in_pairs_of_chunks(members: DataFrame, chunk: Column, partners: Column) ->
     other = F.col("other")
     tile = F.shiftleft(F.least(chunk, other), 32) + F.greatest(chunk, other)
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).where(chunk != other)
-    return paired.withColumns({"tile": tile, "keep_text": F.lit(False)})
-
-
-def _compare(seated: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each member of each tile, its ``root``; that is the hub for all that link to it."""
-
-    def rooted(rows: list[dict], tile: Tile) -> Iterator[dict]:
-        return (row | {"root": rows[root]["doc_id"]} for row, root in zip(rows, tile.roots(), strict=True))
-
-    return _each_tile(seated, similarity, rooted, "hub bigint, doc_id bigint, root bigint, text string")
+    return paired.withColumns({"tile": tile, "crowded": F.lit(False)})
 
 
 def _each_tile(
-    seated: DataFrame, similarity: Similarity, function: Callable[[list[dict], Tile], Iterable[dict]], schema: str
+    seated: DataFrame,
+    payload: _Payload,
+    similarity: Similarity,
+    function: Callable[[list[dict], Tile], Iterable[dict]],
+    schema: str,
 ) -> DataFrame:
-    """Apply a function to the rows, hub first, and the sets of each tile. A task holds one tile at a time."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Apply a function to the seats, hub first, of one tile at a time. Only a ``crowded`` seat keeps its payload."""
+    arrow_schema, carried, read = to_arrow_schema(StructType.fromDDL(schema)), payload.column, payload.read
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for row, shingles in zip(batch.to_pylist(), shingle_sets(batch["text"], similarity.width), strict=True):
-                yield row | {"shingles": shingles, "text": row["text"] if row["keep_text"] else None}
+            for seat, member in zip(batch.to_pylist(), read(batch[carried], similarity), strict=True):
+                yield seat | {"member": member, carried: seat[carried] if seat["crowded"] else None}
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (list(rows) for _, rows in groupby(members(batches), itemgetter("hub", "tile")))
-        found = (function(rows, Tile([row["shingles"] for row in rows], similarity)) for rows in tiles)
+        tiles = (list(tile) for _, tile in groupby(seats(batches), itemgetter("hub", "tile")))
+        found = (function(tile, Tile([seat["member"] for seat in tile], similarity)) for tile in tiles)
         for rows in batched(chain.from_iterable(found), 256):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    dealt = seated.select("hub", "tile", "doc_id", "keep_text", "text").repartition("hub", "tile")
+    dealt = seated.select("hub", "tile", "doc_id", "crowded", carried).repartition("hub", "tile")
     in_order = dealt.sortWithinPartitions("hub", "tile", F.col("doc_id") != F.col("hub"), "doc_id")
-    return map_slices(in_order, results, schema)
+    return map_slices(in_order, results, schema, bulky=carried)

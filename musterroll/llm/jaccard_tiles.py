@@ -2,17 +2,29 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from musterroll.llm.word_hashes import shingle_sets
+
 # Each band holds the sizes from one power of 2 ** BAND_BITS up to the next.
 BAND_BITS = 2
 # How common a shingle is, is counted by the leading bits of its hash.
 SKETCH_BITS = 22
+# The least bits for each shingle in a bitmap that is shuffled, and in one that is made where it is used.
+COARSE_BITS, FINE_BITS = 2, 8
 
-POSTING_SCHEMA = "doc_id bigint, n_shingles bigint, key bigint, home boolean, shared boolean, follower bigint"
-_POSTING_COLUMNS = ["doc_id", "n_shingles", "key", "home", "shared", "follower"]
+POSTING_COLUMNS = {
+    "doc_id": "bigint",
+    "n_shingles": "bigint",
+    "signature": "binary",
+    "key": "bigint",
+    "home": "boolean",
+    "shared": "boolean",
+    "follower": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +66,7 @@ def sketch_cells(shingles: np.ndarray) -> np.ndarray:
 def postings(ids: pa.Array, sets: Sequence[np.ndarray], commonness: np.ndarray, similarity: Similarity) -> pa.Table:
     """Three kinds of row for a slice of documents, each with a ``doc_id`` and with nulls in the others' columns:
 
-    - ``n_shingles``, for each document;
+    - ``n_shingles`` and ``signature``, for each document;
     - ``key``, once for the slice however many of its documents have it. The document named is their delegate;
       ``home`` says that the key is in its home prefix, and ``shared`` that it speaks for others;
     - ``follower``, for each document that a delegate speaks for.
@@ -76,7 +88,11 @@ def postings(ids: pa.Array, sets: Sequence[np.ndarray], commonness: np.ndarray,
     by_owner = np.argsort(order[firsts])
     elected = order[firsts][by_owner]
     kinds = [
-        {"doc_id": ids, "n_shingles": pa.array(map(len, sets), pa.int64())},
+        {
+            "doc_id": ids,
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "signature": pa.array(map(signature, sets), pa.binary()),
+        },
         {
             "doc_id": ids.take(owners[elected]),
             "key": keys[elected].view(np.int64),
@@ -85,52 +101,89 @@ def postings(ids: pa.Array, sets: Sequence[np.ndarray], commonness: np.ndarray,
         },
         {"doc_id": ids.take(delegates), "follower": ids.take(followers)},
     ]
-    return pa.concat_tables(map(pa.table, kinds), promote_options="default").select(_POSTING_COLUMNS)
+    return pa.concat_tables(map(pa.table, kinds), promote_options="default").select(list(POSTING_COLUMNS))
+
+
+def bitmap(shingles: np.ndarray, bits_per_shingle: int) -> np.ndarray:
+    """The bit of each shingle's hash. The width is a power of two, so a bitmap can be folded into any narrower one."""
+    flags = np.zeros(max(256, 1 << (bits_per_shingle * len(shingles)).bit_length()), bool)
+    flags[shingles.view(np.int64) & (len(flags) - 1)] = True
+    return np.packbits(flags).view(np.uint64)
+
+
+def signature(shingles: np.ndarray) -> bytes:
+    """What travels in place of a text until it is known to be worth comparing: its size and a coarse bitmap."""
+    return np.uint64(len(shingles)).tobytes() + bitmap(shingles, COARSE_BITS).tobytes()
 
 
-def signatures(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A bitmap for each set, with the bit of each shingle's hash set, and at least four bits to a shingle."""
-    bits = max(64, 1 << (4 * max(map(len, sets))).bit_length())
-    bitmaps = np.empty((len(sets), bits // 8), np.uint8)
-    for bitmap, shingles in zip(bitmaps, sets, strict=True):
-        flags = np.zeros(bits, bool)
-        flags[shingles.view(np.int64) & (bits - 1)] = True
-        bitmap[:] = np.packbits(flags)
-    return bitmaps.view(np.uint64)
+class Member(NamedTuple):
+    """A document in a tile. One that came as a signature has no ``shingles``."""
+
+    size: int
+    bitmap: np.ndarray
+    shingles: np.ndarray | None = None
+
+
+def members_from_signatures(signatures: pa.Array, similarity: Similarity) -> list[Member]:
+    unpacked = (np.frombuffer(packed, np.uint64) for packed in signatures.to_pylist())
+    return [Member(int(words[0]), words[1:]) for words in unpacked]
+
+
+def members_from_texts(texts: pa.Array, similarity: Similarity) -> list[Member]:
+    sets = shingle_sets(texts, similarity.width)
+    return [Member(len(shingles), bitmap(shingles, FINE_BITS), shingles) for shingles in sets]
 
 
 class Tile:
-    """The sets that are compared with each other in one task, named by their places."""
+    """The documents that one task compares with each other, named by their places.
+
+    Members without shingles count as linked wherever their bitmaps allow it.
+    """
 
-    def __init__(self, sets: Sequence[np.ndarray], similarity: Similarity):
-        self.sets, self.similarity = sets, similarity
-        self.sizes, self.bitmaps = np.array([len(shingles) for shingles in sets]), signatures(sets)
+    def __init__(self, members: Sequence[Member], similarity: Similarity):
+        self.members, self.similarity = members, similarity
+        self.sizes = np.array([member.size for member in members])
+        self._widths = np.array([len(member.bitmap) for member in members])
+        self._folded: dict[int, np.ndarray] = {}
+
+    def _bitmaps(self, width: int) -> np.ndarray:
+        """A row for each member: its bitmap folded to this width, or zeros if it is narrower."""
+        if width not in self._folded:
+            self._folded[width] = np.zeros((len(self.members), width), np.uint64)
+            for row, member in zip(self._folded[width], self.members, strict=True):
+                if len(member.bitmap) >= width:
+                    np.bitwise_or.reduce(member.bitmap.reshape(-1, width), out=row)
+        return self._folded[width]
 
     def partners(self, one: int, among: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Those of the marked sets that link with this one, each with the number of shingles shared.
+        """Those of the marked members that link with this one, each with the number of shingles shared.
 
-        Each bit in which two signatures differ stands for a shingle that only one set has, which bounds their overlap
-        from above. Only pairs that could still link are intersected.
+        Each bit in which two bitmaps differ stands for a shingle that only one set has, which bounds their overlap from
+        above. Only pairs that could still link are intersected.
         """
-        sizes, size = self.sizes, self.sizes[one]
-        needed = self.similarity.least_overlap(size, sizes).clip(min=1)
+        sizes, (size, _, shingles) = self.sizes, self.members[one]
+        needed = np.maximum(self.similarity.least_overlap(size, sizes), 1)
         others = np.flatnonzero(among & (np.minimum(sizes, size) >= needed))
-        differing = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[one]).sum(axis=1, dtype=np.int64)
-        for other in others[(size + sizes[others] - differing) // 2 >= needed[others]]:
-            if (shared := _overlap(self.sets[one], self.sets[other])) >= needed[other]:
+        bitmaps = self._bitmaps(self._widths[others].min(initial=self._widths[one]))
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        bounds = (size + sizes[others] - differing) // 2
+        for place in np.flatnonzero(bounds >= needed[others]):
+            other = others[place]
+            shared = bounds[place] if shingles is None else _overlap(shingles, self.members[other].shingles)
+            if shared >= needed[other]:
                 yield other, shared
 
     def links(self) -> Iterator[tuple[int, int, float]]:
         """Every linked pair, with its Jaccard similarity."""
-        places = np.arange(len(self.sets))
+        places = np.arange(len(self.members))
         for one in places:
             for other, shared in self.partners(one, places > one):
                 yield one, other, shared / (self.sizes[one] + self.sizes[other] - shared)
 
     def roots(self) -> np.ndarray:
         """For each set, the first that links lead to. Sets that are already linked through others are not compared."""
-        roots = np.full(len(self.sets), -1)
-        for root in range(len(self.sets)):
+        roots = np.full(len(self.members), -1)
+        for root in range(len(self.members)):
             if roots[root] < 0:
                 roots[root], reached = root, [root]
                 while reached and (roots < 0).any():

@@ -75,13 +75,16 @@ def text_function(
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+    bulky: str = "text",
 ) -> DataFrame:
-    """Like ``mapInArrow``, but every batch holds a bounded amount of the column ``text``, which has no nulls."""
+    """Like ``mapInArrow``, but every batch holds a bounded amount of the ``bulky`` column, which has no nulls."""
     ship_package(rows.sparkSession)
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batch[run] for batch in batches for run in slices(batch["text"]))
+        yield from function(batch[run] for batch in batches for run in slices(batch[bulky]))
 
     return rows.mapInArrow(over_slices, schema)
 

@@ -6,7 +6,6 @@ import pytest
 
 from musterroll.llm import jaccard_join, jaccard_tiles
 from musterroll.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, similar_pairs
-from musterroll.llm.word_hashes import shingle_sets
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows_of
 
@@ -86,7 +85,7 @@ def test_signatures_spare_the_intersections_and_a_mass_of_copies_needs_one_each(
     monkeypatch.setattr(jaccard_tiles, "_overlap", lambda *sets: intersected.append(sets) or overlap(*sets))
     texts = [f"{prose(0, 100)} {number}" for number in range(200)]
     texts += [f"{prose(0, 60)} {prose(number, 40)}" for number in range(1, 200)]
-    roots = jaccard_tiles.Tile(shingle_sets(pa.array(texts), 5), Similarity()).roots()
+    roots = jaccard_tiles.Tile(jaccard_tiles.members_from_texts(pa.array(texts), Similarity()), Similarity()).roots()
     assert roots.tolist() == [0] * 200 + list(range(200, 399))
     assert len(intersected) == 199
 
