@@ -62,7 +62,7 @@ def draw_samples(rows: DataFrame, key: Column | str, stratum: Column, size: int,
         entered = sized.where(ticket / 2.0**64 + 0.5 <= entrants / F.col("stratum_size"))
         drawn = entered.withColumn("draw_number", number).where(F.col("draw_number") <= size)
         drawn, found = staged_and_measured(drawn, "sample", F.count("*"))
-        if found == (wanted or 0):
+        if found >= (wanted or 0):
             return drawn.select("stratum", "draw_number", "stratum_size", *map(column, rows.columns))
         entrants *= 2
 

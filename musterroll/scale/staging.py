@@ -69,3 +69,20 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         while len(_written) > earlier:
             file_system, folder = locate(spark, _written.pop())
             file_system.delete(folder, True)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
+
+    For a series of large staged steps: once a step is written, nothing reads its shuffles again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
