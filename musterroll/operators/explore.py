@@ -12,7 +12,7 @@ from musterroll.functions.bands import Bands
 from musterroll.functions.columns import column, one_row_each, record
 from musterroll.scale.ordering import rows_at
 from musterroll.scale.skew import join_on_key, lookup
-from musterroll.scale.staging import staged_and_measured
+from musterroll.scale.staging import staged
 
 
 class Relation(NamedTuple):
@@ -52,17 +52,21 @@ def draw_samples(rows: DataFrame, key: Column | str, stratum: Column, size: int,
     Rows are drawn in the order of a hash of seed, stratum and key, so neither row order nor partitioning matters.
     Only the rows whose hash is low enough to stand a chance are ranked; should a stratum fall short, more are let in.
     """
+
+    def places_filled(count: str) -> Column:
+        return F.sum(F.least(count, F.lit(size)))
+
     labelled = rows.withColumn("stratum", stratum)
-    sizes = labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size")).dropna()
-    sizes, wanted = staged_and_measured(sizes, "strata", F.sum(F.least("stratum_size", F.lit(max(size, 0)))))
+    sizes = staged(labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size")).dropna(), "strata")
+    (wanted,) = sizes.agg(places_filled("stratum_size")).first()
     ticket = F.xxhash64(F.lit(seed), "stratum", key)
     number = F.row_number().over(Window.partitionBy("stratum").orderBy(ticket, key))
     sized, entrants = lookup(labelled, sizes, "stratum", "inner"), _entrants(size)
     while True:
-        entered = sized.where(ticket / 2.0**64 + 0.5 <= entrants / F.col("stratum_size"))
-        drawn = entered.withColumn("draw_number", number).where(F.col("draw_number") <= size)
-        drawn, found = staged_and_measured(drawn, "sample", F.count("*"))
-        if found >= (wanted or 0):
+        entered = staged(sized.where(ticket / 2.0**64 + 0.5 <= entrants / F.col("stratum_size")), "entrants")
+        (found,) = entered.groupBy("stratum").count().agg(places_filled("count")).first()
+        if found == wanted:
+            drawn = entered.withColumn("draw_number", number).where(F.col("draw_number") <= size)
             return drawn.select("stratum", "draw_number", "stratum_size", *map(column, rows.columns))
         entrants *= 2
 
