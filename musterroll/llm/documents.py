@@ -29,15 +29,15 @@ def boxed(docs: DataFrame, *working: Column) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept``; of rows with the same id and text, only one.
 
-    ``verdicts`` has the row key and ``kept`` for each row of ``docs``. Only the exceptions are joined to the texts,
-    and they are staged first, so that Spark sees their true size and moves no text when they are few.
+    ``verdicts`` has the row key and ``kept`` for each row of ``docs``. Only the exceptions are joined to the texts.
+    They grow with the corpus, so they are hashed by partition, at any size: texts are moved once and never sorted.
     """
     by_key = verdicts.groupBy(*ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions, repeats = staged_and_measured(
         by_key.where(~F.col("kept") | (F.col("rows") > 1)), "exceptions", F.count_if("kept")
     )
     rows = boxed(docs, *row_key())
-    kept = rows.join(exceptions, ROW_KEY, "left_anti")
+    kept = rows.join(exceptions.hint("shuffle_hash"), ROW_KEY, "left_anti")
     if repeats:
         repeated = rows.join(exceptions.where("kept"), ROW_KEY, "left_semi")
         kept = kept.unionByName(repeated.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
