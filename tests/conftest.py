@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -68,3 +69,19 @@ def output_dir(tmp_path: Path) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with large_table_paths(spark):
         yield
+
+
+@pytest.fixture
+def losing_shuffle_output(spark) -> Iterator[None]:
+    """Every so often, make Spark forget all shuffle output, as it does when an executor is lost."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        while not finished.wait(0.7):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    loser = threading.Thread(target=lose)
+    loser.start()
+    yield
+    finished.set()
+    loser.join()

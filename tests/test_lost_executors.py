@@ -1,8 +1,5 @@
 """Jobs that salt, number, iterate and count while writing stay right when finished stages have to be run again."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from musterroll.catalog import JOBS
@@ -10,22 +7,6 @@ from musterroll.definitions import definition
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark) -> Iterator[None]:
-    """Every so often, make Spark forget all shuffle output, as it does when an executor is lost."""
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose() -> None:
-        while not finished.wait(0.7):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    loser = threading.Thread(target=lose)
-    loser.start()
-    yield
-    finished.set()
-    loser.join()
-
-
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize("name", ["address_assessment", "job_history_validation", "duplicate_person_clusters"])
 def test_results_survive(spark, awkward_dir, name):
