@@ -37,7 +37,7 @@ from musterroll.llm.word_hashes import shingle_sets
 from musterroll.llm.workers import count_cells, map_slices, text_function
 from musterroll.scale.graphs import components
 from musterroll.scale.skew import lookup
-from musterroll.scale.staging import staged, staged_and_measured
+from musterroll.scale.staging import freeing_shuffles, staged, staged_and_measured
 
 # A chunk has about so many documents, or fewer if they would take more memory. A tile is at most two chunks.
 CHUNK_DOCUMENTS = 1000
@@ -67,8 +67,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     no rows give no rows.
     """
     texts = _texts(docs)
-    sizes, blocks = _sizes_and_blocks(texts, similarity)
-    groups = components(_connections(texts, _TEXTS, blocks, sizes, similarity).select("a", "b").distinct())
+    with freeing_shuffles(docs.sparkSession):
+        sizes, blocks = _sizes_and_blocks(texts, similarity)
+        groups = components(_connections(texts, _TEXTS, blocks, sizes, similarity).select("a", "b").distinct())
     smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
     component_id = F.coalesce("smallest", "doc_id").alias("component_id")
