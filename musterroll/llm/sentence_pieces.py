@@ -4,6 +4,7 @@ The library reads the model and normalises the text. Each task then joins the di
 and segments that in one go, so a word costs the same however often it occurs. Nothing is shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
@@ -18,12 +19,12 @@ from sentencepiece import SentencePieceProcessor
 
 from musterroll.llm.documents import text_of
 from musterroll.llm.piece_lattice import Lattice, code_points
-from musterroll.llm.workers import ship_package, slices, text_function, utf8_bytes
+from musterroll.llm.workers import ship_package, slices, utf8_bytes
 
 SPACE_MARK = "▁"
 # So much text shares one list of distinct words, and so much of that list shares one suffix array.
-BATCH_BYTES = 8 << 20
-INDEX_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+INDEX_BYTES = 1 << 18
 
 
 @dataclass
@@ -152,17 +153,20 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     space mark itself, or that the model normalises, does not. Of equally good merges the leftmost is made. Repeated
     rows and null ids are encoded like any other row. Other columns are ignored, and no rows give no rows.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        token_ids = shared.value.encode(texts)
-        round_trip = pc.equal(shared.value.decode(token_ids), texts)
-        return pa.StructArray.from_arrays([token_ids, round_trip], ["token_ids", "round_trip"])
-
-    encode = text_function(docs.sparkSession, there_and_back, "token_ids array<int>, round_trip boolean", BATCH_BYTES)
-    n_tokens = F.size("encoded.token_ids").cast("bigint").alias("n_tokens")
-    encoded = docs.select("doc_id", encode(text_of()).alias("encoded"))
-    return encoded.select("doc_id", "encoded.token_ids", n_tokens, "encoded.round_trip")
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids outweigh their text, so each slice is sent on, and its memory given back, before the next."""
+        for part in (batch[run] for batch in batches for run in slices(batch["text"], BATCH_BYTES)):
+            token_ids = shared.value.encode(part["text"])
+            round_trip = pc.equal(shared.value.decode(token_ids), part["text"])
+            yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": token_ids, "round_trip": round_trip})
+            pa.default_memory_pool().release_unused()
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    encoded = texts.mapInArrow(there_and_back, "doc_id bigint, token_ids array<int>, round_trip boolean")
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -75,7 +75,7 @@ def test_odd_rows_encode_as_in_the_library_and_come_back(spark, model, library):
     assert rows_of(encoded, "doc_id", "token_ids", "round_trip") == in_order(expected)
     texts = [*((doc_id, text or "") for doc_id, text in ODD_ROWS), (20, "a b")]
     assert rows_of(decode_documents(encoded, model)) == in_order(texts)
-    assert plan_of(encoded).count("over_texts") == 1
+    assert plan_of(encoded).count("MapInArrow") == 1
 
 
 def test_odd_ids_decode(spark, model, library):
