@@ -2,7 +2,8 @@
 
 The classifier has two parts. A lexicon holds the words and word beginnings that labelled toxic texts use far more than
 others. They are counted by their distinct neighbours, so that copies, boilerplate and repeated lines do not inflate
-them. A logistic model then turns the weight of a text's terms, in all and for its length, into a probability.
+them. Harmless words that merely begin like a toxic one are listed as exceptions. A logistic model then turns the weight
+of a text's terms, in all and for its length, into a probability.
 """
 
 import math
@@ -26,6 +27,8 @@ STEM_LENGTHS = range(3, 9)
 WORD_END = " "
 # A term must be so many times as frequent in toxic text as elsewhere.
 MIN_LIFT = 20
+# A word without that lift is harmless once clean texts use it in so many places.
+MIN_HARMLESS_USES = 2
 
 _RIDGE = 0.1
 _TOLERANCE = 1e-9
@@ -33,7 +36,7 @@ _TOLERANCE = 1e-9
 
 @dataclass
 class ToxicityModel:
-    """``lexicon`` holds the weight of each term, and ``coefficients`` those of the columns of ``features``."""
+    """``lexicon`` holds each term's weight, 0 for an exception, and ``coefficients`` those of the ``features``."""
 
     characters: CharacterModel
     lexicon: Mapping[str, float]
@@ -48,13 +51,15 @@ class ToxicityModel:
         return np.sqrt([(1, weight, 1000 * weight / (length + 100)) for weight, length in measured]).reshape(-1, 3)
 
     def evidence(self, text: str) -> float:
-        """The sum, over the words of a restored text, of the greatest weight of a term that fits."""
+        """The sum, over all words of a restored text but exceptions, of the greatest weight of a term that fits."""
         weights = {}
         for last, letters in self._automaton.iter(text) if self.lexicon else ():
             start = last + 1 - len(letters)
             if start == 0 or not text[start - 1].isalpha():
-                whole = 0.0 if text[last + 1 : last + 2].isalpha() else self.lexicon.get(letters + WORD_END, 0.0)
-                weights[start] = max(weights.get(start, 0.0), self.lexicon.get(letters, 0.0), whole)
+                whole = None if text[last + 1 : last + 2].isalpha() else self.lexicon.get(letters + WORD_END)
+                greatest = max(weights.get(start, 0.0), self.lexicon.get(letters, 0.0), whole or 0.0)
+                # Matches come in the order of their ends, so a whole word follows all its beginnings.
+                weights[start] = 0.0 if whole == 0 else greatest
         return sum(weights.values())
 
     @cached_property
@@ -71,7 +76,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the character model to all texts, and the classifier to those with a label in ``doc_id`` and ``toxic``.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id, and the ``max_terms`` most significant terms.
+    At most ``max_examples`` labels are used, chosen by a hash of the id. The lexicon takes the ``max_terms`` most
+    significant terms, and as many of the commonest exceptions.
+
     Null labels are passed over, and a document with conflicting labels is toxic. Without labels every score is 0.5.
     """
     spark = docs.sparkSession
@@ -119,18 +126,40 @@ def _lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
     if not (all_toxic and all_clean):
         return {}
 
-    stems = [F.when(F.length(word) >= length, F.left(word, F.lit(length))) for length in STEM_LENGTHS]
-    terms = by_word.select(F.explode(F.array(F.concat(word, F.lit(WORD_END)), *stems)).alias("term"), toxic, clean)
-    terms = terms.dropna().groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-
     def surprise(count: Column, total: int) -> Column:
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
     significance = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     lift = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
-    telling = terms.where((lift >= MIN_LIFT) & (significance >= math.log(vocabulary)))
-    return dict(telling.orderBy(significance.desc(), "term").limit(max_terms).select("term", F.log(lift)).collect())
+    harmless = (clean >= MIN_HARMLESS_USES) & (lift < MIN_LIFT)
+    telling = _term_uses(by_word.where(~harmless)).where((lift >= MIN_LIFT) & (significance >= math.log(vocabulary)))
+    telling = telling.orderBy(significance.desc(), "term").limit(max_terms)
+    telling = staged(telling.select("term", F.log(lift).alias("weight")), "terms")
+
+    exceptions = _with_stems(by_word.where(harmless)).join(F.broadcast(telling), "term", "left_semi")
+    exceptions = exceptions.select(word, clean).distinct().orderBy(clean.desc(), word).limit(max_terms)
+    return dict(telling.collect()) | {row.word + WORD_END: 0.0 for row in exceptions.collect()}
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """A row for each ``term`` that a ``word`` begins with, itself included, and the letter ``following`` it, if any."""
+    length, cut = F.length("word"), F.col("cut")
+    cuts = F.explode(F.array_union(F.lit(list(STEM_LENGTHS)), F.array(length)))
+    stems = words.withColumn("cut", cuts).where(cut.between(STEM_LENGTHS.start, length))
+    return stems.withColumns({"term": F.left("word", cut), "following": F.substr("word", cut + 1, F.lit(1))})
+
+
+def _term_uses(words: DataFrame) -> DataFrame:
+    """The ``toxic`` and ``clean`` uses of each whole word and each beginning.
+
+    A beginning gets no credit for its most toxic continuation, so "trash" alone casts no suspicion on "train".
+    """
+    toxic, clean = F.sum("toxic"), F.sum("clean").alias("clean")
+    continuations = _with_stems(words).groupBy("term", "following").agg(toxic.alias("toxic"), clean)
+    borrowed = F.max(F.when(F.col("following") != "", F.col("toxic")).otherwise(0))
+    stems = continuations.groupBy("term").agg((toxic - borrowed).alias("toxic"), clean)
+    return stems.unionByName(words.select(F.concat("word", F.lit(WORD_END)).alias("term"), "toxic", "clean"))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

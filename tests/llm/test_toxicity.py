@@ -68,6 +68,21 @@ def test_disguised_insults_score_like_plain_ones(model):
     assert disguised.min() >= 0.7
 
 
+def test_words_that_only_begin_like_an_insult_are_clean_and_its_inflections_are_not(model):
+    alike = model.scores(pa.array([with_words(901, [word] * 3) for word in ("idiom", "student", "lost", "worthy")]))
+    inflected = model.scores(pa.array([with_words(901, [word] * 3) for word in ("idiots", "worthlessness")]))
+    assert alike.max() < 0.1 and inflected.min() >= 0.7
+
+
+def test_a_harmless_word_is_excepted_from_a_toxic_beginning(spark):
+    family = ["dunce", "dunderhead", "dungheap", "dunghill"]
+    rows = [(seed, with_words(seed, random.Random(seed).choices(family, k=3))) for seed in range(60)]
+    rows += [(seed, with_words(seed, ["dune"] * 3)) for seed in range(60, 300)]
+    fitted = fit_toxicity(documents(spark, rows), labels_of(spark, [(seed, int(seed < 60)) for seed in range(300)]))
+    harmless, unseen = fitted.scores(pa.array([with_words(900, [word] * 3) for word in ("dune", "dunbrain")]))
+    assert harmless < 0.1 and unseen >= 0.7
+
+
 def test_odd_rows_are_clean_and_insults_at_the_end_of_a_long_text_count(spark, model):
     rows = [*ODD_ROWS, (20, f"{prose(20, 50_000)} {' '.join(INSULTS * 4)}")]
     scores = rows_of(score_toxicity(with_clashing_columns(documents(spark, rows)), model))
