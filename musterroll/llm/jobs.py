@@ -25,6 +25,8 @@ from musterroll.sources.extract import Extract
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
+# A path that ends in the id of the document that its page shows, like /en/212, /en/212/ or /en/212.html.
+DOCUMENT_PATH = r"/([0-9]+)(?:/|\.html?)?\z"
 
 
 def vocabulary_path(name: str) -> Path:
@@ -122,9 +124,16 @@ def exact_copies(spark: SparkSession, input_dir: str, index_dir: str | None = No
     return exact_dedup.find_copies(Extract(spark, input_dir)["documents"], exact_dedup.DigestIndex(spark, index_dir))
 
 
-def url_verdicts(spark: SparkSession, input_dir: str, rules: Sequence[str] = URL_RULES) -> DataFrame:
-    """Allow or block the address of every web page: by the rules, or by what can be learned from their verdicts."""
-    return url_filters.filter_urls(Extract(spark, input_dir)["pages"], url_filters.rule_list(spark, rules))
+def url_verdicts(
+    spark: SparkSession, input_dir: str, rules: Sequence[str] = URL_RULES, document_pattern: str = DOCUMENT_PATH
+) -> DataFrame:
+    """Allow or block the address of every web page: by the rules, or by what their verdicts and the labels teach.
+
+    A page takes the labels of the document whose id ``document_pattern`` finds in its path.
+    """
+    extract = Extract(spark, input_dir)
+    labelled = url_filters.label_urls(extract["pages"], extract["labels"], document_pattern)
+    return url_filters.filter_urls(extract["pages"], url_filters.rule_list(spark, rules), labelled)
 
 
 def document_quality(

@@ -156,19 +156,37 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
+def label_urls(pages: DataFrame, labels: DataFrame, document_pattern: str) -> DataFrame:
+    """Return ``url`` and ``label`` for each page whose path names a judged document: block if that is toxic or poor.
+
+    The first group of ``document_pattern`` finds the id in a path. ``labels`` has ``doc_id``, ``quality`` and ``toxic``.
+    A page without such an id, or with only null judgements, gets no row. Of conflicting judgements the worst counts.
+    """
+    is_bad = F.greatest(F.col("toxic").cast("boolean"), ~F.col("quality").cast("boolean"))
+    judged = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max(is_bad).alias("bad")).dropna()
+    named = pages.select("url", F.regexp_extract(path_of(), document_pattern, 1).try_cast("bigint").alias("doc_id"))
+    labelled = lookup(named.dropna(), judged, "doc_id", "inner")
+    return labelled.select("url", F.when(F.col("bad"), BLOCK).otherwise(ALLOW).alias("label"))
+
+
 def filter_urls(
     pages: DataFrame, rules: DataFrame, labelled: DataFrame | None = None, mining: Mining = Mining()
 ) -> DataFrame:
     """Return ``page_id``, ``host``, ``path``, the listed ``rule``, the ``verdict``, and the ``mined_rule`` behind it.
 
     Where no listed rule fits, the most confident mined rule decides. A tie, or no rule at all, allows. Rules are mined
-    from ``labelled``, or without it from the verdicts of the list on these pages, which extends the list to their like.
+    from the verdicts of the list on these pages, and from the other addresses of ``labelled``. The list alone is a
+    one-sided sample: without labels, a path that it blocks on one site is apt to be blocked on all.
 
     A null or malformed address has an empty host and path, and is allowed. Repeated rows get the same verdict and each
     count in the mining. Null ids are carried, other columns are ignored, and no rows give no rows.
     """
     listed = apply_rule_list(pages, rules)
-    mined = mine_url_rules(listed.withColumnRenamed("verdict", "label") if labelled is None else labelled, mining)
+    examples = listed.where(F.col("rule").isNotNull()).select("url", F.col("verdict").alias("label"))
+    if labelled is not None:
+        beyond_list = lookup(labelled.select("url", "label"), examples.select("url").distinct(), "url", "left_anti")
+        examples = examples.unionByName(beyond_list)
+    mined = mine_url_rules(examples, mining)
     unlisted = listed.where(F.col("rule").isNull()).select("row", url_tokens().alias("tokens"))
     precedence = F.struct("confidence", F.col("label") == ALLOW, "support", "antecedent", "label")
     best = _matches(unlisted, mined).groupBy("row").agg(F.max(precedence).alias("best"))

@@ -5,8 +5,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from musterroll.llm.jobs import URL_RULES, url_verdicts
-from musterroll.llm.url_filters import filter_urls, mine_url_rules, rule_list, url_tokens
+from musterroll.llm.jobs import DOCUMENT_PATH, URL_RULES, url_verdicts
+from musterroll.llm.url_filters import filter_urls, label_urls, mine_url_rules, rule_list, url_tokens
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import in_order, read_rows, rows_of
 
@@ -15,6 +15,10 @@ def pages_of(spark, rows):
     return table(spark, rows, pa.schema({"page_id": pa.int64(), "url": pa.string()}))
 
 
+def labels_of(spark, rows):
+    return table(spark, rows, pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}))
+
+
 def judged_by_hand(page_id, url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
@@ -95,7 +99,27 @@ def test_mined_rules_judge_what_the_list_does_not(spark, labelled):
     ]
 
 
+def test_a_page_takes_the_worst_judgement_of_the_document_that_it_names(spark):
+    labels = [(1, 1, 0), (2, 0, None), (3, 1, 0), (3, 1, 1), (4, None, None), (5, None, 0), (None, 0, 1)]
+    paths = ["1", "1", "en/2.html?page=1", "3/", "4", "5#3", "6", "1/about", "9" * 30]
+    pages = with_clashing_columns(pages_of(spark, [*enumerate(f"http://a.test/{path}" for path in paths), (9, None)]))
+    found = label_urls(pages, with_clashing_columns(labels_of(spark, labels)), DOCUMENT_PATH)
+    expected = [("1", "allow"), ("1", "allow"), ("en/2.html?page=1", "block"), ("3/", "block"), ("5#3", "allow")]
+    assert rows_of(found) == in_order((f"http://a.test/{path}", label) for path, label in expected)
+
+
+def test_labels_keep_a_listed_path_from_being_blocked_on_other_sites(spark, as_if_large):
+    places = ["listed.test/en", "clean.test/en", "junk.test/fr"]
+    pages = pages_of(spark, [(number, f"http://{places[number % 3]}/{number}") for number in range(90)])
+    labels = labels_of(spark, [(number, int(number % 3 < 2), 0) for number in range(45)])
+    result = filter_urls(pages, rule_list(spark, ["block listed.test/en/"]), label_urls(pages, labels, DOCUMENT_PATH))
+    expected = {("listed.test", "block"), ("clean.test", "allow"), ("junk.test", "block")}
+    assert set(rows_of(result, "host", "verdict")) == expected
+
+
 def test_an_empty_table_and_an_empty_list(spark):
+    no_labels = label_urls(pages_of(spark, []), labels_of(spark, []), DOCUMENT_PATH)
+    assert filter_urls(pages_of(spark, []), rule_list(spark, []), no_labels).collect() == []
     assert filter_urls(pages_of(spark, []), rule_list(spark, [])).collect() == []
 
 
