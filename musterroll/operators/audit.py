@@ -4,7 +4,7 @@ A step marks the rows it changed or flagged in a boolean column. The marks ride
 of a job are counted in the pass that writes its result, and cost nothing in a query that does not select them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,19 +54,19 @@ def step_counters(rows: DataFrame) -> list[Column]:
 
 def step_entries(counts: DataFrame, job: str) -> DataFrame:
     """Turn the single row of ``step_counters`` into one log entry per step, with the total for its field."""
-    steps = {mark: mark.split("|")[1:] for mark in step_marks(counts)}
-    return counts.select(
-        one_row_each(
-            record(
-                job_name=job,
-                operation=operation,
-                field_name=field,
-                records_affected=F.col(mark),
-                field_total=sum_of(F.col(other) for other, (_, its_field) in steps.items() if its_field == field),
-            )
-            for mark, (operation, field) in steps.items()
+    return counts.select(one_row_each(_entries(job, step_marks(counts))))
+
+
+def _entries(job: str, marks: Iterable[str]) -> Iterator[Column]:
+    steps = {mark: mark.split("|")[1:] for mark in marks}
+    for mark, (operation, field) in steps.items():
+        yield record(
+            job_name=job,
+            operation=operation,
+            field_name=field,
+            records_affected=F.col(mark),
+            field_total=sum_of(F.col(other) for other, (_, its_field) in steps.items() if its_field == field),
         )
-    )
 
 
 def count_steps(rows: DataFrame, job: str) -> DataFrame:
@@ -74,6 +74,20 @@ def count_steps(rows: DataFrame, job: str) -> DataFrame:
     return step_entries(rows.agg(*step_counters(rows)), job)
 
 
+def count_steps_together(rows: DataFrame, jobs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """The step logs of several jobs from one scan of their table. Each sees the values as they were before any job.
+
+    The jobs must keep all rows, and no two may mark the same operation on the same field.
+    """
+    originals = {name: F.col("_original")[name] for name in rows.columns}
+    marked, entries = rows.withColumn("_original", F.struct("*")), []
+    for job, steps in jobs.items():
+        earlier = step_marks(marked)
+        marked = steps(marked).withColumns(originals)
+        entries += _entries(job, (mark for mark in step_marks(marked) if mark not in earlier))
+    return marked.agg(*step_counters(marked)).select(one_row_each(entries))
+
+
 def field_totals(step_log: DataFrame) -> DataFrame:
     """How many changes and flags each field had, over all jobs in the log."""
     return step_log.groupBy("field_name").agg(F.sum("records_affected").alias("total_records_cleaned"))

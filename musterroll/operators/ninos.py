@@ -37,14 +37,16 @@ def standardize_ninos(people: DataFrame) -> DataFrame:
     return rewrite(people, "Remove spaces", {"national_identifier": ninos.standard_nino(_nino())})
 
 
-def validate_ninos(people: DataFrame, refusals: Sequence[Refusal] = REFUSALS) -> DataFrame:
-    """All NINO steps, on the rows that have a number."""
-    return (
-        people.where(is_filled(F.col("national_identifier")))
-        .transform(classify_ninos, refusals)
-        .transform(suggest_nino_fixes)
-        .transform(standardize_ninos)
-    )
+def validate_ninos(
+    people: DataFrame, refusals: Sequence[Refusal] = REFUSALS, *, keep_missing: bool = False
+) -> DataFrame:
+    """All NINO steps, on the rows that have a number. With ``keep_missing`` the others stay, with nulls."""
+    number = F.col("national_identifier")
+    if keep_missing:
+        people = people.withColumn("national_identifier", F.when(is_filled(number), number))
+    else:
+        people = people.where(is_filled(number))
+    return people.transform(classify_ninos, refusals).transform(suggest_nino_fixes).transform(standardize_ninos)
 
 
 def nino_typos(people: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.operators import addresses, audit, names
+from musterroll.operators import addresses, audit, births, names, ninos
 from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import ExtractFindings
 from musterroll.plans.run import CELL_LOG, STEP_LOG, Run
@@ -14,18 +14,22 @@ from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOB_HISTO
 
 
 def all_steps(findings: ExtractFindings) -> DataFrame:
-    """The step log of all cleansing jobs."""
+    """The step log of all cleansing jobs. The four that work on the people table share one scan of it."""
+    chosen, as_of = findings.settings, findings.as_of
+    people_jobs = {
+        "people_cleanse": names.cleanse_people,
+        "name_validation": lambda people: names.validate_names(people, chosen.plain_surnames, chosen.check_known_as),
+        "nino_validation": lambda people: ninos.validate_ninos(people, chosen.nino_refusals, keep_missing=True),
+        "dob_validation": lambda people: births.validate_births(people, as_of, chosen.age_limits, report_missing=True),
+    }
     results = [
-        ("people_cleanse", names.cleanse_people(findings.extract[PEOPLE])),
-        ("name_validation", findings.names),
         ("email_validation", findings.emails),
-        ("nino_validation", findings.ninos),
-        ("dob_validation", findings.births),
         ("uk_address_cleanse", findings.uk_addresses),
         ("job_history_validation", findings.assignments),
         ("job_history_validation", findings.titles),
     ]
-    return union_all(audit.count_steps(rows, job) for job, rows in results)
+    of_people = audit.count_steps_together(findings.extract[PEOPLE], people_jobs)
+    return union_all([of_people, *(audit.count_steps(rows, job) for job, rows in results)])
 
 
 def audit_step_log(

@@ -72,4 +72,5 @@ def test_the_people_table_is_validated_in_one_scan(spark, awkward_dir, plan_of,
     for rows, scans in [(findings.review, 1), (history, 1), (summarize_review(findings.verdicts), 0)]:
         rows.explain("formatted")
         assert scans_of_people(capsys.readouterr().out) == scans
+    assert scans_of_people(plan_of("audit_field_totals")) == 1
     assert not re.search("date_of_birth|current_employee_flag|_shared", plan_of("exception_worklists"))
