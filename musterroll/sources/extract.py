@@ -60,10 +60,14 @@ class Extract:
 
     def as_found(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The tables with the columns that their files really have, for jobs that examine the schema itself."""
-        names = list(names)
-        if missing := [name for name in names if name not in self]:
+        paths = self._existing_paths(names)
+        return run_together(self.spark, {name: partial(self.spark.read.parquet, path) for name, path in paths.items()})
+
+    def _existing_paths(self, names: Iterable[str]) -> dict[str, str]:
+        paths = {name: self.path(name) for name in names}
+        if missing := [name for name in paths if name not in self]:
             raise MissingInputError(f"Missing input tables in {self.folder}: {', '.join(missing)}")
-        return run_together(self.spark, {name: partial(self.spark.read.parquet, self.path(name)) for name in names})
+        return paths
 
     def arrivals(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it. Its columns are checked if it has files already."""
@@ -80,11 +84,14 @@ class Extract:
 
     def require(self, names: Iterable[str]) -> None:
         """Raise one error for all tables that are missing or, if none is, for all their missing columns."""
-        found = self.as_found(name for name in names if name not in self._tables)
+        paths = self._existing_paths(name for name in names if name not in self._tables)
+        known = [name for name in paths if name in COLUMNS]
+        declared = {name: self.spark.read.schema(schema_of(name)).parquet(paths[name]) for name in known}
+        # A footer lacks partition columns and may spell names in another case; only then is the schema inferred.
+        whole = [name for name in known if files.footer_has_columns(declared[name])]
+        found = self.as_found(name for name in paths if name not in whole)
         require_columns(self.folder, found, COLUMNS)
-        for name, rows in found.items():
-            if name in COLUMNS:
-                rows = self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+        for name, rows in (found | declared).items():
             self._tables.setdefault(name, rows)
 
     def state(self, names: Iterable[str]) -> dict[str, files.State]:

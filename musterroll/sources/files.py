@@ -1,9 +1,10 @@
 """Paths and small files, on any file system that Spark can reach."""
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class State(NamedTuple):
@@ -37,6 +38,16 @@ def state_of(spark: SparkSession, path: str) -> State:
     return State(content.getLength(), content.getFileCount(), file_system.getFileStatus(located).getModificationTime())
 
 
+def footer_has_columns(rows: DataFrame) -> bool:
+    """Whether one of the Parquet files that a frame reads names all its columns. Starts no Spark job."""
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(paths):
+        return False
+    file_system, located = locate(spark, unquote(paths[0]))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), located)
+    return all(map(footer.getFileMetaData().getSchema().containsField, rows.columns))
+
+
 def write(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = locate(spark, path)
     stream = file_system.create(located)
