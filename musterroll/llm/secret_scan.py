@@ -15,11 +15,13 @@ from musterroll.llm.documents import text_of
 from musterroll.llm.randomness import with_randomness
 from musterroll.scale.staging import staged
 
+MIN_HEX_LENGTH = 32
 # The kinds of secret that a pattern alone identifies, in the order in which spans with one start are listed.
+# The look ahead at a keyword's first letter spares trying every keyword at every position.
 KNOWN_PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{12,}",
-    "hex": r"[0-9a-f]{32,}",
+    "hex": f"[0-9a-f]{{{MIN_HEX_LENGTH},}}",
 }
 RANDOM = "random"
 KINDS = [*KNOWN_PATTERNS, RANDOM]
@@ -66,13 +68,19 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
 
 def _scored_matches(docs: DataFrame, min_length: int) -> DataFrame:
     """A row for each match, with its distance from the last of its kind, and one row of nulls for a text without."""
-    kind, match = F.col("kind"), F.col("match")
-    patterns = KNOWN_PATTERNS | {RANDOM: f"[A-Za-z0-9+/_-]{{{min_length},}}"}
-    found = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        text_of().alias("text"),
-        *(F.regexp_extract_all(text_of(), F.lit(pattern), 0).alias(name) for name, pattern in patterns.items()),
+    kind, match, text = F.col("kind"), F.col("match"), F.col("text")
+    patterns = KNOWN_PATTERNS | {RANDOM: rf"[\w+/-]{{{min_length},}}"}
+
+    def searched(name: str, can_match: Column) -> Column:
+        return F.regexp_extract_all(F.when(can_match, text).otherwise(""), F.lit(patterns[name]), 0).alias(name)
+
+    # A pattern is run only over the texts that have what each of its matches needs, which is far cheaper to find.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_of().alias("text"))
+    found = texts.select("*", searched(RANDOM, F.lit(True))).select(
+        "*",
+        searched("assign", text.contains(":") | text.contains("=")),
+        searched("access", text.contains("AKIA")),
+        searched("hex", (F.size(RANDOM) > 0) | F.lit(min_length > MIN_HEX_LENGTH)),
     )
     listed = F.concat(*(_with_gaps(name, pattern) for name, pattern in patterns.items()))
     matches = found.select("row", "doc_id", F.posexplode_outer(listed).alias("turn", "found"))

@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from musterroll.llm.jobs import document_secrets
@@ -44,6 +45,13 @@ def test_known_patterns_match_brute_force_on_odd_rows(spark):
     assert spans_by_row(result) == in_order((doc_id, known_spans(text)) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("min_length", [32, 33])
+def test_the_least_length_of_random_tokens_hides_no_known_match(spark, min_length):
+    rows = [(1, f"x {made_up_key(1, 'hex', 32)}."), (2, "Token:abcdefgh"), (3, "PASSWD=abcdefgh")]
+    result = find_secrets(documents(spark, rows), min_length)
+    assert spans_by_row(result) == [(doc_id, known_spans(text)) for doc_id, text in rows]
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     expected = []
     for row in read_rows(sample_dir, "documents"):
