@@ -159,7 +159,7 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 def label_urls(pages: DataFrame, labels: DataFrame, document_pattern: str) -> DataFrame:
     """Return ``url`` and ``label`` for each page whose path names a judged document: block if that is toxic or poor.
 
-    The first group of ``document_pattern`` finds the id in a path. ``labels`` has ``doc_id``, ``quality`` and ``toxic``.
+    The id is the first group of ``document_pattern``. ``labels`` has ``doc_id``, ``quality`` and ``toxic``.
     A page without such an id, or with only null judgements, gets no row. Of conflicting judgements the worst counts.
     """
     is_bad = F.greatest(F.col("toxic").cast("boolean"), ~F.col("quality").cast("boolean"))
