@@ -1,12 +1,13 @@
 """Allowing and blocking web addresses: by a list of rules, and beyond the list by rules mined from labelled addresses.
 
-FP-growth finds the combinations of tokens that go with a label. Those with enough support and confidence, and that say
-more than any part of them, become rules. An address meets its rules through an inverted index, in which each rule is
-filed under its rarest token.
+FP-growth finds the combinations of tokens that go with a label; where addresses are long, they are grown a token at a
+time instead. All with enough support and confidence, and that say more than any part of them, become rules. An address
+meets its rules through an inverted index, in which each rule is filed under its rarest token.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,8 @@ _MINED_RULES = "array<struct<antecedent array<string>, label string, confidence
 class Mining:
     """A mined rule must hold for ``min_support`` of all labelled addresses, and for at least ``min_count`` of them.
 
-    FP-growth lists every part of a frequent basket, so an address offers it only its ``basket_size`` most telling
-    tokens. That bounds the number of combinations; support and confidence are then counted over all tokens.
+    FP-growth lists every part of a frequent basket, so if any basket has more than ``basket_size`` tokens the rules are
+    grown level by level. The rules are the same either way.
     """
 
     min_support: float = 0.01
@@ -104,38 +105,96 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if total < least:
         return one_row(labelled.sparkSession, F.inline(F.array().cast(_MINED_RULES)))
 
-    proposed = _without_redundant(staged(_proposed_rules(baskets, least, total, mining), "proposed-rules"))
-    right = F.count_if(F.col("truth") == label)
-    counted = (
-        _matches(baskets, proposed.select("antecedent", label, "token"))
-        .groupBy("antecedent", label, "token")
-        .agg(right.alias("right"), (right / F.count("*")).alias("confidence"))
-        .where((F.col("right") >= least) & (F.col("confidence") >= mining.min_confidence))
-    )
-    support = (F.col("right") / total).alias("support")
-    return staged(counted.select("antecedent", label, "confidence", support, "token"), "mined-rules")
+    uses = baskets.select("row", "truth", F.explode_outer("tokens").alias("token"))
+    frequent = _frequent_tokens(uses.dropna(), least)
+    # An item is a token with its number of uses, so that the least item of a combination is its rarest token.
+    items = F.array_sort(F.collect_list(F.when(F.col("uses").isNotNull(), F.struct("uses", "token")))).alias("items")
+    baskets = lookup(uses, frequent.drop("twins"), "token").groupBy("row", "truth").agg(items)
+    baskets, longest = staged_and_measured(baskets, "frequent-baskets", F.max(F.size("items")))
+    search = _rules_by_level if (longest or 0) > mining.basket_size else _rules_by_fp_growth
+    rules = search(baskets, least, total, mining.min_confidence).withColumn("token", F.col("antecedent")[0])
+    return staged(_with_twins(_without_redundant(staged(rules, "counted-rules")), frequent), "mined-rules")
 
 
-def _proposed_rules(baskets: DataFrame, least: float, total: int, mining: Mining) -> DataFrame:
-    uses = baskets.select("row", "truth", F.explode("tokens").alias("token"))
-    doubt = 0.5 - F.abs(F.avg((F.col("truth") == BLOCK).cast("int")) - 0.5)
-    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), doubt.alias("doubt"))
-    frequent = staged(frequent.where(F.col("uses") >= least), "url-tokens")
+def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
+    """One ``token`` for each set of frequent ``twins``: tokens in the very same rows, by a 128-bit digest of those."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2)))
+    tokens = uses.groupBy("token").agg(F.count("*").alias("uses"), digest.alias("rows")).where(F.col("uses") >= least)
+    sets = tokens.groupBy("uses", "rows").agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+    return staged(sets.drop("rows"), "url-tokens")
 
-    # An item is a token with its number of uses, so that the least item of a combination is its rarest token.
-    ranked = F.array_sort(F.collect_list(F.struct("doubt", -F.col("uses"), F.struct("uses", "token").alias("item"))))
-    label_item = record(uses=F.lit(0).cast("bigint"), token=F.col("truth"))
-    items = F.array_append(F.slice(ranked, 1, mining.basket_size).getField("item"), label_item)
-    offered = lookup(uses, frequent, "token", "inner").groupBy("row", "truth").agg(items.alias("items"))
+
+def _rules_by_fp_growth(baskets: DataFrame, least: float, total: int, min_confidence: float) -> DataFrame:
+    items = F.array_append("items", record(uses=F.lit(0).cast("bigint"), token=F.col("truth")))
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    growth = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=mining.min_confidence, numPartitions=partitions)
-    rules = growth.fit(staged(offered.select("items"), "offered-baskets")).associationRules
+    growth = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=min_confidence, numPartitions=partitions)
+    rules = growth.fit(baskets.select(items.alias("items"))).associationRules
     return rules.select(
-        F.array_sort("antecedent.token").alias("antecedent"),
+        F.array_sort("antecedent").getField("token").alias("antecedent"),
         F.col("consequent")[0].getField("token").alias("label"),
         "confidence",
-        F.array_min("antecedent").getField("token").alias("token"),
-    ).where(F.col("label").isin(ALLOW, BLOCK))
+        "support",
+    ).where(F.col("label").isin(ALLOW, BLOCK) & (F.round(F.col("support") * total) >= least))
+
+
+def _rules_by_level(baskets: DataFrame, least: float, total: int, min_confidence: float) -> DataFrame:
+    """Count combinations of one token, then of two and so on, until none can lead to a rule that is not redundant.
+
+    A combination is given up if it is too rare, or if a part of it is wrong about no more addresses: whatever is added
+    to both, that part predicts at least as well. Nor can it become more confident than the purest basket that holds it.
+    """
+    antecedent, tokens, right, wrong = F.col("antecedent"), F.col("tokens"), F.col("right"), F.col("wrong")
+    alike = baskets.groupBy(F.col("items.token").alias("tokens"))
+    baskets = alike.agg(F.count("*").alias("rows"), F.count_if(F.col("truth") == BLOCK).alias("blocked"))
+    baskets = staged(baskets, "distinct-baskets")
+    agreeing = F.when(F.col("label") == BLOCK, F.col("blocked")).otherwise(F.col("rows") - F.col("blocked"))
+    can_improve = (wrong > 0) & (F.col("purest") >= min_confidence)
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def counted(held: DataFrame, combination: Column) -> DataFrame:
+        counts = held.groupBy(combination.alias("antecedent"), "label").agg(
+            F.sum(agreeing).alias("right"),
+            F.sum(F.col("rows") - agreeing).alias("wrong"),
+            F.max(agreeing / F.col("rows")).alias("purest"),
+        )
+        return counts.where(right >= least)
+
+    def grown(shorter: DataFrame) -> DataFrame:
+        filed = shorter.select(antecedent, "label", antecedent[0].alias("token"))
+        later = F.slice(tokens, F.array_position(tokens, F.element_at(antecedent, -1)).cast("int") + 1, F.size(tokens))
+        held = _matches(baskets.repartition(partitions, tokens), filed).withColumn("added", F.explode(later))
+        longer = counted(held, F.array_append(antecedent, F.col("added")))
+        part = F.explode(F.transform(antecedent, lambda token: F.array_remove(antecedent, token)))
+        known = shorter.select(antecedent.alias("part"), "label", wrong.alias("part_wrong"))
+        bettered = longer.withColumn("part", part).join(known, ["part", "label"]).where(wrong < F.col("part_wrong"))
+        return bettered.groupBy(*longer.columns).count().where(F.col("count") == F.size(antecedent)).drop("count")
+
+    singles = baskets.withColumn("label", F.explode(F.lit([ALLOW, BLOCK]))).withColumn("added", F.explode(tokens))
+    level, levels = counted(singles, F.array("added")), []
+    while True:
+        level, unfinished = staged_and_measured(level, "combinations", F.count_if(can_improve))
+        levels.append(level)
+        if not unfinished:
+            break
+        level = grown(level.where(can_improve))
+    rules = reduce(DataFrame.unionByName, levels).select(
+        antecedent, "label", (right / (right + wrong)).alias("confidence"), (right / total).alias("support")
+    )
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Spell each rule out with every choice among the twins of its tokens, since a new address may have just one."""
+    facts = ["label", "confidence", "support"]
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
+    places = rules.select("antecedent", *facts, F.posexplode("antecedent").alias("place", "token"))
+    choices = F.array_sort(F.collect_list(F.struct("place", "twins"))).getField("twins").alias("choices")
+    rules = lookup(places, frequent, "token", "inner").groupBy("antecedent", *facts).agg(choices)
+    chosen = [f"chosen{place}" for place in range(longest)]
+    for place, name in enumerate(chosen):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
+    antecedent = F.array_sort(F.array_compact(F.array(*chosen)))
+    return rules.select(antecedent.alias("antecedent"), *facts, F.col(chosen[0]).alias("token"))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """The addresses are made up for the tests."""
 
+import itertools
+import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -36,6 +39,25 @@ def listed_verdicts(result):
     return in_order((row.page_id, row.host, row.path, row.rule, row.rule and row.verdict) for row in rows)
 
 
+def examples_of(spark, rows):
+    return table(spark, rows, pa.schema({"url": pa.string(), "label": pa.string()}))
+
+
+def mined_by_hand(labelled):
+    def parts(tokens):
+        return (part for size in range(1, len(tokens) + 1) for part in itertools.combinations(sorted(tokens), size))
+
+    baskets = labelled.select(url_tokens(), "label").collect()
+    right = Counter((part, label) for tokens, label in baskets for part in parts(tokens))
+    shares = {(part, label): n / (right[part, "allow"] + right[part, "block"]) for (part, label), n in right.items()}
+    return sorted(
+        (list(tokens), label, own, right[tokens, label] / len(baskets))
+        for (tokens, label), own in shares.items()
+        if own >= 0.95 and right[tokens, label] >= max(5, 0.01 * len(baskets))
+        if not any(part != tokens and shares[part, label] >= own for part in parts(tokens))
+    )
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Only "free" together with "spins" is blocked, and one long address that is a third of all."""
@@ -88,6 +110,28 @@ def test_mined_rules_are_shortest_and_have_their_true_support_and_confidence(lab
     assert (["host:free", "path:spins"], "block") in [(rule.antecedent, rule.label) for rule in rules]
 
 
+@pytest.mark.parametrize("words", ["aa bb cc", "aa bb cc dd ee ff gg hh ii"])
+def test_mined_rules_match_brute_force_on_short_and_long_addresses(spark, words):
+    draw, rows = random.Random(0), []
+    for _ in range(160):
+        path = "/".join(word for word in words.split() if draw.random() < 0.75)
+        blocked = path.startswith("aa/bb/cc") != (draw.random() < 0.03)
+        rows.append((f"http://test/{path.replace('bb', 'bb/twin')}", "block" if blocked else "allow"))
+    examples = examples_of(spark, rows)
+    found = mine_url_rules(examples).select("antecedent", "label", "confidence", "support").collect()
+    assert sorted(map(tuple, found)) == mined_by_hand(examples)
+
+
+def test_shared_words_hide_no_combination(spark):
+    rows = [
+        (f"https://{host}.site{number}.example/aa/bb/cc/dd/ee/ff/gg/hh/{word}/", label)
+        for host, word, label in map(str.split, ["free spins block", "free books allow", "daily spins allow"])
+        for number in range(20)
+    ]
+    rules = mine_url_rules(examples_of(spark, rows)).where("label = 'block'").collect()
+    assert [rule.antecedent for rule in rules] == [["host:free", "path:spins"]]
+
+
 def test_mined_rules_judge_what_the_list_does_not(spark, labelled):
     urls = ["http://free.new.org/spins", "http://free.new.org/tea", "http://new.org/spins", "http://free.ok.org/spins"]
     result = filter_urls(pages_of(spark, enumerate(urls)), rule_list(spark, ["allow OK.org/"]), labelled)
