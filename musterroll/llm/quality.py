@@ -3,8 +3,13 @@
 Prose compresses to a ratio that depends mostly on its length. Text that compresses much better is repetitive, and
 text that compresses much worse is noise or encoded data. The whole document is tested, and so is each chunk of
 fixed size, because a repetitive half and a random half can average out to an ordinary ratio.
+
+How well prose compresses differs between scripts and corpora, so a first pass learns the limits for whole documents
+from the corpus itself. It takes most documents of a script and length to be prose.
 """
 
+import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,7 +29,7 @@ REPEAT_WINDOW = 8
 COMPRESSION_LEVEL = 3
 
 # A length in bytes, with the lowest and the highest ratio of compressed to original size that prose of that length
-# may have. The lower limits leave room for scripts of two or three bytes a letter, which compress well.
+# may have in any script. The limits that are learned from a corpus lie within these.
 PROSE_BANDS = (
     (32, 0.70, 1.60),
     (128, 0.45, 1.15),
@@ -35,6 +40,18 @@ PROSE_BANDS = (
     (262144, 0.10, 0.60),
 )
 
+Bands = tuple[tuple[float, float, float], ...]
+
+_BANDS_PER_DOUBLING = 2
+# Ratios are counted on a grid of so many steps from 0 to 1.
+_RATIO_STEPS = 2000
+# The standard deviation of a normal distribution over its median absolute deviation.
+_NORMAL_SCALE = 1.4826
+
+_PROFILE = (
+    "script string, n_bytes bigint, ratio double, n_words bigint, n_repeat_words bigint, within_bands boolean, "
+    "least_window bigint, greatest_window bigint"
+)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = (
     ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -44,22 +61,68 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. Between two ``bands`` the limits follow the logarithm of the length."""
+    """The limits that a document must keep. Between two ``bands`` the limits follow the logarithm of the length.
+
+    Where the corpus has ``min_peers`` distinct documents of a script and length, the limits narrow to so many standard
+    deviations below and above their median. There is more room above, where names, numbers and accents move prose.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 30
+    min_peers: int = 50
+    deviations_below: float = 4.0
+    deviations_above: float = 8.0
+
+    def limits(self, lengths: np.ndarray | int, learned: Bands = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Beyond the lengths that were ``learned``, their limits widen by as much as the ``bands`` move."""
+        lowest, highest = _interpolated(self.bands, lengths)
+        if not learned:
+            return lowest, highest
+        floor, ceiling = _interpolated(learned, lengths)
+        edge_lowest, edge_highest = _interpolated(self.bands, np.clip(lengths, min(learned)[0], max(learned)[0]))
+        floor, ceiling = floor + np.minimum(lowest - edge_lowest, 0), ceiling + np.maximum(highest - edge_highest, 0)
+        return np.maximum(lowest, floor), np.minimum(highest, ceiling)
 
-    def limits(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        known, lowest, highest = zip(*sorted(self.bands), strict=True)
-        position = np.log(np.maximum(lengths, 1))
-        return np.interp(position, np.log(known), lowest), np.interp(position, np.log(known), highest)
+
+def _interpolated(bands: Bands, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    known, lowest, highest = zip(*sorted(bands), strict=True)
+    position = np.log(np.maximum(lengths, 1))
+    return np.interp(position, np.log(known), lowest), np.interp(position, np.log(known), highest)
+
+
+def learn_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, Bands]:
+    """The limits for each script, from the median and its absolute deviation over all documents within the ``rules``.
+
+    Documents that share their least or their greatest hash of a run of words count once, so that a much copied text
+    does not become the norm. Only counts on a grid are collected, however large the corpus is.
+    """
+    profile = text_function(docs.sparkSession, partial(_profile, rules), _PROFILE)(text_of())
+    profiles = docs.select(profile.alias("measures"))
+    usable = profiles.where(_base_reason(rules).isNull() & F.col("measures.within_bands")).select("measures.*")
+    peers = usable.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("n_bytes")))
+    ratio, stratum = F.min("ratio").alias("ratio"), ["script", "band"]
+    peers = peers.groupBy(*stratum, "least_window").agg(ratio, F.max("greatest_window").alias("greatest_window"))
+    peers = peers.groupBy(*stratum, "greatest_window").agg(ratio)
+    cells = peers.groupBy(*stratum, (F.round(F.col("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio")).count()
+    histograms = cells.groupBy(*stratum).agg(F.collect_list(F.array("ratio", "count")))
+
+    learned = defaultdict(tuple)
+    for script, band, histogram in sorted(histograms.collect()):
+        ratios, counts = np.array(histogram).T
+        if counts.sum() >= rules.min_peers:
+            median = partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
+            usual = float(median(ratios))
+            deviation = _NORMAL_SCALE * max(float(median(np.abs(ratios - usual))), 1 / _RATIO_STEPS)
+            limits = usual - rules.deviations_below * deviation, usual + rules.deviations_above * deviation
+            learned[script] += ((2 ** ((band + 0.5) / _BANDS_PER_DOUBLING), *limits),)
+    return dict(learned)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure and judge every document, in one pass and without a shuffle. Returns ``doc_id`` and:
+    """Measure every document and judge it by the limits of ``learn_bands``. Returns ``doc_id`` and:
 
     - ``n_words``, ``word_chars`` and ``n_symbols``: its words, their code points, and its characters of ``SYMBOLS``;
     - ``n_dup_lines``: the lines with a word that equal an earlier line;
@@ -88,12 +151,17 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return boxed(docs, _measures(docs, rules)).where(_reason(rules).isNull()).select("row.*")
 
 
+def _base_reason(rules: QualityRules) -> Column:
+    found = F.col("measures")
+    repeats = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
+    return F.when(found.n_words < rules.min_words, "too_few_words").when(repeats, "repeated_words")
+
+
 def _reason(rules: QualityRules) -> Column:
     found = F.col("measures")
     odd_chunks = 100 * (found.n_low_chunks + found.n_high_chunks) > rules.max_odd_chunk_percent * found.n_chunks
     return (
-        F.when(found.n_words < rules.min_words, "too_few_words")
-        .when(100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words, "repeated_words")
+        _base_reason(rules)
         .when(found.ratio < found.lowest, "repetitive")
         .when(found.ratio > found.highest, "incompressible")
         .when(odd_chunks & (found.n_low_chunks >= found.n_high_chunks), "repetitive_chunks")
@@ -102,25 +170,48 @@ def _reason(rules: QualityRules) -> Column:
 
 
 def _measures(docs: DataFrame, rules: QualityRules) -> Column:
-    return text_function(docs.sparkSession, partial(_measure, rules), _MEASURES)(text_of()).alias("measures")
+    measure = partial(_measure, rules, learn_bands(docs, rules))
+    return text_function(docs.sparkSession, measure, _MEASURES)(text_of()).alias("measures")
+
+
+def _profile(rules: QualityRules, texts: pa.Array) -> pa.Array:
+    encoded = texts.cast(pa.binary()).to_pylist()
+    n_words, own_windows = _words_and_windows(texts)
+    compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
+    lengths = np.array([len(text) for text in encoded], np.int64)
+    ratios = np.array([len(compress(text)) for text in encoded]) / np.maximum(lengths, 1)
+    lowest, highest = rules.limits(lengths)
+    profile = {
+        "script": pa.array([_script(text) for text in encoded], pa.string()),
+        "n_bytes": lengths,
+        "ratio": ratios,
+        "n_words": n_words,
+        "n_repeat_words": [_repeated_words(own) for own in own_windows],
+        "within_bands": (lowest <= ratios) & (ratios <= highest),
+        "least_window": np.array([own.min() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
+        "greatest_window": np.array([own.max() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
+    }
+    return pa.record_batch(profile).to_struct_array()
 
 
-def _measure(rules: QualityRules, texts: pa.Array) -> pa.Array:
+def _measure(rules: QualityRules, learned: dict[str, Bands], texts: pa.Array) -> pa.Array:
     content, offsets = utf8_bytes(texts)
     encoded = texts.cast(pa.binary()).to_pylist()
-    words, word_offsets = word_hashes(texts)
-    windows = window_hashes(words, REPEAT_WINDOW)
-    own_windows = [windows[start : max(stop - REPEAT_WINDOW + 1, start)] for start, stop in pairwise(word_offsets)]
+    n_words, own_windows = _words_and_windows(texts)
     begins_character = (content & 0xC0) != 0x80
 
     compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
     chunks = [_chunks(text, rules.chunk_bytes) for text in encoded]
     chunk_offsets = np.cumsum([0, *map(len, chunks)])
     chunk_ratios = np.array([len(compress(chunk)) / len(chunk) for own in chunks for chunk in own])
-    lowest, highest = rules.limits(np.diff(offsets))
+    lengths, scripts = np.diff(offsets), np.array([_script(text) for text in encoded])
+    lowest, highest = rules.limits(lengths)
+    for script in learned.keys() & set(scripts):
+        written = scripts == script
+        lowest[written], highest[written] = rules.limits(lengths[written], learned[script])
     chunk_lowest, chunk_highest = rules.limits(rules.chunk_bytes)
     measures = {
-        "n_words": np.diff(word_offsets),
+        "n_words": n_words,
         "word_chars": run_sums(begins_character & ~is_space(content), offsets),
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in encoded],
         "n_dup_lines": [_duplicate_lines(text) for text in encoded],
@@ -135,6 +226,23 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.Array:
     return pa.record_batch(measures).to_struct_array()
 
 
+def _words_and_windows(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    words, offsets = word_hashes(texts)
+    windows = window_hashes(words, REPEAT_WINDOW)
+    own_windows = [windows[start : max(stop - REPEAT_WINDOW + 1, start)] for start, stop in pairwise(offsets)]
+    return np.diff(offsets), own_windows
+
+
+def _script(text: bytes) -> str:
+    """The first word of the Unicode name of the text's median character, leaving out those before "A"."""
+    if text.isascii():
+        return "LATIN"
+    points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), np.uint32)
+    points = points[points >= ord("A")]
+    middle = chr(np.partition(points, len(points) // 2)[len(points) // 2])
+    return "LATIN" if middle.isascii() else unicodedata.name(middle, "").partition(" ")[0]
+
+
 def _chunks(text: bytes, size: int) -> list[bytes]:
     """Chunks of exactly ``size`` that cover the text, the last overlapping its neighbour; none of a shorter text."""
     if len(text) < size:

@@ -60,6 +60,27 @@ def test_each_rule_gives_its_reason(spark):
     assert rows_of(result, "doc_id", "reason", "kept") == [(n, why, why is None) for n, (_, why) in enumerate(cases)]
 
 
+def strewn(text):
+    """Junk that is made up for the tests: prose with symbols after every word."""
+    return " ".join(f"{word}#####" for word in text.split())
+
+
+def test_limits_are_learned_for_each_script(spark):
+    cyrillic = {letter: letter - ord("a") + 0x430 for letter in range(ord("a"), ord("z") + 1)}
+    clean = [prose(seed, 650) for seed in range(120)] + [prose(seed, 350).translate(cyrillic) for seed in range(60)]
+    junk = [strewn(prose(200 + seed, 380)) for seed in range(8)] + [strewn(prose(300, 260).translate(cyrillic))]
+    docs = documents(spark, enumerate(clean + junk))
+    expected = [None] * len(clean) + ["repetitive"] * len(junk)
+    assert rows_of(assess_quality(docs), "doc_id", "reason") == list(enumerate(expected))
+    assert drop_low_quality(docs).count() == len(clean)
+
+
+def test_a_much_copied_text_does_not_become_the_norm(spark):
+    texts = [prose(seed, 650) for seed in range(80)]
+    texts += [texts[0]] * 200 + [f"{texts[1]} {number}" for number in range(200)]
+    assert drop_low_quality(documents(spark, enumerate(texts))).count() == len(texts)
+
+
 def test_the_limits_can_be_set(spark):
     docs = documents(spark, [(1, prose(1, 10)), (2, prose(2, 500))])
     rules = QualityRules(min_words=5, bands=((100, 0.5, 2.0), (1000, 0.9, 1.0)))
