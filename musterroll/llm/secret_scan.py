@@ -8,11 +8,13 @@ longer token, so the rate halves with each doubling of the length.
 Only positions and scores are staged or shuffled, never a secret.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.llm.documents import text_of
-from musterroll.llm.randomness import with_randomness
+from musterroll.llm.randomness import ENCODINGS, with_randomness
 from musterroll.scale.staging import staged
 
 MIN_HEX_LENGTH = 32
@@ -38,36 +40,50 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
 
     Positions count code points from 0, and the end is exclusive. The matches of each known pattern are its leftmost
     ones that do not overlap; an assignment of fewer than eight characters is dropped. A token of at least
-    ``min_length`` characters that passes for random is added unless it lies within a known match.
+    ``min_length`` characters that passes for random is added unless it lies within a known match. Of a token that fits
+    no alphabet, such as a path with a key in it, the maximal runs in each alphabet are tested as tokens; those that
+    pass and overlap make one span.
     ``false_discovery_rate`` bounds the expected share of true keys among the shortest tokens that are dismissed.
 
     A null or empty text has no spans. Repeated rows get the same spans and count once towards the thresholds.
     Null ids are carried, other columns are ignored, and no rows give no rows.
     """
-    kind, start, end = F.col("kind"), F.col("start"), F.col("end")
+    kind, start, end, added_end = F.col("kind"), F.col("start"), F.col("end"), F.col("added_end")
     matches = staged(_scored_matches(docs, min_length), "matches")
     # One row for each encoding and doubling of the length: a few hundred at most.
     cutoffs = F.broadcast(_cutoffs(matches, false_discovery_rate))
     passes = F.col("grade") < F.coalesce("cutoff", F.lit(_GRID_STEPS * _GRID_POWERS))
 
     in_turn = Window.partitionBy("row", "kind").orderBy("turn")
-    by_position = Window.partitionBy("row").orderBy(start, F.array_position(F.lit(KINDS), kind))
+    in_match = Window.partitionBy("row", "kind", "turn", "alphabet").orderBy("piece")
+    by_position = Window.partitionBy("row").orderBy(start, F.array_position(F.lit(KINDS), kind), end.desc())
+    earlier = by_position.rowsBetween(Window.unboundedPreceding, -1)
+    in_added_span = Window.partitionBy("row", "added_span")
+    advance = F.when(F.col("piece") == 0, F.col("gap") + F.col("match_length"))
     placed = (
         matches.join(cutoffs, _STRATUM, "left")
         .repartition("row")
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
+        .withColumn("match_start", F.sum(advance).over(in_turn) - F.col("match_length"))
+        .withColumn("end", F.col("match_start") + F.sum(F.col("skipped") + F.col("length")).over(in_match))
         .withColumn("start", end - F.col("length"))
         .withColumn("place", F.row_number().over(by_position))
         .withColumn("known_until", F.max(F.when(F.col("known"), end).otherwise(0)).over(by_position))
+        .withColumn("added_end", F.when(passes & (end > F.col("known_until")), end))
+        .withColumn("opens", added_end.isNotNull() & (start >= F.coalesce(F.max(added_end).over(earlier), F.lit(0))))
+        .withColumn("added_span", F.count_if("opens").over(by_position))
+        .withColumn("end", F.when(F.col("opens"), F.max(added_end).over(in_added_span)).otherwise(end))
     )
-    reported = F.col("known") | (passes & (end > F.col("known_until")))
+    reported = F.col("known") | F.col("opens")
     spans = F.array_sort(F.collect_list(F.when(reported, F.struct("place", "kind", "start", "end"))))
     spans = F.transform(spans, lambda span: span.dropFields("place"))
     return placed.groupBy("row", "doc_id").agg(spans.alias("spans")).drop("row")
 
 
 def _scored_matches(docs: DataFrame, min_length: int) -> DataFrame:
-    """A row for each match, with its distance from the last of its kind, and one row of nulls for a text without."""
+    """A row for each piece of each match, and one row of nulls for a text without.
+
+    ``gap`` is the match's distance from the last of its kind, ``skipped`` the piece's from the last in its alphabet.
+    """
     kind, match, text = F.col("kind"), F.col("match"), F.col("text")
     patterns = KNOWN_PATTERNS | {RANDOM: rf"[\w+/-]{{{min_length},}}"}
 
@@ -82,9 +98,13 @@ def _scored_matches(docs: DataFrame, min_length: int) -> DataFrame:
         searched("access", text.contains("AKIA")),
         searched("hex", (F.size(RANDOM) > 0) | F.lit(min_length > MIN_HEX_LENGTH)),
     )
-    listed = F.concat(*(_with_gaps(name, pattern) for name, pattern in patterns.items()))
+    listed = F.concat(*(_with_gaps(name, F.col(name), text, pattern) for name, pattern in patterns.items()))
     matches = found.select("row", "doc_id", F.posexplode_outer(listed).alias("turn", "found"))
-    scored = with_randomness(matches.select("row", "doc_id", "turn", "found.*"), F.when(kind == RANDOM, match))
+    matches = matches.select("row", "doc_id", "turn", "found.*").withColumn("match_length", F.length(match))
+    pieces = matches.select("*", F.posexplode(_pieces(kind, match, min_length)).alias("piece", "part")).withColumns(
+        {"alphabet": F.col("part.kind"), "match": F.col("part.match"), "skipped": F.col("part.gap")}
+    )
+    scored = with_randomness(pieces.drop("part"), F.when(kind == RANDOM, match))
 
     assigned = F.length(F.regexp_extract(match, KNOWN_PATTERNS["assign"], 2))
     grade = F.floor(-_GRID_STEPS * F.log10(F.greatest("p_value", F.lit(10.0**-_GRID_POWERS))))
@@ -98,12 +118,24 @@ def _scored_matches(docs: DataFrame, min_length: int) -> DataFrame:
     ).drop("match")
 
 
-def _with_gaps(kind: str, pattern: str) -> Column:
+def _pieces(kind: Column, match: Column, min_length: int) -> Column:
+    """The whole match and, after a token that fits no alphabet, its maximal runs in each that are long enough."""
+    symbols = {name: f"[{re.escape(alphabet)}]" for name, alphabet in ENCODINGS.items()}
+    runs = []
+    for name, symbol in symbols.items():
+        pattern = f"{symbol}{{{min_length},}}"
+        runs.append(_with_gaps(name, F.regexp_extract_all(match, F.lit(pattern), 0), match, pattern))
+    whole = F.array(F.struct(kind, match, F.lit(0).alias("gap")))
+    fits = match.rlike("^(?:" + "|".join(f"{symbol}++" for symbol in symbols.values()) + ")$")
+    return F.when((kind == RANDOM) & ~fits, F.concat(whole, *runs)).otherwise(whole)
+
+
+def _with_gaps(kind: str, matches: Column, text: Column, pattern: str) -> Column:
     """Pair each match with the length of the text before it. Only a text that has a match is searched again."""
-    count = F.size(kind)
-    gaps = F.when(count > 0, F.slice(F.split("text", pattern), 1, count)).otherwise(F.array().cast("array<string>"))
+    count = F.size(matches)
+    gaps = F.when(count > 0, F.slice(F.split(text, pattern), 1, count)).otherwise(F.array().cast("array<string>"))
     return F.zip_with(
-        kind,
+        matches,
         gaps,
         lambda match, gap: F.struct(F.lit(kind).alias("kind"), match.alias("match"), F.length(gap).alias("gap")),
     )

@@ -72,6 +72,20 @@ def test_bare_keys_are_found_and_long_identifiers_are_not(spark):
     assert sum(bool(found[len(keys) + number]) for number in range(len(names))) <= 0.01 * len(names)
 
 
+def test_keys_are_found_inside_tokens_that_fit_no_alphabet(spark):
+    plain, other = made_up_key(1, "base62", 32), made_up_key(2, "base62", 28)
+    signed = f"{plain[:15]}+{other[:15]}"
+    cases = [
+        (f"é /api-v2/{plain}/a-b", [f"v2/{plain}/a"]),
+        (f"sk_live_{signed} and {other} and sk_{signed}", [f"sk_live_{signed}", other, signed]),
+        (f"/{'folder_' * 12}{plain}{'/folder' * 12}", [plain]),
+        (f"/usr/local-share/some_folder/{plain[:10]}", []),
+    ]
+    found = dict(spans_by_row(find_secrets(documents(spark, enumerate(text for text, _ in cases)))))
+    for number, (text, keys) in enumerate(cases):
+        assert [(kind, text[start:end]) for kind, start, end in found[number]] == [("random", key) for key in keys]
+
+
 def test_p_values_of_random_tokens_are_near_uniform(spark):
     tokens = [made_up_key(seed, list(ENCODINGS)[seed % 8], 40) for seed in range(2000)]
     scored = with_randomness(documents(spark, enumerate(tokens)), F.col("text"))
