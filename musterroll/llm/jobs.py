@@ -1,16 +1,19 @@
-"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels`` and ``pages``."""
+"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 import os
 from collections.abc import Sequence
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.llm import (
+    collocations,
     exact_dedup,
     jaccard_join,
     language_id,
+    minhash_dedup,
     mixing,
     quality,
     secret_scan,
@@ -18,6 +21,7 @@ from musterroll.llm import (
     token_counts,
     toxicity,
     url_filters,
+    vector_codes,
 )
 from musterroll.llm.documents import text_of
 from musterroll.sources.extract import Extract
@@ -142,3 +146,32 @@ def document_quality(
     """Judge every document by its length, its repeats and how well it compresses."""
     rules = quality.QualityRules(min_words, max_repeat_percent)
     return quality.assess_quality(Extract(spark, input_dir)["documents"], rules)
+
+
+def embedding_codes(
+    spark: SparkSession, input_dir: str, parts: int = 8, entries: int = 16, scale: int = 4096, iterations: int = 6
+) -> DataFrame:
+    """Compress every embedding to a short code, and show how much is lost for it and for all with its label."""
+    vectors = Extract(spark, input_dir)["embeddings"]
+    codebooks = vector_codes.fit_codebooks(vectors, vector_codes.CodeShape(parts, entries, scale), iterations)
+    digest = sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    codes = vector_codes.encode_vectors(vectors, codebooks, "label")
+    return vector_codes.with_group_error(codes, "label", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def language_collocations(
+    spark: SparkSession, input_dir: str, max_words: int = 4, min_count: int = 30, top: int = 2000
+) -> DataFrame:
+    """List, for each language, the frequent phrases whose words are most bound to each other."""
+    rules = collocations.PhraseRules(max_words, min_count)
+    return collocations.top_collocations(Extract(spark, input_dir)["documents"], rules, top)
+
+
+def minhash_duplicates(
+    spark: SparkSession, input_dir: str, percent: int = 85, width: int = 5, coordinates: int = 128
+) -> DataFrame:
+    """Group near copies by their MinHash signatures, confirm each link in full, and keep one of each group."""
+    minhash = minhash_dedup.MinHash(percent, width, coordinates)
+    return minhash_dedup.find_duplicates(Extract(spark, input_dir)["documents"], minhash)
