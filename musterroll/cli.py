@@ -6,7 +6,6 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import chain
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -87,8 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for table, rows in generate_worker_tables(spark, chosen.workers, chosen.as_of, chosen.seed).items():
             write_csv(rows, f"{chosen.output}/{table}.csv", upper_case_header=True)
     elif chosen.command == SUPERSEDED:
-        warehouse = Warehouse(spark, chosen.output)
-        for folder in chain.from_iterable(map(warehouse.superseded, warehouse.tables())):
+        for folder in Warehouse(spark, chosen.output).superseded():
             print(folder)
     else:
         with temporary_staging(spark):

@@ -152,11 +152,11 @@ def _complete(start: Run, domain_aliases: Mapping[str, str]) -> Run:
 
 def latest_run(spark: SparkSession, output_dir: str) -> Warehouse:
     """The tables of the master run that finished last."""
-    finished = files.matching(spark, f"{output_dir}/*/{RUN_REPORT}/*/_SUCCESS")
+    finished = files.matching(spark, f"{output_dir}/*/{RUN_REPORT}/*.parquet")
     if not finished:
         raise FileNotFoundError(f"No finished run in {output_dir}")
-    newest = max(finished, key=lambda marker: files.state_of(spark, marker).changed)
-    return Warehouse(spark, newest.rsplit("/", 3)[0])
+    newest = max(finished, key=lambda report: files.state_of(spark, report).changed)
+    return Warehouse(spark, newest.rsplit("/", 2)[0])
 
 
 def _resume_or_begin(start: Run, domain_aliases: Mapping[str, str]) -> Run:

@@ -112,7 +112,7 @@ def publish_work_addresses(run: Run) -> DataFrame:
     stamped = new.withColumns({"created_date": run.time, "modified_date": run.time})
     warehouse.append(WORK_ADDRESSES, stamped, run.label(WORK_ADDRESSES))
 
-    for label in warehouse.parts(WORK_ADDRESSES).keys() - warehouse.parts(CELL_LOG).keys():
+    for label in set(warehouse.parts(WORK_ADDRESSES)) - set(warehouse.parts(CELL_LOG)):
         run.log_cells(audit.work_address_entries(warehouse.read(WORK_ADDRESSES, label)), label)
     active = warehouse.read(WORK_ADDRESSES).where(is_set("is_active"))
     return active.drop("street_address", "created_date", "modified_date")

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from musterroll.session import runs_in_one_process
-from musterroll.sources.files import locate
+from musterroll.sources import files
 
 # The folders that this process has staged tables in, each under a new random name.
 _written: list[str] = []
@@ -67,8 +67,7 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_written) > earlier:
-            file_system, folder = locate(spark, _written.pop())
-            file_system.delete(folder, True)
+            files.remove(spark, _written.pop())
 
 
 @contextmanager

@@ -17,7 +17,7 @@ class State(NamedTuple):
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that takes it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -32,6 +32,30 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if there is no such folder."""
+    file_system, located = locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, located = locate(spark, target)
+    if file_system.exists(located):
+        raise FileExistsError(target)
+    file_system.mkdirs(located.getParent())
+    if not file_system.rename(locate(spark, source)[1], located):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, located = locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def state_of(spark: SparkSession, path: str) -> State:
     file_system, located = locate(spark, path)
     content = file_system.getContentSummary(located)

@@ -1,116 +1,165 @@
-"""Result tables that readers never see half written.
+"""Result tables as ordinary Parquet folders, which any tool can read and which a failed job leaves as they were.
 
-Every write goes to a new Parquet folder, ``<table>/<number>-<label>``, and counts only once Spark has put its
-``_SUCCESS`` marker there. No data is renamed or overwritten, so a job may stop at any point, on any file system, and
-leave the table as it was. For other tools, ``<table>/_current.txt`` names the folders that make up the table.
+Spark writes new rows beside the table, and the finished folder takes the table's place by being renamed. Logs and
+histories grow by labelled parts, which are the partitions ``table_part=<label>`` of their folder.
 
-A run removes the folders that it wrote itself once it has superseded them. It never removes those of another run;
-``superseded`` lists them for whoever manages retention.
+What a run replaces is removed only if that run wrote it. Anything else is kept under ``_superseded``, for whoever
+manages retention.
 """
 
+import hashlib
 import re
-from collections import defaultdict
-from collections.abc import Iterable
-from threading import Lock
+import uuid
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
+from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from musterroll.scale.together import run_together
 from musterroll.sources import files
 from musterroll.sources.extract import MissingInputError, require_columns
 
-# The label of a folder that holds the whole table, and so supersedes all earlier ones.
-WHOLE = "whole"
-CURRENT = "_current.txt"
-# So many of a run's superseded folders stay for each table, for readers that began before the last writes.
-KEPT_FOR_READERS = 3
+PART = "table_part"
+
+_renaming = RLock()
 
 
 class Warehouse:
-    """A folder of result tables. Each part of a table may have one writer at a time."""
+    """A folder of result tables. Each table may be written by one process at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._schemas: dict[str, StructType] = {}
-        self._written: dict[str, list[str]] = defaultdict(list)
-        self._committing = Lock()
+        self._written: dict[str, list[str]] = {}
 
     def __contains__(self, table: str) -> bool:
-        return bool(self.parts(table))
+        return bool(self._contents(table))
 
-    def _writes(self, table: str) -> list[str]:
-        """The names of all folders that were begun for the table, finished or not, newest first."""
-        paths = files.matching(self.spark, f"{self.folder}/{table}/{'[0-9]' * 8}-*")
-        return [path.rpartition("/")[2] for path in reversed(paths)]
+    def path(self, table: str, label: str = "") -> str:
+        return f"{self.folder}/{table}/{PART}={label}" if label else f"{self.folder}/{table}"
 
     def tables(self) -> list[str]:
-        names = (path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/*"))
-        return [name for name in names if name in self]
-
-    def parts(self, table: str) -> dict[str, str]:
-        """The folders that make up the table now, by label, oldest first."""
-        parts = {}
-        for name in self._writes(table):
-            label, path = name.partition("-")[2], f"{self.folder}/{table}/{name}"
-            if label not in parts and files.exists(self.spark, f"{path}/_SUCCESS"):
-                parts[label] = path
-                if label == WHOLE:
-                    break
-        return dict(reversed(parts.items()))
-
-    def superseded(self, table: str) -> list[str]:
-        """The folders, finished or failed, whose place a later write has taken. No new reader needs them."""
-        parts, folders = self.parts(table), []
-        for name in reversed(self._writes(table)):
-            path = f"{self.folder}/{table}/{name}"
-            if path < max(parts.get(name.partition("-")[2], ""), parts.get(WHOLE, "")):
-                folders.append(path)
-        return folders
+        return [name for name in files.names_in(self.spark, self.folder) if not name.startswith(("_", "."))]
+
+    def parts(self, table: str) -> list[str]:
+        """The labels of the table's parts."""
+        return _labels(self._contents(table))
+
+    def version(self, table: str) -> str:
+        """A name for the table's present rows. Spark names the files of every write differently."""
+        return hashlib.sha256(" ".join(self._contents(table)).encode()).hexdigest()[:16]
+
+    def superseded(self) -> list[str]:
+        """The folders whose place a later run has taken. Nothing reads them."""
+        kept = f"{self.folder}/_superseded"
+        tables = [f"{kept}/{table}" for table in files.names_in(self.spark, kept)]
+        return [f"{table}/{name}" for table in tables for name in files.names_in(self.spark, table)]
 
     def read(self, table: str, *labels: str) -> DataFrame:
         """The whole table, or just the parts with the given labels."""
-        parts = self.parts(table)
-        if not parts:
+        if not (contents := files.names_in(self.spark, self.path(table))):
             raise FileNotFoundError(f"No table {table} in {self.folder}")
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        return reader.parquet(*(parts[label] for label in labels or parts))
+        return reader.parquet(*(self.path(table, label) for label in labels or _labels(contents) or [""]))
 
-    def replace(self, table: str, rows: DataFrame, label: str = WHOLE) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the table, or just its part with the given label, and return the rows as written."""
-        if not re.fullmatch(r"[\w.-]+", label):
+        if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"A label or run id may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
-        earlier = self._writes(table)
-        number = int(earlier[0].partition("-")[0]) + 1 if earlier else 1
-        path = f"{self.folder}/{table}/{number:08d}-{label}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schemas[table] = rows.schema
-        self._committed(table, path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _committed(self, table: str, path: str) -> None:
-        with self._committing:
-            current, own = self.parts(table).values(), self._written[table]
-            listing = "".join(f"{part.rpartition('/')[2]}\n" for part in current)
-            files.write(self.spark, f"{self.folder}/{table}/{CURRENT}", listing.encode())
-            own.append(path)
-            for old in [part for part in own if part not in current][:-KEPT_FOR_READERS]:
-                file_system, folder = files.locate(self.spark, old)
-                file_system.delete(folder, True)
-                own.remove(old)
+        self._put_in_place({(table, label): self._prepare(table, rows, label)})
+        return self.spark.read.schema(rows.schema).parquet(self.path(table, label))
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables: all of them or, if this fails, none."""
+        writes = {table: partial(self._prepare, table, rows) for table, rows in tables.items()}
+        self._put_in_place({(table, ""): folder for table, folder in run_together(self.spark, writes).items()})
+        return {table: self.read(table) for table in tables}
+
+    def replace_parts(self, table: str, rows: DataFrame) -> None:
+        """Replace the parts that the rows name in their column ``table_part``: all of them or, if this fails, none."""
+        folder = self._prepare(table, rows, partitioned=True)
+        labels = _labels(files.names_in(self.spark, folder))
+        self._put_in_place({(table, label): f"{folder}/{PART}={label}" for label in labels})
+        files.remove(self.spark, folder)
 
     def append(self, table: str, rows: DataFrame, label: str) -> None:
         """Add the rows as a part, unless one with that label is already there. So a retry adds nothing twice."""
+        if not label:
+            raise ValueError("A part needs a label")
         if label not in self.parts(table):
             self.replace(table, rows, label)
 
+    def _prepare(self, table: str, rows: DataFrame, label: str = "", *, partitioned: bool = False) -> str:
+        """Write the rows to a new folder, which no reader of the table sees."""
+        if (label or partitioned) and "_SUCCESS" in self._contents(table):
+            raise ValueError(f"{table} was written whole, so it cannot take parts")
+        folder, by = f"{self.folder}/_incoming/{uuid.uuid4().hex}", [PART] if partitioned else []
+        try:
+            rows.write.partitionBy(by).parquet(folder)
+        except Exception:
+            files.remove(self.spark, folder)
+            raise
+        self._schemas[table] = StructType([field for field in rows.schema if field.name not in by])
+        return folder
+
+    def _put_in_place(self, prepared: Mapping[tuple[str, str], str]) -> None:
+        """Rename the old folders aside and the new ones into their places. If one rename fails, all are undone."""
+        with _renaming:
+            tables, renames, done = {table for table, _ in prepared}, [], []
+            for table in tables:
+                self._settle(table)
+            for (table, label), folder in prepared.items():
+                if files.exists(self.spark, self.path(table, label)):
+                    renames.append((self.path(table, label), f"{self._outgoing(table)}/{PART}={label}"))
+                renames.append((folder, self.path(table, label)))
+            try:
+                for source, target in renames:
+                    files.rename(self.spark, source, target)
+                    done.append((source, target))
+            except Exception:
+                for source, target in reversed(done):
+                    files.rename(self.spark, target, source)
+                raise
+            if len(renames) > len(prepared):
+                for table in tables:
+                    self._settle(table)
+            for place in prepared:
+                self._written[self.path(*place)] = files.names_in(self.spark, self.path(*place))
+
+    def _settle(self, table: str) -> None:
+        """Deal with the folders that were renamed aside. One whose place is empty, after a crash, goes back."""
+        for label in _labels(files.names_in(self.spark, self._outgoing(table))):
+            aside, place = f"{self._outgoing(table)}/{PART}={label}", self.path(table, label)
+            if not files.exists(self.spark, place):
+                files.rename(self.spark, aside, place)
+            elif files.names_in(self.spark, aside) == self._written.get(place):
+                files.remove(self.spark, aside)
+            else:
+                name = f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}-{label or 'whole'}"
+                files.rename(self.spark, aside, f"{self.folder}/_superseded/{table}/{name}")
+
+    def _outgoing(self, table: str) -> str:
+        return f"{self.folder}/_outgoing/{table}"
+
+    def _contents(self, table: str) -> list[str]:
+        with _renaming:
+            self._settle(table)
+            return files.names_in(self.spark, self.path(table))
+
+
+def _labels(names: Iterable[str]) -> list[str]:
+    return [name.removeprefix(f"{PART}=") for name in names if name.startswith(f"{PART}=")]
+
 
 def read_stored(spark: SparkSession, path: str, columns: Iterable[str] = ()) -> DataFrame:
-    """The published table, or the plain Parquet table, at a path. It must have the given columns."""
+    """The Parquet table at a path. It must have the given columns."""
     folder, _, table = str(path).rstrip("/").rpartition("/")
-    warehouse = Warehouse(spark, folder or ".")
     if not files.exists(spark, str(path)):
         raise MissingInputError(f"Missing table: {path}")
-    rows = warehouse.read(table) if table in warehouse else spark.read.parquet(str(path))
+    rows = spark.read.parquet(str(path)).drop(PART)
     require_columns(folder, {table: rows}, {table: columns})
     return rows

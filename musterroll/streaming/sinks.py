@@ -2,24 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterroll.scale.ordering import newest_per_key
-from musterroll.sources.warehouse import Warehouse
-
-_LEVEL = "level"
+from musterroll.sources.warehouse import PART, Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each key, the row that is greatest in ``newest_by`` among all that were ever merged in.
 
-    The table is kept in levels that hold 1, 2, 4... batches. A batch is written to the lowest free level, together with
-    the levels below, which that frees. So after n batches there are about log n parts, and each row has been written
-    about log n times. Since an older or repeated row never wins, a batch that is delivered again changes nothing.
+    The table is partitioned by a hash of the key, and a batch rewrites only the buckets that it touches. The first
+    batch fixes the number of ``buckets``, by default at that of the shuffle partitions. Since an older or repeated row
+    never wins, a batch that is delivered again changes nothing.
     """
 
     warehouse: Warehouse
@@ -27,29 +25,26 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str]
+    buckets: int | None = None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Insert or update the rows of one batch: all of them or, if this fails, none."""
-        in_use = self._parts_in_use()
-        level = next(level for level in count() if f"{_LEVEL}{level}" not in in_use)
-        if level:
-            batch = batch.unionByName(self.warehouse.read(self.name, *(f"{_LEVEL}{below}" for below in range(level))))
-        self.warehouse.replace(self.name, newest_per_key(batch, self.keys, self.newest_by), label=f"{_LEVEL}{level}")
+        stored = self.warehouse.parts(self.name)
+        wanted = self.buckets or self.warehouse.spark.conf.get("spark.sql.shuffle.partitions")
+        buckets = int(stored[0].rpartition("-")[2] if stored else wanted)
+        bucket = F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+        try:
+            rows = batch
+            if stored:
+                touched = {label for (label,) in batch.persist().select(bucket).distinct().collect()}
+                if affected := touched.intersection(stored):
+                    rows = batch.unionByName(self.warehouse.read(self.name, *affected))
+            newest = newest_per_key(rows, self.keys, self.newest_by).withColumn(PART, bucket)
+            self.warehouse.replace_parts(self.name, newest.repartition(buckets, PART))
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
-        in_use = self._parts_in_use()
-        if not in_use:
+        if self.name not in self.warehouse:
             return self.warehouse.spark.createDataFrame([], self.schema)
-        rows = self.warehouse.read(self.name, *in_use)
-        return rows if len(in_use) == 1 else newest_per_key(rows, self.keys, self.newest_by)
-
-    def _parts_in_use(self) -> list[str]:
-        """The labels of all parts but the levels that a higher one has taken in since they were written."""
-        in_use, highest = [], -1
-        for label in reversed(self.warehouse.parts(self.name)):
-            if not label.startswith(_LEVEL):
-                in_use.append(label)
-            elif (level := int(label.removeprefix(_LEVEL))) > highest:
-                in_use.append(label)
-                highest = level
-        return in_use
+        return self.warehouse.read(self.name)

@@ -53,15 +53,15 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def failing_writes(table: str, label: str = "") -> Iterator[None]:
     """Expect the block to fail, because every write to the table, or to parts with such a label, fails midway."""
-    replace = Warehouse.replace
+    prepare = Warehouse._prepare
 
-    def sabotaged(self: Warehouse, name: str, rows: DataFrame, *labels: str, **named: str) -> DataFrame:
-        if name == table and label in "".join([*labels, *named.values()]):
+    def sabotaged(self: Warehouse, name: str, rows: DataFrame, its_label: str = "", **options: bool) -> str:
+        if name == table and label in its_label:
             rows = rows.withColumn("_fault", F.raise_error("The disk is full").cast("int"))
-        return replace(self, name, rows, *labels, **named)
+        return prepare(self, name, rows, its_label, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="The disk is full"):
-        patch.setattr(Warehouse, "replace", sabotaged)
+        patch.setattr(Warehouse, "_prepare", sabotaged)
         yield
 
 

@@ -30,7 +30,8 @@ def test_superseded_folders_are_listed(spark, output_dir, capsys):
     for _ in range(2):
         Warehouse(spark, output_dir).replace("table", spark.range(1))
     main(["list_superseded", "--output", output_dir])
-    assert capsys.readouterr().out == f"{output_dir}/table/00000001-whole\n"
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.startswith(f"{output_dir}/_superseded/table/") and spark.read.parquet(folder).count() == 1
 
 
 def test_a_report_is_printed_published_and_exported(spark, small_dir, output_dir, tmp_path, capsys):

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from musterroll.definitions import definition
 from musterroll.operators import names
 from musterroll.plans import audit, checks, kpis, master, profiling, review, validation, workforce
 from musterroll.plans.run import CELL_LOG, CREATION_LOG, RUN_STAMP, STEP_LOG
+from musterroll.sources import files
 from musterroll.sources.extract import EXTRACT_DATE, Extract, MissingInputError
 from musterroll.sources.schemas import DEPARTMENTS, EMAILS, EMPLOYEES, JOBS, PEOPLE, WORKERS
-from musterroll.sources.warehouse import CURRENT, KEPT_FOR_READERS, Warehouse
+from musterroll.sources.warehouse import PART, Warehouse
 from musterroll.streaming.jobs import stream_person_validation
 from tests.support import assert_matches_sql, failing_writes, read_rows, rows_of, write_extract, write_rows
 
@@ -78,21 +80,62 @@ def test_reports_and_streams_name_a_missing_column(spark, small_dir, tmp_path, j
         job(spark, folder)
 
 
-def test_any_reader_finds_the_current_rows_and_earlier_runs_are_listed(spark, output_dir):
+@pytest.mark.parametrize("label", ["", "monday"])
+def test_any_reader_finds_just_the_current_rows_after_two_runs(spark, output_dir, label):
     for size in (5, 2):
-        Warehouse(spark, output_dir).replace("table", spark.range(size))
-    table = Path(output_dir, "table")
-    current = [str(table / name) for name in (table / CURRENT).read_text().split()]
-    assert rows_of(spark.read.parquet(*current)) == [(0,), (1,)]
-    assert Warehouse(spark, output_dir).superseded("table") == [str(table / "00000001-whole")]
+        Warehouse(spark, output_dir).replace("table", spark.range(size), label)
+    table = f"{output_dir}/table"
+    assert rows_of(spark.read.parquet(table), "id") == [(0,), (1,)]
+    assert duckdb.sql(f"SELECT id FROM '{table}/**/*.parquet' ORDER BY id").fetchall() == [(0,), (1,)]
+    assert sorted(pq.read_table(table)["id"].to_pylist()) == [0, 1]
 
 
-def test_a_run_retires_only_what_it_wrote_itself(spark, warehouse):
+def test_a_catalog_name_keeps_pointing_at_the_current_rows(spark, warehouse):
+    warehouse.replace("table", spark.range(5))
+    assert spark.catalog.createTable("published", warehouse.path("table")).count() == 5
     Warehouse(spark, warehouse.folder).replace("table", spark.range(1))
-    for size in range(6):
+    spark.catalog.refreshTable("published")
+    assert rows_of(spark.table("published")) == [(0,)]
+
+
+def test_a_run_removes_only_what_it_wrote_itself(spark, warehouse):
+    Warehouse(spark, warehouse.folder).replace("table", spark.range(7, 8))
+    for size in range(3):
         warehouse.replace("table", spark.range(size))
-    left = sorted(int(folder.name[:8]) for folder in Path(warehouse.folder, "table").glob("*-whole"))
-    assert left == [1, *range(7 - KEPT_FOR_READERS, 8)]
+    assert [rows_of(spark.read.parquet(folder)) for folder in warehouse.superseded()] == [[(7,)]]
+
+
+@pytest.mark.parametrize("failure", [OSError, KeyboardInterrupt])
+def test_old_rows_come_back_if_a_job_ends_between_two_renames(spark, warehouse, monkeypatch, failure):
+    warehouse.replace("table", spark.range(1))
+    rename = files.rename
+
+    def refusing_new_rows(spark, source, target):
+        if "_incoming" in source:
+            raise failure
+        rename(spark, source, target)
+
+    monkeypatch.setattr(files, "rename", refusing_new_rows)
+    with pytest.raises(failure):
+        warehouse.replace("table", spark.range(5))
+    restarted = Warehouse(spark, warehouse.folder)
+    assert "table" in restarted and rows_of(restarted.read("table")) == [(0,)]
+
+
+def test_parts_are_replaced_all_or_none(spark, warehouse, monkeypatch):
+    def parts(start):
+        return spark.range(start, start + 3).withColumn(PART, (F.col("id") % 3).cast("string"))
+
+    def refusing_the_last(spark, source, target, rename=files.rename):
+        if "_incoming" in source and source.endswith("=2"):
+            raise OSError
+        rename(spark, source, target)
+
+    warehouse.replace_parts("table", parts(0))
+    monkeypatch.setattr(files, "rename", refusing_the_last)
+    with pytest.raises(OSError):
+        warehouse.replace_parts("table", parts(3))
+    assert rows_of(warehouse.read("table")) == [(0,), (1,), (2,)]
 
 
 def test_a_cleansing_job_replaces_its_table_and_adds_to_the_log(spark, small_dir, warehouse):
@@ -122,10 +165,10 @@ def test_a_stopped_master_run_resumes_and_publishes_every_table(spark, awkward_d
     assert "consolidated_issues" not in warehouse
     with pytest.raises(FileNotFoundError, match="No finished run"):
         master.latest_run(spark, output_dir)
-    finished = warehouse.parts("dq_review")
+    finished = warehouse.version("dq_review")
 
     report = rows_of(master.dq_master_run(spark, awkward_dir, output_dir))
-    assert warehouse.parts("dq_review") == finished
+    assert warehouse.version("dq_review") == finished
     for table in (*dict(report), "standard_job_titles"):
         assert_holds(warehouse, table, awkward_dir)
     assert set(rows_of(warehouse.read(CREATION_LOG), "table_name", "row_count")) < set(report)
@@ -179,10 +222,10 @@ def test_a_backfill_resumes_and_a_date_replaces_only_itself(spark, small_dir, wa
     with failing_writes(review.HISTORY, "2024-11-15"):
         review.dq_review_history(spark, small_dir, warehouse.folder)
     review.dq_review_history(spark, small_dir, warehouse.folder, missing_only=True)
-    before = warehouse.parts(review.HISTORY)
+    before = warehouse.read(review.HISTORY).inputFiles()
     review.dq_review_history(spark, small_dir, warehouse.folder, as_of=date(2024, 10, 15), months=1)
-    after = warehouse.parts(review.HISTORY)
-    assert [day for day in after if after[day] != before[day]] == ["2024-10-15"]
+    replaced = set(before) ^ set(warehouse.read(review.HISTORY).inputFiles())
+    assert {Path(file).parent.name for file in replaced} == {f"{PART}=2024-10-15"}
     assert_holds(warehouse, review.HISTORY, small_dir)
 
 
@@ -220,7 +263,7 @@ def test_workforce_reports_are_whole_and_listings_are_sorted(spark, awkward_dir,
     listings = [report for (report,) in reports if "last_name" in warehouse.read(report).columns]
     assert len(listings) == 5
     for listing in listings:
-        (folder,) = warehouse.parts(listing).values()
+        folder = warehouse.path(listing)
         rows = [row for file in sorted(Path(folder).glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
         order = [[(row[name] is None, row[name] or "") for name in ("last_name", "first_name")] for row in rows]
         assert order == sorted(order)

@@ -1,13 +1,12 @@
 """The streams end with the same tables whatever the order and size of the batches, and however often they restart."""
 
 import random
-from pathlib import Path
 
 import pytest
 
 from musterroll.definitions import definition
 from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE, PERSON_ADDRESSES
-from musterroll.sources.warehouse import KEPT_FOR_READERS, Warehouse
+from musterroll.sources.warehouse import Warehouse
 from musterroll.streaming import jobs
 from musterroll.streaming.sinks import KeyedTable
 from tests.support import assert_matches_sql, failing_writes, read_rows, rows_of, write_rows
@@ -60,7 +59,7 @@ def test_failing_people_are_kept_apart(spark, small_dir, output_dir):
     assert rows_of(queue) == rows_of(routed.where("route = 'REVIEW'").drop("route")) != []
 
 
-def test_a_keyed_table_folds_its_parts_and_ignores_old_rows(spark, output_dir):
+def test_a_keyed_table_takes_new_rows_and_ignores_old_rows(spark, output_dir):
     batches = ["(1, 5, 'first'), (2, 5, 'kept')", "(1, 6, NULL), (2, 4, 'late')", "(3, NULL, 'new')", "(1, 5, 'first')"]
     typed = ["col1 AS id", "int(col2) AS version", "string(col3) AS text"]
     frames = [spark.sql(f"VALUES {batch}").selectExpr(*typed) for batch in batches]
@@ -69,12 +68,17 @@ def test_a_keyed_table_folds_its_parts_and_ignores_old_rows(spark, output_dir):
     for number, batch in enumerate(frames):
         table.merge(batch, number)
     assert rows_of(table.read()) == [(1, 6, None), (2, 5, "kept"), (3, None, "new")]
-    assert rows_of(table.warehouse.read("table", "level2")) == rows_of(table.read())
+    assert rows_of(spark.read.parquet(f"{output_dir}/table"), "id", "version", "text") == rows_of(table.read())
 
 
-def test_a_keyed_table_stays_small_over_many_batches(spark, output_dir):
-    table = KeyedTable(Warehouse(spark, output_dir), "table", "id long, version long", ["id"], ["version"])
-    for number in range(21):
-        table.merge(spark.range(number, number + 2, 1, 1).selectExpr("id", f"{number}L AS version"), number)
-    assert rows_of(table.read()) == [(key, min(key, 20)) for key in range(22)]
-    assert len(list(Path(output_dir, "table").glob("*-level*"))) <= 5 + KEPT_FOR_READERS
+def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, output_dir):
+    def merge(keys, version, buckets):
+        table = KeyedTable(Warehouse(spark, output_dir), "table", "id long, version int", ["id"], ["version"], buckets)
+        table.merge(spark.range(keys).selectExpr("id", f"{version} AS version"), version)
+        return table.read()
+
+    before = merge(100, 0, buckets=5).inputFiles()
+    merge(0, 1, buckets=5)
+    after = merge(1, 2, buckets=7)
+    assert rows_of(after) == [(0, 2), *((key, 0) for key in range(1, 100))]
+    assert len(before) == 5 and len(set(before) & set(after.inputFiles())) == 4
