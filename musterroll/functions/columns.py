@@ -13,6 +13,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with as many underscores after it as make it differ from all that are taken, in any case."""
+    taken = {each.lower() for each in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def flag(condition: Column) -> Column:
     """'Y' where the condition holds, 'N' where it is false or unknown."""
     return F.when(condition, "Y").otherwise("N")

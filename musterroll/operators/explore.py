@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.functions.bands import Bands
-from musterroll.functions.columns import column, one_row_each, record
+from musterroll.functions.columns import column, free_name, one_row_each, record
 from musterroll.scale.ordering import rows_at
 from musterroll.scale.skew import join_on_key, lookup
 from musterroll.scale.staging import staged
@@ -46,28 +46,41 @@ def pages(rows: DataFrame, order: Sequence[str], size: int, offset: int, number:
     )
 
 
+def page(rows: DataFrame, order: Sequence[str], offset: int, size: int) -> DataFrame:
+    """Some successive whole rows in ascending order, each with its ``row_number``, under a name that the table lacks."""
+    plain = {name: f"c{place}" for place, name in enumerate(rows.columns)}
+    leading = rows.select(*map(column, order)).columns
+    by_any_case = {name.lower(): new for name, new in plain.items()}
+    whole_order = list(dict.fromkeys([*(by_any_case[name.lower()] for name in leading), *plain.values()]))
+    found = rows_at(rows.toDF(*plain.values()), whole_order, [(offset + 1, offset + size)], rows.count(), "number")
+    return found.select(*plain.values(), "number").toDF(*rows.columns, free_name("row_number", rows.columns))
+
+
 def draw_samples(rows: DataFrame, key: Column | str, stratum: Column, size: int, seed: int) -> DataFrame:
     """An exact number of rows from each stratum, with ``stratum``, ``draw_number`` and ``stratum_size``.
 
     Rows are drawn in the order of a hash of seed, stratum and key, so neither row order nor partitioning matters.
     Only the rows whose hash is low enough to stand a chance are ranked; should a stratum fall short, more are let in.
+    An added column whose name the table has already gets an underscore after it.
     """
 
     def places_filled(count: str) -> Column:
         return F.sum(F.least(count, F.lit(size)))
 
-    labelled = rows.withColumn("stratum", stratum)
+    key = column(key) if isinstance(key, str) else key
+    labelled = rows.select(key.alias("key"), stratum.alias("stratum"), F.struct("*").alias("row"))
+    added = [F.col(name).alias(free_name(name, rows.columns)) for name in ("stratum", "draw_number", "stratum_size")]
     sizes = staged(labelled.groupBy("stratum").agg(F.count("*").alias("stratum_size")).dropna(), "strata")
     (wanted,) = sizes.agg(places_filled("stratum_size")).first()
-    ticket = F.xxhash64(F.lit(seed), "stratum", key)
-    number = F.row_number().over(Window.partitionBy("stratum").orderBy(ticket, key))
+    ticket = F.xxhash64(F.lit(seed), "stratum", "key")
+    number = F.row_number().over(Window.partitionBy("stratum").orderBy(ticket, "key"))
     sized, entrants = lookup(labelled, sizes, "stratum", "inner"), _entrants(size)
     while True:
         entered = staged(sized.where(ticket / 2.0**64 + 0.5 <= entrants / F.col("stratum_size")), "entrants")
         (found,) = entered.groupBy("stratum").count().agg(places_filled("count")).first()
         if found == wanted:
             drawn = entered.withColumn("draw_number", number).where(F.col("draw_number") <= size)
-            return drawn.select("stratum", "draw_number", "stratum_size", *map(column, rows.columns))
+            return drawn.select(*added, "row.*")
         entrants *= 2
 
 

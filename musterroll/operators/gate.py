@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import any_of, column
+from musterroll.functions.columns import any_of, column, free_name
 from musterroll.functions.text import null_if_empty
 from musterroll.operators import rules
 from musterroll.scale.skew import lookup
@@ -60,15 +60,18 @@ def _label(rule: rules.Rule) -> str:
 
 
 def with_broken_rules(rows: DataFrame, pack: Sequence[rules.Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``broken_rules``: each as ``<column>:<rule>``, in order and joined by commas; null if the row breaks none."""
-    judged, verdicts = rows, {label: [] for label in rule_labels(pack)}
-    for number, rule in enumerate(pack):
+    """Add ``broken_rules``: each as ``<column>:<rule>``, in order and joined by commas; null if the row breaks none.
+
+    It is the last column. If the table has that name already, as a quarantine does, it gets an underscore after it.
+    """
+    judged, verdicts, key = rows, {label: [] for label in rule_labels(pack)}, free_name("_key", rows.columns)
+    for rule in pack:
         if isinstance(rule, rules.ForeignKey):
-            keys = parents[rule.parent].select(column(rule.parent_key).alias("_key")).distinct()
-            known = keys.withColumn(f"_known{number}", F.lit(True))
-            judged = lookup(judged.withColumn("_key", rule.value), known, "_key")
-            verdicts[_label(rule)].append(rule.value.isNotNull() & F.col(f"_known{number}").isNull())
+            known = free_name("_known", judged.columns)
+            keys = parents[rule.parent].select(column(rule.parent_key).alias(key)).distinct()
+            judged = lookup(judged.withColumn(key, rule.value), keys.withColumn(known, F.lit(True)), key)
+            verdicts[_label(rule)].append(rule.value.isNotNull() & F.col(known).isNull())
         else:
             verdicts[_label(rule)].append(rule.broken(rows))
     broken = F.concat_ws(",", *(F.when(any_of(conditions), label) for label, conditions in verdicts.items()))
-    return judged.select(*map(column, rows.columns), null_if_empty(broken).alias(BROKEN_RULES))
+    return judged.select(*map(column, rows.columns), null_if_empty(broken).alias(free_name(BROKEN_RULES, rows.columns)))

@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterroll.functions.columns import column, record
+from musterroll.functions.columns import column, free_name, record
 from musterroll.operators import gate, integrity, rules, table_contracts
 from musterroll.operators.rule_packs import PERSON_CONTRACTS, worker_contracts
 from musterroll.plans.run import Run
@@ -147,7 +147,7 @@ def rule_pack_gate(
     tables = run.extract.as_found(needed)
     require_columns(input_dir, tables, needed)
 
-    labels, broken = gate.rule_labels(pack), F.col(gate.BROKEN_RULES)
+    labels, broken = gate.rule_labels(pack), F.col(free_name(gate.BROKEN_RULES, tables[table].columns))
     counters = F.array(*(F.count_if(F.array_contains(F.split(broken, ","), label)) for label in labels))
     judged, failures = staged_and_measured(gate.with_broken_rules(tables[table], pack, tables), "gate", counters)
     routes = {
@@ -161,6 +161,7 @@ def rule_pack_gate(
     entries = one_row(spark, F.lit(table).alias("table_name"), counts, run.time.alias("created_date"))
     run.warehouse.append("rule_log", entries, run.run_id)
 
-    route = F.when(broken.isNull(), "PASS").otherwise("QUARANTINE").alias("route")
+    shown = shown or passed.columns
+    route = F.when(broken.isNull(), "PASS").otherwise("QUARANTINE").alias(free_name("route", shown))
     routed = passed.unionByName(quarantined, allowMissingColumns=True)
-    return routed.select(*map(column, shown or passed.columns), route, broken)
+    return routed.select(*map(column, shown), route, broken)

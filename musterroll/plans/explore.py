@@ -13,7 +13,6 @@ from musterroll.functions.columns import column
 from musterroll.operators import correlation, explore, profiling
 from musterroll.operators.explore import Relation
 from musterroll.plans.run import Run
-from musterroll.scale.ordering import rows_at
 from musterroll.scale.together import union_all
 from musterroll.session import sibling_session
 from musterroll.sources.extract import EXTRACT_DATE, Extract
@@ -161,13 +160,15 @@ def table_exploration_run(
     numeric = [each.name for each in rows.schema if isinstance(each.dataType, NumericType)]
     measured = [name for name in numeric if name not in identifiers]
     numbers = explore.finite_numbers(rows, measured).select(*map(column, measured))
-    whole_order, page = list(dict.fromkeys([*order, *rows.columns])), [(offset + 1, offset + page_size)]
-    whole_row = F.struct(*map(column, rows.columns))
+
+    def sample() -> DataFrame:
+        drawn = explore.draw_samples(rows, F.struct("*"), F.lit("all"), sample_size, seed)
+        return drawn.drop(drawn.columns[0])
 
     reports = {
         "cell_means": partial(explore.cell_means, explore.finite_numbers(rows, pivot[2:]), *pivot),
-        "page": lambda: rows_at(rows, whole_order, page, rows.count(), "row_number"),
-        "sample": lambda: explore.draw_samples(rows, whole_row, F.lit("all"), sample_size, seed).drop("stratum"),
+        "page": partial(explore.page, rows, order, offset, page_size),
+        "sample": sample,
     }
     if measured:
         reports["statistics"] = partial(profiling.numeric_summary, numbers)

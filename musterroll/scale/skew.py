@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from musterroll.functions.columns import column
+from musterroll.functions.columns import column, free_name
 from musterroll.scale.staging import staged
 
 # Keys are counted in a share of the rows that corresponds to this much input for each shuffle partition.
@@ -121,7 +121,8 @@ def lookup(
     hot = HotKeys.find(rows, on)
     if not hot:
         return rows.join(table, on, how)
-    return hot.split(rows, "_part").join(hot.copy(table, "_part"), [*on, "_part"], how).drop("_part")
+    part = free_name("_part", [*rows.columns, *table.columns])
+    return hot.split(rows, part).join(hot.copy(table, part), [*on, part], how).drop(part)
 
 
 def join_on_key(first: DataFrame, others: Sequence[DataFrame], on: str, how: str = "inner") -> DataFrame:

@@ -174,3 +174,13 @@ def test_suggested_numbers_can_be_masked(spark, awkward_dir):
     issues = review.consolidated_issues(spark, awkward_dir, mask_suggestions=True)
     suggestions = {text.partition(" Suggested: ")[2] for (text,) in rows_of(issues, "issue_description")}
     assert {suggestion[1:] for suggestion in suggestions if suggestion} == {"*" * 9}
+
+
+def test_columns_named_like_the_added_ones_keep_their_values(spark, tmp_path, output_dir):
+    names = ["row_number", "Stratum", "draw_number", "stratum_size", "_lead", "_block", "key", "row"]
+    pq.write_table(pa.table({name: [30, 10, 20] for name in names}), tmp_path / "any.parquet")
+    choices = {"identifiers": names, "pivot": names[:3], "order": ["stratum"], "page_size": 2}
+    explore.table_exploration_run(spark, str(tmp_path), output_dir, "any", **choices)
+    warehouse = Warehouse(spark, output_dir)
+    assert rows_of(warehouse.read("any_page"), *names, "row_number_") == [(*[10] * 8, 1), (*[20] * 8, 2)]
+    assert rows_of(warehouse.read("any_sample"), *names, "stratum_size_") == [(*[n] * 8, 3) for n in (10, 20, 30)]

@@ -153,3 +153,16 @@ def test_learned_rules_hold_for_nearly_all_rows_and_the_rest_are_listed(spark, s
 
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir):
     assert discovery.validation_rule_discovery(spark, empty_dir).isEmpty()
+
+
+def test_a_gate_can_check_its_own_quarantine(spark, tmp_path, output_dir):
+    rows = spark.range(2).selectExpr("id", "'id:check' AS broken_rules", "'own' AS route", "id + 1 AS _key")
+    rows.write.parquet(str(tmp_path / "held.parquet"))
+    pack = [{"rule": "foreign_key", "column": "id", "parent": "held", "parent_column": "_key"}]
+    (tmp_path / "pack.json").write_text(json.dumps(pack))
+    routed = checks.rule_pack_gate(spark, str(tmp_path), output_dir, "held", str(tmp_path / "pack.json"))
+    assert routed.columns == [*rows.columns, "route_", "broken_rules_"]
+    assert rows_of(routed) == [
+        (0, "id:check", "own", 1, "QUARANTINE", "id:foreign_key"),
+        (1, "id:check", "own", 2, "PASS", None),
+    ]
