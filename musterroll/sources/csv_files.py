@@ -1,19 +1,11 @@
 """Headed UTF-8 CSV files (RFC 4180) that keep text exactly: spaces, commas, quotes, backslashes and line breaks."""
 
-import csv
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from musterroll.functions.columns import column
-from musterroll.scale.skew import lookup
-from musterroll.scale.staging import staged
-from musterroll.sources import files
-
-# A file smaller than this is not worth splitting.
-MIN_SPLIT_BYTES = 16 << 20
+from musterroll.sources.csv_records import header_names, read_records
 
 _DIALECT = {
     "header": True,
@@ -37,69 +29,19 @@ def write_csv(rows: DataFrame, path: str, *, upper_case_header: bool = False) ->
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV file, or a folder of like ones, with a declared schema, so that nothing is guessed from the values.
 
-    The header must name the schema's columns, in any order and any case. A malformed record fails the read.
-    Fields may span lines, so Spark reads each file in one task. A file that would hold up the others is split here.
+    The header must name the schema's columns, in any order and any case. Lines end in LF or CRLF, quoted fields may
+    span lines, and a quote within an unquoted field is an ordinary character. A malformed record or an unclosed quote
+    fails the read. A large file is read by many tasks, and the outcome never depends on how it is cut.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = {field.name.lower(): field for field in declared}
+    fields = {field.name.lower(): field for field in declared.toNullable()}
     (first_line,) = spark.read.text(path, lineSep="\n").first() or [",".join(declared.names)]
-    header = next(csv.reader([first_line]))
-    if sorted(map(str.lower, header)) != sorted(fields):
+    header = header_names(first_line)
+    if sorted(header) != sorted(fields):
         raise ValueError(f"The header of {path} does not name the columns {', '.join(declared.names)}")
 
     # With Spark's default null marker, which is empty text, a pair of quotes would be read as null as well.
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
-    # Left to detect CRLF line ends by itself, the parser would also turn those inside a field into line feeds.
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    as_written = StructType([StructField(name, fields[name.lower()].dataType) for name in header])
-    if _has_outsized_file(spark, path):
-        options = {name: str(value) for name, value in (_DIALECT | strict).items()}
-        records = _records(spark, path, header, line_end)
-        rows = records.select(F.inline(F.array(F.from_csv("record", as_written.toDDL(), options))))
-    else:
-        rows = spark.read.schema(as_written).options(**_DIALECT, **strict).csv(path, lineSep=line_end)
-    return rows.toDF(*(fields[name.lower()].name for name in header)).select(*map(column, declared.names))
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    """Whether the longest file is more than twice what each core would get of the whole table."""
-    file_system, located = files.locate(spark, path)
-    listing, lengths = file_system.listFiles(located, False), [0]
-    while listing.hasNext():
-        lengths.append(listing.next().getLen())
-    return max(lengths) > max(MIN_SPLIT_BYTES, 2 * sum(lengths) / spark.sparkContext.defaultParallelism)
-
-
-def _records(spark: SparkSession, path: str, header: Sequence[str], line_end: str) -> DataFrame:
-    """The text of each ``record`` below the headers, found in all byte ranges of the files at once.
-
-    A record of several lines has an odd number of quotes in its first line and in its last, and in no other. So the
-    number of such lines before a line tells whether it lies within a record, and in which.
-    """
-    line, odd, odd_before = F.col("value"), F.col("odd"), F.col("odd_before")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.monotonically_increasing_id().alias("place"),
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("range"),
-        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("odd"),
-        line,
-    )
-    in_range = Window.partitionBy("file", "range").orderBy("place")
-    is_header = (F.col("range") == 0) & (F.row_number().over(in_range) == 1)
-    lines = staged(lines.withColumns({"odd_before": F.sum(odd).over(in_range) - odd, "is_header": is_header}), "lines")
-
-    named = F.lower(F.translate(line, '"\r', "")) == ",".join(header).lower()
-    if not lines.where(F.col("is_header") & ~named).isEmpty():
-        raise ValueError(f"The files of {path} have different headers")
-    earlier = F.sum(odd).over(Window.partitionBy("file").orderBy("range")) - odd
-    ranges = lines.groupBy("file", "range").agg(F.sum(odd).alias("odd")).withColumn("earlier", earlier).drop("odd")
-    lines = lookup(lines.where(~F.col("is_header")), ranges, ["file", "range"], "inner", rare=True)
-    lines = lines.withColumn("odd_before", odd_before + F.col("earlier"))
-
-    is_whole = (odd == 0) & (odd_before % 2 == 0)
-    in_order = F.array_sort(F.collect_list(F.struct("range", "place", "value"))).getField("value")
-    rejoined = lines.where(~is_whole).groupBy("file", F.floor(odd_before / 2))
-    rejoined = rejoined.agg(F.array_join(in_order, "\n").alias("value"))
-    record = F.rtrim(line, F.lit("\r")) if line_end == "\r\n" else line
-    records = lines.where(is_whole).select(line).unionByName(rejoined.select(line))
-    return records.select(record.alias("record")).where(F.col("record") != "")
+    strict = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\0null\0"}
+    options = {name: str(value) for name, value in (_DIALECT | strict).items()}
+    parsed = F.from_csv("record", StructType([fields[name] for name in header]).toDDL(), options)
+    return read_records(spark, path, header).select(F.inline(F.array(parsed))).select(*map(column, declared.names))
