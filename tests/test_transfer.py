@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterroll.plans import transfer, workforce
-from musterroll.sources import csv_files
 from musterroll.sources.csv_files import read_csv, write_csv
 from musterroll.sources.database import ENVIRONMENT, Database, private_database
 from musterroll.sources.extract import Extract, MissingInputError
@@ -55,21 +54,19 @@ def test_csv_keeps_every_short_mix_of_special_characters(spark, output_dir):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end):
     texts = [None, *("".join(mix) for size in range(5) for mix in product('a ,"\\\r\n#\0', repeat=size))]
     rows = [(text, text, text) for text in [*texts, "x\n" * 30_000]]
     with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL).writerows([("A", "B", "C"), *rows])
-    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 0)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         read = read_csv(spark, str(tmp_path / "one.csv"), "a string, b string, c string")
         assert read.select(F.spark_partition_id()).distinct().count() > 1
         assert rows_of(read) == in_order(rows)
 
 
-def test_a_split_file_with_a_malformed_record_fails(spark, tmp_path, monkeypatch):
+def test_a_split_file_with_a_malformed_record_fails(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4,5\n")
-    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 0)
     with pytest.raises(Exception, match="MALFORMED"):
         read_csv(spark, str(tmp_path / "one.csv"), "a string, b string").collect()
 
@@ -155,15 +152,9 @@ def test_transfer_to_the_database_that_the_environment_names(spark, awkward_dir,
             database.read(spark, "absent")
 
 
-def test_rows_that_a_database_took_twice_are_noticed_and_put_right(spark, small_dir, monkeypatch):
-    write, repeats = Database.write, ["append"]
-
-    def write_with_a_repeat(self, rows, table, mode):
-        write(self, rows, table, mode)
-        if repeats:
-            write(self, rows.limit(3), table, repeats.pop())
-
-    monkeypatch.setattr(Database, "write", write_with_a_repeat)
+def test_rows_that_a_database_took_twice_arrive_once(spark, small_dir, monkeypatch):
+    stage = Database._stage
+    monkeypatch.setattr(Database, "_stage", lambda *arguments: [stage(*arguments) for _ in range(2)])
     assert rows_of(transfer.database_table_transfer(spark, small_dir)) == rows_of(Extract(spark, small_dir)[EMPLOYEES])
 
 
