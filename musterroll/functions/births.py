@@ -37,7 +37,7 @@ class AgeLimits:
     # Someone this old would be an adult if the birth date were a century later.
     wrong_century: int = 118
     # Whether those born on 29 February have their birthday on the 28th in other years, and not on 1 March.
-    early_leap_birthdays: bool = False
+    early_leap_birthdays: bool = True
 
 
 UK_AGE_LIMITS = AgeLimits()
@@ -68,6 +68,21 @@ def birth_status(born: Column, hired: Column, as_of: Column | date, limits: AgeL
     )
 
 
+def accepted_days(born: Column, hired: Column, limits: AgeLimits = UK_AGE_LIMITS) -> tuple[Column, Column]:
+    """The first day on which ``birth_status`` accepts a birth date, or null, and the day from which it no longer does.
+
+    It is accepted from working age on; but where the hire date came before that age, only once the person is SENIOR.
+    """
+
+    def birthday(age: int) -> Column:
+        day = F.add_months(born, 12 * age)
+        return day if limits.early_leap_birthdays else F.date_add(day, F.dayofmonth(born) - F.dayofmonth(day))
+
+    working, senior = birthday(limits.working), F.date_add(birthday(limits.retirement), 1)
+    first = F.when(born >= EARLIEST_DATE, F.greatest(working, F.when(hired < working, senior)))
+    return first, F.least(birthday(limits.wrong_century), F.date_add(birthday(limits.plausible), 1))
+
+
 def birth_message(status: Column, limits: AgeLimits = UK_AGE_LIMITS) -> Column:
     return translated(status, {name: text.format(plausible=limits.plausible) for name, text in MESSAGES.items()})
 

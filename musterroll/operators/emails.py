@@ -21,13 +21,22 @@ def lowercase_emails(emails: DataFrame) -> DataFrame:
     return rewrite(emails, "Standardize format", {"email_address": F.lower("email_address")})
 
 
-def flag_shared_emails(emails: DataFrame) -> DataFrame:
-    """Add ``is_duplicate``: another person has the same address. A null person differs from nobody.
+def email_holders(emails: DataFrame) -> DataFrame:
+    """An index from each address, in lower case, to its ``first_holder`` and ``last_holder`` by id.
 
-    An address is shared if its least and greatest holder differ, which takes two numbers however many hold it.
+    An address is shared if these differ, which takes two numbers however many hold it.
     """
-    several = (F.min("person_id") < F.max("person_id")).alias("_shared")
-    shared = emails.groupBy("email_address").agg(several).where("_shared")
+    ends = F.min("person_id").alias("first_holder"), F.max("person_id").alias("last_holder")
+    return emails.dropna(subset="email_address").groupBy(F.lower("email_address").alias("email_address")).agg(*ends)
+
+
+def flag_shared_emails(emails: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+    """Add ``is_duplicate`` to lower-case addresses: another person has the same. A null person differs from nobody.
+
+    If the rows are only some of a table, give the ``holders`` of all its addresses.
+    """
+    holders = email_holders(emails) if holders is None else holders
+    shared = holders.where("first_holder < last_holder").select("email_address", F.lit(True).alias("_shared"))
     flagged = (
         lookup(emails, shared, "email_address", rare=True)
         .withColumn("is_duplicate", flag(F.col("_shared") & F.col("person_id").isNotNull()))
@@ -51,12 +60,14 @@ def classify_emails(emails: DataFrame, domain_aliases: Mapping[str, str] | None
     )
 
 
-def validate_emails(emails: DataFrame, domain_aliases: Mapping[str, str] | None = None) -> DataFrame:
+def validate_emails(
+    emails: DataFrame, domain_aliases: Mapping[str, str] | None = None, holders: DataFrame | None = None
+) -> DataFrame:
     """All email steps in order. ``domain_aliases`` maps former company domains, in lower case, to the present one."""
     return (
         emails.transform(check_email_format)
         .transform(lowercase_emails)
-        .transform(flag_shared_emails)
+        .transform(flag_shared_emails, holders)
         .transform(classify_emails, domain_aliases)
     )
 

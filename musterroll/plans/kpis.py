@@ -1,6 +1,6 @@
 """Quality indicators. A record is flawed if any of its five issue flags is set.
 
-Each job takes the path of a stored ``review`` or ``history``. Without one, the extract is reviewed for it.
+Most jobs take the path of a stored ``review`` or ``history``. Without one, the extract is reviewed for it.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from musterroll.operators import causes, kpis, organisation
 from musterroll.operators.issues import count_statuses
 from musterroll.operators.review import VERDICT_COLUMNS, summarize_review
+from musterroll.operators.review_periods import Period, daily_trend, verdict_stretches
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.audit import all_steps
 from musterroll.plans.findings import REVIEW_INPUTS, ExtractFindings
-from musterroll.plans.review import HISTORY_MONTHS, dq_review, dq_review_history, history_of, monthly_dates
+from musterroll.plans.review import FIRST_DAY, HISTORY_MONTHS, dq_review, dq_review_history, history_of, monthly_dates
 from musterroll.plans.run import Run
 from musterroll.scale.staging import staged
 from musterroll.scale.together import run_together, union_all
@@ -107,6 +109,23 @@ def kpi_quality_trend(
     return kpis.quality_trend(_history(Extract(spark, input_dir), as_of, months, history))
 
 
+def kpi_daily_trend(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = EXTRACT_DATE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish the records reviewed, the quality score and the issues of each domain for every day of a period.
+
+    Each day is rebuilt from the rows in force on it, however late they were keyed in.
+    """
+    run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS)
+    stretches = verdict_stretches(*run.extract.tables(REVIEW_INPUTS).values(), Period(first_day, last_day), settings)
+    return run.warehouse.replace("kpi_daily_trend", daily_trend(stretches))
+
+
 def kpi_resolution_rate(
     spark: SparkSession,
     input_dir: str,

@@ -1,18 +1,20 @@
 """The masked review, its summary and history, and the issue lists that follow from it."""
 
 import calendar
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterroll.operators import issues
+from musterroll.operators import emails, issues, review_upkeep
 from musterroll.operators.point_in_time import known_by
 from musterroll.operators.review import review_changes, summarize_review
 from musterroll.operators.review_history import review_history
+from musterroll.operators.review_periods import Period, verdict_periods, verdict_stretches
 from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import DOMAIN_ALIASES, REVIEW_INPUTS, ExtractFindings
 from musterroll.plans.publishing import PUBLISHED_COLUMNS, publish_review
@@ -20,10 +22,16 @@ from musterroll.plans.run import Run
 from musterroll.scale.staging import staged, staged_and_measured
 from musterroll.scale.together import run_together
 from musterroll.sources.extract import EXTRACT_DATE, Extract
+from musterroll.sources.schemas import EMAILS
+
+logger = logging.getLogger(__name__)
 
 HISTORY = "dq_review_history"
 HISTORY_MONTHS = 6
 CHANGE_LOG = "dq_review_changes"
+BASIS = "dq_review_basis"
+# Daily reports cover the 365 days up to the day of the extract, unless they are given others.
+FIRST_DAY = EXTRACT_DATE - timedelta(days=364)
 
 
 def monthly_dates(as_of: date, months: int = HISTORY_MONTHS) -> list[date]:
@@ -75,28 +83,63 @@ def dq_review_refresh(
     """Bring the review stored in ``output_dir`` up to a new date, and list whose review was added, removed or changed.
 
     Where none is stored, the review of the ``previous`` date, by default a month before, is made first from the rows
-    keyed in by then. Everyone is judged again, since a birthday or someone else's new address can change a verdict.
-    The changes are logged under the version of the review that they lead from, so a retry logs nothing twice.
+    keyed in by then. Only the persons whose verdict can have changed are judged; the table ``dq_review_basis`` tells
+    who they are. The changes are logged under the version of the review that they lead from, so a retry logs nothing
+    twice.
     """
-    run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of)
+    run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS, as_of, settings=settings)
+    tables = run.extract.tables(REVIEW_INPUTS)
     if "dq_review" not in run.warehouse:
         previous = previous or monthly_dates(as_of, 2)[0]
-        known = {table: known_by(rows, previous) for table, rows in run.extract.tables(REVIEW_INPUTS).items()}
-        publish_review(run, ExtractFindings(known, previous, settings=settings).review)
+        _refresh(replace(run, as_of=previous), {table: known_by(rows, previous) for table, rows in tables.items()})
         run = replace(run, run_id=f"{run.run_id}_refresh")
-    stored, (version,) = run.warehouse.read("dq_review"), run.warehouse.parts("dq_review").values()
+    return _refresh(run, tables)
+
 
-    fresh = ExtractFindings(run.extract, as_of, settings=settings).review
+def _refresh(run: Run, tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Judge those who are due, and replace the review and its basis. Returns the changes, if a review was stored."""
+    warehouse, as_of, settings = run.warehouse, run.as_of, run.settings
+    stored, basis = (warehouse.read(table) if table in warehouse else None for table in ("dq_review", BASIS))
+    holders = staged(emails.email_holders(tables[EMAILS]), "email-holders")
+    due = review_upkeep.due_persons(tables, holders, stored, basis, as_of, settings)
+    due, judged = staged_and_measured(due, "due", F.count("*"))
+    logger.info("Judging %d persons as of %s", judged, as_of)
+
+    theirs = review_upkeep.rows_of_persons(tables, due)
+    checked = emails.validate_emails(theirs[EMAILS], holders=holders)
+    fresh = ExtractFindings(theirs, as_of, settings=settings, emails=checked).review
     fresh = staged(fresh.select(*PUBLISHED_COLUMNS["dq_review"].split()), "review")
-    changes, changed = staged_and_measured(review_changes(stored, fresh), "review-changes", F.count("*"))
-    if changed:
-        entries = changes.withColumns({"review_date": F.lit(as_of), "created_date": run.time})
-        run.warehouse.replace(CHANGE_LOG, entries, label=f"from-{version.rpartition('/')[2]}")
-    if changed or not stored.where(F.col("creation_date") != as_of).isEmpty():
-        publish_review(run, fresh)
+    changes, is_outdated = None, True
+    if stored is not None:
+        changes = review_changes(stored.join(due, "person_id", "left_semi"), fresh)
+        changes, changed = staged_and_measured(changes, "review-changes", F.count("*"))
+        if changed:
+            entries = changes.withColumns({"review_date": F.lit(as_of), "created_date": run.time})
+            warehouse.replace(CHANGE_LOG, entries, label=f"from-{warehouse.version('dq_review')}")
+        is_outdated = changed or not stored.where(F.col("creation_date") != as_of).isEmpty()
+    if judged:
+        renewed = review_upkeep.basis_of(due, theirs, fresh, as_of, settings)
+        warehouse.replace(BASIS, review_upkeep.with_persons_replaced(basis, due, renewed))
+    if is_outdated:
+        review = review_upkeep.with_persons_replaced(stored, due, fresh)
+        publish_review(run, review.withColumn("creation_date", F.lit(as_of)))
     return changes
 
 
+def dq_review_periods(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = EXTRACT_DATE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish each person's issue flags for every day of a period, with one row for as long as they stay the same."""
+    run = Run.start(spark, input_dir, output_dir, REVIEW_INPUTS)
+    stretches = verdict_stretches(*run.extract.tables(REVIEW_INPUTS).values(), Period(first_day, last_day), settings)
+    return run.warehouse.replace("dq_review_periods", verdict_periods(stretches))
+
+
 def dq_review_history(
     spark: SparkSession,
     input_dir: str,

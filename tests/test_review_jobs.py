@@ -61,8 +61,8 @@ def test_the_history_follows_the_settings(spark, company_dir):
     ("settings", "statuses"),
     [
         (DEFAULT_SETTINGS, ["VALID", "SENIOR"]),
-        (RuleSettings(working_age=18, plausible_age=100), ["CROSS_WARNING", "IMPLAUSIBLE"]),
-        (RuleSettings(working_age=18, early_leap_birthdays=True), ["VALID", "SENIOR"]),
+        (RuleSettings(working_age=18, plausible_age=100, early_leap_birthdays=False), ["CROSS_WARNING", "IMPLAUSIBLE"]),
+        (RuleSettings(working_age=18), ["VALID", "SENIOR"]),
     ],
 )
 def test_age_limits_and_leap_birthdays(spark, settings, statuses):
@@ -104,9 +104,9 @@ def test_a_refresh_survives_a_failure_and_logs_each_change_once(spark, tmp_path,
         (2, "ADDED", None, None, 1),
         (3, "REMOVED", None, 0, None),
     ]
-    refreshed = warehouse.parts("dq_review")
+    refreshed = warehouse.version("dq_review")
     assert review.dq_review_refresh(spark, folder, output_dir).isEmpty()
-    assert warehouse.parts("dq_review") == refreshed and warehouse.read(CREATION_LOG).count() == 2
+    assert warehouse.version("dq_review") == refreshed and warehouse.read(CREATION_LOG).count() == 2
     assert rows_of(warehouse.read(review.CHANGE_LOG), *changes.columns) == rows_of(changes)
     assert_matches_sql(warehouse.read("dq_review"), definition("dq_review"), folder)
 
