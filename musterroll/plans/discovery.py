@@ -1,15 +1,31 @@
-"""Jobs that find what no declared rule states: people entered twice, risky records, and the rules themselves."""
+"""Jobs that find what no declared rule states: people entered twice, risky records, keys and rules."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.operators import matching, risk, table_contracts
+from musterroll.operators import foreign_keys, majority_repair, matching, risk, table_contracts, unique_keys
 from musterroll.operators.rule_discovery import MIN_SHARE, TOLERANCE, learn_contracts
+from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import ExtractFindings
+from musterroll.plans.run import Run
 from musterroll.sources.extract import EXTRACT_DATE, Extract
-from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE, PERSON_ADDRESSES, WORKER_TABLES
+from musterroll.sources.schemas import (
+    ADDRESSES,
+    ASSIGNMENTS,
+    COLUMNS,
+    EMAILS,
+    JOB_HISTORY,
+    PEOPLE,
+    PERSON_ADDRESSES,
+    PERSON_TYPES,
+    WORKER_TABLES,
+    WORKERS,
+)
+
+logger = logging.getLogger(__name__)
 
 LEARNED_TABLES = (PEOPLE, PERSON_ADDRESSES, EMAILS, *WORKER_TABLES)
 
@@ -61,3 +77,51 @@ def discovered_rules(
     return results.dropna(subset="expectation").select(
         "table_name", "column_name", "rule_name", "expectation", "failure_count", "total_records"
     )
+
+
+def foreign_key_discovery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = tuple(COLUMNS),
+    joined: Sequence[str] | None = None,
+    min_percent: float = foreign_keys.MIN_PERCENT,
+) -> DataFrame:
+    """Find from the values alone which columns refer to which, and join some tables along the links found.
+
+    The links, with their shares of orphans, are returned and published as ``foreign_keys``. The tables to be ``joined``
+    are published as one, ``joined_tables``; by default they are those of workers, addresses and assignments that are
+    among the tables.
+    """
+    if joined is None:
+        joined = [table for table in (WORKERS, ADDRESSES, ASSIGNMENTS) if table in tables]
+    run = Run.start(spark, input_dir, output_dir)
+    found = run.extract.as_found([*tables, *joined])
+    links = run.warehouse.replace("foreign_keys", foreign_keys.discover_links(found, min_percent))
+    if joined:
+        relations = foreign_keys.connecting_relations(links, joined)
+        for table in foreign_keys.unreached(joined, relations):
+            logger.warning("No link leads from %s to %s, so its columns stay null", joined[0], table)
+        chosen = {table: found[table] for table in joined}
+        run.warehouse.replace("joined_tables", foreign_keys.join_along(chosen, relations))
+    return links
+
+
+def unique_key_discovery(
+    spark: SparkSession,
+    input_dir: str,
+    tables: Sequence[str] = (PEOPLE, JOB_HISTORY, PERSON_ADDRESSES, EMAILS, PERSON_TYPES),
+) -> DataFrame:
+    """Find every minimal set of columns that identifies a table's rows, so that key rules can be declared."""
+    return unique_keys.key_report(Extract(spark, input_dir).as_found(tables))
+
+
+def address_county_suggestions(
+    spark: SparkSession,
+    input_dir: str,
+    min_confidence: float = majority_repair.MIN_CONFIDENCE,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Suggest a county, with a confidence, where a UK address has none or another than most in its town."""
+    cleansed = ExtractFindings(Extract(spark, input_dir), EXTRACT_DATE, settings=settings).uk_addresses
+    return majority_repair.suggest_counties(cleansed, min_confidence)
