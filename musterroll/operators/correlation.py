@@ -1,20 +1,53 @@
 """Correlations between all pairs of a table's columns, all numeric. A pair uses the rows in which both are filled."""
 
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from musterroll.functions.columns import column, one_row_each, or_zero, record
 from musterroll.functions.ratios import coefficient
-from musterroll.scale.ordering import ranked
+from musterroll.scale.shipping import ship_package
 from musterroll.scale.skew import lookup
-from musterroll.scale.staging import staged
-from musterroll.scale.together import one_row
+from musterroll.scale.staging import staged, staged_and_measured
 
-# Kendall's tau is taken on a grid of 2**10 rank bins a side. That is off by at most 8 / 2**10, however the values
-# are distributed, and by far less in practice.
-RANK_BITS = 10
+# Cross products are taken over so many ranks at a time.
+BLOCK_RANKS = 1 << 18
+
+_SUMS = [f"{measure}_{term}" for measure in ("pearson", "spearman") for term in ("xy", "xx", "yy")]
+
+
+class Numbers(NamedTuple):
+    """A table's columns as doubles under plain ``names``, NaN being null, stored with an ``id`` for each row."""
+
+    rows: DataFrame
+    names: list[str]
+    total: int
+    filled: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Numbers":
+        ship_package(rows.sparkSession)
+        names = [f"c{place}" for place in range(len(rows.columns))]
+        doubles = (f"nanvl(double({name}), NULL) AS {name}" for name in names)
+        numbered = rows.toDF(*names).selectExpr("monotonically_increasing_id() AS id", *doubles)
+        stored, (total, *filled) = staged_and_measured(numbered, "numbers", F.array(*map(F.count, numbered.columns)))
+        return cls(stored, names, total, filled)
+
+
+def measurable(rows: DataFrame) -> DataFrame:
+    """The columns that can be correlated: the numbers, and the dates as numbers of days."""
+    chosen = []
+    for field in rows.schema:
+        if isinstance(field.dataType, NumericType):
+            chosen.append(column(field.name))
+        elif isinstance(field.dataType, DateType):
+            chosen.append(F.unix_date(column(field.name)).alias(field.name))
+    return rows.select(*chosen)
 
 
 def paired_values(rows: DataFrame) -> DataFrame:
@@ -25,85 +58,86 @@ def paired_values(rows: DataFrame) -> DataFrame:
 
 def name_pairs(rows: DataFrame, measures: DataFrame) -> DataFrame:
     """Put ``column_a`` and ``column_b`` in place of the pair's number, and add the pairs that had no rows."""
-    pairs = enumerate(combinations(rows.columns, 2))
-    names = one_row_each(record(pair=pair, column_a=a, column_b=b) for pair, (a, b) in pairs)
-    named = one_row(rows.sparkSession, names).join(measures, "pair", "left")
+    kinds = pa.struct({"pair": pa.int32(), "column_a": pa.string(), "column_b": pa.string()})
+    pairs = pa.array([(pair, *names) for pair, names in enumerate(combinations(rows.columns, 2))], kinds)
+    named = rows.sparkSession.createDataFrame(pa.Table.from_struct_array(pairs)).join(measures, "pair", "left")
     return named.withColumn("pair_count", or_zero("pair_count")).drop("pair")
 
 
 def pearson_and_spearman(rows: DataFrame) -> DataFrame:
-    """Both correlations, exactly. Each is null if a column is constant on the pair's rows."""
-    values = paired_values(_as_doubles(rows))
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = coefficient(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x")))
-    linear = values.groupBy("pair").agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("pearson"))
-
-    count, x, y = F.col("count"), F.col("x_rank") - 0.5, F.col("y_rank") - 0.5
-    spearman = coefficient(F.sum(count * x * y), F.sqrt(F.sum(count * x * x) * F.sum(count * y * y)))
-    by_rank = _ranked_points(values).groupBy("pair").agg(spearman.alias("spearman"))
-    return name_pairs(rows, linear.join(by_rank, "pair"))
-
-
-def kendall_tau(rows: DataFrame) -> DataFrame:
-    """Kendall's tau-b, without forming pairs of rows. Ties are counted exactly; order is judged by rank bins.
+    """Both correlations, exactly. Each is null if a column is constant on the pair's rows.
 
-    Any two different x bins fall into the two halves of exactly one block of 2, 4, 8... bins. So for each block it
-    is enough to count, along y, how many rows of the lower half lie below and above each row of the upper half.
+    Every column is sorted once. A value's rank depends on the partner column only through the rows that the partner
+    leaves out, so it gets one rank among all rows and one more for each column with nulls. The ranks go back to their
+    rows, and each block of rows adds to the matrix of cross products. No row is made for a pair of columns.
     """
-    count = F.col("count")
-    bins = [F.floor(F.col(f"{axis}_rank") * (1 << RANK_BITS)).alias(axis) for axis in "xy"]
-    untied = [F.sum(count * F.col(f"{axis}_others").cast("double") / 2).alias(f"{axis}_untied") for axis in "xy"]
-    points = _ranked_points(paired_values(_as_doubles(rows)))
-    grid = points.groupBy("pair", *bins).agg(F.sum(count).alias("count"), *untied)
-
-    in_upper_half = F.bit_get("x", "level") == 1
-    halves = (
-        grid.withColumn("level", F.explode(F.lit(list(range(RANK_BITS)))))
-        .groupBy("pair", "level", F.expr("shiftright(x, level + 1)").alias("block"), "y")
-        .agg(
-            F.sum(F.when(in_upper_half, count).otherwise(0)).alias("upper"),
-            F.sum(F.when(in_upper_half, 0).otherwise(count)).alias("lower"),
-            *(F.sum(f"{axis}_untied").alias(f"{axis}_untied") for axis in "xy"),
-        )
+    numbers = Numbers.of(rows)
+    gaps = [name for name, filled in zip(numbers.names, numbers.filled, strict=True) if filled < numbers.total]
+    # For each column, which of a value's ranks to take when it is the partner.
+    views = np.array([gaps.index(name) + 1 if name in gaps else 0 for name in numbers.names])
+    cells = numbers.rows.select("id", *gaps, F.posexplode(F.array(*numbers.names)).alias("column", "value"))
+    cells = cells.where(F.col("value").isNotNull())
+    ranks, means = _ranks_and_means(cells, ["id", *gaps], len(views))
+
+    block = F.expr(f"id div {max(BLOCK_RANKS // means.size, len(views))}").alias("block")
+    ranked = lookup(cells.select("id", "column", "value"), ranks, ["column", "value"], "inner").select("*", block)
+    schema = ", ".join(["pair bigint", "pair_count bigint", *(f"{name} double" for name in _SUMS)])
+    sums = ranked.groupBy("block").applyInArrow(lambda some: _cross_products(some, views, means), schema)
+    pearson, spearman = (
+        coefficient(F.sum(f"{measure}_xy"), F.sqrt(F.sum(f"{measure}_xx")) * F.sqrt(F.sum(f"{measure}_yy")))
+        for measure in ("pearson", "spearman")
     )
-    along_y = Window.partitionBy("pair", "level", "block").orderBy("y")
-    up_to_here = F.sum("lower").over(along_y.rowsBetween(Window.unboundedPreceding, 0))
-    in_all = F.sum("lower").over(along_y.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    balance = F.col("upper").cast("double") * ((up_to_here - F.col("lower")) - (in_all - up_to_here))
-
-    def once(value: Column) -> Column:
-        return F.sum(F.when(F.col("level") == 0, value))
-
-    tau = coefficient(F.sum("balance"), F.sqrt(once(F.col("x_untied")) * once(F.col("y_untied"))))
-    measures = (
-        halves.withColumn("balance", balance)
-        .groupBy("pair")
-        .agg(once(F.col("upper") + F.col("lower")).alias("pair_count"), tau.alias("kendall_tau"))
-    )
-    return name_pairs(rows, measures)
-
-
-def _as_doubles(rows: DataFrame) -> DataFrame:
-    return rows.select(*(column(name).cast("double").alias(name) for name in rows.columns))
+    measures = F.when(spearman.isNotNull(), pearson).alias("pearson"), spearman.alias("spearman")
+    return name_pairs(rows, sums.groupBy("pair").agg(F.sum("pair_count").alias("pair_count"), *measures))
 
 
-def _ranked_points(values: DataFrame) -> DataFrame:
-    """The distinct points of each pair with their ``count``, and for each axis:
+def _ranks_and_means(cells: DataFrame, views: list[str], columns: int) -> tuple[DataFrame, np.ndarray]:
+    """The ``ranks`` of each ``column`` and ``value``, and each column's means, among the rows that fill each view.
 
-    - ``<axis>_rank``: the value's mean rank, scaled to lie between 0 and 1 and so to average one half;
-    - ``<axis>_others``: the number of rows with another value.
+    Ranks are scaled and centred to lie within ±0.5. The distinct values are range-sorted into blocks, so a rank is the
+    count of all earlier blocks plus a running count. Only the totals of each block are collected.
     """
-    points = staged(values.groupBy("pair", "x", "y").count(), "points")
-    series = {axis: F.col("pair") * 2 + side for side, axis in enumerate("xy")}
-    sides = one_row_each(record(series=number, value=F.col(axis)) for axis, number in series.items())
-    margins = points.select("count", sides).groupBy("series", "value").agg(F.sum("count").alias("count"))
-    ranks = ranked(margins, ["value"], "count", series="series").select(
-        "series",
-        "value",
-        (F.col("rows_before") + F.col("count") / 2) / F.col("rows_total"),
-        F.col("rows_total") - F.col("count"),
+    counts = cells.groupBy("column", "value").agg(*(F.count(view).alias(view) for view in views))
+    blocks = staged(counts.orderBy("column", "value").withColumn("block", F.spark_partition_id()), "ranked")
+    weighted = (F.expr(f"sum(if({view} > 0, {view} * value, 0))") for view in views)
+    totals = F.array(*map(F.sum, views)), F.array(*weighted)
+    sizes, sums, starts = np.zeros((columns, len(views))), np.zeros((columns, len(views))), []
+    for number, block, size, total in sorted(blocks.groupBy("column", "block").agg(*totals).collect()):
+        starts.append((number, block, sizes[number].tolist()))
+        sizes[number] += size
+        sums[number] += total
+
+    figures = pa.list_(pa.float64())
+    kinds = pa.struct({"column": pa.int32(), "block": pa.int32(), "before": figures, "size": figures})
+    sizes = np.maximum(sizes, 1)
+    starts = pa.Table.from_struct_array(pa.array([(*start, sizes[start[0]]) for start in starts], kinds))
+    so_far = Window.partitionBy("column", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (
+        (F.col("before")[place] + F.sum(view).over(so_far) - F.col(view) / 2) / F.col("size")[place] - 0.5
+        for place, view in enumerate(views)
     )
-    for axis, number in series.items():
-        of_axis = ranks.toDF("series", axis, f"{axis}_rank", f"{axis}_others")
-        points = lookup(points.withColumn("series", number), of_axis, ["series", axis], "inner", costly=axis == "y")
-    return points
+    placed = lookup(blocks, cells.sparkSession.createDataFrame(starts), ["column", "block"], "inner")
+    return placed.select("column", "value", F.array(*ranks).alias("ranks")), sums / sizes
+
+
+def _cross_products(cells: pa.Table, views: np.ndarray, means: np.ndarray) -> pa.Table:
+    """From the cells of some whole rows, each pair's count and its sums of products of centred values and ranks."""
+    ids, places = np.unique(cells["id"].to_numpy(), return_inverse=True)
+    places = places, cells["column"].to_numpy()
+    values, ranks = np.full((len(ids), len(views)), np.nan), np.zeros((len(ids), *means.shape))
+    values[places] = cells["value"].to_numpy()
+    ranks[places] = cells["ranks"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+
+    counts, sums = [], []
+    for a in range(len(views) - 1):
+        later = slice(a + 1, None)
+        both = ~np.isnan(values[:, [a]]) & ~np.isnan(values[:, later])
+        centred = values[:, [a]] - means[a, views[later]], values[:, later] - means[later, views[a]]
+        terms = []
+        for x, y in (centred, (ranks[:, a, views[later]], ranks[:, later, views[a]])):
+            x, y = np.where(both, x, 0), np.where(both, y, 0)
+            terms += [np.einsum("ij,ij->j", *factors) for factors in ((x, y), (x, x), (y, y))]
+        counts.append(both.sum(axis=0))
+        sums.append(terms)
+    counts = np.concatenate(counts)
+    return pa.table([np.arange(len(counts)), counts, *np.hstack(sums)], ["pair", "pair_count", *_SUMS])

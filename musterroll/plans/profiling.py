@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterroll.functions.columns import column
 from musterroll.functions.dates import OPEN_END, days_since
-from musterroll.operators import association, correlation, profiling
+from musterroll.operators import association, correlation, kendall, profiling
 from musterroll.operators.integrity import CHILD_COUNTS
 from musterroll.plans.run import Run
 from musterroll.scale.together import run_together, union_all
@@ -133,8 +134,21 @@ def profile_correlations(spark: SparkSession, input_dir: str, as_of: date = EXTR
 
 
 def profile_kendall(spark: SparkSession, input_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Give Kendall's rank correlations between commission, salary and days of service, to within 0.01."""
-    return correlation.kendall_tau(_pay_figures(spark, input_dir, as_of))
+    """Give Kendall's rank correlations between commission, salary and days of service, exactly."""
+    return kendall.kendall_tau(_pay_figures(spark, input_dir, as_of))
+
+
+def profile_correlation_matrix(
+    spark: SparkSession, input_dir: str, table: str = JOB_HISTORY, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the exact Pearson, Spearman and Kendall correlations between all numbers and dates of any table."""
+    rows = Extract(spark, input_dir).as_found([table])[table]
+    numbers = correlation.measurable(rows.select(*map(column, columns or rows.columns)))
+    if len(numbers.columns) < 2:
+        raise ValueError(f"A correlation needs two columns of numbers or dates, which {table} does not give")
+    measures = {"linear": correlation.pearson_and_spearman, "kendall": kendall.kendall_tau}
+    linear, by_order = run_together(spark, {name: partial(each, numbers) for name, each in measures.items()}).values()
+    return linear.join(by_order, ["column_a", "column_b", "pair_count"])
 
 
 def profile_associations(

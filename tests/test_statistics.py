@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from musterroll.functions.dates import OPEN_END
-from musterroll.operators import correlation
+from musterroll.operators import kendall
 from musterroll.operators import profiling as profiles
 from musterroll.operators.association import mixed_associations, solve_phi_k
 from musterroll.plans import profiling
@@ -34,7 +34,7 @@ def assert_taus(result, columns):
     results = rows_of(result)
     assert len(results) == math.comb(len(columns), 2)
     for a, b, count, tau in results:
-        assert (count, tau) == pytest.approx(tau_from_all_pairs(columns[a], columns[b]), abs=8 / 1024), (a, b)
+        assert (count, tau) == pytest.approx(tau_from_all_pairs(columns[a], columns[b]), abs=1e-12), (a, b)
 
 
 @pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -58,7 +58,7 @@ def test_kendall_of_lopsided_columns(spark):
         "constant": [0.1] * len(spread),
     }
     rows = spark.createDataFrame(list(zip(*columns.values(), strict=True)), " double, ".join(columns) + " double")
-    assert_taus(correlation.kendall_tau(rows), columns)
+    assert_taus(kendall.kendall_tau(rows), columns)
 
 
 def normal_statistic(rho, levels_a, levels_b):
