@@ -19,7 +19,8 @@ from sentencepiece import SentencePieceProcessor
 
 from musterroll.llm.documents import text_of
 from musterroll.llm.piece_lattice import Lattice, code_points
-from musterroll.llm.workers import ship_package, slices, utf8_bytes
+from musterroll.llm.workers import slices, utf8_bytes
+from musterroll.scale.shipping import ship_package
 
 SPACE_MARK = "▁"
 # So much text shares one list of distinct words, and so much of that list shares one suffix array.
