@@ -8,6 +8,7 @@ short one is judged by its company.
 """
 
 import html
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -59,6 +60,7 @@ _BACKGROUND_SHARE = 0.01
 _LETTER_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0 for byte in range(256))
 _OTHER_LANGUAGE = "*"
 _UNSEEN = r"(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)|<[a-z/!?][^>]*>?"
+_LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -178,7 +180,12 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _text_posteriors(shared, markup: pa.Array) -> pa.Array:
     visible = pc.replace_substring_regex(markup, _UNSEEN, " ").to_pylist()
-    return pa.array([shared.value.posterior(html.unescape(text)) for text in visible], pa.list_(pa.float64()))
+    return pa.array([shared.value.posterior(_unescaped(text)) for text in visible], pa.list_(pa.float64()))
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to read a number of thousands of digits. Eight are enough to tell that it names no character."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 def _country_prior(languages: Sequence[str], corpus: list[float]) -> Column:

@@ -1,7 +1,9 @@
 """The sentences, pages and addresses are made up for the tests."""
 
+import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,40 @@ def test_accuracy_on_pages_whose_declaration_is_removed(spark, sample_dir):
     assert len(truth & set(rows_of(result, "page_id", "language"))) >= 0.95 * len(truth)
 
 
+def test_character_references_of_any_length_are_read(spark, model):
+    padded = "".join(f"&#{'0' * 5000}{ord(letter)};" for letter in SENTENCES["fr"])
+    rows = [(1, None, page(f"&#{'9' * 5000}; &#{'0' * 5000} &#x{'f' * 5000}; {SENTENCES['en']}")), (2, None, padded)]
+    result = identify_languages(pages_of(spark, rows), model)
+    assert rows_of(result, "page_id", "text_language") == [(1, "en"), (2, "fr")]
+
+
+def test_posteriors_match_a_page_by_page_fusion(spark, model):
+    chance, words = random.Random(2), ["", *" ".join(SENTENCES.values()).split()]
+    hosts = chance.choices(["a.one.fr", "b.one.fr", "a.two.fr", "a.one.test", "c.three.test"], k=60)
+    texts, declared = chance.choices(words, k=60), chance.choices([None, "de", "en", "fr", "xx"], k=60)
+    shares = np.array([model.posterior(text) for text in texts])
+
+    def total(chosen):
+        return shares[list(chosen)].sum(axis=0)
+
+    expected = []
+    for number, (host, own, tag) in enumerate(zip(hosts, shares, declared, strict=True)):
+        prior = (shares.sum(axis=0) + 1) / (shares.sum() + 3)
+        if host.endswith(".fr"):
+            prior = 0.2 * prior + [0, 0, 0.8]
+        levels = [total(other.split(".")[-size:] == host.split(".")[-size:] for other in hosts) for size in (1, 2, 3)]
+        for rest in -np.diff([*levels, own], axis=0):
+            prior = (rest + 10 * prior) / (rest.sum() + 10)
+        joint = prior * (own if own.any() else 1)
+        if tag:
+            believed = np.where(np.array(model.languages) == tag, 0.9, 0.1 / 3)
+            joint *= (total(other == tag for other in declared) + 10 * believed) / (total(map(bool, declared)) + 10)
+        expected.append((number, model.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum())))
+
+    rows = [(number, f"http://{hosts[number]}/", page(texts[number], declared[number])) for number in range(60)]
+    assert rows_of(identify_languages(pages_of(spark, rows), model), "page_id", "language", "confidence") == expected
+
+
 def test_empty_tables_and_ties(spark, model):
     assert identify_languages(pages_of(spark, []), model).collect() == []
     lone = pages_of(spark, [(1, None, None)])
