@@ -1,13 +1,12 @@
 """Allowing and blocking web addresses: by a list of rules, and beyond the list by rules mined from labelled addresses.
 
-FP-growth finds the combinations of tokens that go with a label; where addresses are long, they are grown a token at a
-time instead. All with enough support and confidence, and that say more than any part of them, become rules. An address
-meets its rules through an inverted index, in which each rule is filed under its rarest token.
+FP-growth finds the combinations of tokens that go with a label. All with enough support and confidence, and that say
+more than any part of them, become rules. Tokens that occur in the very same addresses are twins, and count as one. An
+address meets its rules through an inverted index, in which each rule is filed under its rarest token.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,20 +17,23 @@ from musterroll.functions.text import ascii_lower
 from musterroll.llm.urls import host_of, last_labels, path_of, query_of
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged, staged_and_measured
-from musterroll.scale.together import one_row
+from musterroll.scale.together import one_row, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
 _LISTED_RULES = "array<struct<verdict string, host string, path string>>"
-_MINED_RULES = "array<struct<antecedent array<string>, label string, confidence double, support double, token string>>"
+_MINED_RULES = (
+    "array<struct<antecedent array<string>, label string, confidence double, support double, token string, "
+    "twins array<array<string>>>>"
+)
 
 
 @dataclass(frozen=True)
 class Mining:
     """A mined rule must hold for ``min_support`` of all labelled addresses, and for at least ``min_count`` of them.
 
-    FP-growth lists every part of a frequent basket, so if any basket has more than ``basket_size`` tokens the rules are
-    grown level by level. The rules are the same either way.
+    FP-growth lists every part of a frequent basket. So a conditional database with a basket of more than
+    ``basket_size`` tokens is first split into its own conditional databases. That changes the work, never the rules.
     """
 
     min_support: float = 0.01
@@ -94,7 +96,8 @@ def url_tokens() -> Column:
 def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """From ``url`` and ``label`` (allow or block; other rows are passed over), return the rules that predict labels.
 
-    Each has its ``antecedent`` tokens, ``label``, ``confidence``, ``support``, and the ``token`` it is filed under.
+    Each has its ``antecedent`` tokens, ``label``, ``confidence``, ``support``, the ``token`` it is filed under, and for
+    each token of the antecedent the ``twins`` of which an address needs any one.
     """
     label = F.col("label")
     baskets = labelled.where(label.isin(ALLOW, BLOCK)).select(
@@ -110,10 +113,12 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     # An item is a token with its number of uses, so that the least item of a combination is its rarest token.
     items = F.array_sort(F.collect_list(F.when(F.col("uses").isNotNull(), F.struct("uses", "token")))).alias("items")
     baskets = lookup(uses, frequent.drop("twins"), "token").groupBy("row", "truth").agg(items)
-    baskets, longest = staged_and_measured(baskets, "frequent-baskets", F.max(F.size("items")))
-    search = _rules_by_level if (longest or 0) > mining.basket_size else _rules_by_fp_growth
-    rules = search(baskets, least, total, mining.min_confidence).withColumn("token", F.col("antecedent")[0])
-    return staged(_with_twins(_without_redundant(staged(rules, "counted-rules")), frequent), "mined-rules")
+    baskets = staged(baskets.select("items", "truth"), "frequent-baskets")
+    rules = _combinations(baskets, least, mining).where(F.col("confidence") >= mining.min_confidence)
+    antecedent = F.array_sort("items").getField("token")
+    facts = "label", "confidence", (F.col("right") / total).alias("support"), antecedent[0].alias("token")
+    rules = staged(rules.select(antecedent.alias("antecedent"), *facts), "counted-rules")
+    return staged(_with_twins(_without_redundant(rules), frequent), "mined-rules")
 
 
 def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
@@ -124,77 +129,80 @@ def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
     return staged(sets.drop("rows"), "url-tokens")
 
 
-def _rules_by_fp_growth(baskets: DataFrame, least: float, total: int, min_confidence: float) -> DataFrame:
-    items = F.array_append("items", record(uses=F.lit(0).cast("bigint"), token=F.col("truth")))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    growth = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=min_confidence, numPartitions=partitions)
-    rules = growth.fit(baskets.select(items.alias("items"))).associationRules
-    return rules.select(
-        F.array_sort("antecedent").getField("token").alias("antecedent"),
-        F.col("consequent")[0].getField("token").alias("label"),
-        "confidence",
-        "support",
-    ).where(F.col("label").isin(ALLOW, BLOCK) & (F.round(F.col("support") * total) >= least))
+def _combinations(baskets: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """Frequent combinations of ``items`` with a ``label``, how often they are ``right``, and their ``confidence``.
 
-
-def _rules_by_level(baskets: DataFrame, least: float, total: int, min_confidence: float) -> DataFrame:
-    """Count combinations of one token, then of two and so on, until none can lead to a rule that is not redundant.
-
-    A combination is given up if it is too rare, or if a part of it is wrong about no more addresses: whatever is added
-    to both, that part predicts at least as well. Nor can it become more confident than the purest basket that holds it.
+    A conditional database is named by a label and a ``prefix`` of items, and holds the later items of the baskets with
+    that prefix. Each label starts with one. Those with long baskets are split, until FP-growth can take them all.
     """
-    antecedent, tokens, right, wrong = F.col("antecedent"), F.col("tokens"), F.col("right"), F.col("wrong")
-    alike = baskets.groupBy(F.col("items.token").alias("tokens"))
-    baskets = alike.agg(F.count("*").alias("rows"), F.count_if(F.col("truth") == BLOCK).alias("blocked"))
-    baskets = staged(baskets, "distinct-baskets")
-    agreeing = F.when(F.col("label") == BLOCK, F.col("blocked")).otherwise(F.col("rows") - F.col("blocked"))
-    can_improve = (wrong > 0) & (F.col("purest") >= min_confidence)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def counted(held: DataFrame, combination: Column) -> DataFrame:
-        counts = held.groupBy(combination.alias("antecedent"), "label").agg(
-            F.sum(agreeing).alias("right"),
-            F.sum(F.col("rows") - agreeing).alias("wrong"),
-            F.max(agreeing / F.col("rows")).alias("purest"),
-        )
-        return counts.where(right >= least)
-
-    def grown(shorter: DataFrame) -> DataFrame:
-        filed = shorter.select(antecedent, "label", antecedent[0].alias("token"))
-        later = F.slice(tokens, F.array_position(tokens, F.element_at(antecedent, -1)).cast("int") + 1, F.size(tokens))
-        held = _matches(baskets.repartition(partitions, tokens), filed).withColumn("added", F.explode(later))
-        longer = counted(held, F.array_append(antecedent, F.col("added")))
-        part = F.explode(F.transform(antecedent, lambda token: F.array_remove(antecedent, token)))
-        known = shorter.select(antecedent.alias("part"), "label", wrong.alias("part_wrong"))
-        bettered = longer.withColumn("part", part).join(known, ["part", "label"]).where(wrong < F.col("part_wrong"))
-        return bettered.groupBy(*longer.columns).count().where(F.col("count") == F.size(antecedent)).drop("count")
-
-    singles = baskets.withColumn("label", F.explode(F.lit([ALLOW, BLOCK]))).withColumn("added", F.explode(tokens))
-    level, levels = counted(singles, F.array("added")), []
+    name, items, right, wrong = ["label", "prefix"], F.col("items"), F.col("right"), F.col("wrong")
+    held = baskets.withColumn("label", F.explode(F.lit([ALLOW, BLOCK])))
+    held = held.select(items, "label", (F.col("truth") == F.col("label")).alias("agrees"))
+    purities = held.groupBy(items, "label").agg(F.avg(F.col("agrees").cast("int")).alias("purity"))
+    held = lookup(held, purities, ["items", "label"], "inner", rare=True)
+    held = held.withColumns({"prefix": F.slice(items, 1, 0), "prefix_wrong": F.lit(None).cast("bigint")})
+
+    found, databases = [], []
     while True:
-        level, unfinished = staged_and_measured(level, "combinations", F.count_if(can_improve))
-        levels.append(level)
-        if not unfinished:
-            break
-        level = grown(level.where(can_improve))
-    rules = reduce(DataFrame.unionByName, levels).select(
-        antecedent, "label", (right / (right + wrong)).alias("confidence"), (right / total).alias("support")
-    )
-    return rules.where(F.col("confidence") >= min_confidence)
+        useful = staged(_useful_items(held, least, mining.min_confidence), "useful-items")
+        wrongs = useful.groupBy(*name).agg(F.map_from_entries(F.collect_list(F.struct("item", wrong))).alias("wrongs"))
+        held = lookup(held, wrongs, name, "inner").withColumn("items", F.array_intersect(items, F.map_keys("wrongs")))
+        held = held.withColumn("wrongs", F.transform(items, lambda item: F.col("wrongs")[item]))
+        is_long = F.size(items) > mining.basket_size
+        held, long_baskets = staged_and_measured(held.where(F.size(items) > 0), "databases", F.count_if(is_long))
+        if not long_baskets:
+            return union_all([*found, _by_fp_growth(union_all([*databases, held]), least, mining.min_confidence)])
+
+        split = staged(held.where(is_long).select(*name).distinct(), "split")
+        databases.append(lookup(held, split, name, "left_anti"))
+        extended, confidence = F.array_append("prefix", F.col("item")), (right / (right + wrong)).alias("confidence")
+        found.append(useful.join(split, name).select(extended.alias("items"), "label", right, confidence))
+        later = {"prefix": extended, "prefix_wrong": F.col("wrongs")[F.col("place")]}
+        later["items"] = F.slice(items, F.col("place") + 2, F.size(items))
+        held = lookup(held, split, name, "left_semi").select("*", F.posexplode(items).alias("place", "item"))
+        held = held.withColumns(later).where(F.col("prefix_wrong") > 0).drop("wrongs", "place", "item")
+
+
+def _useful_items(held: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Each ``item`` of a conditional database that can be in a rule which is not redundant, with its counts there.
+
+    An item is given up if it is too rare, or if the prefix is wrong no less often with it: whatever is added to both,
+    the prefix predicts at least as well. Nor can a rule be more confident than the purest basket that holds it.
+    """
+    agrees, wrong, before = F.col("agrees"), F.col("wrong"), F.col("prefix_wrong")
+    uses = held.withColumn("item", F.explode("items")).groupBy("label", "prefix", before, "item")
+    outcomes = F.count_if(agrees).alias("right"), F.count_if(~agrees).alias("wrong")
+    counts = uses.agg(*outcomes, F.max("purity").alias("best"))
+    return counts.where((F.col("right") >= least) & (F.col("best") >= min_confidence) & ~wrong.eqNullSafe(before))
+
+
+def _by_fp_growth(held: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Mine all conditional databases in one run. Items are marked with theirs, and a null one stands for its label."""
+    with_label = F.when(F.col("agrees"), F.array_append("items", None)).otherwise(F.col("items"))
+    marked = F.transform(with_label, lambda item: F.struct("label", "prefix", item.alias("item")))
+    total, partitions = held.count(), int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    support = (least - 0.5) / max(total, least)
+    growth = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions)
+    outcome, right = F.col("consequent")[0], F.round(F.col("support") * total).cast("bigint")
+    rules = growth.fit(held.select(marked.alias("items"))).associationRules
+    rules = rules.where(outcome.item.isNull() & (right >= least))
+    items = F.concat(outcome.prefix, "antecedent.item").alias("items")
+    return rules.select(items, outcome.label.alias("label"), right.alias("right"), "confidence")
 
 
 def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Spell each rule out with every choice among the twins of its tokens, since a new address may have just one."""
-    facts = ["label", "confidence", "support"]
-    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
-    places = rules.select("antecedent", *facts, F.posexplode("antecedent").alias("place", "token"))
-    choices = F.array_sort(F.collect_list(F.struct("place", "twins"))).getField("twins").alias("choices")
-    rules = lookup(places, frequent, "token", "inner").groupBy("antecedent", *facts).agg(choices)
-    chosen = [f"chosen{place}" for place in range(longest)]
-    for place, name in enumerate(chosen):
-        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
-    antecedent = F.array_sort(F.array_compact(F.array(*chosen)))
-    return rules.select(antecedent.alias("antecedent"), *facts, F.col(chosen[0]).alias("token"))
+    places = rules.select(F.struct("*").alias("rule"), F.explode("antecedent").alias("token"))
+    listed = F.array_sort(F.collect_list(F.struct("token", F.array_sort("twins").alias("twins")))).alias("listed")
+    rules = lookup(places, frequent, "token", "inner").groupBy("rule").agg(listed).select("rule.*", "listed")
+    return rules.withColumns({"antecedent": F.col("listed.token"), "twins": F.col("listed.twins")}).drop("listed")
+
+
+def _standing_for(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each ``row`` with a ``url``, the ``tokens`` of the rules that it has, itself or by a twin."""
+    named = rules.select(F.inline(F.arrays_zip("antecedent", "twins"))).distinct()
+    twins = named.select("antecedent", F.explode("twins").alias("twin"))
+    known = lookup(urls.select("row", F.explode(url_tokens()).alias("twin")), twins, "twin", "inner")
+    return known.groupBy("row").agg(F.collect_set("antecedent").alias("tokens"))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -246,7 +254,7 @@ def filter_urls(
         beyond_list = lookup(labelled.select("url", "label"), examples.select("url").distinct(), "url", "left_anti")
         examples = examples.unionByName(beyond_list)
     mined = mine_url_rules(examples, mining)
-    unlisted = listed.where(F.col("rule").isNull()).select("row", url_tokens().alias("tokens"))
+    unlisted = _standing_for(listed.where(F.col("rule").isNull()), mined)
     precedence = F.struct("confidence", F.col("label") == ALLOW, "support", "antecedent", "label")
     best = _matches(unlisted, mined).groupBy("row").agg(F.max(precedence).alias("best"))
     return listed.join(best, "row", "left").select(

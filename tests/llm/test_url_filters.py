@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from musterroll.llm.jobs import DOCUMENT_PATH, URL_RULES, url_verdicts
 from musterroll.llm.url_filters import filter_urls, label_urls, mine_url_rules, rule_list, url_tokens
@@ -43,9 +44,15 @@ def examples_of(spark, rows):
     return table(spark, rows, pa.schema({"url": pa.string(), "label": pa.string()}))
 
 
-def mined_by_hand(labelled):
+def spelled_out(rules):
+    facts = rules.select("twins", "label", "confidence", "support").collect()
+    return sorted((sorted(choice), *rest) for twins, *rest in facts for choice in itertools.product(*twins))
+
+
+def mined_by_hand(labelled, longest=None):
     def parts(tokens):
-        return (part for size in range(1, len(tokens) + 1) for part in itertools.combinations(sorted(tokens), size))
+        sizes = range(1, (longest or len(tokens)) + 1)
+        return (part for size in sizes for part in itertools.combinations(sorted(tokens), size))
 
     baskets = labelled.select(url_tokens(), "label").collect()
     right = Counter((part, label) for tokens, label in baskets for part in parts(tokens))
@@ -118,8 +125,38 @@ def test_mined_rules_match_brute_force_on_short_and_long_addresses(spark, words)
         blocked = path.startswith("aa/bb/cc") != (draw.random() < 0.03)
         rows.append((f"http://test/{path.replace('bb', 'bb/twin')}", "block" if blocked else "allow"))
     examples = examples_of(spark, rows)
-    found = mine_url_rules(examples).select("antecedent", "label", "confidence", "support").collect()
-    assert sorted(map(tuple, found)) == mined_by_hand(examples)
+    assert spelled_out(mine_url_rules(examples)) == mined_by_hand(examples)
+
+
+def test_addresses_of_forty_frequent_tokens_are_mined_by_fp_growth(spark, monkeypatch):
+    mined, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda *arguments: mined.append(fit(*arguments)) or mined[-1])
+    words = ["".join(letters) for letters in itertools.product("abcdefgh", "vwxyz")]
+    rows = [
+        (f"http://test/{'/'.join(words[:depth])}/{end}", "block" if depth > 30 and end == "free/spins" else "allow")
+        for depth in [*range(41), *[40] * 5]
+        for end in ("free/spins", "free", "spins")
+    ]
+    examples = examples_of(spark, rows)
+    # Each path word comes with all before it, so a rule with two of them, and hence any of four tokens, is redundant.
+    assert spelled_out(mine_url_rules(examples)) == mined_by_hand(examples, longest=3) != []
+    assert not mined[0].associationRules.isEmpty()
+
+
+def test_twins_share_one_rule_and_any_one_of_them_matches(spark):
+    groups = [[first + second for second in "abcdefghijkl"] for first in "wxyz"]
+    rows = [
+        ("http://test/" + "/".join(word for group in groups if group is not lacking for word in group), label)
+        for lacking, label in [(None, "block"), *((group, "allow") for group in groups)]
+    ]
+    examples = examples_of(spark, rows * 10)
+    (rule,) = mine_url_rules(examples).collect()
+    assert rule.twins == [[f"path:{word}" for word in group] for group in groups]
+    pages = pages_of(spark, enumerate(["http://new/wl/xb/yc/zd", "http://new/wa/wb/xa/ya"]))
+    assert rows_of(filter_urls(pages, rule_list(spark, []), examples), "page_id", "verdict") == [
+        (0, "block"),
+        (1, "allow"),
+    ]
 
 
 def test_shared_words_hide_no_combination(spark):
