@@ -152,11 +152,12 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _blocks(postings: DataFrame) -> DataFrame:
     """One row for each ``hub`` and each ``doc_id`` in its block. A document that shares no key is in none."""
-    hub = F.min(F.when(F.col("home"), F.col("doc_id"))).over(Window.partitionBy("key"))
+    keyed = postings.where(F.col("key").isNotNull()).select("doc_id", "key", "home", "shared")
+    hub, holders = F.min(F.when(F.col("home"), F.col("doc_id"))), F.sum(F.col("shared").cast("int") + 1)
+    hubs = keyed.groupBy("key").agg(F.when(holders > 1, hub).alias("hub")).dropna()
     delegates = (
-        postings.where(F.col("key").isNotNull())
-        .withColumn("hub", hub)
-        .where(F.col("hub").isNotNull() & (F.col("shared") | (F.col("hub") != F.col("doc_id"))))
+        lookup(keyed, hubs, "key", "inner", rare=True)
+        .where(F.col("shared") | (F.col("hub") != F.col("doc_id")))
         .groupBy("hub", "doc_id")
         .agg(F.bool_or("shared").alias("shared"))
     )
