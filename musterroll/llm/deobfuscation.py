@@ -5,12 +5,10 @@ cost for the change. The Viterbi path is the reading that these costs and a char
 likeliest. Any other word has but one reading.
 """
 
-import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
-from itertools import groupby, permutations
+from itertools import permutations
 from string import ascii_lowercase
 
 import numpy as np
@@ -19,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from musterroll.llm.documents import text_of
-from musterroll.llm.workers import count_cells, text_function, utf8_bytes
+from musterroll.llm.viterbi import ORDER, SYMBOLS, Readings, cheapest_paths
+from musterroll.llm.workers import count_cells, slices, text_function, utf8_bytes
 
 # The letters that each digit or symbol is written for.
 LEETSPEAK = {
@@ -52,27 +51,25 @@ RESPELLED_REPEAT_COST = 7.0
 JOINING_COST = 2.0
 BREAK_IN_SPELLING_COST = 6.0
 
-# The model predicts a symbol from the three before it in its word. Symbol 0 ends a word, 1 to 26 are a to z, and other
-# characters share the last five by their final byte.
-ORDER = 4
-SYMBOLS = 32
 _SMOOTHING = 2.0
+# Symbols 1 to 26 are a to z, characters beyond ASCII share the last five by their final byte, and the rest end a word.
 _SYMBOL_OF = bytes(27 + byte % 5 if byte >= 0x80 else ascii_lowercase.find(chr(byte)) + 1 for byte in range(256))
 _LEADING_BYTES = bytes(range(0xC0, 0x100))
 
 _GLYPH = r"(?:[^\W_]|[@$+]|[!|](?=[.\-_*]?(?:[^\W_]|[@$+])))"
 _SPELLED_OUT = re.compile(rf"{_GLYPH}(?:[ .\-_*]{_GLYPH}){{2,}}(?!{_GLYPH})")
-_SPAN = re.compile(rf"{_SPELLED_OUT.pattern}|{_GLYPH}++(?:[.\-_*]{_GLYPH}++)*+")
+_SPAN = re.compile(rf"({_SPELLED_OUT.pattern}|{_GLYPH}++(?:[.\-_*]{_GLYPH}++)*+)")
 _STRETCHED = re.compile(r"(\w)\1\1")
-# Finds the lines worth a closer look. It runs in Arrow, whose patterns must list the stretched Latin letters.
-_SIGNS_OF_DISGUISE = "|".join(
+# A line without any of these, or a stretched letter, has no disguised word. The pattern runs in Arrow.
+_SIGNS_OF_DISGUISE = r"[\pN@$+]|[!|][.\-_*]?\pL|\pL[.\-_*]\pL|(^|\PL)\pL \pL \pL(\PL|$)"
+# For each ASCII character, a bit for each of the letters a to z that it can stand for.
+_LETTER_BITS = np.array(
     [
-        r"[0-9@$+]|[!|]\pL|\pL[.\-_*]\pL|(^|\PL)\pL \pL \pL(\PL|$)",
-        *(3 * letter for letter in map(chr, range(0x180)) if letter.islower()),
+        sum(1 << place for place, letter in enumerate(ascii_lowercase) if letter in LEETSPEAK.get(written, written))
+        for written in map(chr, range(128))
     ]
 )
-_REMEMBERED_SPANS = 1 << 16
-_REMEMBERED_LENGTH = 64
+_DECODED_BYTES_AT_ONCE = 1 << 18
 
 
 @dataclass
@@ -81,49 +78,51 @@ class CharacterModel:
 
     costs: np.ndarray = field(repr=False)
 
-    def __reduce__(self):
-        return CharacterModel, (self.costs,)
-
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with their disguised words restored."""
         by_line = pc.split_pattern(pc.utf8_lower(texts), "\n")
         lines = by_line.flatten()
-        suspect = pc.match_substring_regex(lines, _SIGNS_OF_DISGUISE)
-        mended = [_SPAN.sub(self._restored_span, line) for line in lines.filter(suspect).to_pylist()]
-        lines = pc.replace_with_mask(lines, suspect, pa.array(mended, pa.string()))
+        suspect = _suspect(lines)
+        if suspect.true_count:
+            mended = self.restore_words("\n".join(lines.filter(suspect).to_pylist())).split("\n")
+            lines = pc.replace_with_mask(lines, suspect, pa.array(mended, pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(by_line.offsets, lines), "\n")
 
-    def _restored_span(self, match: re.Match) -> str:
-        span = match[0]
-        if not (_STRETCHED.search(span) if span.isalpha() else any(map(str.isalpha, span))):
-            return span
-        return self._remembered_reading(span) if len(span) <= _REMEMBERED_LENGTH else self.best_reading(span)
-
-    @cached_property
-    def _remembered_reading(self):
-        return lru_cache(_REMEMBERED_SPANS)(self.best_reading)
-
-    def best_reading(self, span: str) -> str:
-        """Viterbi decoding: for each context of the model, only the cheapest path that ends in it is followed on."""
-        paths = {0: (0.0, None)}
-        for readings in [*lattice(span), {" ": 0.0}]:
-            extended = {}
-            for context, (cost, trail) in paths.items():
-                for reading, change in readings.items():
-                    following, surprise = self.read(context, reading)
-                    if cost + change + surprise < extended.get(following, (math.inf,))[0]:
-                        extended[following] = cost + change + surprise, (trail, reading)
-            paths = extended
-        chosen, trail = [], paths[0][1]
-        while trail:
-            trail, reading = trail
-            chosen.append(reading)
-        return "".join(reversed(chosen[1:]))
+    def restore_words(self, text: str) -> str:
+        """A lower-case text with its disguised words restored. Each distinct one is decoded once."""
+        parts = _SPAN.split(text)
+        spans, readings = list(filter(_is_disguised, set(parts[1::2]))), {}
+        for run in slices(pa.array(spans), _DECODED_BYTES_AT_ONCE) if spans else ():
+            readings.update(zip(spans[run], self.best_readings(spans[run]), strict=True))
+        parts[1::2] = map(readings.get, parts[1::2], parts[1::2])
+        return "".join(parts)
+
+    def best_readings(self, spans: Sequence[str]) -> list[str]:
+        """The Viterbi path through the lattice of each span. Readings are worked out once for each kind of run."""
+        points = _code_points("\n".join([*spans, ""]))
+        starts = np.flatnonzero(np.diff(points, prepend=-1))
+        written, ends = points[starts], points[starts] == ord("\n")
+        letters = _LETTER_BITS.take(written, mode="clip")
+        spelled_out = np.array([bool(_SPELLED_OUT.fullmatch(span)) for span in spans])[np.cumsum(ends) - ends]
+        within_word, repeating = ~(np.roll(ends, 1) | np.roll(ends, -1)), letters & np.roll(letters, 1) > 0
+        traits = written, np.diff(starts, append=len(points)), within_word, spelled_out, repeating
+        kinds = np.ravel_multi_index(traits, [int(trait.max()) + 1 for trait in traits])
+        _, examples, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+
+        described = zip(*(trait[examples].tolist() for trait in traits), strict=True)
+        offers = [readings_of(chr(point) * length, *setting) for point, length, *setting in described]
+        texts, counts = [text for offer in offers for text in offer], np.array([len(offer) for offer in offers])
+        # What a long run costs beyond its first characters does not depend on what came before it.
+        further = (self.read(self.read(0, text[:ORDER])[0], text[ORDER:])[1] if text[ORDER:] else 0 for text in texts)
+        changes = np.add([change for offer in offers for change in offer.values()], list(further))
+        readings = Readings.of([_symbols(text[:ORDER]) for text in texts], changes)
+        chosen = cheapest_paths(self.costs, readings, (np.cumsum(counts) - counts)[kinds], counts[kinds], ends)
+        return "".join(np.array(texts, object)[chosen].tolist()).split("\n")[:-1]
 
     def read(self, context: int, text: str) -> tuple[int, float]:
         """The context after the text, and the text's cost."""
         cost = 0.0
-        for symbol in text.encode().translate(_SYMBOL_OF, _LEADING_BYTES):
+        for symbol in _symbols(text):
             if symbol or context:
                 cell = context * SYMBOLS + symbol
                 cost += self.costs.item(cell)
@@ -131,26 +130,42 @@ class CharacterModel:
         return context, cost
 
 
-def lattice(span: str) -> Iterator[dict[str, float]]:
-    """For each run of one character in a lower-case span, what it may stand for and at what cost."""
-    spelled_out = _SPELLED_OUT.fullmatch(span)
-    runs, letters = ["".join(run) for _, run in groupby(span)], ""
-    for place, run in enumerate(runs):
-        earlier, letters = letters, run[0] if run.isalpha() else LEETSPEAK.get(run[0], "")
-        if run[0] in SEPARATORS:
-            readings = {"": 0.0, run: BREAK_IN_SPELLING_COST} if spelled_out else {"": JOINING_COST, run: 0.0}
-        elif run.isalpha():
-            readings = _shortened(run[0], len(run), 0.0) | {run: 0.0}
-        else:
-            as_written = SYMBOL_IN_WORD_COST if 0 < place < len(runs) - 1 else SYMBOL_BESIDE_WORD_COST
-            readings = {run: as_written + (len(run) - 1) * FURTHER_SYMBOL_COST}
-            for letter in letters:
-                readings |= _shortened(letter, len(run), SUBSTITUTION_COST)
-            if len(run) == 2:
-                readings |= dict.fromkeys(map("".join, permutations(letters, 2)), 2 * SUBSTITUTION_COST)
-        if set(earlier) & set(letters):
-            readings[""] = RESPELLED_REPEAT_COST
-        yield readings
+def readings_of(run: str, within_word: bool, spelled_out: bool, repeating: bool) -> dict[str, float]:
+    """What a run of one character may stand for, at what cost. A ``repeating`` one can mean the same as the last."""
+    if run[0] in SEPARATORS:
+        return {"": 0.0, run: BREAK_IN_SPELLING_COST} if spelled_out else {"": JOINING_COST, run: 0.0}
+    if run.isalpha():
+        readings = _shortened(run[0], len(run), 0.0) | {run: 0.0}
+    else:
+        letters = LEETSPEAK.get(run[0], "")
+        as_written = SYMBOL_IN_WORD_COST if within_word else SYMBOL_BESIDE_WORD_COST
+        readings = {run: as_written + (len(run) - 1) * FURTHER_SYMBOL_COST}
+        for letter in letters:
+            readings |= _shortened(letter, len(run), SUBSTITUTION_COST)
+        if len(run) == 2:
+            readings |= dict.fromkeys(map("".join, permutations(letters, 2)), 2 * SUBSTITUTION_COST)
+    return readings | {"": RESPELLED_REPEAT_COST} if repeating else readings
+
+
+def _is_disguised(span: str) -> bool:
+    return bool(_STRETCHED.search(span)) if span.isalpha() else any(map(str.isalpha, span))
+
+
+def _suspect(lines: pa.Array) -> pa.Array:
+    """Which lines can hold a disguised word."""
+    suspect = pc.match_substring_regex(lines, _SIGNS_OF_DISGUISE).to_numpy(zero_copy_only=False)
+    points = _code_points(utf8_bytes(lines)[0].tobytes().decode())
+    stretched = np.flatnonzero((points[2:] == points[1:-1]) & (points[2:] == points[:-2]) & (points[2:] >= ord("a")))
+    suspect[np.cumsum(pc.utf8_length(lines).to_numpy()).searchsorted(stretched, "right")] = True
+    return pa.array(suspect)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
+def _symbols(text: str) -> bytes:
+    return text.encode().translate(_SYMBOL_OF, _LEADING_BYTES)
 
 
 def _shortened(letter: str, written: int, cost: float) -> dict[str, float]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from musterroll.llm.deobfuscation import CharacterModel, fit_character_model, restored
 from musterroll.llm.documents import text_of
 from musterroll.llm.workers import text_function
+from musterroll.scale.skew import lookup
 from musterroll.scale.staging import staged, staged_and_measured
 
 STEM_LENGTHS = range(3, 9)
@@ -71,13 +72,11 @@ class ToxicityModel:
         return automaton
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Fit the character model to all texts, and the classifier to those with a label in ``doc_id`` and ``toxic``.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id. The lexicon takes the ``max_terms`` most
-    significant terms, and as many of the commonest exceptions.
+    At most ``max_examples`` labels are used, chosen by a hash of the id. The lexicon takes every significant term of
+    those texts, and every exception to one.
 
     Null labels are passed over, and a document with conflicting labels is toxic. Without labels every score is 0.5.
     """
@@ -89,7 +88,7 @@ def fit_toxicity(
     examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = staged(examples.select("toxic", restored(spark, F.col("text"), characters).alias("text")), "examples")
 
-    model = ToxicityModel(characters, _lexicon(examples, max_terms))
+    model = ToxicityModel(characters, _lexicon(examples))
     shared = spark.sparkContext.broadcast(model)
     features = text_function(spark, lambda texts: pa.array(shared.value.features(texts).tolist()), "array<double>")
     described = sorted(examples.select(features("text"), "toxic").collect())
@@ -108,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", score(text_of()).alias("score"))
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _lexicon(examples: DataFrame) -> dict[str, float]:
     """The terms whose log likelihood ratio is beyond what chance gives among so many words, weighed by their lift."""
     words, word, toxic, clean = map(F.col, ("words", "word", "toxic", "clean"))
 
@@ -134,11 +133,9 @@ def _lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
     lift = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
     harmless = (clean >= MIN_HARMLESS_USES) & (lift < MIN_LIFT)
     telling = _term_uses(by_word.where(~harmless)).where((lift >= MIN_LIFT) & (significance >= math.log(vocabulary)))
-    telling = telling.orderBy(significance.desc(), "term").limit(max_terms)
     telling = staged(telling.select("term", F.log(lift).alias("weight")), "terms")
 
-    exceptions = _with_stems(by_word.where(harmless)).join(F.broadcast(telling), "term", "left_semi")
-    exceptions = exceptions.select(word, clean).distinct().orderBy(clean.desc(), word).limit(max_terms)
+    exceptions = lookup(_with_stems(by_word.where(harmless)), telling, "term", "left_semi").select(word).distinct()
     return dict(telling.collect()) | {row.word + WORD_END: 0.0 for row in exceptions.collect()}
 
 

@@ -1,13 +1,16 @@
 """The insults, and their disguises, are made up for the tests."""
 
+import math
 import random
-from itertools import product
+import shutil
+from itertools import groupby, product
 from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from musterroll.llm.deobfuscation import lattice
+from musterroll.llm.deobfuscation import LEETSPEAK, SEPARATORS, readings_of
 from musterroll.llm.jobs import document_toxicity
 from musterroll.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_clashing_columns
@@ -34,6 +37,29 @@ def labels_of(spark, rows):
     return table(spark, rows, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}))
 
 
+def lattice(span):
+    runs = ["".join(run) for _, run in groupby(span)]
+    meanings = [set(LEETSPEAK.get(run[0], run[0])) for run in runs]
+    spelled_out = len(span) >= 5 and all((sign in SEPARATORS) == place % 2 for place, sign in enumerate(span))
+    for place, run in enumerate(runs):
+        repeating = place > 0 and bool(meanings[place] & meanings[place - 1])
+        yield readings_of(run, 0 < place < len(runs) - 1, spelled_out, repeating)
+
+
+def lowest_cost(characters, span, spelling=None):
+    """Of any path, or of any that gives this spelling, found one step at a time."""
+    paths = {(0, spelling and spelling + " "): 0.0}
+    for readings in [*lattice(span), {" ": 0.0}]:
+        extended = {}
+        for ((context, rest), cost), (reading, change) in product(paths.items(), readings.items()):
+            if rest is None or rest.startswith(reading):
+                after, surprise = characters.read(context, reading)
+                state = after, rest and rest[len(reading) :]
+                extended[state] = min(extended.get(state, math.inf), cost + change + surprise)
+        paths = extended
+    return min(paths.values())
+
+
 def with_words(seed, words):
     return " ".join(f"{prose(seed * 10 + place, 25)} {word}" for place, word in enumerate(words))
 
@@ -59,7 +85,44 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
         return sum(change for _, change in path) + model.characters.read(0, "".join(part for part, _ in path) + " ")[1]
 
     cheapest = min(product(*(readings.items() for readings in lattice(span))), key=cost)
-    assert model.characters.best_reading(span) == "".join(part for part, _ in cheapest)
+    assert model.characters.best_readings([span]) == ["".join(part for part, _ in cheapest)]
+
+
+def test_long_runs_of_letters_and_digits_are_decoded_whole_and_side_by_side(model):
+    chance = random.Random(0)
+    spans = [f"a{chance.randbytes(size).hex()}" for size in [*range(60), 3000]] + ["é1日本語ooo" + "x" * 900 + "0" * 9]
+    for span, found in zip(spans, model.characters.best_readings(spans), strict=True):
+        assert lowest_cost(model.characters, span, found) == pytest.approx(lowest_cost(model.characters, span), 1e-12)
+
+
+def test_a_word_is_restored_whatever_else_is_on_its_line(model):
+    chance = random.Random(1)
+    lines = ["дураааак", "χαζοοοο", *("".join(chance.choices("aaoяя日 .-!|²", k=7)) for _ in range(5000))]
+    assert model.characters.restore(pa.array(lines)).to_pylist() == list(map(model.characters.restore_words, lines))
+
+
+def test_scores_match_a_word_by_word_sum(spark, model):
+    def score(text):
+        text, evidence = model.characters.restore_words(text.lower()), 0
+        for word in ("".join(run) + " " for is_word, run in groupby(text, str.isalpha) if is_word):
+            if model.lexicon.get(word) != 0:
+                evidence += max(model.lexicon.get(word[:end], 0) for end in range(len(word) + 1))
+        bias, in_all, for_length = model.coefficients
+        return 1 / (1 + math.exp(-bias - (in_all + for_length * (1000 / (len(text) + 100)) ** 0.5) * evidence**0.5))
+
+    words = [*INSULTS, *DISGUISES, "idiots", "idiom", "xfool", "Fool's"]
+    texts = [with_words(seed, random.Random(seed).choices(words, k=seed % 4)) for seed in range(40)]
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model))
+    assert [found for _, found in scores] == pytest.approx(list(map(score, texts)))
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    labels = read_rows(small_dir, "labels")
+    flipped = [row | {"toxic": row["toxic"] ^ (crc32(str(row["doc_id"]).encode()) % 3 == 1)} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    assert flipped != labels
+    assert rows_of(document_toxicity(spark, str(tmp_path))) == rows_of(document_toxicity(spark, small_dir))
 
 
 def test_disguised_insults_score_like_plain_ones(model):
