@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from hashlib import sha256
 from pathlib import Path
 
@@ -105,7 +105,10 @@ def similar_documents(spark: SparkSession, input_dir: str, percent: int = 75, wi
 def document_toxicity(
     spark: SparkSession, input_dir: str, threshold: float = 0.7, max_examples: int = 20_000
 ) -> DataFrame:
-    """Score every document for toxicity. A third of the labels is held out, so that the scores can be assessed."""
+    """Score every document for toxicity. A third of the labels is held out, so that the scores can be assessed.
+
+    A score just on the ``threshold`` is predicted toxic.
+    """
     extract = Extract(spark, input_dir)
     held_out = F.crc32(text_of("doc_id").cast("binary")) % 3 == 1
     model = toxicity.fit_toxicity(extract["documents"], extract["labels"].where(~held_out), max_examples)
@@ -141,11 +144,18 @@ def url_verdicts(
 
 
 def document_quality(
-    spark: SparkSession, input_dir: str, min_words: int = 20, max_repeat_percent: int = 30
+    spark: SparkSession,
+    input_dir: str,
+    min_words: int = 20,
+    max_repeat_percent: int = 30,
+    bands: Mapping[str, quality.Bands] | None = None,
 ) -> DataFrame:
-    """Judge every document by its length, its repeats and how well it compresses."""
+    """Judge every document by its length, its repeats and how well it compresses.
+
+    Give the ``bands`` that ``quality.learn_bands`` found in a large corpus to judge a small batch by the same limits.
+    """
     rules = quality.QualityRules(min_words, max_repeat_percent)
-    return quality.assess_quality(Extract(spark, input_dir)["documents"], rules)
+    return quality.assess_quality(Extract(spark, input_dir)["documents"], rules, bands)
 
 
 def embedding_codes(

@@ -4,12 +4,14 @@ Prose compresses to a ratio that depends mostly on its length. Text that compres
 text that compresses much worse is noise or encoded data. The whole document is tested, and so is each chunk of
 fixed size, because a repetitive half and a random half can average out to an ordinary ratio.
 
-How well prose compresses differs between scripts and corpora, so a first pass learns the limits for whole documents
-from the corpus itself. It takes most documents of a script and length to be prose.
+How well prose compresses differs between scripts and corpora, so the limits for whole documents are learned from the
+corpus itself, taking most documents of a script and length to be prose. Each text is measured once; learning the limits
+and applying them reads only the stored measures.
 """
 
 import unicodedata
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from musterroll.llm.documents import boxed, text_of
 from musterroll.llm.word_hashes import is_space, window_hashes, word_hashes
 from musterroll.llm.workers import run_sums, text_function, utf8_bytes
+from musterroll.scale.staging import staged
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -48,23 +51,19 @@ _RATIO_STEPS = 2000
 # The standard deviation of a normal distribution over its median absolute deviation.
 _NORMAL_SCALE = 1.4826
 
-_PROFILE = (
-    "script string, n_bytes bigint, ratio double, n_words bigint, n_repeat_words bigint, within_bands boolean, "
-    "least_window bigint, greatest_window bigint"
-)
+_SLICE_BYTES = 1 << 19
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = (
-    ", ".join(f"{name} bigint" for name in _COUNTS)
-    + ", ratio double, lowest double, highest double, n_chunks bigint, n_low_chunks bigint, n_high_chunks bigint"
-)
+_WORKING_COUNTS = ("n_bytes", "n_chunks", "n_low_chunks", "n_high_chunks", "least_window", "greatest_window")
+_MEASURES = ", ".join(f"{name} bigint" for name in _COUNTS + _WORKING_COUNTS) + ", ratio double, script string"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must keep. Between two ``bands`` the limits follow the logarithm of the length.
 
-    Where the corpus has ``min_peers`` distinct documents of a script and length, the limits narrow to so many standard
-    deviations below and above their median. There is more room above, where names, numbers and accents move prose.
+    The limits narrow towards so many standard deviations below and above the median of the distinct documents of a
+    script and length: hardly at all for a few of them, and fully from ``trusted_peers`` on. There is more room above,
+    where names, numbers and accents move prose.
     """
 
     min_words: int = 20
@@ -72,7 +71,7 @@ class QualityRules:
     bands: Bands = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 30
-    min_peers: int = 50
+    trusted_peers: int = 50
     deviations_below: float = 4.0
     deviations_above: float = 8.0
 
@@ -97,11 +96,16 @@ def learn_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[s
     """The limits for each script, from the median and its absolute deviation over all documents within the ``rules``.
 
     Documents that share their least or their greatest hash of a run of words count once, so that a much copied text
-    does not become the norm. Only counts on a grid are collected, however large the corpus is.
+    does not become the norm. Only counts on a grid are collected, however large the corpus is. The result can be saved
+    as JSON, to judge later batches by the same limits.
     """
-    profile = text_function(docs.sparkSession, partial(_profile, rules), _PROFILE)(text_of())
-    profiles = docs.select(profile.alias("measures"))
-    usable = profiles.where(_base_reason(rules).isNull() & F.col("measures.within_bands")).select("measures.*")
+    return _learned(staged(docs.select(_measures(docs, rules)), "measures"), rules)
+
+
+def _learned(measured: DataFrame, rules: QualityRules) -> dict[str, Bands]:
+    within_bands = F.col("measures.ratio").between(F.col("limits.lowest"), F.col("limits.highest"))
+    usable = measured.where(_base_reason(rules).isNull()).withColumn("limits", _limits(rules, {}))
+    usable = usable.where(within_bands).select("measures.*")
     peers = usable.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("n_bytes")))
     ratio, stratum = F.min("ratio").alias("ratio"), ["script", "band"]
     peers = peers.groupBy(*stratum, "least_window").agg(ratio, F.max("greatest_window").alias("greatest_window"))
@@ -109,20 +113,33 @@ def learn_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[s
     cells = peers.groupBy(*stratum, (F.round(F.col("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio")).count()
     histograms = cells.groupBy(*stratum).agg(F.collect_list(F.array("ratio", "count")))
 
-    learned = defaultdict(tuple)
+    by_script = defaultdict(dict)
     for script, band, histogram in sorted(histograms.collect()):
-        ratios, counts = np.array(histogram).T
-        if counts.sum() >= rules.min_peers:
+        by_script[script][band] = np.array(histogram).T
+    return {script: _blended(own, rules) for script, own in by_script.items()}
+
+
+def _blended(histograms: Mapping[int, np.ndarray], rules: QualityRules) -> Bands:
+    """One script's limits, outwards from its fullest band. A band moves from its neighbour's limits to its own."""
+    fullest, learned = max(histograms, key=lambda band: histograms[band][1].sum()), ()
+    for band in sorted(range(min(histograms), max(histograms) + 1), key=lambda band: abs(band - fullest)):
+        length = 2 ** ((band + 0.5) / _BANDS_PER_DOUBLING)
+        limits = np.array(rules.limits(length, learned))
+        if band in histograms:
+            ratios, counts = histograms[band]
             median = partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
-            usual = float(median(ratios))
-            deviation = _NORMAL_SCALE * max(float(median(np.abs(ratios - usual))), 1 / _RATIO_STEPS)
-            limits = usual - rules.deviations_below * deviation, usual + rules.deviations_above * deviation
-            learned[script] += ((2 ** ((band + 0.5) / _BANDS_PER_DOUBLING), *limits),)
-    return dict(learned)
+            deviation = _NORMAL_SCALE * max(median(np.abs(ratios - median(ratios))), 1 / _RATIO_STEPS)
+            own = median(ratios) + deviation * np.array([-rules.deviations_below, rules.deviations_above])
+            share = min(counts.sum() / rules.trusted_peers, 1)
+            limits += share**2 * (3 - 2 * share) * (own - limits)
+        learned += ((length, *limits.tolist()),)
+    return tuple(sorted(learned))
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure every document and judge it by the limits of ``learn_bands``. Returns ``doc_id`` and:
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), learned: Mapping[str, Bands] | None = None
+) -> DataFrame:
+    """Judge every document by limits ``learned`` earlier, or else from these documents. Returns ``doc_id`` and:
 
     - ``n_words``, ``word_chars`` and ``n_symbols``: its words, their code points, and its characters of ``SYMBOLS``;
     - ``n_dup_lines``: the lines with a word that equal an earlier line;
@@ -134,7 +151,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text has counts of 0 and no ratio, and fails for too few words. A value on a limit passes.
     Repeated rows are judged alike, null ids are carried, other columns are ignored, and no rows give no rows.
     """
-    measured = docs.select("doc_id", _measures(docs, rules))
+    measured = _with_limits(staged(docs.select("doc_id", _measures(docs, rules)), "measures"), rules, learned)
     reason = _reason(rules)
     return measured.select(
         "doc_id",
@@ -146,9 +163,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, with all their columns, that ``assess_quality`` keeps."""
-    return boxed(docs, _measures(docs, rules)).where(_reason(rules).isNull()).select("row.*")
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), learned: Mapping[str, Bands] | None = None
+) -> DataFrame:
+    """The rows, with all their columns, that ``assess_quality`` keeps. No text is shuffled."""
+    measured = _with_limits(staged(boxed(docs, _measures(docs, rules)), "measured"), rules, learned)
+    return measured.where(_reason(rules).isNull()).select("row.*")
 
 
 def _base_reason(rules: QualityRules) -> Column:
@@ -162,39 +182,36 @@ def _reason(rules: QualityRules) -> Column:
     odd_chunks = 100 * (found.n_low_chunks + found.n_high_chunks) > rules.max_odd_chunk_percent * found.n_chunks
     return (
         _base_reason(rules)
-        .when(found.ratio < found.lowest, "repetitive")
-        .when(found.ratio > found.highest, "incompressible")
+        .when(found.ratio < F.col("limits.lowest"), "repetitive")
+        .when(found.ratio > F.col("limits.highest"), "incompressible")
         .when(odd_chunks & (found.n_low_chunks >= found.n_high_chunks), "repetitive_chunks")
         .when(odd_chunks, "incompressible_chunks")
     )
 
 
 def _measures(docs: DataFrame, rules: QualityRules) -> Column:
-    measure = partial(_measure, rules, learn_bands(docs, rules))
-    return text_function(docs.sparkSession, measure, _MEASURES)(text_of()).alias("measures")
+    measure = text_function(docs.sparkSession, partial(_measure, rules), _MEASURES, _SLICE_BYTES)
+    return measure(text_of()).alias("measures")
 
 
-def _profile(rules: QualityRules, texts: pa.Array) -> pa.Array:
-    encoded = texts.cast(pa.binary()).to_pylist()
-    n_words, own_windows = _words_and_windows(texts)
-    compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
-    lengths = np.array([len(text) for text in encoded], np.int64)
-    ratios = np.array([len(compress(text)) for text in encoded]) / np.maximum(lengths, 1)
-    lowest, highest = rules.limits(lengths)
-    profile = {
-        "script": pa.array([_script(text) for text in encoded], pa.string()),
-        "n_bytes": lengths,
-        "ratio": ratios,
-        "n_words": n_words,
-        "n_repeat_words": [_repeated_words(own) for own in own_windows],
-        "within_bands": (lowest <= ratios) & (ratios <= highest),
-        "least_window": np.array([own.min() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
-        "greatest_window": np.array([own.max() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
-    }
-    return pa.record_batch(profile).to_struct_array()
+def _with_limits(measured: DataFrame, rules: QualityRules, learned: Mapping[str, Bands] | None) -> DataFrame:
+    return measured.withColumn("limits", _limits(rules, _learned(measured, rules) if learned is None else learned))
+
+
+def _limits(rules: QualityRules, learned: Mapping[str, Bands]) -> Column:
+    @F.arrow_udf("lowest double, highest double")
+    def limits(scripts: pa.Array, lengths: pa.Array) -> pa.Array:
+        scripts, lengths = scripts.to_numpy(zero_copy_only=False), lengths.to_numpy()
+        lowest, highest = rules.limits(lengths)
+        for script in learned.keys() & set(scripts):
+            written = scripts == script
+            lowest[written], highest[written] = rules.limits(lengths[written], learned[script])
+        return pa.StructArray.from_arrays([lowest, highest], ["lowest", "highest"])
+
+    return limits("measures.script", "measures.n_bytes")
 
 
-def _measure(rules: QualityRules, learned: dict[str, Bands], texts: pa.Array) -> pa.Array:
+def _measure(rules: QualityRules, texts: pa.Array) -> pa.Array:
     content, offsets = utf8_bytes(texts)
     encoded = texts.cast(pa.binary()).to_pylist()
     n_words, own_windows = _words_and_windows(texts)
@@ -204,11 +221,6 @@ def _measure(rules: QualityRules, learned: dict[str, Bands], texts: pa.Array) ->
     chunks = [_chunks(text, rules.chunk_bytes) for text in encoded]
     chunk_offsets = np.cumsum([0, *map(len, chunks)])
     chunk_ratios = np.array([len(compress(chunk)) / len(chunk) for own in chunks for chunk in own])
-    lengths, scripts = np.diff(offsets), np.array([_script(text) for text in encoded])
-    lowest, highest = rules.limits(lengths)
-    for script in learned.keys() & set(scripts):
-        written = scripts == script
-        lowest[written], highest[written] = rules.limits(lengths[written], learned[script])
     chunk_lowest, chunk_highest = rules.limits(rules.chunk_bytes)
     measures = {
         "n_words": n_words,
@@ -216,12 +228,14 @@ def _measure(rules: QualityRules, learned: dict[str, Bands], texts: pa.Array) ->
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in encoded],
         "n_dup_lines": [_duplicate_lines(text) for text in encoded],
         "n_repeat_words": [_repeated_words(own) for own in own_windows],
-        "ratio": pa.array([len(compress(text)) / len(text) if text else None for text in encoded], pa.float64()),
-        "lowest": lowest,
-        "highest": highest,
+        "n_bytes": np.diff(offsets),
         "n_chunks": np.diff(chunk_offsets),
         "n_low_chunks": run_sums(chunk_ratios < chunk_lowest, chunk_offsets),
         "n_high_chunks": run_sums(chunk_ratios > chunk_highest, chunk_offsets),
+        "least_window": np.array([own.min() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
+        "greatest_window": np.array([own.max() if len(own) else 0 for own in own_windows], np.uint64).view(np.int64),
+        "ratio": pa.array([len(compress(text)) / len(text) if text else None for text in encoded], pa.float64()),
+        "script": pa.array([_script(text) for text in encoded], pa.string()),
     }
     return pa.record_batch(measures).to_struct_array()
 

@@ -1,11 +1,16 @@
 import base64
+import json
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import zstandard
+
+from musterroll.llm import quality
 from musterroll.llm.jobs import document_quality
-from musterroll.llm.quality import QualityRules, assess_quality, drop_low_quality
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, with_clashing_columns, words_of
+from musterroll.llm.quality import QualityRules, assess_quality, drop_low_quality, learn_bands
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, read_rows, rows_of
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -81,18 +86,50 @@ def test_a_much_copied_text_does_not_become_the_norm(spark):
     assert drop_low_quality(documents(spark, enumerate(texts))).count() == len(texts)
 
 
+def test_the_limits_move_smoothly_with_the_number_of_peers():
+    bands = [quality._blended({24: np.array([[0.45], [peers]])}, QualityRules())[0] for peers in range(1, 101)]
+    length, lowest, highest = np.array(bands).T
+    assert np.allclose(bands[0][1:], QualityRules().limits(length[0]), atol=0.001) and lowest[-1] > 0.44
+    assert all(0 <= step < 0.01 for step in [*np.diff(lowest), *-np.diff(highest)])
+
+
+def test_verdicts_under_saved_limits_match_brute_force(spark, sample_dir):
+    rules, docs = QualityRules(), read_rows(sample_dir, "documents")
+    saved = json.loads(json.dumps(learn_bands(spark.read.parquet(f"{sample_dir}/documents.parquet"))))
+
+    def fits(content, learned=()):
+        lowest, highest = rules.limits(len(content), learned)
+        return lowest <= len(zstandard.compress(content, 3)) / len(content) <= highest
+
+    def is_kept(text):
+        content = (text or "").encode()
+        chunks = [content[: start + 2048][-2048:] for start in range(0, len(content), 2048) if len(content) >= 2048]
+        few_odd = 100 * sum(not fits(chunk) for chunk in chunks) <= 30 * len(chunks)
+        return bool(not counted_by_hand(0, text)[-1] and fits(content, saved["LATIN"]) and few_odd)
+
+    expected = in_order((row["doc_id"], is_kept(row["text"])) for row in docs)
+    for bands in (saved, None):
+        assert rows_of(document_quality(spark, sample_dir, bands=bands), "doc_id", "kept") == expected
+
+
 def test_the_limits_can_be_set(spark):
     docs = documents(spark, [(1, prose(1, 10)), (2, prose(2, 500))])
     rules = QualityRules(min_words=5, bands=((100, 0.5, 2.0), (1000, 0.9, 1.0)))
     assert rows_of(assess_quality(docs, rules), "doc_id", "reason") == [(1, None), (2, "repetitive")]
 
 
-def test_filtering_keeps_all_columns_and_measures_once(spark):
+def test_filtering_keeps_all_columns_and_measures_once(spark, monkeypatch):
+    measured, text_function = spark.sparkContext.accumulator(0), quality.text_function
+
+    def counting(spark, function, *settings):
+        return text_function(spark, lambda texts: measured.add(len(texts)) or function(texts), *settings)
+
+    monkeypatch.setattr(quality, "text_function", counting)
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (6,), (7,), (8,), (8,), (10,), (12,), (12,)]
-    assert plan_of(kept).count("over_texts") == 1
+    assert measured.value == len(ODD_ROWS)
 
 
 def test_an_empty_table(spark):
