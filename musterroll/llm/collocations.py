@@ -64,11 +64,14 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
 
         def lead_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from Words.of(batch).window_counts(names, frequent.value).to_batches()
-
-        schema = ", ".join([*(f"{name} string" for name in ("lang", *names)), "count bigint"])
-        windows = map_slices(texts, lead_windows, schema).groupBy("lang", *names).agg(count)
-        prefixes = windows.rollup("lang", *names).agg(count)
+                yield from Words.of(batch).window_counts(rules.max_words, frequent.value).to_batches()
+
+        windows = map_slices(texts, lead_windows, "lang string, window string, count bigint").groupBy("lang", "window")
+        # Staging frees the first shuffle before the second, whose rows compress far better in sorted order.
+        windows = staged(windows.agg(count).sortWithinPartitions("lang", "window"), "windows")
+        leads = (F.col("words")[lead].alias(name) for lead, name in enumerate(names))
+        columns = windows.withColumn("words", F.split("window", " ")).select("lang", "count", *leads)
+        prefixes = columns.rollup("lang", *names).agg(count)
         padded = any_of(F.col(name).eqNullSafe(PADDING) for name in names)
         phrases = prefixes.where(F.col("lang").isNotNull() & ~padded & (F.col("count") >= rules.min_count))
         return staged(phrases.select("lang", F.array_compact(F.array(*names)).alias("words"), "count"), "phrases")

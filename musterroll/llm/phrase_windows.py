@@ -71,20 +71,20 @@ class Words(NamedTuple):
         keys, counts = np.unique(keys, return_counts=True)
         return pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    def window_counts(self, names: list[str], frequent: KeyFilter) -> pa.Table:
-        """How often each window occurs: a word and those after it, in the named columns.
+    def window_counts(self, width: int, frequent: KeyFilter) -> pa.Table:
+        """How often each ``window`` occurs: a word and those after it, joined by spaces for the shuffle.
 
         A window is padded from the end of its piece on, or from the first word or pair that is not ``frequent``.
         """
         vocabulary = pa.concat_arrays([self.spellings.dictionary, pa.array([PADDING])])
-        padding, size = len(vocabulary) - 1, len(self.keys)
-        words = np.pad(self.spellings.indices.to_numpy(), (0, len(names)))
-        goes_on = np.pad(self.joined & frequent.holds(window_hashes(self.keys, 2)), (0, len(names)))
+        padding, size, names = len(vocabulary) - 1, len(self.keys), [f"lead{lead}" for lead in range(width)]
+        words = np.pad(self.spellings.indices.to_numpy(), (0, width))
+        goes_on = np.pad(self.joined & frequent.holds(window_hashes(self.keys, 2)), (0, width))
         columns, reached = {"lang": self.languages.indices}, frequent.holds(self.keys)
         for lead, name in enumerate(names):
             columns[name] = np.where(reached, words[lead : lead + size], padding)
             reached &= goes_on[lead : lead + size]
         counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-        spelled = {name: vocabulary.take(counted[name]) for name in names}
+        windows = pc.binary_join_element_wise(*(vocabulary.take(counted[name]) for name in names), " ")
         languages = self.languages.dictionary.take(counted["lang"])
-        return pa.table({"lang": languages, **spelled, "count": counted["count_all"]})
+        return pa.table({"lang": languages, "window": windows, "count": counted["count_all"]})
