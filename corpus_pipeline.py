@@ -16,30 +16,43 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible; null and empty texts are too short."""
+    """Drop the documents that are too short, repetitive or incompressible; null and empty texts are too short.
+
+    A very long text is judged whole. Repeated rows all stay or all go, and a value just on a limit passes.
+    """
     return quality.drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those equal but for white space: the longest, then the one with the smallest id, null last."""
+    """Keep one row of those equal but for white space: the longest, then the one with the smallest id, null last.
+
+    Null, empty and blank texts are all equal. A very long text is compared whole, and of repeated rows one stays.
+    """
     return exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. A row without words or id is in no group."""
+    """Keep the document with the smallest id of each group of near copies. A row without words or id is in no group.
+
+    A very long text is compared whole, a similarity just on the limit links, and of repeated rows one stays.
+    """
     return jaccard_join.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat rows, up to three times, until the sources share as many words as before by their weights.
 
-    Null is a source of its own, and a row without words is dropped.
+    Null is a source of its own, and a row without words is dropped. Repeated rows each count and are taken equally
+    often, and a very long text is taken whole or not at all.
     """
     return mixing.plan_mixture(docs, mixing.weights_in_turn(SOURCE_WEIGHTS)).take(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every row, repeats included, and whether they decode to its text. A null text has none."""
+    """Give the token ids of every row, repeats included, and whether they decode to its text. A null text has none.
+
+    A very long text is encoded whole.
+    """
     return sentence_pieces.encode_documents(docs, sentence_pieces.PieceModel.load(vocabulary_path(PIECE_VOCABULARY)))
 
 

@@ -1,7 +1,8 @@
 """Preparing text for the training of language models: filtering, deduplication, mixing and tokenisation.
 
 Documents are DataFrames with a whole-number ``doc_id`` and a ``text``; web pages have ``page_id``, ``url`` and
-``html``. Unless its own description says otherwise, every operator treats odd input alike:
+``html``; embeddings have ``vec_id`` and ``embedding``. Unless its own description says otherwise, every operator treats
+odd input alike:
 
 - A null text is an empty text. Texts are processed whole, however long.
 - Every input row gets one result row, so a repeated row gets the same result again. A null id stays null.

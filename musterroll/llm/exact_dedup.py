@@ -71,7 +71,7 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     gets the same result and adds nothing twice.
 
     Null, empty and blank texts are one group. Rows with the same id and text share their verdict and each count in
-    ``group_size``. Other columns are ignored, and no rows give no rows.
+    ``group_size``. Other columns are ignored, and no rows give no rows. A very long text is digested whole.
     """
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return _verdicts(docs, index).select("doc_id", "keep_id", "group_size", "kept", digest)

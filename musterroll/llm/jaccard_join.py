@@ -63,8 +63,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Letters A to Z count as lower case. A text of fewer words than a shingle is one shingle. A null or wordless text has
     none and links with nothing. A similarity just on the limit links. Rows with the same id are one document, with the
-    links of all of them. A row without an id links with nothing and has no component. Other columns are ignored, and
-    no rows give no rows.
+    links of all of them. A row without an id links with nothing and has no component. Other columns are ignored, and no
+    rows give no rows. A very long text is compared by all its shingles.
     """
     texts = _texts(docs)
     with freeing_shuffles(docs.sparkSession):

@@ -116,7 +116,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     Each wider level of the prior counts for ``smoothing`` pages. A page without text is judged by the other evidence,
     and one without an address by the corpus's mix of languages. A tie goes to the language first in the alphabet.
     Repeated rows get the same result and each count as a page. Null ids are carried, other columns are ignored, and no
-    rows give no rows.
+    rows give no rows. A very long page is read whole, and a reference to no character counts as U+FFFD.
     """
     languages = F.lit(list(model.languages))
     added_up = F.array(*(F.sum(F.col("counts")[index]) for index in range(len(model.languages))))

@@ -89,8 +89,9 @@ def plan_mixture(
     source's size; what a source cannot supply is shared among the others by weight. Each source comes within half a
     document of its target, and the result does not depend on how the rows are partitioned.
 
-    Null is a source of its own. A text without words has size 0 and is never taken. Rows with the same id and text
-    all count, and are taken equally often. Null ids are carried, other columns are ignored, and no rows give no rows.
+    Null is a source of its own. A text without words has size 0 and is never taken. Rows with the same id and text all
+    count, and are taken equally often. Null ids are carried, other columns are ignored, and no rows give no rows. A
+    very long text counts in full and is never taken in part.
     """
     budgets = tuple(dict.fromkeys(map(float, budgets)))
     if not budgets or min(budgets) < 0 or max_repeats < 1:

@@ -148,8 +148,9 @@ def assess_quality(
     - ``kept`` and ``reason``: the verdict, and the first rule broken;
     - ``compression_ratio``: compressed size over size.
 
-    A null or empty text has counts of 0 and no ratio, and fails for too few words. A value on a limit passes.
-    Repeated rows are judged alike, null ids are carried, other columns are ignored, and no rows give no rows.
+    A null or empty text has counts of 0 and no ratio, and fails for too few words. A value on a limit passes. Repeated
+    rows are judged alike, null ids are carried, other columns are ignored, and no rows give no rows. A very long text
+    is measured whole, and in all its chunks.
     """
     measured = _with_limits(staged(docs.select("doc_id", _measures(docs, rules)), "measures"), rules, learned)
     reason = _reason(rules)

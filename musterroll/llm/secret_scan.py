@@ -45,8 +45,8 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     pass and overlap make one span.
     ``false_discovery_rate`` bounds the expected share of true keys among the shortest tokens that are dismissed.
 
-    A null or empty text has no spans. Repeated rows get the same spans and count once towards the thresholds.
-    Null ids are carried, other columns are ignored, and no rows give no rows.
+    A null or empty text has no spans. Repeated rows get the same spans and count once towards the thresholds. Null ids
+    are carried, other columns are ignored, and no rows give no rows. A very long text is searched to its end.
     """
     kind, start, end, added_end = F.col("kind"), F.col("start"), F.col("end"), F.col("added_end")
     matches = staged(_scored_matches(docs, min_length), "matches")

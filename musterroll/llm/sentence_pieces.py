@@ -152,7 +152,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     No begin or end token is added. A null or empty text has no tokens and makes the round trip. A text that holds the
     space mark itself, or that the model normalises, does not. Of equally good merges the leftmost is made. Repeated
-    rows and null ids are encoded like any other row. Other columns are ignored, and no rows give no rows.
+    rows and null ids are encoded like any other row. Other columns are ignored, and no rows give no rows. A very long
+    text is encoded whole.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -100,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id`` and ``score``, the probability that the text is toxic, which depends on the text alone.
 
     A null or empty text scores like any other without a term of the lexicon. Repeated rows score alike, null ids are
-    carried, other columns are ignored, and no rows give no rows.
+    carried, other columns are ignored, and no rows give no rows. A very long text, or word, is restored and scored
+    whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")

@@ -246,7 +246,8 @@ def filter_urls(
     one-sided sample: without labels, a path that it blocks on one site is apt to be blocked on all.
 
     A null or malformed address has an empty host and path, and is allowed. Repeated rows get the same verdict and each
-    count in the mining. Null ids are carried, other columns are ignored, and no rows give no rows.
+    count in the mining. Null ids are carried, other columns are ignored, and no rows give no rows. A very long address
+    keeps all its tokens.
     """
     listed = apply_rule_list(pages, rules)
     examples = listed.where(F.col("rule").isNotNull()).select("url", F.col("verdict").alias("label"))

@@ -42,7 +42,10 @@ def runs(words, longest: int) -> list[tuple]:
 
 CORPUS = [
     *((doc_id, text, [None, "en", "und", ""][place % 4]) for place, (doc_id, text) in enumerate(ODD_ROWS * 2)),
-    *((n, f"{prose(n, 30)}, New\tYork  City {prose(n, 9)}! new york\nÉ ｚ; 🙂 é\x0bha ha ha ha ha", "fr") for n in range(9)),
+    *(
+        (seed, f"{prose(seed, 30)}, New\tYork  City {prose(seed, 9)}! new york\nÉ ｚ; 🙂 é\x0bha ha ha ha ha", "fr")
+        for seed in range(9)
+    ),
     (50, "city", "fr"),
     (51, "..., !", "de"),
 ]

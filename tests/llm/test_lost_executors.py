@@ -4,9 +4,11 @@ import pytest
 
 from musterroll.llm.exact_dedup import DigestIndex, find_copies
 from musterroll.llm.jaccard_join import find_near_copies
+from musterroll.llm.minhash_dedup import find_duplicates
 from tests.llm.corpus import documents
 from tests.llm.test_exact_dedup import grouped_by_hand
 from tests.llm.test_jaccard_join import families, joined_by_hand
+from tests.llm.test_minhash_dedup import by_brute_force
 from tests.support import in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("losing_shuffle_output")
@@ -22,3 +24,7 @@ def test_exact_copies_survive_and_are_indexed_once(spark):
 
 def test_near_copies_survive(spark):
     assert rows_of(find_near_copies(documents(spark, ROWS))) == joined_by_hand(ROWS)
+
+
+def test_minhash_duplicates_survive(spark):
+    assert rows_of(find_duplicates(documents(spark, ROWS))) == by_brute_force(ROWS)

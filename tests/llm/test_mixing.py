@@ -85,3 +85,17 @@ def test_an_empty_table(spark):
     docs = sourced(spark, [])
     mixture = plan_mixture(docs, weights_in_turn([1, 2, 3]))
     assert mixture.shares().collect() == mixture.take(docs).collect() == []
+
+
+def test_the_thresholds_choose_what_sorting_by_draw_would(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_BITS", 4)
+    rows = [(number, "word " * (1 + number * 7 % 23), ["a", "a", "b", None][number % 4]) for number in range(400)]
+    mixture, expected = plan_mixture(sourced(spark, rows), weights_in_turn([1, 2, 3])), []
+    draws = dict(rows_of(mixture.sized, "doc_id", "draw"))
+    for source, target in targets_by_hand(rows).items():
+        own = sorted((draws[number], number, len(words_of(text))) for number, text, its in rows if its == source)
+        passes, wanted = divmod(int(target + 0.5), sum(size for *_, size in own))
+        for _, number, size in own:
+            expected.append((number, passes + (2 * wanted > size)))
+            wanted -= size
+    assert rows_of(mixture.shares(), "doc_id", "copies") == sorted(expected)

@@ -1,8 +1,11 @@
 """Every key, password and token here is made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +109,53 @@ def test_a_doubtful_token_is_dismissed_only_among_identifiers(spark):
 
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def battery_by_hand(token):
+    """The token's encoding and p-value."""
+
+    def kind(symbol):
+        return symbol.isdigit(), symbol.isupper(), symbol.islower()
+
+    def unevenness(seen, shares):
+        chi_squared = sum((seen[each] - size * share) ** 2 / (size * share) for each, share in shares.items())
+        variance = 2 / (9 * (len(shares) - 1))
+        return max((math.cbrt(chi_squared / (len(shares) - 1)) - 1 + variance) / variance**0.5, 0)
+
+    name, alphabet = next((name, alphabet) for name, alphabet in ENCODINGS.items() if set(token) <= set(alphabet))
+    size, symbols = len(token), len(alphabet)
+    classes = {each: count / symbols for each, count in Counter(map(kind, alphabet)).items()}
+    two, three = (sum(share**power for share in classes.values()) for power in (2, 3))
+    changes = sum(kind(one) != kind(other) for one, other in pairwise(token))
+    centred = [alphabet.index(symbol) - (symbols - 1) / 2 for symbol in token]
+    scores = [
+        unevenness(Counter(token), dict.fromkeys(alphabet, 1 / symbols)),
+        unevenness(Counter(map(kind, token)), classes),
+        (changes - (size - 1) * (1 - two)) / ((size - 1) * two * (1 - two) + 2 * (size - 2) * (three - two**2)) ** 0.5,
+        sum(one * other for one, other in pairwise(centred)) * 12 / (symbols**2 - 1) / (size - 1) ** 0.5,
+    ]
+    half = sum(score**2 for score in scores) / 2
+    return name, math.exp(-half) * (1 + half)
+
+
+def test_the_battery_and_the_step_up_rule_match_brute_force(spark):
+    chance = random.Random(9)
+    tokens = [
+        "".join(chance.choices(alphabet[:: 1 + 3 * (number % 3 == 0)], k=chance.randint(20, 90))) + alphabet[10] + "2"
+        for alphabet in ENCODINGS.values()
+        for number in range(30)
+    ]
+    docs, tested = documents(spark, enumerate(tokens)), list(map(battery_by_hand, tokens))
+    found = rows_of(with_randomness(docs, F.col("text")), "doc_id", "encoding", "p_value")
+    assert [row[1:] for row in found] == [(name, pytest.approx(p_value, 1e-9, 0)) for name, p_value in tested]
+
+    strata, passing = defaultdict(list), set()
+    for number, (name, p_value) in enumerate(tested):
+        on_grid = 10 ** (math.ceil(20 * math.log10(max(p_value, 1e-20))) / 20)
+        strata[name, int(math.log2(len(tokens[number]) / 20))].append((on_grid, number))
+    for (_, band), ranked in strata.items():
+        ranked.sort()
+        within = [rank for rank, (p_value, _) in enumerate(ranked, 1) if p_value <= 0.01 / 2**band * rank / len(ranked)]
+        passing |= {number for _, number in ranked[max(within, default=0) :] if not known_spans(tokens[number])}
+    added = {row.doc_id for row in find_secrets(docs).collect() if any(span.kind == "random" for span in row.spans)}
+    assert added == passing and 100 < len(added) < 200
