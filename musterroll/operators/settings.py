@@ -23,7 +23,7 @@ class RuleSettings:
     retirement_age: int = UK_AGE_LIMITS.retirement
     plausible_age: int = UK_AGE_LIMITS.plausible
     # Whether those born on 29 February have their birthday on the 28th in other years, and not on 1 March.
-    early_leap_birthdays: bool = False
+    early_leap_birthdays: bool = UK_AGE_LIMITS.early_leap_birthdays
     # Whether a missing birth date is an issue, with the status NULL.
     report_missing_births: bool = False
     # Whether NINO prefixes that were once issued are called ADMINISTRATIVE or TEMPORARY, and not INVALID.

@@ -35,7 +35,7 @@ FINDING_TABLES = {
     "uk_addresses": "uk_address_cleanse",
     "live_addresses": "address_assessment",
 }
-# An organisation's own rules, with every kind of setting changed.
+# An organisation's own rules, with every kind of setting given.
 EXAMPLE_SETTINGS = RuleSettings(
     check_known_as=False,
     plain_surnames=("Mackford", "Macknova"),

@@ -69,6 +69,13 @@ def test_a_daily_trend_worked_out_by_hand(spark, tmp_path, output_dir):
     ]
 
 
+def test_a_leap_day_birthday_falls_on_the_28th_in_a_common_year(spark, tmp_path):
+    oldest = person(1, "Ann", "Lee", date_of_birth=date(1916, 2, 29))
+    folder = write_extract(tmp_path, {PEOPLE: [oldest], PERSON_TYPES: [person_type(1, "EMPLOYEE")]})
+    trend = kpis.kpi_daily_trend(spark, folder, None, date(2026, 2, 28), date(2026, 3, 1))
+    assert rows_of(trend, "report_date", "dob_issues") == [(date(2026, 2, 28), 0), (date(2026, 3, 1), 1)]
+
+
 def test_decades_of_days_equal_the_history_on_sampled_days_under_other_settings(spark, awkward_dir):
     settings = replace(EXAMPLE_SETTINGS, early_leap_birthdays=False)
     days = [date(2006, 5, 4), date(2018, 2, 28), date(2018, 3, 1), date(2020, 2, 29), date(2025, 1, 16)]
