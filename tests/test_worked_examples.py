@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from musterroll.catalog import JOBS
+from musterroll.sources import schemas
 from musterroll.sources.schemas import EMAILS, JOB_HISTORY, PEOPLE
-from tests.support import assert_same_rows, rows_of
+from tests.small_company import person, posting
+from tests.support import assert_same_rows, rows_of, write_extract
 
 AUG, SEP, OCT, NOV, DEC = (date(2024, month, 15) for month in range(8, 13))
-JAN = date(2025, 1, 15)
+FIRST_DAY, JAN = date(2024, 1, 17), date(2025, 1, 15)
 NAME, EMAIL, DOB, NINO = (f"{domain} issues detected" for domain in ("Name", "Email", "DOB", "NINO"))
 
 ANSWERS = {
@@ -185,6 +187,66 @@ ANSWERS = {
             "effective_from:date_format,worker_unique_id:foreign_key",
         ),
     ],
+    "name_optional_coverage": [(11, 0, 2)],
+    "email_duplicate_report": [("desk@staff.example", 2, 2)],
+    "dob_band_distribution": [("40-49", 4, 8, 88.89), ("60-69", 6, 1, 11.11)],
+    "address_town_stats": [("Leeds", 2, 1, 1, 0, 2, 50, 50, 0, 100)],
+    "issues_per_employee": [
+        (2, "E1", "B**", None, 1),
+        (3, "E3", "C***", "M*******", 2),
+        (4, "E4", "D**", "R******", 1),
+        (5, "E5", "E**", " ***", 1),
+        (8, "E8", "H**", "I**", 1),
+    ],
+    "issues_by_type": [
+        ("Name issue:", 2, 33.33),
+        ("Email issue:", 1, 16.67),
+        ("DOB issue:", 1, 16.67),
+        ("NINO issue:", 2, 33.33),
+    ],
+    "dq_review_periods": [
+        *((number, FIRST_DAY, JAN, *"NNNNN", 0) for number in (1, 2, 7)),
+        (3, FIRST_DAY, JAN, *"YNNYN", 2),
+        (4, FIRST_DAY, JAN, *"NYNNN", 1),
+        (5, FIRST_DAY, date(2024, 10, 31), *"NNYNN", 1),
+        (5, date(2024, 11, 1), date(2024, 11, 30), *"NNNNN", 0),
+        (5, date(2024, 12, 1), JAN, *"NNNNY", 1),
+        (6, FIRST_DAY, date(2024, 9, 30), *"NYNYN", 2),
+        (8, FIRST_DAY, date(2024, 9, 30), *"NNNYN", 1),
+        (8, date(2024, 11, 1), date(2024, 12, 2), *"NNNYN", 1),
+        (8, date(2024, 12, 3), JAN, *"NNNNN", 0),
+    ],
+    "explore_tidy": [
+        (1, "Ann", "Lee", "F", date(1980, 1, 1)),
+        (3, "Cara", "Mackford", "F", date(1980, 1, 3)),
+        (4, "Dev", "Roy-Sen", "M", date(1958, 6, 1)),
+        (5, "Eve", "Fox", "F", date(2080, 1, 5)),
+        (5, "Eve", " FOX", "F", date(1980, 1, 5)),
+        (6, "Fay", "Gil", "F", date(1980, 1, 6)),
+        (8, "Hal", "Ito", "X", date(1980, 1, 8)),
+    ],
+    "profile_key_coverage": [
+        ("addresses", 3, 2, "address_type", 2),
+        ("assignments", 5, 3, "assignment_number", 4),
+        ("communications", 5, 3, "contact_type", 3),
+    ],
+    "worker_contacts": [
+        ("c1", "Ada", "Ng", "EMAIL", "ada@mail.example", "Y"),
+        ("c2", "Ada", "Ng", "EMAIL", "ada", "Y"),
+        ("c3", "Ada", "Ng", "PHONE", "+999 (0) 12-34", "N"),
+        ("c4", "Bea", "Oy", "EMAIL", "bea@mail.example", "N"),
+    ],
+    "worker_addresses": [
+        ("a1", "Ada", "Ng", "HOME", "1 Way", "York", "N", "UK"),
+        ("a2", "Ada", "Ng", "WORK", "2 Way", None, "N", "UK"),
+        ("a3", "Bea", "Oy", "HOME", "3 Way", "Lyon", "R", "FR"),
+    ],
+    "worker_complete_profile": [
+        ("w1", "Ada", "Ng", "1", date(1985, 1, 15), "UK", "F", "S", *place, "N", "UK", *contact, assignment, None, "D1")
+        for place in [("1 Way", "York"), ("2 Way", None)]
+        for contact in [("EMAIL", "ada@mail.example"), ("EMAIL", "ada"), ("PHONE", "+999 (0) 12-34")]
+        for assignment in ["A", "A"]
+    ],
     "worker_demographics": [("UK", "F", "S", 2, 34.5), ("GB", "M", "M", 1, None)],
     "assignment_statistics": [("D1", 3, 4, 50.0, 20, 110, 35.0), ("D2", 0, 1, None, None, None, None)],
     "contact_method_stats": [("EMAIL", 3, 2, 66.67), ("PHONE", 1, 0, 0.0), ("FAX", 1, 0, 0.0)],
@@ -194,6 +256,27 @@ ANSWERS = {
     "country_contact_mix": [("UK", "EMAIL", 4, 66.67), ("UK", "PHONE", 2, 33.33)],
 }
 
+# Made-up rows with the faults that the small company lacks.
+RARER_FAULTS = {
+    PEOPLE: [
+        *[person(1, "Ann", "Lee", national_identifier="ab 12 34 56 c")] * 2,
+        person(2, "Bob", None, national_identifier="AB123456C", date_of_birth=date(1905, 1, 16), suffix=""),
+    ],
+    schemas.JOBS: [{"job_id": 1, "job_title": "SW Eng II"}, {"job_id": 2, "job_title": "Software Engineer"}],
+    JOB_HISTORY: [posting(1, 10), posting(1, 10), posting(2, 10, job_id=2)],
+    schemas.WORKERS: [{"unique_id": "w1", "first_name": "aa🙂"}, {"unique_id": "w2", "first_name": "a\t"}],
+}
+RARER_ANSWERS = {
+    "nino_shared_report": [("AB 123456C", 2, 3, 1, 2)],
+    "dob_correction_report": [(2, "E2", date(1905, 1, 16), date(2005, 1, 16), "Possible wrong century", 119, 19)],
+    "job_title_change_report": [("SW Eng II", "Software Engineer", 2)],
+    "profile_characters": [("workers", "first_name", *counts) for counts in [(9, 1, 1), (97, 3, 2), (0x1F642, 1, 1)]],
+    "profile_missing_patterns": [
+        (PEOPLE, "middle_names,known_as,suffix", 3, 2, 66.67),
+        (PEOPLE, "middle_names,last_name,known_as", 3, 1, 33.33),
+    ],
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, company_dir) -> Iterator[dict[str, Future]]:
@@ -207,3 +290,8 @@ def results(request, spark, company_dir) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", ANSWERS)
 def test_report_has_the_worked_answer(results, name):
     assert_same_rows(results[name].result(), ANSWERS[name])
+
+
+@pytest.mark.parametrize("name", RARER_ANSWERS)
+def test_report_of_a_rarer_fault_has_the_worked_answer(spark, tmp_path, name):
+    assert_same_rows(rows_of(JOBS[name](spark, write_extract(tmp_path, RARER_FAULTS))), RARER_ANSWERS[name])
