@@ -47,7 +47,7 @@ def pages(rows: DataFrame, order: Sequence[str], size: int, offset: int, number:
 
 
 def page(rows: DataFrame, order: Sequence[str], offset: int, size: int) -> DataFrame:
-    """Some successive whole rows in ascending order, each with its ``row_number``, under a name that the table lacks."""
+    """Some successive whole rows in ascending order, with their ``row_number`` under a name that the table lacks."""
     plain = {name: f"c{place}" for place, name in enumerate(rows.columns)}
     leading = rows.select(*map(column, order)).columns
     by_any_case = {name.lower(): new for name, new in plain.items()}

@@ -91,9 +91,9 @@ def join_along(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
 
 
 def _overlaps(tables: Tables, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each two columns, by number, that have anything in common, and for each column with itself:
+    """A row for each two columns, by number, that have anything in common, and for each column with itself.
 
-    the ``matched_values``, the ``matched_rows`` of the child that hold them, and whether they are ``both_null`` at times.
+    It has their ``matched_values``, the child's ``matched_rows`` that hold those, and whether each has a null.
     """
     nothing = {kind: F.lit(None).cast(kind) for kind in KEY_TYPES}
     cells = [one_row(next(iter(tables.values())).sparkSession, one_row_each([record(child=0, **nothing)])).limit(0)]

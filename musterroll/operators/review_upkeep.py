@@ -78,7 +78,8 @@ def due_persons(
 
 def rows_of_persons(tables: Tables, persons: DataFrame) -> dict[str, DataFrame]:
     """Each table's rows for some persons, of whom none is listed twice."""
-    return {table: lookup(rows, persons.select("person_id"), "person_id", "left_semi") for table, rows in tables.items()}
+    ids = persons.select("person_id")
+    return {table: lookup(rows, ids, "person_id", "left_semi") for table, rows in tables.items()}
 
 
 def with_persons_replaced(stored: DataFrame | None, persons: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def basis_of(due: DataFrame, tables: Tables, review: DataFrame, as_of: date, set
 
 
 def next_changes(tables: Tables, as_of: date, settings: RuleSettings) -> DataFrame:
-    """For each person, the first day after ``as_of`` on which the same rows may give another verdict, if there is one."""
+    """For each person, the first day after ``as_of`` on which the same rows may give another verdict, or null."""
     dated = [F.col("effective_start_date"), F.date_add("effective_end_date", 1)]
     ages = accepted_days(F.col("date_of_birth"), F.col("effective_start_date"), settings.age_limits)
     turning = {PEOPLE: [*dated, *ages], PERSON_TYPES: dated, PERSON_ADDRESSES: [F.col("date_to")]}

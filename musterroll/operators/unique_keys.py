@@ -40,7 +40,8 @@ def minimal_keys(rows: DataFrame) -> TableKeys:
     """
     places = range(len(rows.columns))
     distinct = rows.toDF(*(f"c{place}" for place in places)).distinct()
-    distinct, total = staged_and_measured(distinct.withColumn("id", F.monotonically_increasing_id()), "rows", F.count("*"))
+    distinct = distinct.withColumn("id", F.monotonically_increasing_id())
+    distinct, total = staged_and_measured(distinct, "rows", F.count("*"))
     candidates, keys = {frozenset([place]) for place in places if total > 1}, set()
     for seed in count():
         if not (tested := sorted(candidates - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
@@ -103,4 +104,5 @@ def _objections(rows: DataFrame, candidates: Sequence[Columns], seed: int) -> Da
         .select("candidate", "differing")
         .distinct()
     )
-    return first_per_key(objections, "candidate", [F.size("differing"), "differing"], DIFFERENCES_PER_CANDIDATE, "place")
+    smallest_first = [F.size("differing"), "differing"]
+    return first_per_key(objections, "candidate", smallest_first, DIFFERENCES_PER_CANDIDATE, "place")

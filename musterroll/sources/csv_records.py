@@ -49,7 +49,6 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     """The text of each ``record`` below the header, which every file must have. Blank lines are no records."""
     ship_package(spark)
     lines = _lines(spark, path)
-    too_long = f"A record of {path} is longer than {MAX_RECORD_BYTES} bytes; a closing quote may be missing"
     continued = _continued_ranges(lines, path)
     assemble, schema = partial(_assemble, header, continued), "file bigint, start bigint, begun bigint, text binary"
 
@@ -60,12 +59,12 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
         bordering = lines.where(F.col("file").isin({place.file for place in continued}) & F.col("start").isin(starts))
         pieces = staged(bordering.mapInArrow(assemble, schema).dropna(), "pieces").groupBy("file", "begun")
         if not pieces.agg(F.sum(F.length("text")).alias("size")).where(F.col("size") > MAX_RECORD_BYTES).isEmpty():
-            raise ValueError(too_long)
+            raise ValueError(_too_long())
         in_order = F.array_sort(F.collect_list(F.struct("start", text.alias("text"))))["text"]
         records = records.union(pieces.agg(F.array_join(in_order, "\n")).drop("file", "begun"))
 
     record = (
-        F.when(F.octet_length("text") > MAX_RECORD_BYTES, F.raise_error(too_long))
+        F.when(F.octet_length("text") > MAX_RECORD_BYTES, F.raise_error(_too_long()))
         .when(F.endswith("text", F.lit("\r")), F.left("text", F.length("text") - 1))
         .otherwise(F.col("text"))
     )
@@ -73,6 +72,10 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     return in_callers_session.where(~F.col("text").isin("", "\r")).select(record.alias("record"))
 
 
+def _too_long() -> str:
+    return f"A CSV record is longer than {MAX_RECORD_BYTES} bytes; a closing quote may be missing"
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` with its range, and whether it ends inside quotes if it begins ``outside`` or ``inside`` them.
 
@@ -126,7 +129,7 @@ def _follow_both_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _assemble(
     header: Sequence[str], continued: Mapping[Range, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``text`` of whole records, and of the pieces of others with the offset of the range they have ``begun`` in."""
+    """The ``text`` of whole records, and of pieces of others with the offset of the range they have ``begun`` in."""
     for place, runs in _by_range(batches):
         begun, waiting = continued.get(place), pa.array([], pa.binary())
         for number, lines in enumerate(runs):
@@ -142,6 +145,8 @@ def _assemble(
                 yield _placed(records[:1], place, begun)
                 records, begun = records[1:], None
             yield _placed(records, place, None)
+            if pc.sum(pc.binary_length(waiting), min_count=0).as_py() > MAX_RECORD_BYTES:
+                raise ValueError(_too_long())
         if len(waiting):
             yield _placed(_joined(waiting, [0, len(waiting)]), place, place.start if begun is None else begun)
 

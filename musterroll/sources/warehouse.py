@@ -10,7 +10,8 @@ manages retention.
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from threading import RLock
@@ -70,21 +71,28 @@ class Warehouse:
         """Replace the table, or just its part with the given label, and return the rows as written."""
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"A label or run id may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
-        self._put_in_place({(table, label): self._prepare(table, rows, label)})
+        with self._incoming() as folder:
+            self._prepare(table, rows, folder, label)
+            self._put_in_place({(table, label): folder})
+        self._schemas[table] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(self.path(table, label))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables: all of them or, if this fails, none."""
-        writes = {table: partial(self._prepare, table, rows) for table, rows in tables.items()}
-        self._put_in_place({(table, ""): folder for table, folder in run_together(self.spark, writes).items()})
+        with self._incoming() as folder:
+            writes = {table: partial(self._prepare, table, rows, f"{folder}/{table}") for table, rows in tables.items()}
+            run_together(self.spark, writes)
+            self._put_in_place({(table, ""): f"{folder}/{table}" for table in tables})
+        self._schemas |= {table: rows.schema for table, rows in tables.items()}
         return {table: self.read(table) for table in tables}
 
     def replace_parts(self, table: str, rows: DataFrame) -> None:
         """Replace the parts that the rows name in their column ``table_part``: all of them or, if this fails, none."""
-        folder = self._prepare(table, rows, partitioned=True)
-        labels = _labels(files.names_in(self.spark, folder))
-        self._put_in_place({(table, label): f"{folder}/{PART}={label}" for label in labels})
-        files.remove(self.spark, folder)
+        with self._incoming() as folder:
+            self._prepare(table, rows, folder, partitioned=True)
+            labels = _labels(files.names_in(self.spark, folder))
+            self._put_in_place({(table, label): f"{folder}/{PART}={label}" for label in labels})
+        self._schemas[table] = rows.drop(PART).schema
 
     def append(self, table: str, rows: DataFrame, label: str) -> None:
         """Add the rows as a part, unless one with that label is already there. So a retry adds nothing twice."""
@@ -93,18 +101,19 @@ class Warehouse:
         if label not in self.parts(table):
             self.replace(table, rows, label)
 
-    def _prepare(self, table: str, rows: DataFrame, label: str = "", *, partitioned: bool = False) -> str:
-        """Write the rows to a new folder, which no reader of the table sees."""
-        if (label or partitioned) and "_SUCCESS" in self._contents(table):
-            raise ValueError(f"{table} was written whole, so it cannot take parts")
-        folder, by = f"{self.folder}/_incoming/{uuid.uuid4().hex}", [PART] if partitioned else []
+    @contextmanager
+    def _incoming(self) -> Iterator[str]:
+        """A new folder, which no reader of a table sees. Whatever is left in it afterwards is removed."""
+        folder = f"{self.folder}/_incoming-{uuid.uuid4().hex}"
         try:
-            rows.write.partitionBy(by).parquet(folder)
-        except Exception:
+            yield folder
+        finally:
             files.remove(self.spark, folder)
-            raise
-        self._schemas[table] = StructType([field for field in rows.schema if field.name not in by])
-        return folder
+
+    def _prepare(self, table: str, rows: DataFrame, folder: str, label: str = "", *, partitioned: bool = False) -> None:
+        if (label or partitioned) and files.exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            raise ValueError(f"{table} was written whole, so it cannot take parts")
+        rows.write.partitionBy([PART] if partitioned else []).parquet(folder)
 
     def _put_in_place(self, prepared: Mapping[tuple[str, str], str]) -> None:
         """Rename the old folders aside and the new ones into their places. If one rename fails, all are undone."""

@@ -55,10 +55,10 @@ def failing_writes(table: str, label: str = "") -> Iterator[None]:
     """Expect the block to fail, because every write to the table, or to parts with such a label, fails midway."""
     prepare = Warehouse._prepare
 
-    def sabotaged(self: Warehouse, name: str, rows: DataFrame, its_label: str = "", **options: bool) -> str:
-        if name == table and label in its_label:
+    def sabotaged(self: Warehouse, name: str, rows: DataFrame, folder: str, part: str = "", **options: bool) -> None:
+        if name == table and label in part:
             rows = rows.withColumn("_fault", F.raise_error("The disk is full").cast("int"))
-        return prepare(self, name, rows, its_label, **options)
+        prepare(self, name, rows, folder, part, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="The disk is full"):
         patch.setattr(Warehouse, "_prepare", sabotaged)
