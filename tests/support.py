@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.operators import job_history
-from musterroll.scale import skew
+from musterroll.scale import sieve, skew
 from musterroll.sources.schemas import COLUMNS, schema_of
 from musterroll.sources.warehouse import Warehouse
 
@@ -42,10 +42,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, no merged partitions, and hot keys split."""
+    """Make small tables take the paths of large ones: no table broadcast, no merged partitions, sieves, split keys."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MIN_PART_ROWS", 5)
+        patch.setattr(sieve, "MIN_SIFTED_BYTES", 0)
         patch.setattr(job_history, "MIN_SWEEP_ROWS", 5)
         yield
 
