@@ -4,6 +4,10 @@ A key must hold a column in which any two rows differ. So the smallest sets that
 the only candidates (Birnick, Bläsius, Friedrich, Naumann, Papenbrock and Schirneck, 2020). Many are tested at once on
 all rows. One that holds is a minimal key, and one that fails yields rows that agree, whose differences rule out many
 other sets untested. The search ends when every candidate has held, without walking through all sets of columns.
+
+Most candidates fail, and on many rows. So in a large table each first stands a trial on a share of its values, which
+keeps rows that agree together and shuffles as little at any size. A trial can only refute: what comes through it is
+still tested on all rows.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.scale.ordering import first_per_key
+from musterroll.scale.sieve import Sieve
 from musterroll.scale.staging import staged_and_measured
 from musterroll.scale.together import run_together
 
@@ -23,6 +28,8 @@ from musterroll.scale.together import run_together
 CANDIDATES_PER_PASS = 96
 # So many differences are brought back for a candidate that fails. One would do; more save passes.
 DIFFERENCES_PER_CANDIDATE = 64
+# A trial takes about so many rows for each candidate.
+TRIAL_ROWS = 100_000
 
 # Columns, by their places in the table.
 Columns = frozenset[int]
@@ -42,12 +49,17 @@ def minimal_keys(rows: DataFrame) -> TableKeys:
     distinct = rows.toDF(*(f"c{place}" for place in places)).distinct()
     distinct = distinct.withColumn("id", F.monotonically_increasing_id())
     distinct, total = staged_and_measured(distinct, "rows", F.count("*"))
-    candidates, keys = {frozenset([place]) for place in places if total > 1}, set()
+    candidates, tried, keys = {frozenset([place]) for place in places if total > 1}, set(), set()
     for seed in count():
-        if not (tested := sorted(candidates - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
+        untried = candidates - tried if total > 2 * TRIAL_ROWS else set()
+        if not (tested := sorted(untried or candidates - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
             break
-        found = _objections(distinct, tested, seed).collect()
-        keys |= set(tested) - {tested[row.candidate] for row in found}
+        pairs = _suspected_pairs(distinct, tested, seed, one_in=2 * total // TRIAL_ROWS if untried else 1)
+        pairs, suspected = staged_and_measured(pairs, "pairs", F.count("*"))
+        found = _objections(distinct, pairs, tested).collect() if suspected else []
+        tried.update(tested)
+        if not untried:
+            keys |= set(tested) - {tested[row.candidate] for row in found}
         for difference in sorted({frozenset(row.differing) for row in found}, key=_smallest_first):
             candidates = _meeting(candidates, difference)
     names = [tuple(rows.columns[place] for place in sorted(key)) for key in sorted(keys, key=_smallest_first)]
@@ -74,24 +86,33 @@ def _meeting(candidates: Iterable[Columns], difference: Columns) -> set[Columns]
     return kept | {larger for larger in grown if not any(candidate <= larger for candidate in kept)}
 
 
-def _objections(rows: DataFrame, candidates: Sequence[Columns], seed: int) -> DataFrame:
-    """For each ``candidate``, by number, that is not shown to hold: the ``differing`` columns of some pairs of rows.
+def _suspected_pairs(rows: DataFrame, candidates: Sequence[Columns], seed: int, one_in: int) -> DataFrame:
+    """The ``first`` and ``last`` of each group of rows with one hash of a candidate, and the candidates ``suspected``.
 
-    Rows are grouped by a hash of the candidate's columns, and the first and last of a group are compared by their true
-    values. If those two share only the hash, they are no objection, unless other rows lie between them; the candidate
-    is then tested again under another seed.
+    Only one hash in so many is looked at, and one row in so many, which exposes the candidates that have few values.
     """
     names = rows.columns[:-1]
     cells = rows.selectExpr("id", *(f"xxhash64({seed}, {name}) AS {name}" for name in names))
     hashes = ", ".join(f"xxhash64({', '.join(names[place] for place in sorted(each))})" for each in candidates)
-    pairs = (
+    return (
         cells.selectExpr("id", f"posexplode(array({hashes})) AS (candidate, hash)")
+        .where((F.col("hash") % one_in == 0) | (F.col("id") % one_in == 0))
         .groupBy("candidate", "hash")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"), (F.count("*") > 2).alias("has_more"))
         .where(F.col("first") < F.col("last"))
         .groupBy("first", "last")
         .agg(F.collect_list(F.struct("candidate", "has_more")).alias("suspected"))
     )
+
+
+def _objections(rows: DataFrame, pairs: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
+    """For each ``candidate``, by number, that the pairs do not clear: the ``differing`` columns of some of them.
+
+    The two rows of a pair are compared by their true values. If they share only the hash, they are no objection, unless
+    other rows lie between them; the candidate is then tested again under another seed.
+    """
+    names = rows.columns[:-1]
+    rows = Sieve(pairs.select(F.explode(F.array("first", "last")).alias("id"))).hits(rows)
     for end in ("first", "last"):
         pairs = pairs.join(rows.select(F.col("id").alias(end), F.struct(*names).alias(f"{end}_row")), end)
 

@@ -49,6 +49,15 @@ def test_wide_keys_among_nulls_blanks_and_copies(spark, monkeypatch):
     assert max(map(len, expected[0])) > 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_single_agreeing_pair_that_the_trials_miss_still_rules_a_key_out(spark, monkeypatch):
+    monkeypatch.setattr(unique_keys, "TRIAL_ROWS", 20)
+    rows = [{"serial": n, "badge": n if n != 701 else 13, "site": n % 30, "desk": n // 30} for n in range(900)]
+    expected = keys_by_brute_force(rows)
+    assert unique_keys.minimal_keys(spark.createDataFrame(pa.Table.from_pylist(rows))) == expected
+    assert ("badge",) not in expected[0] and ("badge", "site") in expected[0]
+
+
 def test_fewer_than_two_different_rows_have_no_key(spark):
     assert unique_keys.key_report({"none": spark.range(0), "copies": spark.range(3).selectExpr("1 AS id")}).isEmpty()
 
