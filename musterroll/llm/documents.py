@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterroll.scale.sieve import Sieve
 from musterroll.scale.staging import staged_and_measured
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -29,16 +30,18 @@ def boxed(docs: DataFrame, *working: Column) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept``; of rows with the same id and text, only one.
 
-    ``verdicts`` has the row key and ``kept`` for each row of ``docs``. Only the exceptions are joined to the texts.
-    They grow with the corpus, so they are hashed by partition, at any size: texts are moved once and never sorted.
+    ``verdicts`` has the row key and ``kept`` for each row of ``docs``. The texts go through a sieve of the
+    exceptions, and only its hits are moved to be joined with them. Exceptions grow with the corpus, so they are hashed
+    by partition, at any size, and no text is sorted.
     """
     by_key = verdicts.groupBy(*ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions, repeats = staged_and_measured(
         by_key.where(~F.col("kept") | (F.col("rows") > 1)), "exceptions", F.count_if("kept")
     )
-    rows = boxed(docs, *row_key())
-    kept = rows.join(exceptions.hint("shuffle_hash"), ROW_KEY, "left_anti")
+    rows, sieve = boxed(docs, *row_key()), Sieve(exceptions.select(*ROW_KEY))
+    doubtful = sieve.hits(rows)
+    kept = doubtful.join(exceptions.hint("shuffle_hash"), ROW_KEY, "left_anti").unionByName(sieve.misses(rows))
     if repeats:
-        repeated = rows.join(exceptions.where("kept"), ROW_KEY, "left_semi")
+        repeated = doubtful.join(exceptions.where("kept"), ROW_KEY, "left_semi")
         kept = kept.unionByName(repeated.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from musterroll.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, with_clashing_columns, words_of
-from tests.support import in_order, rows_of
+from tests.support import in_order, large_table_paths, rows_of
 
 
 def grouped_by_hand(rows):
@@ -59,6 +59,14 @@ def test_filtering_keeps_one_row_of_each_group_with_all_columns(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 3, 4, 5, 6, 8, 10, 11, 12, 12]
 
 
+def test_filtering_through_a_sieve_keeps_the_same_rows(spark):
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *((100 + n, f"text {n % 400}") for n in range(600))]))
+    plainly = rows_of(drop_copies(docs, DigestIndex(spark)))
+    with large_table_paths(spark):
+        assert rows_of(drop_copies(docs, DigestIndex(spark))) == plainly
+    assert len(plainly) == 410
+
+
 def test_an_empty_table(spark):
     assert find_copies(documents(spark, []), DigestIndex(spark)).collect() == []
     assert drop_copies(documents(spark, []), DigestIndex(spark)).collect() == []
