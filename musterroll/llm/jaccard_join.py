@@ -36,6 +36,7 @@ from musterroll.llm.jaccard_tiles import Similarity, Tile
 from musterroll.llm.word_hashes import shingle_sets
 from musterroll.llm.workers import count_cells, map_slices, text_function
 from musterroll.scale.graphs import components
+from musterroll.scale.sieve import Sieve, sparse_lookup
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import freeing_shuffles, staged, staged_and_measured
 
@@ -69,6 +70,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = _texts(docs)
     with freeing_shuffles(docs.sparkSession):
         sizes, blocks = _sizes_and_blocks(texts, similarity)
+        texts = Sieve(blocks.select("doc_id")).hits(texts)
         groups = components(_connections(texts, _TEXTS, blocks, sizes, similarity).select("a", "b").distinct())
     smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
@@ -156,7 +158,7 @@ def _blocks(postings: DataFrame) -> DataFrame:
     hub, holders = F.min(F.when(F.col("home"), F.col("doc_id"))), F.sum(F.col("shared").cast("int") + 1)
     hubs = keyed.groupBy("key").agg(F.when(holders > 1, hub).alias("hub")).dropna()
     delegates = (
-        lookup(keyed, hubs, "key", "inner", rare=True)
+        sparse_lookup(keyed, hubs, "key")
         .where(F.col("shared") | (F.col("hub") != F.col("doc_id")))
         .groupBy("hub", "doc_id")
         .agg(F.bool_or("shared").alias("shared"))

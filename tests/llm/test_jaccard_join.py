@@ -67,6 +67,11 @@ def test_no_link_is_lost_however_blocks_are_cut(spark, monkeypatch, similarity,
     assert rows_of(find_near_copies(documents(spark, rows), similarity)) == joined_by_hand(rows, similarity)
 
 
+def test_sifting_keys_and_texts_loses_no_link(spark, as_if_large):
+    rows = families(120, seed=3) + [(20_000 + number, prose(500 + number, 40)) for number in range(120)]
+    assert rows_of(find_near_copies(documents(spark, rows))) == joined_by_hand(rows)
+
+
 def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CHUNK_DOCUMENTS", 8)
     rows = [*ODD_ROWS, *families(200, seed=1)]
