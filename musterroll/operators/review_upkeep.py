@@ -21,7 +21,7 @@ from musterroll.functions.births import accepted_days
 from musterroll.functions.columns import all_of
 from musterroll.operators.names import MASKED_NAMES
 from musterroll.operators.settings import RuleSettings
-from musterroll.scale.skew import lookup
+from musterroll.scale.sieve import Sieve
 from musterroll.scale.together import union_all
 from musterroll.sources.schemas import EMAILS, PEOPLE, PERSON_ADDRESSES, PERSON_TYPES
 
@@ -76,15 +76,14 @@ def due_persons(
     return persons.agg(F.sum("sources").alias("sources"), (~is_current).alias("due")).where("due").drop("due")
 
 
-def rows_of_persons(tables: Tables, persons: DataFrame) -> dict[str, DataFrame]:
-    """Each table's rows for some persons, of whom none is listed twice."""
-    ids = persons.select("person_id")
-    return {table: lookup(rows, ids, "person_id", "left_semi") for table, rows in tables.items()}
+def rows_of_persons(tables: Tables, persons: Sieve) -> dict[str, DataFrame]:
+    """Each table's rows for some persons. Those of nearly all others are sifted out before any shuffle."""
+    return {table: persons.matching(rows) for table, rows in tables.items()}
 
 
-def with_persons_replaced(stored: DataFrame | None, persons: DataFrame, fresh: DataFrame) -> DataFrame:
+def with_persons_replaced(stored: DataFrame | None, persons: Sieve, fresh: DataFrame) -> DataFrame:
     """A table of one row for each person, in which the fresh rows, if any, stand for those of the given persons."""
-    return fresh if stored is None else fresh.unionByName(stored.join(persons, "person_id", "left_anti"))
+    return fresh if stored is None else fresh.unionByName(persons.without(stored))
 
 
 def basis_of(due: DataFrame, tables: Tables, review: DataFrame, as_of: date, settings: RuleSettings) -> DataFrame:

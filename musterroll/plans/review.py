@@ -19,6 +19,7 @@ from musterroll.operators.settings import DEFAULT_SETTINGS, RuleSettings
 from musterroll.plans.findings import DOMAIN_ALIASES, REVIEW_INPUTS, ExtractFindings
 from musterroll.plans.publishing import PUBLISHED_COLUMNS, publish_review
 from musterroll.plans.run import Run
+from musterroll.scale.sieve import Sieve
 from musterroll.scale.staging import staged, staged_and_measured
 from musterroll.scale.together import run_together
 from musterroll.sources.extract import EXTRACT_DATE, Extract
@@ -105,13 +106,14 @@ def _refresh(run: Run, tables: Mapping[str, DataFrame]) -> DataFrame | None:
     due, judged = staged_and_measured(due, "due", F.count("*"))
     logger.info("Judging %d persons as of %s", judged, as_of)
 
-    theirs = review_upkeep.rows_of_persons(tables, due)
+    persons = Sieve(due.select("person_id"))
+    theirs = review_upkeep.rows_of_persons(tables, persons)
     checked = emails.validate_emails(theirs[EMAILS], holders=holders)
     fresh = ExtractFindings(theirs, as_of, settings=settings, emails=checked).review
     fresh = staged(fresh.select(*PUBLISHED_COLUMNS["dq_review"].split()), "review")
     changes, is_outdated = None, True
     if stored is not None:
-        changes = review_changes(stored.join(due, "person_id", "left_semi"), fresh)
+        changes = review_changes(persons.matching(stored), fresh)
         changes, changed = staged_and_measured(changes, "review-changes", F.count("*"))
         if changed:
             entries = changes.withColumns({"review_date": F.lit(as_of), "created_date": run.time})
@@ -119,9 +121,9 @@ def _refresh(run: Run, tables: Mapping[str, DataFrame]) -> DataFrame | None:
         is_outdated = changed or not stored.where(F.col("creation_date") != as_of).isEmpty()
     if judged:
         renewed = review_upkeep.basis_of(due, theirs, fresh, as_of, settings)
-        warehouse.replace(BASIS, review_upkeep.with_persons_replaced(basis, due, renewed))
+        warehouse.replace(BASIS, review_upkeep.with_persons_replaced(basis, persons, renewed))
     if is_outdated:
-        review = review_upkeep.with_persons_replaced(stored, due, fresh)
+        review = review_upkeep.with_persons_replaced(stored, persons, fresh)
         publish_review(run, review.withColumn("creation_date", F.lit(as_of)))
     return changes
 
