@@ -27,6 +27,7 @@ from musterroll.llm.minhash_lists import MinHash, merge_groups
 from musterroll.llm.word_hashes import shingle_sets
 from musterroll.llm.workers import map_slices
 from musterroll.scale.graphs import components
+from musterroll.scale.sieve import Sieve, sparse_lookup
 from musterroll.scale.skew import lookup
 from musterroll.scale.staging import freeing_shuffles, staged, staged_and_measured
 
@@ -47,7 +48,8 @@ def find_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         signed = staged(_signed(texts, minhash), "signatures")
         sets, copies = _distinct_sets(signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
-        links = _links(texts, staged(_block_members(sets, minhash), "blocks"), minhash)
+        members = staged(_block_members(sets, minhash), "blocks")
+        links = _links(Sieve(members.select("doc_id")).hits(texts), members, minhash)
         groups = components(links.unionByName(copies))
     smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(groups, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
@@ -93,7 +95,7 @@ def _block_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """One row for each ``doc_id`` and each ``block`` that a list of its prefix belongs to, with its ``n_shingles``."""
     postings = sets.select("doc_id", F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("block"))
-    shared = lookup(postings, lists.where(F.col("length") > 1), "key", "inner", rare=True)
+    shared = sparse_lookup(postings, lists.where(F.col("length") > 1), "key")
     longest_first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("length"), "key"))
     prefixes = shared.withColumn("place", longest_first).where(F.col("place") >= minhash.least_collisions)
     sizes = sets.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
