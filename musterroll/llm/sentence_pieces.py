@@ -19,12 +19,10 @@ from sentencepiece import SentencePieceProcessor
 
 from musterroll.llm.documents import text_of
 from musterroll.llm.piece_lattice import Lattice, code_points
-from musterroll.llm.workers import slices, utf8_bytes
-from musterroll.scale.shipping import ship_package
+from musterroll.llm.workers import map_slices, prepare_workers, release_memory, slices, utf8_bytes
 
 SPACE_MARK = "▁"
-# So much text shares one list of distinct words, and so much of that list shares one suffix array.
-BATCH_BYTES = 4 << 20
+# So much of a batch's distinct words shares one suffix array.
 INDEX_BYTES = 1 << 18
 
 
@@ -155,19 +153,18 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     rows and null ids are encoded like any other row. Other columns are ignored, and no rows give no rows. A very long
     text is encoded whole.
     """
-    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids outweigh their text, so each slice is sent on, and its memory given back, before the next."""
-        for part in (batch[run] for batch in batches for run in slices(batch["text"], BATCH_BYTES)):
+        for part in batches:
             token_ids = shared.value.encode(part["text"])
             round_trip = pc.equal(shared.value.decode(token_ids), part["text"])
             yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": token_ids, "round_trip": round_trip})
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    encoded = texts.mapInArrow(there_and_back, "doc_id bigint, token_ids array<int>, round_trip boolean")
+    encoded = map_slices(texts, there_and_back, "doc_id bigint, token_ids array<int>, round_trip boolean")
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
@@ -177,7 +174,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty list is the empty text. An id that is null or not in the vocabulary reads as the unknown piece,
     and bytes that form no character as U+FFFD.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

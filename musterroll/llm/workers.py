@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code over texts in Spark's Python workers, in bounded memory."""
 
+import ctypes
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -19,9 +21,27 @@ SLICE_BYTES = 2 << 20
 _BLOCK_CELLS = 1 << 12
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this package, and limit the session's Arrow batches to a slice unless it has a limit in bytes.
+
+    An executor holds each batch several times over, outside its heap, while it passes it to a worker.
+    """
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and its allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Runs of successive texts with about ``max_bytes`` in each. No text is cut."""
-    runs = np.cumsum(pc.binary_length(texts).to_numpy()) // max_bytes
+    """Runs of successive texts with about ``max_bytes`` in each. A text lies whole in the run in which it begins."""
+    runs = np.cumulative_sum(pc.binary_length(texts).to_numpy(), include_initial=True)[:-1] // max_bytes
     cuts = (np.flatnonzero(np.diff(runs)) + 1).tolist()
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)])]
 
@@ -43,7 +63,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function from one that takes an array of texts, none null, and returns a value for each."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -59,10 +79,11 @@ def map_slices(
     bulky: str = "text",
 ) -> DataFrame:
     """Like ``mapInArrow``, but every batch holds a bounded amount of the ``bulky`` column, which has no nulls."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch[run] for batch in batches for run in slices(batch[bulky]))
+        release_memory()
 
     return rows.mapInArrow(over_slices, schema)
 
