@@ -1,5 +1,6 @@
 """Correlations between all pairs of a table's columns, all numeric. A pair uses the rows in which both are filled."""
 
+from collections.abc import Mapping
 from itertools import combinations
 from typing import NamedTuple
 
@@ -17,9 +18,14 @@ from musterroll.scale.staging import staged, staged_and_measured
 
 # Cross products are taken over so many ranks at a time.
 BLOCK_RANKS = 1 << 18
+# At most so many ranks, those of the columns with the fewest values, are sent to every task: 8 MB.
+BROADCAST_RANKS = 1 << 20
 
 _SUMS = [f"{measure}_{term}" for measure in ("pearson", "spearman") for term in ("xy", "xx", "yy")]
 
+# For some columns, by number: the distinct values in order, and a row of their ranks for each view.
+RankLists = Mapping[int, tuple[np.ndarray, np.ndarray]]
+
 
 class Numbers(NamedTuple):
     """A table's columns as doubles under plain ``names``, NaN being null, stored with an ``id`` for each row."""
@@ -70,6 +76,7 @@ def pearson_and_spearman(rows: DataFrame) -> DataFrame:
     Every column is sorted once. A value's rank depends on the partner column only through the rows that the partner
     leaves out, so it gets one rank among all rows and one more for each column with nulls. The ranks go back to their
     rows, and each block of rows adds to the matrix of cross products. No row is made for a pair of columns.
+    Only columns of many values are joined with their ranks; those of the others are looked up within the block.
     """
     numbers = Numbers.of(rows)
     gaps = [name for name, filled in zip(numbers.names, numbers.filled, strict=True) if filled < numbers.total]
@@ -77,12 +84,20 @@ def pearson_and_spearman(rows: DataFrame) -> DataFrame:
     views = np.array([gaps.index(name) + 1 if name in gaps else 0 for name in numbers.names])
     cells = numbers.rows.select("id", *gaps, F.posexplode(F.array(*numbers.names)).alias("column", "value"))
     cells = cells.where(F.col("value").isNotNull())
-    ranks, means = _ranks_and_means(cells, ["id", *gaps], len(views))
-
-    block = F.expr(f"id div {max(BLOCK_RANKS // means.size, len(views))}").alias("block")
-    ranked = lookup(cells.select("id", "column", "value"), ranks, ["column", "value"], "inner").select("*", block)
+    ranks, means, variety = _ranks_and_means(cells, ["id", *gaps], len(views))
+
+    by_variety = np.argsort(variety, kind="stable")
+    few = by_variety[np.cumsum(variety[by_variety]) * means.shape[1] <= BROADCAST_RANKS].tolist()
+    is_listed = F.col("column").isin(few)
+    listed = rows.sparkSession.sparkContext.broadcast(_rank_lists(ranks.where(is_listed)))
+    unlisted = cells.where(~is_listed).select("id", "column", "value")
+    joined = lookup(unlisted, ranks.where(~is_listed), ["column", "value"], "inner")
+
+    block = f"id div {max(BLOCK_RANKS // means.size, len(views))} AS block"
+    blocks = numbers.rows.selectExpr(block, "*").groupBy("block")
+    blocks = blocks.cogroup(joined.selectExpr(block, "id AS row", "column", "ranks").groupBy("block"))
     schema = ", ".join(["pair bigint", "pair_count bigint", *(f"{name} double" for name in _SUMS)])
-    sums = ranked.groupBy("block").applyInArrow(lambda some: _cross_products(some, views, means), schema)
+    sums = blocks.applyInArrow(lambda some, ranked: _cross_products(some, ranked, listed.value, views, means), schema)
     pearson, spearman = (
         coefficient(F.sum(f"{measure}_xy"), F.sqrt(F.sum(f"{measure}_xx")) * F.sqrt(F.sum(f"{measure}_yy")))
         for measure in ("pearson", "spearman")
@@ -91,21 +106,24 @@ def pearson_and_spearman(rows: DataFrame) -> DataFrame:
     return name_pairs(rows, sums.groupBy("pair").agg(F.sum("pair_count").alias("pair_count"), *measures))
 
 
-def _ranks_and_means(cells: DataFrame, views: list[str], columns: int) -> tuple[DataFrame, np.ndarray]:
+def _ranks_and_means(cells: DataFrame, views: list[str], columns: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The ``ranks`` of each ``column`` and ``value``, and each column's means, among the rows that fill each view.
 
     Ranks are scaled and centred to lie within ±0.5. The distinct values are range-sorted into blocks, so a rank is the
     count of all earlier blocks plus a running count. Only the totals of each block are collected.
+    Also gives the number of distinct values in each column.
     """
     counts = cells.groupBy("column", "value").agg(*(F.count(view).alias(view) for view in views))
     blocks = staged(counts.orderBy("column", "value").withColumn("block", F.spark_partition_id()), "ranked")
     weighted = (F.expr(f"sum(if({view} > 0, {view} * value, 0))") for view in views)
-    totals = F.array(*map(F.sum, views)), F.array(*weighted)
+    totals = F.array(*map(F.sum, views)), F.array(*weighted), F.count("*")
     sizes, sums, starts = np.zeros((columns, len(views))), np.zeros((columns, len(views))), []
-    for number, block, size, total in sorted(blocks.groupBy("column", "block").agg(*totals).collect()):
+    variety = np.zeros(columns, np.int64)
+    for number, block, size, total, values in sorted(blocks.groupBy("column", "block").agg(*totals).collect()):
         starts.append((number, block, sizes[number].tolist()))
         sizes[number] += size
         sums[number] += total
+        variety[number] += values
 
     figures = pa.list_(pa.float64())
     kinds = pa.struct({"column": pa.int32(), "block": pa.int32(), "before": figures, "size": figures})
@@ -117,27 +135,44 @@ def _ranks_and_means(cells: DataFrame, views: list[str], columns: int) -> tuple[
         for place, view in enumerate(views)
     )
     placed = lookup(blocks, cells.sparkSession.createDataFrame(starts), ["column", "block"], "inner")
-    return placed.select("column", "value", F.array(*ranks).alias("ranks")), sums / sizes
+    return placed.select("column", "value", F.array(*ranks).alias("ranks")), sums / sizes, variety
+
+
+def _by_view(ranked: pa.Table) -> np.ndarray:
+    return ranked["ranks"].combine_chunks().flatten().to_numpy().reshape(len(ranked), -1)
 
 
-def _cross_products(cells: pa.Table, views: np.ndarray, means: np.ndarray) -> pa.Table:
-    """From the cells of some whole rows, each pair's count and its sums of products of centred values and ranks."""
-    ids, places = np.unique(cells["id"].to_numpy(), return_inverse=True)
-    places = places, cells["column"].to_numpy()
-    values, ranks = np.full((len(ids), len(views)), np.nan), np.zeros((len(ids), *means.shape))
-    values[places] = cells["value"].to_numpy()
-    ranks[places] = cells["ranks"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+def _rank_lists(ranks: DataFrame) -> RankLists:
+    ranks = ranks.toArrow().sort_by("value")
+    numbers = ranks["column"].to_numpy()
+    columns = {number: ranks.filter(numbers == number) for number in np.unique(numbers).tolist()}
+    return {number: (own["value"].to_numpy(), _by_view(own).T.copy()) for number, own in columns.items()}
 
-    counts, sums = [], []
+
+def _cross_products(
+    rows: pa.Table, cells: pa.Table, listed: RankLists, views: np.ndarray, means: np.ndarray
+) -> pa.Table:
+    """From some whole rows, each pair's count and its sums of products of centred values and ranks.
+
+    The ``cells`` bring the ranks of the columns that are not ``listed``.
+    """
+    ids, *values = (each.to_numpy() for each in rows.drop_columns("block").sort_by("id").columns)
+    values, ranks = np.array(values), np.zeros((*means.shape, len(ids)))
+    for number, (distinct, their_ranks) in listed.items():
+        ranks[number] = their_ranks.take(distinct.searchsorted(values[number]), axis=1, mode="clip")
+    if len(cells):
+        ranks[cells["column"].to_numpy(), :, ids.searchsorted(cells["row"].to_numpy())] = _by_view(cells)
+
+    filled, counts, sums = ~np.isnan(values), [], []
     for a in range(len(views) - 1):
         later = slice(a + 1, None)
-        both = ~np.isnan(values[:, [a]]) & ~np.isnan(values[:, later])
-        centred = values[:, [a]] - means[a, views[later]], values[:, later] - means[later, views[a]]
+        both = filled[a] & filled[later]
+        centred = values[a] - means[a, views[later], None], values[later] - means[later, views[a], None]
         terms = []
-        for x, y in (centred, (ranks[:, a, views[later]], ranks[:, later, views[a]])):
+        for x, y in (centred, (ranks[a, views[later]], ranks[later, views[a]])):
             x, y = np.where(both, x, 0), np.where(both, y, 0)
-            terms += [np.einsum("ij,ij->j", *factors) for factors in ((x, y), (x, x), (y, y))]
-        counts.append(both.sum(axis=0))
+            terms += [np.einsum("ij,ij->i", *factors) for factors in ((x, y), (x, x), (y, y))]
+        counts.append(both.sum(axis=1))
         sums.append(terms)
     counts = np.concatenate(counts)
     return pa.table([np.arange(len(counts)), counts, *np.hstack(sums)], ["pair", "pair_count", *_SUMS])

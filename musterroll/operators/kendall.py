@@ -14,6 +14,7 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from musterroll.scale.staging import staged
 # A task takes about so many values at a time: a strip's rows, each with all its columns.
 STRIP_VALUES = 1 << 22
 
+# Tables of distinct values start this small, so that they stay in the processor's cache unless they have to grow.
+_FEW = 1024
 _COUNTS = pa.schema(
     {
         "pair": pa.int32(),
@@ -49,10 +52,11 @@ def kendall_tau(rows: DataFrame) -> DataFrame:
     strip_rows = max(STRIP_VALUES // len(rows.columns), 1)
     strips = max(math.ceil(numbers.total / strip_rows), 2)
     quantiles = numbers.rows.approxQuantile(numbers.names, [cut / strips for cut in range(1, strips)], 0.1 / strips)
-    cuts = [np.unique(values) for values in quantiles]
+    cuts, repeats = zip(*(np.unique(values, return_counts=True) for values in quantiles), strict=True)
 
-    whole = numbers.rows.select(F.expr(f"id div {strip_rows}").alias("run"), F.array(*numbers.names).alias("values"))
-    dealt = whole.mapInArrow(partial(_deal, cuts), "column bigint, strip bigint, run bigint, values array<double>")
+    whole = numbers.rows.select(F.xxhash64("id").alias("draw"), *numbers.names)
+    deal = partial(_deal, cuts, repeats, strip_rows)
+    dealt = whole.mapInArrow(deal, "column bigint, strip bigint, run bigint, rows binary")
     counts = dealt.groupBy("column", "strip", "run").applyInArrow(
         lambda strip: _count_strip(cuts, strip), from_arrow_schema(_COUNTS)
     )
@@ -78,29 +82,62 @@ def _strips(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return cuts.searchsorted(values, "left") + cuts.searchsorted(values, "right")
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _packed(matrix: np.ndarray) -> bytes:
+    """Columns of doubles as one value. The same byte of all doubles lies together, which a shuffle compresses well."""
+    return matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(2, 0, 1).copy().tobytes()
 
 
-def _deal(cuts: Cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once for each filled column. Rows on a cut value are all tied, so those may stay in separate runs."""
+def _unpacked(parcels: pa.ChunkedArray, width: int) -> np.ndarray:
+    planes = np.dstack([np.frombuffer(parcel.as_buffer(), np.uint8).reshape(8, width, -1) for parcel in parcels])
+    return np.stack(planes, axis=2).view(np.float64).reshape(width, -1)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, rows = [], 0
     for batch in batches:
-        for column, values in enumerate(_matrix(batch["values"]).T):
-            strips = _strips(cuts[column], values)
-            keys = {"column": np.full(len(batch), column), "strip": strips, "run": strips % 2 * batch["run"].to_numpy()}
-            yield pa.record_batch(keys | {"values": batch["values"]}).filter(~np.isnan(values))
+        held.append(batch)
+        if (rows := rows + len(batch)) >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _deal(cuts: Cuts, repeats: Cuts, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once for each filled column, in one parcel with the others among ``size`` rows that go the same way.
+
+    Rows on a cut value are all tied, so those are spread over separate runs: one for each quantile with that value.
+    """
+    for some in _gathered(batches, size):
+        draws, *columns = (values.to_numpy() for values in some.columns)
+        matrix = np.array(columns)
+        for column, values in enumerate(columns):
+            codes, distinct = pd.factorize(values, size_hint=_FEW)
+            if not len(filled := np.flatnonzero(codes >= 0)):
+                continue
+            runs = np.ones(2 * len(cuts[column]) + 1, np.int64)
+            runs[1::2] = repeats[column]
+            strips = _strips(cuts[column], distinct)[codes[filled]]
+            ways = (np.cumsum(runs) - runs)[strips] + draws[filled] % runs[strips]
+            order = np.argsort(ways.astype(np.min_scalar_type(runs.sum())), kind="stable")
+            starts = np.flatnonzero(np.diff(ways[order], prepend=-1))
+            keys = {"column": np.full(len(starts), column), "strip": strips[order[starts]], "run": ways[order[starts]]}
+            parcels = [_packed(matrix.take(rows, axis=1)) for rows in np.split(filled[order], starts[1:])]
+            yield pa.record_batch(keys | {"rows": pa.array(parcels, pa.binary())})
 
 
 def _count_strip(cuts: Cuts, strip: pa.Table) -> pa.Table:
     """For one strip ``x`` and each partner column: the counts within it, and its cells ``y`` of the grid."""
-    own, matrix, counts = strip["column"][0].as_py(), _matrix(strip["values"].combine_chunks()), []
+    own, matrix, counts = strip["column"][0].as_py(), _unpacked(strip["rows"], len(cuts)), []
+    own_ranks = pd.factorize(matrix[own], sort=True, size_hint=_FEW)[0]
     for pair, (first, second) in enumerate(combinations(range(len(cuts)), 2)):
         if own in (first, second):
             other = first + second - own
-            xs, ys = matrix[:, [own, other]][~np.isnan(matrix[:, other])].T
-            other_strips = _strips(cuts[other], ys)
-            balance = concordance(xs, ys if own == first else other_strips)
-            cells = np.unique(other_strips, return_counts=True) if own == first else (None, None)
+            ys, distinct = pd.factorize(matrix[other], sort=True, size_hint=_FEW)
+            xs, ys = own_ranks[ys >= 0], ys[ys >= 0]
+            other_strips, places = np.unique(_strips(cuts[other], distinct), return_inverse=True)
+            balance = concordance(xs, ys if own == first else places[ys])
+            cells = (other_strips, np.bincount(places[ys])) if own == first else (None, None)
             counts.append((pair, own == first, strip["strip"][0].as_py(), len(xs), untied_pairs(xs), balance, *cells))
     return pa.Table.from_struct_array(pa.array(counts, pa.struct(_COUNTS)))
 

@@ -1,29 +1,51 @@
-"""Counting, within one task, the pairs of rows that two columns put in the same order or in opposite orders."""
+"""Counting, within one task, the pairs of rows that two columns put in the same order or in opposite orders.
+
+Columns are given as ranks: whole numbers from 0 in the order of the values, equal where those are. Gaps do no harm.
+"""
 
 import numpy as np
 
+# Up to so many cells for each row, a table of counts is quicker than sorting.
+CELLS_PER_ROW = 2
+
 
-def untied_pairs(values: np.ndarray) -> int:
-    """How many pairs of the values differ."""
-    counts = np.unique(values, return_counts=True)[1]
-    return (len(values) ** 2 - int(counts @ counts)) // 2
+def untied_pairs(ranks: np.ndarray) -> int:
+    """How many pairs of the ranks differ."""
+    return _between(np.bincount(ranks))
 
 
 def concordance(xs: np.ndarray, ys: np.ndarray) -> int:
-    """Concordant less discordant pairs, in n log n steps (Knight, 1966)."""
-    xs, ys = (np.unique(values, return_inverse=True)[1] for values in (xs, ys))
-    points = np.sort(xs * len(ys) + ys)
-    ordered_by_both = untied_pairs(xs) + untied_pairs(ys) - untied_pairs(points)
-    return ordered_by_both - 2 * _inversions(points % len(ys)) if ordered_by_both else 0
+    """Concordant less discordant pairs, in n log n steps (Knight, 1966), or in n where the columns have few values."""
+    if xs.max(initial=0) < ys.max(initial=0):
+        xs, ys = ys, xs
+    height, width = (int(ranks.max(initial=0)) + 1 for ranks in (xs, ys))
+    if width == 1:
+        return 0
+    points = xs * width + ys
+    if height * width <= CELLS_PER_ROW * len(points):
+        table = np.bincount(points, minlength=height * width).reshape(height, width)
+        earlier = table.cumsum(axis=0) - table
+        up_to_here = earlier.cumsum(axis=1)
+        return int(np.vdot(table, 2 * up_to_here - earlier - up_to_here[:, -1:]))
+    points, counts = np.unique(points, return_counts=True)
+    ordered_by_both = untied_pairs(xs) + untied_pairs(ys) - _between(counts)
+    return ordered_by_both - 2 * _inversions((points % width).astype(np.min_scalar_type(width)), counts)
+
+
+def _between(counts: np.ndarray) -> int:
+    """The pairs of rows in different groups of these sizes."""
+    return (int(counts.sum()) ** 2 - int(counts @ counts)) // 2
 
 
-def _inversions(ranks: np.ndarray) -> int:
+def _inversions(ranks: np.ndarray, counts: np.ndarray) -> int:
     """The pairs in which the greater comes first. Each is counted at the highest bit in which its two differ."""
     total = 0
     for level in reversed(range(int(ranks.max()).bit_length())):
-        is_one = (ranks >> level) & 1 == 1
-        ones_before = np.cumsum(is_one) - is_one
-        begins_run = np.diff(ranks >> (level + 1), prepend=-1) != 0
-        total += int((ones_before - np.maximum.accumulate(ones_before * begins_run))[~is_one].sum())
-        ranks = np.concatenate((ranks[~is_one], ranks[is_one]))
+        is_one, higher = (ranks >> level) & 1 == 1, ranks >> level >> 1
+        ones = counts * is_one
+        zeros, ones_so_far = counts - ones, np.cumsum(ones)
+        runs = np.flatnonzero(np.append(True, higher[1:] != higher[:-1]))
+        total += int(zeros @ ones_so_far - np.add.reduceat(zeros, runs) @ (ones_so_far[runs] - ones[runs]))
+        order = np.argsort(is_one, kind="stable")
+        ranks, counts = ranks[order], counts[order]
     return total

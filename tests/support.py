@@ -1,8 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -51,6 +51,21 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def with_shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> tuple[object, int]:
+    """The result of the work, and the size of the shuffle files that it leaves."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier, result = sizes(), work()
+    return result, sum(size for path, size in sizes().items() if path not in earlier)
+
+
 @contextmanager
 def failing_writes(table: str, label: str = "") -> Iterator[None]:
     """Expect the block to fail, because every write to the table, or to parts with such a label, fails midway."""

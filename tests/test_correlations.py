@@ -12,7 +12,7 @@ from musterroll.operators import correlation, kendall
 from musterroll.plans import profiling
 from musterroll.scale.inversions import concordance
 from musterroll.sources.schemas import JOB_HISTORY, JOBS
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, with_shuffled_bytes
 
 
 def signs(values: np.ndarray) -> np.ndarray:
@@ -58,6 +58,31 @@ def test_thirty_columns_in_many_blocks_and_strips(spark, wide, monkeypatch):
     assert_same_rows(rows_of(kendall.kendall_tau(rows)), [(*row[:3], row[5]) for row in expected])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_ranks", [0, 3000])
+def test_ranks_that_are_joined_give_the_same_correlations(spark, wide, monkeypatch, broadcast_ranks):
+    monkeypatch.setattr(correlation, "BROADCAST_RANKS", broadcast_ranks)
+    found = correlation.pearson_and_spearman(spark.createDataFrame(pa.Table.from_pandas(wide)))
+    assert_same_rows(rows_of(found), [row[:5] for row in by_brute_force(wide)])
+
+
+@pytest.mark.parametrize("measure", [correlation.pearson_and_spearman, kendall.kendall_tau])
+def test_columns_of_few_values_are_not_shuffled_cell_by_cell(spark, measure):
+    size, width = 40_000, 8
+    rows = spark.range(size).selectExpr(*(f"nullif(pmod(xxhash64(id, {n}), 5), 0) AS code{n}" for n in range(width)))
+    found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(measure(rows)))
+    assert len(found) == math.comb(width, 2)
+    assert shuffled < 12 * size * width
+
+
+def test_kendall_ties_both_zeros_and_orders_infinities(spark, monkeypatch):
+    monkeypatch.setattr(kendall, "STRIP_VALUES", 3 * 40)
+    values = np.random.default_rng(1).choice([-np.inf, -1.5, -0.0, 0.0, 2.0, np.inf, np.nan], (200, 3))
+    table = pd.DataFrame(values, columns=["a", "b", "c"])
+    found = kendall.kendall_tau(spark.createDataFrame(pa.Table.from_pandas(table)))
+    assert_same_rows(rows_of(found), [(*row[:3], row[5]) for row in by_brute_force(table.clip(-9, 9))])
+
+
 def test_the_matrix_of_the_job_history(spark, small_dir):
     rows = pd.DataFrame(read_rows(small_dir, JOB_HISTORY)).filter(regex="_id$|^effective_.*_date$")
     numbers = rows.map(lambda value: value.toordinal() if hasattr(value, "toordinal") else value).astype(float)
