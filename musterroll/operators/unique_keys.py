@@ -8,18 +8,27 @@ other sets untested. The search ends when every candidate has held, without walk
 Most candidates fail, and on many rows. So in a large table each first stands a trial on a share of its values, which
 keeps rows that agree together and shuffles as little at any size. A trial can only refute: what comes through it is
 still tested on all rows.
+
+A wide table has many keys, which overlap. Rows that agree in a candidate agree in each of its columns, so the rows are
+dealt into buckets by a pivot, a column that many candidates share. That one shuffle serves for all sets with the pivot,
+also those that become candidates later. Only the rows of values too common for a bucket are left to be tested as above.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from itertools import count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from musterroll.scale.ordering import first_per_key
+from musterroll.scale.shipping import ship_package
 from musterroll.scale.sieve import Sieve
 from musterroll.scale.staging import staged_and_measured
 from musterroll.scale.together import run_together
@@ -30,6 +39,13 @@ CANDIDATES_PER_PASS = 96
 DIFFERENCES_PER_CANDIDATE = 64
 # A trial takes about so many rows for each candidate.
 TRIAL_ROWS = 100_000
+# A bucket holds about so many values at most: its rows, each with all its columns.
+BUCKET_VALUES = 1 << 21
+MIN_BUCKETS = 8
+# Shuffling so many columns of a row costs about as much as testing one candidate on it.
+COLUMNS_PER_CANDIDATE = 4
+# Common values are looked for in a sample of so many rows for each bucket.
+PROBE_ROWS = 200
 
 # Columns, by their places in the table.
 Columns = frozenset[int]
@@ -40,6 +56,13 @@ class TableKeys(NamedTuple):
     distinct_rows: int
 
 
+class Crowds(NamedTuple):
+    """The values of a column that are too common for a bucket, and the share of all rows that they have."""
+
+    hashes: list[int]
+    share: float
+
+
 def minimal_keys(rows: DataFrame) -> TableKeys:
     """All minimal keys, of any size, each with its columns in table order.
 
@@ -50,11 +73,21 @@ def minimal_keys(rows: DataFrame) -> TableKeys:
     distinct = distinct.withColumn("id", F.monotonically_increasing_id())
     distinct, total = staged_and_measured(distinct, "rows", F.count("*"))
     candidates, tried, keys = {frozenset([place]) for place in places if total > 1}, set(), set()
+    buckets = max(math.ceil(total * len(places) / BUCKET_VALUES), MIN_BUCKETS)
+    unused, pivots = _possible_pivots(distinct, total, buckets) if candidates else {}, {}
     for seed in count():
-        untried = candidates - tried if total > 2 * TRIAL_ROWS else set()
+        if (pivot := _best_pivot(candidates - keys, unused, pivots, len(places))) is not None:
+            pivots[pivot] = unused.pop(pivot)
+            for difference in _differences_by_pivot(distinct, candidates, pivot, pivots[pivot], buckets):
+                candidates = _meeting(candidates, difference)
+            continue
+        left = {candidate: total * _share_left(candidate, pivots) for candidate in candidates}
+        keys |= {candidate for candidate in candidates if not left[candidate]}
+        untried = {candidate for candidate in candidates - tried if left[candidate] > 2 * TRIAL_ROWS}
         if not (tested := sorted(untried or candidates - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
             break
-        pairs = _suspected_pairs(distinct, tested, seed, one_in=2 * total // TRIAL_ROWS if untried else 1)
+        one_in = int(2 * max(map(left.get, tested))) // TRIAL_ROWS if untried else 1
+        pairs = _suspected_pairs(distinct, tested, seed, one_in, pivots)
         pairs, suspected = staged_and_measured(pairs, "pairs", F.count("*"))
         found = _objections(distinct, pairs, tested).collect() if suspected else []
         tried.update(tested)
@@ -86,16 +119,115 @@ def _meeting(candidates: Iterable[Columns], difference: Columns) -> set[Columns]
     return kept | {larger for larger in grown if not any(candidate <= larger for candidate in kept)}
 
 
-def _suspected_pairs(rows: DataFrame, candidates: Sequence[Columns], seed: int, one_in: int) -> DataFrame:
+def _possible_pivots(rows: DataFrame, total: int, buckets: int) -> dict[int, Crowds]:
+    """Each column with its crowds. The sample decides only in which of the two ways a row is tested, never the result.
+
+    Buckets compare values as stored, so a table with nested or collated columns has no pivots.
+    """
+    for kind in (field.dataType for field in rows.schema):
+        if not isinstance(kind, AtomicType) or (isinstance(kind, StringType) and kind != StringType()):
+            return {}
+    names, probed = rows.columns[:-1], min(PROBE_ROWS * buckets, total)
+    cells = F.posexplode(F.array(*map(F.xxhash64, names))).alias("place", "hash")
+    counts = rows.sample(probed / total, seed=0).select(cells).groupBy("place", "hash").count()
+    common = counts.where(F.col("count") > probed / buckets).groupBy("place")
+    found = common.agg(F.collect_list("hash"), F.sum("count") / probed).collect()
+    crowds = {place: Crowds(hashes, min(share, 1)) for place, hashes, share in found}
+    return {place: crowds.get(place, Crowds([], 0)) for place in range(len(names))}
+
+
+def _is_crowded(place: int, crowds: Crowds) -> str:
+    hashes = ", ".join(f"{each}L" for each in crowds.hashes)
+    return f"xxhash64(c{place}) IN ({hashes})" if hashes else "false"
+
+
+def _share_left(candidate: Columns, pivots: Mapping[int, Crowds]) -> float:
+    """About how much of the table a candidate must still be tested on. It is zero only if no row is left."""
+    return min((pivots[place].share for place in candidate if place in pivots), default=1)
+
+
+def _best_pivot(
+    candidates: Iterable[Columns], unused: Mapping[int, Crowds], pivots: Mapping[int, Crowds], width: int
+) -> int | None:
+    """The column that saves the most testing, if that is more than it costs to deal the rows by it."""
+    savings = Counter({place: (crowds.share - 1) * width / COLUMNS_PER_CANDIDATE for place, crowds in unused.items()})
+    for candidate in candidates:
+        left = _share_left(candidate, pivots)
+        savings.update({place: left * (1 - unused[place].share) for place in candidate if place in unused})
+    return next((place for place, saved in savings.most_common(1) if saved >= 1), None)
+
+
+def _differences_by_pivot(
+    rows: DataFrame, candidates: set[Columns], pivot: int, crowds: Crowds, buckets: int
+) -> list[Columns]:
+    """Further differences. Any set that has the pivot, a candidate and a column of each holds outside the crowds."""
+    ship_package(rows.sparkSession)
+    with_pivot = _meeting(candidates, frozenset([pivot]))
+    dealt = rows.where(f"NOT {_is_crowded(pivot, crowds)}").drop("id")
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64(f"c{pivot}"), F.lit(buckets)))
+    found = dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _differences_within(bucket.drop_columns("bucket"), with_pivot), "differing array<int>"
+    )
+    return sorted((frozenset(row.differing) for row in found.distinct().collect()), key=_smallest_first)
+
+
+def _differences_within(bucket: pa.Table, candidates: set[Columns]) -> pa.Table:
+    """The differences by which the candidates must grow until they all hold on these rows."""
+    codes = np.array([values.combine_chunks().dictionary_encode("encode").indices for values in bucket.columns])
+    variety, known, held, found = codes.max(axis=1), {}, set(), []
+    while waiting := candidates - held:
+        for places in sorted(tuple(sorted(each, key=lambda place: (-variety[place], place))) for each in waiting):
+            if frozenset(places) not in candidates:
+                continue
+            known = {start: tied for start, tied in known.items() if start == places[: len(start)]}
+            rows, groups = _agreeing_rows(codes, places, known)
+            if not len(rows):
+                held.add(frozenset(places))
+                continue
+            pairs = np.flatnonzero(groups[1:] == groups[:-1])
+            pairs = pairs[:: math.ceil(len(pairs) / DIFFERENCES_PER_CANDIDATE)]
+            unequal = (codes[:, rows[pairs]] != codes[:, rows[pairs + 1]]).T
+            for difference in sorted({frozenset(np.flatnonzero(each).tolist()) for each in unequal}, key=len):
+                if not all(candidate & difference for candidate in candidates):
+                    candidates = _meeting(candidates, difference)
+                    found.append(sorted(difference))
+    return pa.table({"differing": pa.array(found, pa.list_(pa.int32()))})
+
+
+def _agreeing_rows(codes: np.ndarray, places: tuple[int, ...], known: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that agree with another in these columns, and their groups. Sets that begin alike share work."""
+    size = codes.shape[1]
+    if not places:
+        return np.arange(size), np.zeros(size, np.int64)
+    if places not in known:
+        rows, groups = _agreeing_rows(codes, places[:-1], known)
+        values = groups * size + codes[places[-1], rows]
+        order = np.argsort(values)
+        repeats = np.diff(values[order], prepend=-1) == 0
+        kept = repeats | np.roll(repeats, -1)
+        known[places] = rows[order[kept]], np.cumsum(~repeats)[kept]
+    return known[places]
+
+
+def _suspected_pairs(
+    rows: DataFrame, candidates: Sequence[Columns], seed: int, one_in: int, pivots: Mapping[int, Crowds]
+) -> DataFrame:
     """The ``first`` and ``last`` of each group of rows with one hash of a candidate, and the candidates ``suspected``.
 
     Only one hash in so many is looked at, and one row in so many, which exposes the candidates that have few values.
+    A candidate takes only the rows that are in a crowd of every pivot it has.
     """
     names = rows.columns[:-1]
-    cells = rows.selectExpr("id", *(f"xxhash64({seed}, {name}) AS {name}" for name in names))
-    hashes = ", ".join(f"xxhash64({', '.join(names[place] for place in sorted(each))})" for each in candidates)
+    crowded = (f"{_is_crowded(place, crowds)} AS crowded{place}" for place, crowds in pivots.items())
+    cells = rows.selectExpr("id", *crowded, *(f"xxhash64({seed}, {name}) AS h{at}" for at, name in enumerate(names)))
+    is_left = [" AND ".join(f"crowded{place}" for place in pivots if place in each) or "true" for each in candidates]
+    hashes = ", ".join(
+        f"if({condition}, xxhash64({', '.join(f'h{place}' for place in sorted(each))}), NULL)"
+        for each, condition in zip(candidates, is_left, strict=True)
+    )
     return (
-        cells.selectExpr("id", f"posexplode(array({hashes})) AS (candidate, hash)")
+        cells.where(" OR ".join(sorted(set(is_left))))
+        .selectExpr("id", f"posexplode(array({hashes})) AS (candidate, hash)")
         .where((F.col("hash") % one_in == 0) | (F.col("id") % one_in == 0))
         .groupBy("candidate", "hash")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"), (F.count("*") > 2).alias("has_more"))

@@ -14,7 +14,7 @@ from musterroll.operators import unique_keys
 from musterroll.operators.majority_repair import suggest_counties
 from musterroll.plans import discovery
 from musterroll.sources.schemas import PERSON_ADDRESSES
-from tests.support import assert_matches_sql, frame, in_order, read_rows, rows_of
+from tests.support import assert_matches_sql, frame, in_order, read_rows, rows_of, with_shuffled_bytes
 
 
 def keys_by_brute_force(rows: list[dict]) -> tuple[list[tuple], int]:
@@ -58,6 +58,28 @@ def test_a_single_agreeing_pair_that_the_trials_miss_still_rules_a_key_out(spark
     assert ("badge",) not in expected[0] and ("badge", "site") in expected[0]
 
 
+def test_keys_that_share_a_column_share_a_shuffle(spark):
+    flags = [f"flag{n}" for n in range(30)]
+    rows = spark.range(10_000).selectExpr("id div 2 AS person", *(f"id % 2 AS {name}" for name in flags))
+    found, shuffled = with_shuffled_bytes(spark, lambda: unique_keys.minimal_keys(rows))
+    assert found == ([("person", name) for name in flags], 10_000)
+    one_hash_for_each_row_and_key = 8 * 10_000 * len(flags)
+    assert shuffled < one_hash_for_each_row_and_key
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_single_agreeing_pairs_are_found_in_buckets_and_among_a_very_common_value(spark):
+    rows = [
+        {"person": n // 300 or None, **{f"turn{turn}": n % 300 for turn in range(9)}, "rate": float("nan")}
+        for n in range(6000)
+        if n < 300 or n % 300 < 40
+    ]
+    rows[250]["turn1"], rows[-1]["turn2"] = 251, 0
+    expected = keys_by_brute_force(rows)
+    assert unique_keys.minimal_keys(spark.createDataFrame(pa.Table.from_pylist(rows * 2))) == expected
+    assert ("person", "turn0") in expected[0] and not {("person", "turn1"), ("person", "turn2")} & set(expected[0])
+
+
 def test_fewer_than_two_different_rows_have_no_key(spark):
     assert unique_keys.key_report({"none": spark.range(0), "copies": spark.range(3).selectExpr("1 AS id")}).isEmpty()
 
