Prune phrase windows at rare triples in language_collocations

Symptom: Shuffle grew faster than the corpus: 332 MB on 0.10 GB and 2,313 MB on 0.51 GB, a power of 1.21; CPU seconds grew with the power 1.13.
Evidence: Windows were cut short only at rare pairs, and ever more pairs are frequent in a larger corpus. The window and ROLLUP shuffles grew from 103 to 1,166 MB for five times the text, with 11.0 million different windows for 0.68 million frequent phrases.
Fix: Count the hashes of triples made of two frequent pairs, add the frequent ones to the same bounded filter, and pad a window from its first rare triple. The ROLLUP still gives every count, exactly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1011 -> 1016 s, shuffle 2.19 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.87 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11649 -> 8279 s, shuffle 31.91 -> 19.96 GB, spill 32.76 -> 13.04 GB, read 15.06 -> 18.96 GB, longest task 114 -> 73 s, peak JVM execution memory of a task 2416 -> 705 MB; with hot keys, at 0.6 GB of input CPU 458 -> 438 s, shuffle 0.53 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,11 +5,13 @@ occurs once for each window that it begins, so one ROLLUP over the window's colu
 phrases, of single words and of the whole language. No text is exploded once for each length.
 
 Most windows occur once, and shuffling their words would take many times the corpus. So a first pass counts the hashes
-of words and word pairs. A phrase is no more frequent than any pair in it, hence a window may be padded from its first
-rare pair on without changing any count that matters. All counts are made on the words themselves and are exact.
+of words and word pairs. The larger the corpus, the more of its pairs are frequent, so a second pass counts the hashes
+of the triples that two such pairs make. A phrase is no more frequent than any part of it, hence a window may be padded
+from its first rare word, pair or triple on without changing any count that matters. All counts are made on the words
+themselves and are exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +62,7 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     count = F.sum("count").alias("count")
 
     with freeing_shuffles(docs.sparkSession):
-        frequent = docs.sparkSession.sparkContext.broadcast(_frequent_keys(texts, rules.min_count))
+        frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(texts, rules))
 
         def lead_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -115,14 +117,31 @@ def top_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules(), top: i
     return ranked.select("lang", F.col("rank").cast("bigint"), *scored.columns[1:])
 
 
-def _frequent_keys(texts: DataFrame, min_count: int) -> KeyFilter:
-    """A filter that holds every word and pair of ``min_count`` occurrences. Only its cells are collected."""
+def _frequent_runs(texts: DataFrame, rules: PhraseRules) -> KeyFilter:
+    """A filter that holds every frequent word and pair and, if a window is long enough for one, triple."""
+    keys, found = _frequent_keys(texts, Words.key_counts, rules.min_count)
+    if rules.max_words > 2:
+        pairs = texts.sparkSession.sparkContext.broadcast(_filter_of(keys, found))
+        triples, more = _frequent_keys(texts, lambda words: words.triple_counts(pairs.value), rules.min_count)
+        pairs.destroy()
+        keys, found = keys.union(triples), found + more
+    return _filter_of(keys, found)
+
+
+def _frequent_keys(
+    texts: DataFrame, key_counts: Callable[[Words], pa.RecordBatch], min_count: int
+) -> tuple[DataFrame, int]:
+    """The keys whose counts add up to ``min_count`` or more, and how many they are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Words.of(batch).key_counts() for batch in batches)
+        return (key_counts(Words.of(batch)) for batch in batches)
 
     counts = map_slices(texts, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-    keys, found = staged_and_measured(counts.where(F.col("count") >= min_count).select("key"), "keys", F.count("*"))
+    return staged_and_measured(counts.where(F.col("count") >= min_count).select("key"), "keys", F.count("*"))
+
+
+def _filter_of(keys: DataFrame, found: int) -> KeyFilter:
+    """A filter that holds the ``found`` keys. Only its cells are collected."""
     cells = np.zeros(min(1 << (found // KEYS_PER_CELL).bit_length(), MAX_FILTER_CELLS), np.int64)
     cell = F.shiftrightunsigned("key", CELL_SHIFT).bitwiseAND(len(cells) - 1).cast("int")
     bits = F.expr(" | ".join(f"shiftleft(1L, int((key >> {field}) & 63))" for field in BIT_FIELDS))

@@ -67,24 +67,38 @@ class Words(NamedTuple):
 
     def key_counts(self) -> pa.RecordBatch:
         """How often the ``key`` of each word, and of each two neighbours, occurs."""
-        keys = np.concatenate((self.keys, window_hashes(self.keys, 2)[self.joined]))
-        keys, counts = np.unique(keys, return_counts=True)
-        return pa.record_batch({"key": keys.view(np.int64), "count": counts})
+        return _counted(np.concatenate((self.keys, window_hashes(self.keys, 2)[self.joined])))
+
+    def triple_counts(self, frequent: KeyFilter) -> pa.RecordBatch:
+        """How often the ``key`` of each three neighbours occurs, if both their pairs are ``frequent``."""
+        pairs = self._frequent_pairs(frequent)
+        return _counted(window_hashes(self.keys, 3)[pairs[:-1] & pairs[1:]])
 
     def window_counts(self, width: int, frequent: KeyFilter) -> pa.Table:
         """How often each ``window`` occurs: a word and those after it, joined by spaces for the shuffle.
 
-        A window is padded from the end of its piece on, or from the first word or pair that is not ``frequent``.
+        A window is padded from the end of its piece on, or from its first word, pair or triple not in ``frequent``.
         """
         vocabulary = pa.concat_arrays([self.spellings.dictionary, pa.array([PADDING])])
         padding, size, names = len(vocabulary) - 1, len(self.keys), [f"lead{lead}" for lead in range(width)]
         words = np.pad(self.spellings.indices.to_numpy(), (0, width))
-        goes_on = np.pad(self.joined & frequent.holds(window_hashes(self.keys, 2)), (0, width))
+        pairs = self._frequent_pairs(frequent)
+        triples = pairs[:-1] & pairs[1:]
+        triples[triples] = frequent.holds(window_hashes(self.keys, 3)[triples])
+        pairs, triples = np.pad(pairs, (0, width)), np.pad(triples, (0, width))
         columns, reached = {"lang": self.languages.indices}, frequent.holds(self.keys)
         for lead, name in enumerate(names):
             columns[name] = np.where(reached, words[lead : lead + size], padding)
-            reached &= goes_on[lead : lead + size]
+            reached &= triples[lead - 1 : lead - 1 + size] if lead else pairs[:size]
         counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
         windows = pc.binary_join_element_wise(*(vocabulary.take(counted[name]) for name in names), " ")
         languages = self.languages.dictionary.take(counted["lang"])
         return pa.table({"lang": languages, "window": windows, "count": counted["count_all"]})
+
+    def _frequent_pairs(self, frequent: KeyFilter) -> np.ndarray:
+        return self.joined & frequent.holds(window_hashes(self.keys, 2))
+
+
+def _counted(keys: np.ndarray) -> pa.RecordBatch:
+    keys, counts = np.unique(keys, return_counts=True)
+    return pa.record_batch({"key": keys.view(np.int64), "count": counts})

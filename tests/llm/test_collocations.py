@@ -1,6 +1,8 @@
+import random
 import re
 import string
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from musterroll.llm import collocations
 from musterroll.llm.collocations import PhraseRules, score_phrases, top_collocations
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, with_shuffled_bytes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -64,6 +66,25 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
     assert rows_of(result) == by_brute_force(CORPUS, rules, 2000)
 
 
+def test_rare_runs_of_frequent_pairs_are_not_shuffled_as_words(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "freeing_shuffles", nullcontext)
+    chance, vocabulary, rules = random.Random(3), [f"word{number}" for number in range(50)], PhraseRules(min_count=20)
+    rows = [(number, " ".join(chance.choices(vocabulary, k=1000)), "en") for number in range(100)]
+    docs = documents(spark, rows, lang=pa.string()).coalesce(1)
+    result, shuffled = with_shuffled_bytes(spark, lambda: rows_of(top_collocations(docs, rules)))
+    assert result == by_brute_force(rows, rules, 2000)
+    three_hashes_for_each_word = 24 * 100 * 1000
+    assert shuffled < three_hashes_for_each_word
+
+
+@pytest.mark.parametrize("max_words", [2, 3, 6])
+def test_a_phrase_just_frequent_enough_is_found_among_null_short_and_repeated_rows(spark, max_words):
+    texts = [None, "", "a", "a b", "b c", "a b c d", "c d e", "a b. c d e", "x b c d e f"]
+    rows, rules = [(1, text, lang) for text in texts for lang in (None, "und", "en")], PhraseRules(max_words, 2)
+    result = top_collocations(documents(spark, rows, lang=pa.string()).repartition(len(rows)), rules)
+    assert rows_of(result) == by_brute_force(rows, rules, 2000)
+
+
 def test_a_worked_example(spark):
     rows = [(1, "Ice cream cone. " * 4 + "ice cream, ice, hot dog; hot dog", None)]
     assert rows_of(top_collocations(documents(spark, rows, lang=pa.string()), PhraseRules(min_count=2))) == [
