Scan each table fewer times in unique_key_discovery

Symptom: The search read 21.0 million rows for tables of 2.4 million, in 147 stages of which 54 scan.
Evidence: Each table was scanned once only to find its common values, twice to fetch the two rows of a few suspect pairs, and again for sets whose outcome a full test had already shown. Rows that a pivot had cleared also formed a false group under the null hash, which could force a retest.
Fix: Take the common values from the first test of single columns, fetch both ends of a pair in one join, leave null hashes out, and accept the larger sets without a scan when a full test has brought back every agreeing pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1488 -> 1169 s, shuffle 4.67 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 4.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4608 -> 3903 s, shuffle 27.94 -> 25.62 GB, spill 0.00 -> 0.00 GB, read 45.29 -> 29.66 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1600 -> 1425 s, shuffle 5.90 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 10.17 -> 6.70 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -7,11 +7,12 @@ other sets untested. The search ends when every candidate has held, without walk
 
 Most candidates fail, and on many rows. So in a large table each first stands a trial on a share of its values, which
 keeps rows that agree together and shuffles as little at any size. A trial can only refute: what comes through it is
-still tested on all rows.
+still tested on all rows. If that test shows every pair that agrees, the sets that grow out of the candidate need none.
 
 A wide table has many keys, which overlap. Rows that agree in a candidate agree in each of its columns, so the rows are
 dealt into buckets by a pivot, a column that many candidates share. That one shuffle serves for all sets with the pivot,
 also those that become candidates later. Only the rows of values too common for a bucket are left to be tested as above.
+Those values come to light when each column is first tested alone, so finding them takes no scan of its own.
 """
 
 import math
@@ -23,13 +24,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from musterroll.scale.ordering import first_per_key
 from musterroll.scale.shipping import ship_package
 from musterroll.scale.sieve import Sieve
+from musterroll.scale.skew import is_small
 from musterroll.scale.staging import staged_and_measured
 from musterroll.scale.together import run_together
 
@@ -44,7 +46,7 @@ BUCKET_VALUES = 1 << 21
 MIN_BUCKETS = 8
 # Shuffling so many columns of a row costs about as much as testing one candidate on it.
 COLUMNS_PER_CANDIDATE = 4
-# Common values are looked for in a sample of so many rows for each bucket.
+# Common values are looked for in a sample of at least so many rows for each bucket.
 PROBE_ROWS = 200
 
 # Columns, by their places in the table.
@@ -59,6 +61,7 @@ class TableKeys(NamedTuple):
 class Crowds(NamedTuple):
     """The values of a column that are too common for a bucket, and the share of all rows that they have."""
 
+    seed: int
     hashes: list[int]
     share: float
 
@@ -74,27 +77,35 @@ def minimal_keys(rows: DataFrame) -> TableKeys:
     distinct, total = staged_and_measured(distinct, "rows", F.count("*"))
     candidates, tried, keys = {frozenset([place]) for place in places if total > 1}, set(), set()
     buckets = max(math.ceil(total * len(places) / BUCKET_VALUES), MIN_BUCKETS)
-    unused, pivots = _possible_pivots(distinct, total, buckets) if candidates else {}, {}
+    unprobed, unused, pivots = set(candidates) if _can_pivot(distinct) else set(), {}, {}
     for seed in count():
         if (pivot := _best_pivot(candidates - keys, unused, pivots, len(places))) is not None:
             pivots[pivot] = unused.pop(pivot)
             for difference in _differences_by_pivot(distinct, candidates, pivot, pivots[pivot], buckets):
                 candidates = _meeting(candidates, difference)
             continue
-        left = {candidate: total * _share_left(candidate, pivots) for candidate in candidates}
-        keys |= {candidate for candidate in candidates if not left[candidate]}
-        untried = {candidate for candidate in candidates - tried if left[candidate] > 2 * TRIAL_ROWS}
-        if not (tested := sorted(untried or candidates - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
+        due = unprobed or candidates
+        left = {candidate: total * _share_left(candidate, pivots) for candidate in due}
+        keys |= {candidate for candidate in due if not left[candidate]}
+        untried = {candidate for candidate in due - tried if left[candidate] > 2 * TRIAL_ROWS}
+        if not (tested := sorted(untried or due - keys, key=_smallest_first)[:CANDIDATES_PER_PASS]):
             break
         one_in = int(2 * max(map(left.get, tested))) // TRIAL_ROWS if untried else 1
-        pairs = _suspected_pairs(distinct, tested, seed, one_in, pivots)
-        pairs, suspected = staged_and_measured(pairs, "pairs", F.count("*"))
-        found = _objections(distinct, pairs, tested).collect() if suspected else []
+        if unprobed:
+            one_in = min(one_in, math.ceil(BUCKET_VALUES / len(places) / PROBE_ROWS))
+        groups = _suspected_groups(distinct, tested, seed, one_in, pivots)
+        groups = groups if unprobed else groups.drop("hash", "probed")
+        groups, suspected = staged_and_measured(groups, "groups", F.count("*"))
+        found = _objections(distinct, groups, tested).collect() if suspected else []
+        if unprobed:
+            unused |= _possible_pivots(groups, tested, seed, total / one_in, buckets)
+            unprobed -= set(tested)
         tried.update(tested)
-        if not untried:
-            keys |= set(tested) - {tested[row.candidate] for row in found}
         for difference in sorted({frozenset(row.differing) for row in found}, key=_smallest_first):
             candidates = _meeting(candidates, difference)
+        if not untried:
+            settled = _fully_known(tested, found)
+            keys |= {candidate for candidate in candidates if any(known <= candidate for known in settled)}
     names = [tuple(rows.columns[place] for place in sorted(key)) for key in sorted(keys, key=_smallest_first)]
     return TableKeys(names, total)
 
@@ -119,26 +130,39 @@ def _meeting(candidates: Iterable[Columns], difference: Columns) -> set[Columns]
     return kept | {larger for larger in grown if not any(candidate <= larger for candidate in kept)}
 
 
-def _possible_pivots(rows: DataFrame, total: int, buckets: int) -> dict[int, Crowds]:
-    """Each column with its crowds. The sample decides only in which of the two ways a row is tested, never the result.
+def _fully_known(tested: Sequence[Columns], objections: Sequence[Row]) -> list[Columns]:
+    """Of sets tested on all rows, those for which the objections have the difference of every pair that agrees.
 
-    Buckets compare values as stored, so a table with nested or collated columns has no pivots.
+    Rows that agree in a larger set are such a pair, so a larger set that meets all these differences holds.
     """
-    for kind in (field.dataType for field in rows.schema):
-        if not isinstance(kind, AtomicType) or (isinstance(kind, StringType) and kind != StringType()):
-            return {}
-    names, probed = rows.columns[:-1], min(PROBE_ROWS * buckets, total)
-    cells = F.posexplode(F.array(*map(F.xxhash64, names))).alias("place", "hash")
-    counts = rows.sample(probed / total, seed=0).select(cells).groupBy("place", "hash").count()
-    common = counts.where(F.col("count") > probed / buckets).groupBy("place")
-    found = common.agg(F.collect_list("hash"), F.sum("count") / probed).collect()
-    crowds = {place: Crowds(hashes, min(share, 1)) for place, hashes, share in found}
-    return {place: crowds.get(place, Crowds([], 0)) for place in range(len(names))}
+    counts = Counter(row.candidate for row in objections)
+    partly_known = {number for number, found in counts.items() if found >= DIFFERENCES_PER_CANDIDATE}
+    partly_known |= {row.candidate for row in objections if row.has_more}
+    return [candidate for number, candidate in enumerate(tested) if number not in partly_known]
+
+
+def _can_pivot(rows: DataFrame) -> bool:
+    """Buckets compare values as stored, so a table with nested or collated columns has no pivots."""
+    kinds = [field.dataType for field in rows.schema]
+    return all(kind == StringType() if isinstance(kind, StringType) else isinstance(kind, AtomicType) for kind in kinds)
+
+
+def _possible_pivots(
+    groups: DataFrame, columns: Sequence[Columns], seed: int, probed: float, buckets: int
+) -> dict[int, Crowds]:
+    """Each of these single columns with its crowds, from its groups among so many ``probed`` rows.
+
+    The sample decides only in which of the two ways a row is tested, never the result.
+    """
+    common = groups.where(F.col("probed") > probed / buckets).groupBy("candidate")
+    found = common.agg(F.collect_list("hash"), F.sum("probed") / probed).collect()
+    crowds = {number: Crowds(seed, hashes, min(share, 1)) for number, hashes, share in found}
+    return {place: crowds.get(number, Crowds(seed, [], 0)) for number, (place,) in enumerate(columns)}
 
 
 def _is_crowded(place: int, crowds: Crowds) -> str:
     hashes = ", ".join(f"{each}L" for each in crowds.hashes)
-    return f"xxhash64(c{place}) IN ({hashes})" if hashes else "false"
+    return f"xxhash64(xxhash64({crowds.seed}, c{place})) IN ({hashes})" if hashes else "false"
 
 
 def _share_left(candidate: Columns, pivots: Mapping[int, Crowds]) -> float:
@@ -209,13 +233,13 @@ def _agreeing_rows(codes: np.ndarray, places: tuple[int, ...], known: dict) -> t
     return known[places]
 
 
-def _suspected_pairs(
+def _suspected_groups(
     rows: DataFrame, candidates: Sequence[Columns], seed: int, one_in: int, pivots: Mapping[int, Crowds]
 ) -> DataFrame:
-    """The ``first`` and ``last`` of each group of rows with one hash of a candidate, and the candidates ``suspected``.
+    """The ``first`` and ``last`` of each group of rows with one ``hash`` of a ``candidate``, by number.
 
     Only one hash in so many is looked at, and one row in so many, which exposes the candidates that have few values.
-    A candidate takes only the rows that are in a crowd of every pivot it has.
+    ``probed`` counts the latter. A candidate takes only the rows that are in a crowd of every pivot it has.
     """
     names = rows.columns[:-1]
     crowded = (f"{_is_crowded(place, crowds)} AS crowded{place}" for place, crowds in pivots.items())
@@ -225,28 +249,39 @@ def _suspected_pairs(
         f"if({condition}, xxhash64({', '.join(f'h{place}' for place in sorted(each))}), NULL)"
         for each, condition in zip(candidates, is_left, strict=True)
     )
+    is_probed = F.col("id") % one_in == 0
     return (
         cells.where(" OR ".join(sorted(set(is_left))))
         .selectExpr("id", f"posexplode(array({hashes})) AS (candidate, hash)")
-        .where((F.col("hash") % one_in == 0) | (F.col("id") % one_in == 0))
+        .where(F.col("hash").isNotNull() & ((F.col("hash") % one_in == 0) | is_probed))
         .groupBy("candidate", "hash")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), (F.count("*") > 2).alias("has_more"))
+        .agg(
+            F.min("id").alias("first"),
+            F.max("id").alias("last"),
+            (F.count("*") > 2).alias("has_more"),
+            F.count_if(is_probed).alias("probed"),
+        )
         .where(F.col("first") < F.col("last"))
-        .groupBy("first", "last")
-        .agg(F.collect_list(F.struct("candidate", "has_more")).alias("suspected"))
     )
 
 
-def _objections(rows: DataFrame, pairs: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
-    """For each ``candidate``, by number, that the pairs do not clear: the ``differing`` columns of some of them.
+def _objections(rows: DataFrame, groups: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
+    """For each ``candidate``, by number, that its groups do not clear: the ``differing`` columns of some of them.
 
-    The two rows of a pair are compared by their true values. If they share only the hash, they are no objection, unless
-    other rows lie between them; the candidate is then tested again under another seed.
+    The two ends of a group are compared by their true values. If they share only the hash, they are no objection,
+    unless the group ``has_more`` rows; the candidate is then tested again under another seed.
     """
     names = rows.columns[:-1]
-    rows = Sieve(pairs.select(F.explode(F.array("first", "last")).alias("id"))).hits(rows)
-    for end in ("first", "last"):
-        pairs = pairs.join(rows.select(F.col("id").alias(end), F.struct(*names).alias(f"{end}_row")), end)
+    ends = groups.select("first", "last", "candidate", "has_more", F.explode(F.array("first", "last")).alias("id"))
+    if is_small(ends):
+        fetched = rows.join(F.broadcast(ends), "id")
+    else:
+        fetched = Sieve(ends.select("id")).hits(rows).join(ends, "id")
+    pairs = fetched.groupBy("first", "last").agg(
+        F.min_by(F.struct(*names), "id").alias("first_row"),
+        F.max_by(F.struct(*names), "id").alias("last_row"),
+        F.collect_set(F.struct("candidate", "has_more")).alias("suspected"),
+    )
 
     unequal = ", ".join(f"if(first_row.{name} <=> last_row.{name}, -1, {place})" for place, name in enumerate(names))
     columns = ", ".join(f"array({', '.join(map(str, each))})" for each in candidates)
@@ -254,8 +289,8 @@ def _objections(rows: DataFrame, pairs: DataFrame, candidates: Sequence[Columns]
         pairs.selectExpr(f"array_remove(array({unequal}), -1) AS differing", "suspected")
         .selectExpr("differing", "inline(suspected)")
         .where(f"has_more OR NOT arrays_overlap(differing, array({columns})[candidate])")
-        .select("candidate", "differing")
-        .distinct()
+        .groupBy("candidate", "differing")
+        .agg(F.bool_or("has_more").alias("has_more"))
     )
     smallest_first = [F.size("differing"), "differing"]
     return first_per_key(objections, "candidate", smallest_first, DIFFERENCES_PER_CANDIDATE, "place")

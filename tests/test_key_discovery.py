@@ -80,6 +80,38 @@ def test_single_agreeing_pairs_are_found_in_buckets_and_among_a_very_common_valu
     assert ("person", "turn0") in expected[0] and not {("person", "turn1"), ("person", "turn2")} & set(expected[0])
 
 
+@pytest.mark.parametrize(("size", "keys"), [(1000, [("serial",)]), (1001, [("serial", "flag")])])
+def test_the_staged_rows_are_read_only_twice_if_at_most_one_pair_agrees(spark, monkeypatch, size, keys):
+    read, stage = spark.sparkContext.accumulator(0), unique_keys.staged_and_measured
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def stage_and_count(rows, purpose, measure):
+        rows, measured = stage(rows, purpose, measure)
+        return rows.mapInArrow(counting, rows.schema) if purpose == "rows" else rows, measured
+
+    monkeypatch.setattr(unique_keys, "staged_and_measured", stage_and_count)
+    rows = spark.range(size).selectExpr("nullif(id % 1000, 0) AS serial", "nullif(id % 3, 0) AS flag", "'' AS note")
+    assert unique_keys.minimal_keys(rows.union(rows)) == (keys, size)
+    assert read.value == 2 * size
+
+
+@pytest.mark.parametrize("differences", [1, 64])
+def test_agreeing_rows_that_a_test_does_not_bring_back_still_count(spark, monkeypatch, differences):
+    monkeypatch.setattr(unique_keys, "DIFFERENCES_PER_CANDIDATE", differences)
+    chance = random.Random(8)
+    rows = [{"pair": n // 2, "trio": n // 3, **{name: chance.choice([None, 1]) for name in "abcd"}} for n in range(18)]
+    assert unique_keys.minimal_keys(spark.createDataFrame(pa.Table.from_pylist(rows))) == keys_by_brute_force(rows)
+
+
+def test_rows_that_a_pivot_has_cleared_are_not_suspected_along_with_another_candidate(spark):
+    rows, cleared = spark.range(100).selectExpr("id AS c0", "id AS c1", "id"), {0: unique_keys.Crowds(0, [], 0)}
+    assert unique_keys._suspected_groups(rows, [frozenset([0]), frozenset([1])], 1, 1, cleared).isEmpty()
+
+
 def test_fewer_than_two_different_rows_have_no_key(spark):
     assert unique_keys.key_report({"none": spark.range(0), "copies": spark.range(3).selectExpr("1 AS id")}).isEmpty()
 
