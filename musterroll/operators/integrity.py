@@ -69,34 +69,52 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     return counts.where(F.col("record_count") > 1)
 
 
-def orphans(tables: Tables) -> DataFrame:
-    """For each child table, the number of rows whose worker is null or unknown."""
-    per_worker = _children(tables).groupBy("unique_id").agg(
-        *(F.count_if(F.col("child") == index).alias(table) for index, table in enumerate(CHILD_COUNTS))
+def unmatched_workers(tables: Tables) -> DataFrame:
+    """What both ``orphans`` and ``missing_children`` need, from one scan of each table.
+
+    These are the ids in child rows that are not ``known`` as a worker's, and the workers who lack a kind of child. Each
+    has its number of rows, and of distinct counted values, in each child table.
+    """
+    child, names = F.col("child"), [name for _, name in CHILD_COUNTS.values()]
+    per_value = _children(tables).groupBy("unique_id", "child", "value").count()
+    per_worker = per_value.groupBy("unique_id").agg(
+        *(F.sum(F.when(child == index, F.col("count"))).alias(table) for index, table in enumerate(CHILD_COUNTS)),
+        *(F.count(F.when(child == index, F.col("value"))).alias(name) for index, name in enumerate(names)),
     )
-    # Spark would push an anti join below the grouping, and so shuffle every child row. An outer join stays above it.
-    known = tables[WORKERS].select("unique_id", F.lit(True).alias("known"))
-    unknown = per_worker.join(known, "unique_id", "left").where(F.col("known").isNull())
+    return (
+        tables[WORKERS]
+        .select("unique_id", "first_name", "last_name", F.lit(True).alias("known"))
+        .join(per_worker, "unique_id", "full")
+        .select("unique_id", "first_name", "last_name", "known", *CHILD_COUNTS, *map(or_zero, names))
+        .where(F.col("known").isNull() | any_of(F.col(name) == 0 for name in names))
+    )
+
+
+def orphans(tables: Tables, unmatched: DataFrame | None = None) -> DataFrame:
+    """For each child table, the number of rows whose worker is null or unknown.
+
+    Given the ``unmatched_workers``, it does not read the tables.
+    """
+    if unmatched is None:
+        per_worker = _children(tables).groupBy("unique_id").agg(
+            *(F.count_if(F.col("child") == index).alias(table) for index, table in enumerate(CHILD_COUNTS))
+        )
+        # Spark would push an anti join below the grouping, and so shuffle every child row. An outer join stays above.
+        known = tables[WORKERS].select("unique_id", F.lit(True).alias("known"))
+        unmatched = per_worker.join(known, "unique_id", "left")
+    unknown = unmatched.where(F.col("known").isNull())
     totals = unknown.agg(*(F.sum(table).alias(table) for table in WORKER_CHILD_TABLES))
     return totals.select(*map(or_zero, WORKER_CHILD_TABLES)).unpivot([], None, "table_name", "orphaned_count")
 
 
-def missing_children(tables: Tables) -> DataFrame:
-    """The workers who lack an address type, a contact type or an assignment number, with their counts of each."""
-    names = [name for _, name in CHILD_COUNTS.values()]
-    per_worker = (
-        _children(tables)
-        .dropna()
-        .distinct()
-        .groupBy("unique_id")
-        .agg(*(F.count_if(F.col("child") == index).alias(name) for index, name in enumerate(names)))
-    )
-    return (
-        tables[WORKERS]
-        .join(per_worker, "unique_id", "left")
-        .select("unique_id", "first_name", "last_name", *map(or_zero, names))
-        .where(any_of(F.col(name) == 0 for name in names))
-    )
+def missing_children(tables: Tables, unmatched: DataFrame | None = None) -> DataFrame:
+    """The workers who lack an address type, a contact type or an assignment number, with their counts of each.
+
+    Given the ``unmatched_workers``, it does not read the tables.
+    """
+    if unmatched is None:
+        unmatched = unmatched_workers(tables)
+    return unmatched.where(F.col("known")).drop("known", *CHILD_COUNTS)
 
 
 def _children(tables: Tables) -> DataFrame:
@@ -123,7 +141,12 @@ def multiple_primaries(communications: DataFrame) -> DataFrame:
 
 
 def audit_counts(
-    tables: Tables, as_of: date, duplicates: DataFrame, childless: DataFrame, primaries: DataFrame
+    tables: Tables,
+    as_of: date,
+    duplicates: DataFrame,
+    childless: DataFrame,
+    primaries: DataFrame,
+    unmatched: DataFrame | None = None,
 ) -> DataFrame:
     """The counts of all seven checks in one table, given the lists that three of them produce."""
 
@@ -139,7 +162,7 @@ def audit_counts(
     checks = [
         (ranges, [entry(table, check, F.col(check)) for check in ranges.columns[1:]]),
         (missing_fields(tables), [entry(table, "missing_field", F.col("missing_count"), F.col("column_name"))]),
-        (orphans(tables), [entry(table, "orphaned", F.col("orphaned_count"))]),
+        (orphans(tables, unmatched), [entry(table, "orphaned", F.col("orphaned_count"))]),
         (duplicates, repeated),
         (childless, [entry(WORKERS, "missing_children", rows)]),
         (primaries, [entry(COMMUNICATIONS, "multiple_primaries", rows)]),

@@ -23,7 +23,7 @@ def judge_rows(rows: DataFrame, workers: DataFrame | None = None) -> DataFrame:
     if workers is None:
         return rows.withColumn(REASON, reason)
     known = workers.select(F.col("unique_id").alias("_worker"), F.lit(True).alias("_known"))
-    matched = lookup(rows.withColumn("_worker", _value("worker_unique_id")), known, "_worker")
+    matched = lookup(rows.withColumn("_worker", _value("worker_unique_id")), known, "_worker", plain=True)
     return matched.select(*rows.columns, reason.when(F.col("_known").isNull(), "no_worker").alias(REASON))
 
 

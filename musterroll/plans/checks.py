@@ -13,7 +13,7 @@ from musterroll.functions.columns import column, free_name, record
 from musterroll.operators import gate, integrity, rules, table_contracts
 from musterroll.operators.rule_packs import PERSON_CONTRACTS, worker_contracts
 from musterroll.plans.run import Run
-from musterroll.scale.staging import staged_and_measured
+from musterroll.scale.staging import staged, staged_and_measured
 from musterroll.scale.together import one_row
 from musterroll.sources.extract import EXTRACT_DATE, Extract, require_columns
 from musterroll.sources.schemas import COMMUNICATIONS, WORKER_TABLES, WORKERS
@@ -33,12 +33,13 @@ def worker_integrity_audit(
 
 
 def publish_integrity_audit(run: Run, tables: Mapping[str, DataFrame]) -> DataFrame:
+    unmatched = staged(integrity.unmatched_workers(tables), "unmatched")
     lists = {
         "check_duplicate_keys": partial(integrity.duplicate_keys, tables),
-        "check_missing_children": partial(integrity.missing_children, tables),
+        "check_missing_children": partial(integrity.missing_children, tables, unmatched),
         "check_primary_contacts": partial(integrity.multiple_primaries, tables[COMMUNICATIONS]),
     }
-    counts = integrity.audit_counts(tables, run.as_of, *run.publish_together(lists).values())
+    counts = integrity.audit_counts(tables, run.as_of, *run.publish_together(lists).values(), unmatched)
     return run.warehouse.replace("worker_integrity_audit", counts)
 
 

@@ -11,7 +11,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -94,6 +94,11 @@ def _hashed(key: Sequence[StructField]) -> Column:
     return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key))
 
 
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(setting).lower() == "true" for setting in settings)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -102,20 +107,25 @@ def lookup(
     *,
     costly: bool = False,
     rare: bool = False,
+    plain: bool = False,
 ) -> DataFrame:
     """Join rows of any skew to a table that has one row, or a few, per key and is no larger than what it reads.
 
     The table is broadcast if its input is within the session's broadcast limit. Beyond that, hot keys are split.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Two hints save work on large inputs:
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Three hints save work on large inputs:
 
     - ``costly``: looking for hot keys reads the rows once more, so stage them instead of computing them twice;
-    - ``rare``: the table keeps little of what it reads, so stage it and go by its true size.
+    - ``rare``: the table keeps little of what it reads, so stage it and go by its true size;
+    - ``plain``: neither side is an aggregate or a join, and the result is not grouped or joined on the key again, so
+      adaptive execution can split hot keys, and no scan has to look for them unless it is turned off.
     """
     on = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if rare:
         return lookup(rows, staged(table, "lookup"), on, how, costly=costly)
+    if plain and _splits_skewed_joins(rows.sparkSession):
+        return rows.join(table, on, how)
     if costly:
         rows = staged(rows, "lookup")
     hot = HotKeys.find(rows, on)
